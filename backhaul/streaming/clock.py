@@ -1,0 +1,55 @@
+"""Deciding when a period is over, for jobs that write each result once.
+
+An ordinary watermark guesses this from the newest row. It drops whatever comes later than the
+guess, and it never ends the last period of a feed that has gone quiet, which is just when a
+timeout matters. Here, whoever delivers the rows declares up to what time they are complete, for
+instance after listing the landing buckets. Those marks are a second stream that drives the
+watermark. Until a period is declared complete, its rows may come in any order and however late.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from backhaul.functions.dates import instant, to_zoned
+from backhaul.sources.storage import join_path, make_folder
+
+EVENT_TIME = "event_time"
+
+# Declares that a finite input has been delivered whole.
+END_OF_INPUT = datetime.max
+
+_ALL_OF_TIME = datetime.max - datetime.min
+
+
+def declare_complete(spark: SparkSession, output_dir: str, through: datetime) -> None:
+    """Tell the jobs in ``output_dir`` that all rows up to this UTC time have been delivered."""
+    mark = spark.range(1, numPartitions=1).select(to_zoned(instant(through)).alias("through"))
+    mark.write.mode("append").parquet(_marks_folder(output_dir))
+
+
+def with_event_time(
+    rows: DataFrame, time: str, output_dir: str, max_delay: timedelta | None = None
+) -> DataFrame:
+    """Add the watermarked column ``event_time``, taken from the zoneless column ``time``.
+
+    With ``max_delay``, each row also declares the time that long before it complete, as an
+    ordinary watermark would.
+    """
+    spark = rows.sparkSession
+    delay = int((_ALL_OF_TIME if max_delay is None else max_delay).total_seconds())
+    make_folder(spark, _marks_folder(output_dir))
+    marks = spark.readStream.schema("through timestamp").parquet(_marks_folder(output_dir))
+    ahead = F.timestamp_micros(F.unix_micros("through") + delay * 1_000_000)
+    return (
+        rows.withColumn(EVENT_TIME, to_zoned(time))
+        .unionByName(marks.select(ahead.alias(EVENT_TIME)), allowMissingColumns=True)
+        .withWatermark(EVENT_TIME, f"{delay} seconds")
+        # This drops the marks. It mentions the event time, so Spark keeps it after the watermark.
+        .where(F.when(F.col(time).isNotNull(), F.col(EVENT_TIME)).isNotNull())
+    )
+
+
+def _marks_folder(output_dir: str) -> str:
+    return join_path(output_dir, "completeness_marks")
