@@ -28,11 +28,22 @@ def blank_to_null(text: Column | str) -> Column:
 
 def fold_spelling(text: Column | str) -> Column:
     """Lower-case A to Z, drop outer spaces and collapse inner ones; null if nothing remains."""
-    lowered = F.translate(column(text), ascii_uppercase, ascii_lowercase)
-    return F.when(F.trim(column(text)) != "", F.regexp_replace(F.trim(lowered), " {2,}", " "))
+    trimmed = F.trim(column(text))
+    lowered = F.when(_is_ascii(trimmed), F.lower(trimmed)).otherwise(
+        F.translate(trimmed, ascii_uppercase, ascii_lowercase)
+    )
+    return F.when(trimmed != "", F.regexp_replace(lowered, " {2,}", " "))
 
 
 def loose_id(text: Column | str) -> Column:
     """An id without what people get wrong when typing it: padding, case and leading zeros."""
-    raised = F.translate(F.trim(column(text)), ascii_lowercase, ascii_uppercase)
-    return blank_to_null(F.ltrim(raised, F.lit("0")))
+    bare = F.ltrim(F.trim(column(text)), F.lit("0"))
+    raised = F.when(_is_ascii(bare), F.upper(bare)).otherwise(
+        F.translate(bare, ascii_lowercase, ascii_uppercase)
+    )
+    return F.when(bare != "", raised)
+
+
+def _is_ascii(text: Column) -> Column:
+    """Whether ``lower`` and ``upper``, which are far faster than ``translate``, change only A-Z."""
+    return F.octet_length(text) == F.length(text)

@@ -22,8 +22,7 @@ def find_jobs() -> dict[str, Job]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_folder and function.__module__ == found.name and not name.startswith("_"):
+                if function.__module__ == found.name and _is_job(function):
                     jobs[name] = function
     return jobs
 
@@ -43,3 +42,8 @@ def result_sql(job: Job) -> str | None:
 def with_shared_views(query: str) -> str:
     """Make the views of ``shared_views.sql`` available to a DuckDB query."""
     return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.feeds import LANDING_ORDER, ORDERS, RETURNS, Feed
+from backhaul.feeds import LANDING_ORDER, ORDERS, Feed
 from backhaul.functions.dates import instant, parse_date
 from backhaul.functions.text import blank_to_null
 from backhaul.operators.ranking import latest_per_group
@@ -43,7 +43,8 @@ def orders_with_outcome(order_lines: DataFrame, return_lines: DataFrame) -> Data
         .agg(F.min(parse_date("return_date")).alias("first_return_date"))
         .withColumn("returned", F.lit(True))
     )
-    return current_orders(order_lines).join(returned, "order_id", "left").fillna({"returned": False})
+    orders = current_orders(order_lines)
+    return orders.join(returned, "order_id", "left").fillna({"returned": False})
 
 
 def dated_events(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from backhaul.feeds import FEEDS, ORDERS, RETURNS
 from backhaul.operators.ranking import latest_per_group
+from backhaul.operators.skew import lookup
 
 # Arrival times are whole seconds, so the name and then the id settle ties.
 ARRIVAL_ORDER = ("modified_at", "object_key", "file_id")
@@ -26,9 +27,22 @@ def batched_deliveries(files: DataFrame) -> DataFrame:
     return deliveries(files).where(F.col("batch_id").isNotNull())
 
 
-def stored_objects(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def stored_objects(files: DataFrame) -> DataFrame:
     """One row per bucket and key. Of an object that was overwritten, the newest version counts."""
-    return latest_per_group(files, [*by, *OBJECT_KEY], ARRIVAL_ORDER)
+    return latest_per_group(files, OBJECT_KEY, ARRIVAL_ORDER)
+
+
+def with_named_files(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the id and time of the two files that a request names, as ``orders`` and ``returns``.
+
+    A struct is null unless its bucket and key are those of a non-empty object of that feed.
+    """
+    for feed in FEEDS:
+        names = [f"bucket_{feed.name}", f"key_{feed.name}"]
+        readable = files.where((F.col("feed") == feed.name) & (F.col("size_bytes") > 0))
+        objects = stored_objects(readable).select(*OBJECT_KEY, F.struct("file_id", "modified_at"))
+        requests = lookup(requests, objects.toDF(*names, feed.name), names)
+    return requests
 
 
 def newest_pair(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:

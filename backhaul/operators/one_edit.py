@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from backhaul.functions.fingerprints import fingerprint
 from backhaul.operators.components import star_edges
 from backhaul.operators.skew import lookup
+from backhaul.session import shuffle_partitions
 from backhaul.sources.workspace import materialize
 
 
 def one_edit_edges(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Edges between the ``node`` ids of distinct texts, enough to connect all that are linked."""
-    blocks = materialize(_blocks(texts.select(node, F.col(text).alias("text")), node))
+    # A text turns into many rows, so even a small input is worth spreading over all tasks.
+    texts = texts.select(node, F.col(text).alias("text"))
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), node)
+    blocks = materialize(_blocks(texts, node))
     shared = blocks.groupBy("outside").count().where(F.col("count") > 1).select("outside")
 
     inside, gap, at = F.col("inside"), F.col("gap"), F.col("at")

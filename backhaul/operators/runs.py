@@ -1,12 +1,10 @@
-"""Job runs as seen through polls of their state, shaped like ``run_polls``.
-
-Everything here works on a batch table and on a stream alike.
-"""
+"""Job runs as seen through polls of their state, shaped like ``run_polls``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.functions.text import blank_to_null
+from backhaul.operators.ranking import latest_per_group
 
 # The run states that end a run. They are compared exactly.
 SUCCESS_STATES = ("SUCCEEDED",)
@@ -29,8 +27,8 @@ def polled_run() -> Column:
 
 def outcome() -> Column:
     """``success`` or ``failure`` for a ``run_state`` that ends a run, otherwise null."""
-    state = F.col("run_state")
-    return F.when(state.isin(*SUCCESS_STATES), "success").when(state.isin(*FAILURE_STATES), "failure")
+    is_in = F.col("run_state").isin
+    return F.when(is_in(*SUCCESS_STATES), "success").when(is_in(*FAILURE_STATES), "failure")
 
 
 def identified_polls(polls: DataFrame) -> DataFrame:
@@ -52,6 +50,15 @@ def run_summaries(polls: DataFrame) -> DataFrame:
     )
 
 
+def successful_requests(polls: DataFrame) -> DataFrame:
+    """The requests whose latest poll shows success, with that poll's time as ``finished_at``."""
+    return (
+        latest_per_group(polls.dropna(subset=["request_id"]), ["request_id"], POLL_ORDER)
+        .where(outcome() == "success")
+        .select("request_id", F.col("observed_at").alias("finished_at"))
+    )
+
+
 def as_alerts(rows: DataFrame) -> DataFrame:
     """Keep the rows whose state ends a run and add outcome, severity, subject and message."""
     failed = F.col("outcome") == "failure"

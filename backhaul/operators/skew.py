@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backhaul.functions.text import column
 from backhaul.session import shuffle_partitions
 from backhaul.sources.workspace import literal_frame
 
@@ -57,9 +58,9 @@ def salted_left_join(
 
     lanes = F.coalesce("_lanes", F.lit(1))
     # The partition id tells identical rows apart and, unlike rand(), is the same in a retried task.
-    origin = F.xxhash64(F.spark_partition_id(), F.struct("*"))
+    hashable = [column(name) for name, data_type in right.dtypes if "map<" not in data_type]
     dealt = (
-        right.withColumn("_origin", origin)
+        right.withColumn("_origin", F.xxhash64(F.spark_partition_id(), *hashable))
         .join(F.broadcast(hot), keys, "left")
         .withColumns({"_lane": F.pmod("_origin", lanes), "_found": F.lit(True)})
         .drop("_origin", "_lanes")

@@ -20,7 +20,10 @@ def newest_files(files: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(F.struct("file", "feed", "n")), asc=False)
     return per_feed.select(F.posexplode(newest_first).alias("index", "newest")).select(
         "newest.feed",
-        *[f"newest.file.{name}" for name in ("file_id", "bucket_name", "object_key", "modified_at")],
+        "newest.file.file_id",
+        "newest.file.bucket_name",
+        "newest.file.object_key",
+        "newest.file.modified_at",
         F.col("newest.n").alias("n_files"),
         (F.col("index") == 0).alias("newest_overall"),
     )

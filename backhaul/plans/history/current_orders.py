@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import LANDING_ORDER, ORDERS
-from backhaul.functions.dates import day_of
+from backhaul.functions.dates import day_of, instant
 from backhaul.operators.lines import clean
 from backhaul.operators.validation import split_incomplete
 from backhaul.session import run_together
@@ -50,9 +50,15 @@ def upsert_current_orders(
     """Merge the orders feed into a stored table, a quarter at a time, and return that table."""
     output_dir = output_dir or new_folder(spark, "current-orders")
     lines = read_table(spark, data_dir, ORDERS.table)
-    quarter = F.trunc(day_of("landed_at"), "quarter")
-    quarters = sorted(start for (start,) in lines.select(quarter).distinct().collect())
-    for load in [lines.where(quarter == start) for start in quarters] or [lines]:
+    spans = lines.groupBy(F.trunc(day_of("landed_at"), "quarter")).agg(
+        F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
+    )
+    loads = [
+        lines.where(F.col("landed_at").between(instant(span.first), instant(span.last)))
+        for span in sorted(spans.collect())
+    ]
+    # An empty feed is applied as it is, so that the table exists.
+    for load in loads or [lines]:
         upsert_orders(load, output_dir)
     table = current_orders_table(spark, output_dir)
     stored = table.read_version(table.compact())

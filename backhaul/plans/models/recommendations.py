@@ -23,6 +23,8 @@ REFINEMENTS = 2
 # The part of every group's choices that is taken to follow overall popularity.
 _COMMON_TASTE = 0.2
 
+_SUGGESTION_SCHEMA = "customer_id string, place int, product_id string"
+
 
 def recommend(orders: DataFrame, n: int = 5, n_groups: int = TASTE_GROUPS) -> DataFrame:
     """Up to ``n`` products, best first, for each customer who kept one of these orders.
@@ -36,7 +38,7 @@ def recommend(orders: DataFrame, n: int = 5, n_groups: int = TASTE_GROUPS) -> Da
     popular = kept.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
     seeds = [row.product_id for row in popular.take(n_groups)]
     if not seeds:
-        return literal_frame(orders.sparkSession, [], "customer_id string, place int, product_id string")
+        return literal_frame(orders.sparkSession, [], _SUGGESTION_SCHEMA)
 
     # Each group starts as the buyers of one best seller.
     members = (

@@ -18,11 +18,12 @@ from backhaul.operators.lines import orders_with_outcome
 from backhaul.operators.skew import lookup
 from backhaul.session import run_together
 from backhaul.sources.tables import read_feeds
-from backhaul.sources.versioned import VersionedTable, union_all
+from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import literal_frame, materialize, new_folder
 
 FACTORS = ("product_id", "customer_id")
 BASE = "base"
+SCORECARD_SCHEMA = "factor string, value string, log_odds double"
 
 # A product's or customer's own rate is blended with this many orders at the overall rate.
 PRIOR_ORDERS = 15
@@ -53,15 +54,14 @@ def fit_scorecard(orders: DataFrame) -> DataFrame:
     examples = examples.select(F.array(*FACTORS).alias("x"), F.col("returned").cast("double"))
     # One neutral example of each outcome keeps the fit finite when the orders have only one.
     neutral = literal_frame(spark, [([0.0] * len(FACTORS), y) for y in (0.0, 1.0)], examples.schema)
-    regression = LogisticRegression(labelCol="returned", regParam=0.1 / (n_orders + 1), tol=1e-4).fit(
-        materialize(examples.union(neutral)).withColumn("features", array_to_vector("x"))
-    )
+    examples = materialize(examples.union(neutral)).withColumn("features", array_to_vector("x"))
+    estimator = LogisticRegression(labelCol="returned", regParam=0.1 / (n_orders + 1), tol=1e-4)
+    regression = estimator.fit(examples)
 
-    columns = "factor string, value string, log_odds double"
-    card = [literal_frame(spark, [(BASE, None, regression.intercept)], columns)]
+    card = literal_frame(spark, [(BASE, None, regression.intercept)], SCORECARD_SCHEMA)
     for name, table, weight in zip(FACTORS, effects, regression.coefficients.toArray().tolist()):
-        card.append(table.select(F.lit(name), name, F.col("effect") * weight).toDF(*card[0].columns))
-    return union_all(card)
+        card = card.union(table.select(F.lit(name), name, F.col("effect") * weight))
+    return card
 
 
 def score_orders(orders: DataFrame, scorecard: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def predict_order_return(
 
 
 def _effects(orders: DataFrame, name: str, base_rate: float) -> DataFrame:
-    """Per value of a factor, its log-odds against the base: from all orders, and without each fold."""
+    """Each value's log-odds against the base rate: from all orders, and without each fold."""
 
     def effect(counted: Column) -> Column:
         returned = F.count_if(counted & F.col("returned")) + PRIOR_ORDERS * base_rate

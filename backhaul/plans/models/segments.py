@@ -38,8 +38,9 @@ def customer_segments(order_lines: DataFrame, return_lines: DataFrame, k: int =
         return customers.withColumn("segment", F.lit(0))
 
     features = array_to_vector(F.array(*scaled))
-    points = materialize(customers.groupBy("n_orders", "return_share").count())
-    points = points.sortWithinPartitions("n_orders", "return_share").withColumn("features", features)
+    points = customers.groupBy("n_orders", "return_share").count()
+    points = points.sortWithinPartitions(*points.columns)
+    points = materialize(points).withColumn("features", features)
     variance = n_customers * len(scaled)
     model = fit_clusters(points, k, 5, _ACCEPTABLE_LOSS * variance, weight="count")
 

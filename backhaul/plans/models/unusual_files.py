@@ -72,7 +72,7 @@ def learn_norms(measured: DataFrame) -> DataFrame:
 
 
 def score_files(measured: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Judge files, new ones too, against norms. ``reasons`` lists what is too high or too low.
+    """Score files, new ones too, against norms. ``reasons`` lists what is too high or too low.
 
     ``anomaly_score`` is a file's greatest deviation. A file without rows is always unusual.
     """
@@ -117,7 +117,7 @@ def _tally_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     faults = {
         "missing_lines": F.greatest(1 - n_rows / line_span, F.lit(0.0)),
         "blank_values": F.count(missing_fields(feed.columns)) / n_rows,
-        "unreadable_dates": F.count_if(~is_blank(feed.date_column) & F.col("day").isNull()) / n_rows,
+        "unreadable_dates": (F.count_if(~is_blank(feed.date_column)) - F.count("day")) / n_rows,
         "implausible_dates": F.count_if(~age.between(0, _PLAUSIBLE_AGE_DAYS)) / n_rows,
         "repeated_ids": repeats / n_rows,
     }

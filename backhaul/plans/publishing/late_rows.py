@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import LINE_KEY, ORDERS, RETURNS, Feed
+from backhaul.feeds import FEEDS, LINE_KEY, ORDERS, RETURNS, Feed
 from backhaul.operators.lines import clean, landed_before, with_order_id
 from backhaul.operators.skew import lookup
 from backhaul.operators.snapshot import attach_returns, tag_source
@@ -28,11 +28,10 @@ def merge_lines(order_lines: DataFrame, return_lines: DataFrame, output_dir: str
     """
     store = _store(order_lines.sparkSession, output_dir)
     orders, returns = _prepare(order_lines, ORDERS), _prepare(with_order_id(return_lines), RETURNS)
-    is_update = store.latest() is not None
+    is_update = store.exists()
     if is_update:
-        touched = orders.select("order_id").union(returns.select("order_id")).distinct()
-        stored = materialize(lookup(store.read(), touched, ["order_id"], "left_semi"))
-        orders, returns = _add_stored(orders, stored, ORDERS), _add_stored(returns, stored, RETURNS)
+        lines = materialize(_lines_to_rejoin(store.read(), orders, returns))
+        orders, returns = (_lines_of(lines, feed) for feed in FEEDS)
     waiting = lookup(returns, orders.select("order_id").distinct(), ["order_id"], "left_anti")
     rows = union_all([attach_returns(orders, returns), waiting])
     store.apply(rows.withColumn("revised", F.lit(is_update)))
@@ -69,18 +68,13 @@ def _store(spark: SparkSession, output_dir: str) -> IncrementalTable:
 
 
 def _latest_revisions(parts: Sequence[DataFrame]) -> DataFrame:
-    """Each order's rows from the newest part that has it. A line without an id is its own order."""
-    keys = ["order_id", "_lone_line"]
-    lone_line = F.when(F.col("order_id").isNull(), F.col(_line(ORDERS)))
-    numbered = [
-        part.withColumns({"_part": F.lit(number), "_lone_line": lone_line})
-        for number, part in enumerate(parts)
-    ]
-    revised = union_all(numbered[1:]).groupBy(*keys).agg(F.max("_part").alias("_newest"))
+    """Each order id's rows from the newest part that has it. Rows without an id all stay."""
+    numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
+    revised = union_all(numbered[1:]).groupBy("order_id").agg(F.max("_part").alias("_newest"))
     return (
-        lookup(union_all(numbered), revised, keys, match_nulls=True)
-        .where(F.col("_part") == F.zeroifnull("_newest"))
-        .drop("_part", "_lone_line", "_newest")
+        lookup(union_all(numbered), revised, ["order_id"])
+        .where(F.col("_part") >= F.zeroifnull("_newest"))
+        .drop("_part", "_newest")
     )
 
 
@@ -89,10 +83,20 @@ def _line(feed: Feed) -> str:
 
 
 def _prepare(lines: DataFrame, feed: Feed) -> DataFrame:
-    identified = clean(lines, feed).select(*feed.columns, F.struct(*LINE_KEY).alias(_line(feed)))
-    return tag_source(identified, feed)
+    identified = clean(lines, feed).withColumn(_line(feed), F.struct(*LINE_KEY))
+    return _lines_of(tag_source(identified, feed), feed)
 
 
-def _add_stored(new: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    old = stored.where(F.col(_line(feed)).isNotNull()).select(*new.columns)
-    return new.unionByName(old).distinct()
+def _lines_of(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One feed's side of the rows that have it."""
+    present = rows.where(F.col(_line(feed)).isNotNull())
+    return present.select(*feed.columns, feed.source_column, _line(feed))
+
+
+def _lines_to_rejoin(stored: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """The new lines and the stored lines of their ids, each once."""
+    new = with_order_id(union_all([orders, returns]))
+    touched = materialize(lookup(stored, new.select("order_id").distinct(), ["order_id"], "semi"))
+    without_id = F.col("order_id").isNull()
+    lone = orders.where(without_id).join(stored.where(without_id), _line(ORDERS), "left_anti")
+    return union_all([new, lone, *[_lines_of(touched, feed) for feed in FEEDS]]).distinct()

@@ -1,20 +1,14 @@
-WITH objects AS (
-    SELECT * FROM feed_files WHERE size_bytes > 0
-    QUALIFY row_number() OVER (
-        PARTITION BY feed, bucket_name, object_key ORDER BY modified_at DESC, file_id DESC) = 1
-),
-requests AS (
-    SELECT request_id, a.file_id AS orders_file, b.file_id AS returns_file,
+WITH requests AS (
+    SELECT q.request_id, a.file_id AS orders_file, b.file_id AS returns_file,
            nullif(concat_ws(',',
                CASE WHEN coalesce(bucket_orders, '') = '' THEN 'bucket_orders' END,
                CASE WHEN coalesce(bucket_returns, '') = '' THEN 'bucket_returns' END,
                CASE WHEN coalesce(key_orders, '') = '' THEN 'key_orders' END,
-               CASE WHEN coalesce(key_returns, '') = '' THEN 'key_returns' END), '') AS missing_fields
-    FROM run_requests
-    LEFT JOIN objects a
-        ON a.feed = 'orders' AND a.bucket_name = bucket_orders AND a.object_key = key_orders
-    LEFT JOIN objects b
-        ON b.feed = 'returns' AND b.bucket_name = bucket_returns AND b.object_key = key_returns
+               CASE WHEN coalesce(key_returns, '') = '' THEN 'key_returns' END
+           ), '') AS missing_fields
+    FROM run_requests q
+    LEFT JOIN named_files a ON a.request_id = q.request_id AND a.feed = 'orders'
+    LEFT JOIN named_files b ON b.request_id = q.request_id AND b.feed = 'returns'
 ),
 joined AS (
     SELECT request_id, count(*) AS joined_rows, count(r.file_id) AS matched_rows

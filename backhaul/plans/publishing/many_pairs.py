@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import FEEDS
-from backhaul.operators.listing import newest_pair, stored_objects
-from backhaul.operators.skew import lookup
+from backhaul.operators.listing import newest_pair, with_named_files
 from backhaul.operators.snapshot import snapshot_of_lines, with_plain_names
 from backhaul.operators.validation import missing_fields, split_incomplete
 from backhaul.session import run_together
@@ -26,28 +25,22 @@ ACCEPTED, BAD_REQUEST = 200, 400
 def join_file_pairs(
     pairs: DataFrame, run: str, order_lines: DataFrame, return_lines: DataFrame
 ) -> DataFrame:
-    """The snapshot rows of each pair of ``orders_file`` and ``returns_file``, under its ``run``."""
+    """The snapshot rows of each pair of files, under the pair's column ``run``.
 
-    def lines_by_run(lines: DataFrame, file_column: str) -> DataFrame:
-        return lines.join(pairs.select(run, F.col(file_column).alias("file_id")), "file_id")
-
-    orders = lines_by_run(order_lines, "orders_file")
-    return snapshot_of_lines(orders, lines_by_run(return_lines, "returns_file"), within=[run])
+    ``pairs`` has the files as the structs ``orders`` and ``returns``, each with a ``file_id``.
+    """
+    orders, returns = (
+        lines.join(pairs.select(run, f"{feed.name}.file_id"), "file_id")
+        for lines, feed in zip((order_lines, return_lines), FEEDS)
+    )
+    return snapshot_of_lines(orders, returns, within=[run])
 
 
 def backfill(
     files: DataFrame, order_lines: DataFrame, return_lines: DataFrame, output_dir: str
 ) -> DataFrame:
     """Store the join of every complete batch's newest two files in ``batch_snapshots``."""
-    pairs = (
-        newest_pair(files.where(F.col("batch_id").isNotNull()), by=["batch_id"])
-        .where("both_exist")
-        .select(
-            "batch_id",
-            F.col("orders.file_id").alias("orders_file"),
-            F.col("returns.file_id").alias("returns_file"),
-        )
-    )
+    pairs = newest_pair(files.dropna(subset=["batch_id"]), by=["batch_id"]).where("both_exist")
     joined = join_file_pairs(materialize(pairs), "batch_id", order_lines, return_lines)
     return VersionedTable(files.sparkSession, output_dir, "batch_snapshots").replace(joined)
 
@@ -66,15 +59,18 @@ def launch_runs(
     """
     spark = requests.sparkSession
     _, rejected = split_incomplete(requests, REQUEST_FIELDS)
+    checked = with_named_files(requests, files).select(
+        "request_id", missing_fields(REQUEST_FIELDS).alias("missing_fields"), "orders", "returns"
+    )
     resolved, _ = run_together(
         spark,
         [
-            lambda: materialize(_resolve_files(requests, files)),
+            lambda: materialize(checked),
             lambda: VersionedTable(spark, output_dir, "rejected_requests").write(rejected),
         ],
     )
     is_rejected = F.col("missing_fields").isNotNull()
-    has_input = F.col("orders_file").isNotNull() & F.col("returns_file").isNotNull()
+    has_input = F.col("orders").isNotNull() & F.col("returns").isNotNull()
 
     runnable = resolved.where(~is_rejected & has_input)
     joined = join_file_pairs(runnable, "request_id", order_lines, return_lines)
@@ -117,14 +113,3 @@ def launch_requested_runs(
         *read_feeds(spark, data_dir),
         output_dir or new_folder(spark, "launch"),
     )
-
-
-def _resolve_files(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Each request with its missing fields and the ids of the two files that it names."""
-    for feed in FEEDS:
-        names = [f"bucket_{feed.name}", f"key_{feed.name}"]
-        readable = files.where((F.col("feed") == feed.name) & (F.col("size_bytes") > 0))
-        objects = stored_objects(readable).select("bucket_name", "object_key", "file_id")
-        requests = lookup(requests, objects.toDF(*names, f"{feed.name}_file"), names)
-    missing = missing_fields(REQUEST_FIELDS).alias("missing_fields")
-    return requests.select("request_id", missing, "orders_file", "returns_file")

@@ -61,7 +61,7 @@ def publish_monthly_partitions(
     output_dir: str | None = None,
     cutoff: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """Publish by month as of ``cutoff``, update to all rows, and show which months were rewritten."""
+    """Publish by month as of ``cutoff``, update to all rows, and show what was rewritten."""
     output_dir = output_dir or new_folder(spark, "monthly")
     orders, returns = read_feeds(spark, data_dir)
     is_old = landed_before(cutoff)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from backhaul.errors import MissingFeedError
 from backhaul.feeds import FEEDS, ORDERS, RETURNS, Feed
 from backhaul.operators.listing import newest_pair
+from backhaul.operators.ranking import latest
 from backhaul.plans.publishing.snapshot import publish_csv_feeds
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName
-from backhaul.sources.landing import list_landing
-from backhaul.sources.storage import escape_glob, join_path
+from backhaul.sources.landing import list_landing, upload_path
 from backhaul.sources.versioned import IncrementalTable, Version
 from backhaul.sources.workspace import literal_frame
 
@@ -27,6 +27,11 @@ def run_log(spark: SparkSession, output_dir: str) -> IncrementalTable:
     return IncrementalTable(spark, output_dir, "run_log")
 
 
+def last_run(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The record of the most recent run."""
+    return latest(run_log(spark, output_dir).read(), ["finished_at"])
+
+
 def publish_newest(
     files: DataFrame,
     locate: Callable[[Feed, Row], str],
@@ -40,6 +45,7 @@ def publish_newest(
     without files fails the run, an empty result succeeds, and both keep the old snapshot.
     """
     spark = files.sparkSession
+    log = run_log(spark, output_dir)
     pair = newest_pair(files).first()
     try:
         if not pair.both_exist:
@@ -48,9 +54,9 @@ def publish_newest(
         paths = locate(ORDERS, pair.orders), locate(RETURNS, pair.returns)
         version = publish_csv_feeds(spark, *paths, output_dir, table)
     except Exception as error:
-        _record(spark, output_dir, pair, "failure", None, str(error))
+        _record(log, pair, "failure", None, str(error))
         raise
-    _record(spark, output_dir, pair, "success", version.path if version else None, None)
+    _record(log, pair, "success", version.path if version else None, None)
     return version
 
 
@@ -59,14 +65,14 @@ def publish_newest_landed(
 ) -> Version | None:
     """``publish_newest`` for a landing zone that is listed on the spot."""
 
-    def locate(_: Feed, file: Row) -> str:
-        return escape_glob(join_path(landing_dir, file.bucket_name, file.object_key))
+    def locate(feed: Feed, file: Row) -> str:
+        return upload_path(landing_dir, feed, file.object_key)
 
     return publish_newest(list_landing(spark, landing_dir), locate, output_dir, table)
 
 
 def _record(
-    spark: SparkSession, output_dir: str, pair: Row, outcome: str, path: str | None, error: str | None
+    log: IncrementalTable, pair: Row, outcome: str, path: str | None, error: str | None
 ) -> None:
     names = [
         pair[feed.name][field] if pair.both_exist else None
@@ -74,4 +80,4 @@ def _record(
         for field in ("bucket_name", "object_key")
     ]
     record = (datetime.now(UTC), outcome, pair.both_exist, *names, path, error)
-    run_log(spark, output_dir).apply(literal_frame(spark, [record], RUN_RECORD_SCHEMA))
+    log.apply(literal_frame(log.spark, [record], RUN_RECORD_SCHEMA))

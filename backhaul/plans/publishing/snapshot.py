@@ -6,13 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.errors import NoDataError
-from backhaul.feeds import ORDERS, RETURNS
-from backhaul.operators.snapshot import (
-    SNAPSHOT_SCHEMA,
-    build_snapshot,
-    check_headers,
-    with_headers,
-)
+from backhaul.feeds import ORDERS, RETURNS, Feed
+from backhaul.operators.snapshot import SNAPSHOT_SCHEMA, build_snapshot, with_headers
 from backhaul.session import run_together
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
 from backhaul.sources.formats import infer_types, read_csv
@@ -41,6 +36,17 @@ def read_snapshot(spark: SparkSession, output_dir: str, missing_ok: bool = False
         return literal_frame(spark, [], SNAPSHOT_SCHEMA)
 
 
+def read_csv_feed(
+    spark: SparkSession, path: str, feed: Feed, multiline: bool | None = None
+) -> DataFrame:
+    """A feed's CSV file or folder, under its header names.
+
+    Known columns are read as text, so ``007`` and ``7`` stay different ids. Extra columns get
+    their detected types.
+    """
+    return infer_types(read_csv(spark, path, multiline=multiline), keep_text=feed.headers.values())
+
+
 def publish_snapshot(
     orders: DataFrame,
     returns: DataFrame,
@@ -80,23 +86,16 @@ def publish_csv_feeds(
     multiline: bool | None = None,
     strict_dates: bool = False,
 ) -> Version | None:
-    """Publish the snapshot from two CSV files or folders.
-
-    Known columns are read as text, so ``007`` and ``7`` stay different ids. Extra columns pass
-    through with their detected types. Any error is logged and raised again.
-    """
+    """Publish the snapshot from two CSV files or folders. Errors are logged and raised again."""
     log.info("Joining orders from %s to returns from %s", orders_path, returns_path)
     try:
         orders, returns = run_together(
             spark,
             [
-                lambda: read_csv(spark, orders_path, multiline=multiline),
-                lambda: read_csv(spark, returns_path, multiline=multiline),
+                lambda: read_csv_feed(spark, orders_path, ORDERS, multiline),
+                lambda: read_csv_feed(spark, returns_path, RETURNS, multiline),
             ],
         )
-        check_headers(orders, returns)
-        orders = infer_types(orders, keep_text=ORDERS.headers.values())
-        returns = infer_types(returns, keep_text=RETURNS.headers.values())
         return publish_snapshot(orders, returns, output_dir, table, strict_dates=strict_dates)
     except Exception:
         log.exception("Joining %s to %s failed", orders_path, returns_path)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from backhaul.feeds import LINE_KEY, ORDERS, RETURNS, stack_feeds
 from backhaul.functions.text import blank_to_null, loose_id
-from backhaul.operators.lines import with_order_id
+from backhaul.operators.lines import clean, with_order_id
 from backhaul.operators.skew import lookup
 from backhaul.sources.tables import read_feeds, read_table
+from backhaul.sources.workspace import materialize
 
 
 def join_counts(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
@@ -38,27 +39,30 @@ def unmatched_returns(order_lines: DataFrame, return_lines: DataFrame) -> DataFr
 
     An id counts as misspelt if it equals an order's but for padding, case and leading zeros.
     """
-    known = with_order_id(order_lines).select("order_id").distinct()
-    candidates = known.groupBy(loose_id("order_id").alias("loose_id")).agg(
-        F.count("*").alias("n_candidates"), F.min("order_id").alias("suggested_order_id")
+    order_ids = with_order_id(order_lines).select("order_id")
+    returns = return_lines.select(*LINE_KEY, blank_to_null("order_id").alias("order_id"))
+    orphans = lookup(returns, order_ids.distinct(), ["order_id"], "left_anti")
+    orphans = materialize(orphans.withColumn("loose_id", loose_id("order_id")))
+    candidates = (
+        order_ids.withColumn("loose_id", loose_id("order_id"))
+        .transform(lookup, orphans.select("loose_id").distinct(), ["loose_id"], "left_semi")
+        .groupBy("loose_id")
+        .agg(
+            F.count_distinct("order_id").alias("n_candidates"),
+            F.min("order_id").alias("suggested_order_id"),
+        )
     )
     cause = (
         F.when(F.col("order_id").isNull(), "no_id")
         .when(F.col("n_candidates") > 0, "misspelt")
         .otherwise("unknown_order")
     )
-    return (
-        return_lines.select(*LINE_KEY, blank_to_null("order_id").alias("order_id"))
-        .transform(lookup, known, ["order_id"], "left_anti")
-        .withColumn("loose_id", loose_id("order_id"))
-        .transform(lookup, candidates, ["loose_id"])
-        .select(
-            *LINE_KEY,
-            "order_id",
-            cause.alias("cause"),
-            F.zeroifnull("n_candidates").alias("n_candidates"),
-            "suggested_order_id",
-        )
+    return lookup(orphans, candidates, ["loose_id"]).select(
+        *LINE_KEY,
+        "order_id",
+        cause.alias("cause"),
+        F.zeroifnull("n_candidates").alias("n_candidates"),
+        "suggested_order_id",
     )
 
 
@@ -90,7 +94,7 @@ def pairing_losses(files: DataFrame, order_lines: DataFrame, return_lines: DataF
 
 
 def repeated_ids(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
-    """Order ids on several lines: in how many files and variants, and their rows in the snapshot."""
+    """Order ids on several lines: their files, their variants and their snapshot rows."""
     fields = [F.coalesce(name, F.lit("")) for name in ("customer_id", "product_id", "order_date")]
     repeated = (
         with_order_id(order_lines)
@@ -131,8 +135,7 @@ def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_ids(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
-    order_id = blank_to_null("order_id").alias("order_id")
-    return stack_feeds(order_lines, return_lines, lambda lines, _: lines.select("file_id", order_id))
+    return stack_feeds(order_lines, return_lines, clean).select("feed", "file_id", "order_id")
 
 
 def _rows_per_feed() -> list[Column]:

@@ -11,7 +11,9 @@ cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (order_id, return_reason, return_date))
 ),
 counted AS (
-    SELECT feed, column_name, cell, nullif(cell, '') AS filled, count(*) AS n FROM cells GROUP BY ALL
+    SELECT feed, column_name, cell, nullif(cell, '') AS filled, count(*) AS n
+    FROM cells
+    GROUP BY ALL
 )
 SELECT feed, column_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
        coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS n_null,

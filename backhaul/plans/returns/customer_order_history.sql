@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT order_id, customer_id, order_date,
-           (SELECT min(return_date) FROM return_lines r WHERE r.order_id = o.order_id) AS returned_on
+           (SELECT min(return_date) FROM return_lines r WHERE r.order_id = o.order_id)
+               AS returned_on
     FROM current_orders o
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ),

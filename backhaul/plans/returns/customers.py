@@ -84,10 +84,12 @@ def reorders(order_lines: DataFrame, return_lines: DataFrame, within_days: int =
     returned = orders.select("order_id", *pair, "return_date").dropna()
 
     # Two candidates are kept, because a misdated order can come after its own return.
-    offers = top_per_group(orders.dropna(subset=["order_date"]), [*pair, "order_date"], ["order_id"], 2)
+    dated = orders.dropna(subset=["order_date"])
+    offers = top_per_group(dated, [*pair, "order_date"], ["order_id"], 2)
+    offers = offers.withColumn("offer", F.struct("order_date", "order_id"))
     timeline = union_all(
         [
-            offers.select(*pair, _day("order_date"), F.struct("order_date", "order_id").alias("offer")),
+            offers.select(*pair, _day("order_date"), "offer"),
             returned.select(*pair, _day("return_date"), "return_date").distinct(),
         ]
     )
@@ -120,7 +122,7 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_after_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell exchanges from lost sales: was the product ordered again within 30 days of its return?"""
+    """Tell exchanges from lost sales: was a returned product ordered again within 30 days?"""
     return reorders(*read_feeds(spark, data_dir))
 
 

@@ -54,7 +54,7 @@ def return_delays(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
 
 
 def monthly_top_products(order_lines: DataFrame, return_lines: DataFrame, n: int = 10) -> DataFrame:
-    """Each month's ``n`` products with the most returned orders, and the leading reason for each."""
+    """Each month's ``n`` products with the most returned orders, and their leading reasons."""
     # Every return also counts under a null reason, which so holds the total over all reasons.
     reason_or_total = F.explode(F.array(F.lit(None), "return_reason"))
     mentions = (
@@ -79,7 +79,7 @@ def monthly_top_products(order_lines: DataFrame, return_lines: DataFrame, n: int
 
 
 def weekly_returns(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
-    """Per product and week, starting Monday, the number of its orders with a return in that week."""
+    """Per product and week, starting Monday, its orders with a return in that week."""
     weeks = F.array_distinct(F.transform("return_days", lambda day: week_of(day)))
     return (
         _returned_orders(order_lines, return_lines)

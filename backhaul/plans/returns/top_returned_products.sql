@@ -5,7 +5,8 @@ WITH matched AS (
 ),
 ranked AS (
     SELECT return_month, product_id, count(DISTINCT order_id) AS n_returned,
-           row_number() OVER (PARTITION BY return_month ORDER BY n_returned DESC, product_id) AS place
+           row_number() OVER (PARTITION BY return_month ORDER BY n_returned DESC, product_id)
+               AS place
     FROM matched
     GROUP BY return_month, product_id
 ),

@@ -7,6 +7,7 @@ each channel's sender reads only its own. Delivering them is left to that sender
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.feeds import FEEDS
 from backhaul.operators.runs import (
     FAILURE_SEVERITY,
     POLL_ORDER,
@@ -45,12 +46,12 @@ def notifications(steps: DataFrame, requests: DataFrame, polls: DataFrame) -> Da
     """
     endings = materialize(_endings(steps))
     states = (
-        polls.join(endings.select("request_id", "notified_at"), "request_id")
+        lookup(polls, endings.select("request_id", "notified_at"), ["request_id"], "inner")
         .where(F.col("observed_at") <= F.col("notified_at"))
         .groupBy("request_id")
         .agg(F.max_by("run_state", F.struct(*POLL_ORDER)).alias("job_state"))
     )
-    inputs = requests.select("request_id", "key_orders", "key_returns", F.struct("*").alias("input"))
+    inputs = requests.select("request_id", F.struct("*").alias("input"))
     failed = F.col("outcome") == "failure"
     return (
         endings.join(states, "request_id", "left")
@@ -64,8 +65,8 @@ def notifications(steps: DataFrame, requests: DataFrame, polls: DataFrame) -> Da
             F.col("error.step_name").alias("failed_step"),
             "error.error_text",
             "job_state",
-            "key_orders",
-            "key_returns",
+            "input.key_orders",
+            "input.key_returns",
             _payload(failed).alias("payload"),
             "outcome",
         )
@@ -129,7 +130,7 @@ def _endings(steps: DataFrame) -> DataFrame:
 
 
 def _payload(failed: Column) -> Column:
-    files = F.struct(F.col("key_orders").alias("orders"), F.col("key_returns").alias("returns"))
+    files = F.struct(*[F.col(f"input.key_{feed.name}").alias(feed.name) for feed in FEEDS])
     on_failure = F.struct(
         "message",
         "input",

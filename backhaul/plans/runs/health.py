@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import ORDERS
 from backhaul.functions.dates import day_of, seconds_between
-from backhaul.operators.ranking import latest_per_group
-from backhaul.operators.runs import POLL_ORDER, outcome, run_summaries
-from backhaul.operators.sequences import as_of_join, scan
-from backhaul.operators.skew import lookup
+from backhaul.functions.text import blank_to_null
+from backhaul.operators.runs import POLL_ORDER, identified_polls, outcome, run_summaries
+from backhaul.operators.sequences import scan
 from backhaul.sources.tables import read_table
 from backhaul.sources.workspace import materialize
 
 NO_SUCCESSOR = "(none)"
+UNKNOWN_CAUSE = "(no error text)"
 
 
 def run_health(polls: DataFrame) -> DataFrame:
@@ -73,36 +72,33 @@ def incidents(polls: DataFrame, min_runs: int = 2) -> DataFrame:
     )
 
 
-def empty_successes(
-    requests: DataFrame, polls: DataFrame, files: DataFrame, order_lines: DataFrame
-) -> DataFrame:
-    """Successful requests whose orders file had no rows, with the run whose snapshot stayed live."""
-    succeeded = (
-        latest_per_group(polls.dropna(subset=["request_id"]), ["request_id"], POLL_ORDER)
-        .where(outcome() == "success")
-        .select("request_id", F.col("observed_at").alias("finished_at"))
-    )
-    location = ["bucket_orders", "key_orders"]
-    files_with_rows = (
-        files.join(order_lines.select("file_id").distinct(), "file_id")
-        .select("bucket_name", "object_key", F.lit(True))
-        .toDF(*location, "wrote")
-        .distinct()
+def failures_by_cause(polls: DataFrame) -> DataFrame:
+    """Failed runs per job and cause. A run's cause is the signature of its last error text.
+
+    The signature leaves out indented lines, which are stack frames, and masks every word with a
+    digit in it, so that one fault reads the same whichever task or file it hit.
+    """
+    message = F.regexp_replace("error_text", r"\n[ \t][^\n]*+", "")
+    masked = F.regexp_replace(message, r"(?<!\w)[A-Za-z_]*+[0-9]\w*+", "#")
+    signature = blank_to_null(F.trim(F.regexp_replace(masked, r"[ \t\r\n]++", " ")))
+    causes = (
+        identified_polls(polls.where(F.col("error_text") != ""))
+        .groupBy("run_id")
+        .agg(F.max_by(signature, F.struct(*POLL_ORDER)).alias("cause"))
     )
-    runs = lookup(requests.join(succeeded, "request_id"), files_with_rows, location)
-    runs = materialize(runs.select("request_id", "finished_at", "wrote"))
-    return as_of_join(
-        runs.where(F.col("wrote").isNull()),
-        runs.where("wrote"),
-        keys=[],
-        time="finished_at",
-        name="live",
-        ties=["request_id"],
-    ).select(
-        "request_id",
-        "finished_at",
-        F.col("live.request_id").alias("live_request_id"),
-        F.col("live.finished_at").alias("live_finished_at"),
+    return (
+        run_summaries(polls)
+        .where(outcome() == "failure")
+        .join(causes, "run_id", "left")
+        .fillna({"cause": UNKNOWN_CAUSE})
+        .groupBy("job_name", "cause")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count_distinct(day_of("observed_at")).alias("n_days"),
+            F.min("observed_at").alias("first_failed_at"),
+            F.max("observed_at").alias("last_failed_at"),
+            F.max_by("run_id", F.struct(*POLL_ORDER)).alias("last_run_id"),
+        )
     )
 
 
@@ -145,10 +141,9 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents(read_table(spark, data_dir, "run_polls"))
 
 
-def silent_empty_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that succeeded without writing, and the older run whose snapshot users still see."""
-    names = ("run_requests", "run_polls", "feed_files", ORDERS.table)
-    return empty_successes(*[read_table(spark, data_dir, name) for name in names])
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group failed runs by what went wrong, to tell a recurring fault from a single outage."""
+    return failures_by_cause(read_table(spark, data_dir, "run_polls"))
 
 
 def workflow_step_timings(spark: SparkSession, data_dir: str) -> DataFrame:

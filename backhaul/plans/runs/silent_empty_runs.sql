@@ -1,13 +1,8 @@
-WITH last_polls AS (
-    SELECT * FROM run_polls
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY observed_at DESC, poll_id DESC) = 1
-),
-successes AS (
-    SELECT request_id, observed_at AS finished_at,
+WITH successes AS (
+    SELECT request_id, finished_at,
            EXISTS (SELECT 1 FROM feed_files SEMI JOIN order_feed USING (file_id)
                    WHERE bucket_name = bucket_orders AND object_key = key_orders) AS wrote
-    FROM run_requests JOIN last_polls USING (request_id)
-    WHERE run_state = 'SUCCEEDED'
+    FROM run_requests JOIN successful_requests USING (request_id)
 )
 SELECT s.request_id, s.finished_at,
        live.request_id AS live_request_id, live.finished_at AS live_finished_at

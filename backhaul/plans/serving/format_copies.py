@@ -24,7 +24,7 @@ def write_copies(rows: DataFrame, folder: str) -> DataFrame:
     def copy(source: DataFrame, file_format: str) -> DataFrame:
         path = join_path(folder, file_format)
         write_files(source, path, file_format)
-        return read_files(spark, path, file_format, rows.schema)
+        return read_files(spark, path, file_format, rows.schema, multiline=True)
 
     copies = {"parquet": copy(rows, "parquet")}
     others = [name for name in FORMATS if name not in copies]

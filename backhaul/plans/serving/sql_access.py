@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from backhaul.functions.text import column
 from backhaul.operators.lines import landed_before
 from backhaul.operators.snapshot import with_plain_names
-from backhaul.plans.publishing.snapshot import publish_lines, read_snapshot
-from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, run_sql
+from backhaul.plans.publishing.snapshot import publish_lines, read_snapshot, snapshot_store
+from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table, run_sql
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.workspace import new_folder
 
 FIRST_LOOK = 'SELECT * FROM "default"."joined_data" LIMIT 10'
 
 
+def register_snapshot(
+    spark: SparkSession, output_dir: str, table: TableName = SNAPSHOT_TABLE
+) -> None:
+    """Name the snapshot in an output folder as a table, for a catalog that does not know it yet."""
+    register_table(spark, table, snapshot_store(spark, output_dir).current().path)
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position, name and type, with its row and non-null counts, in one scan."""
     descriptions = [

@@ -42,7 +42,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     )
     top_items = "approx_top_k_estimate(approx_top_k_combine({}, {}), {})"
     # A constant key gives no group for empty input, where Spark cannot combine zero sketches.
-    merged = per_lane.groupBy(F.lit(0)).agg(
+    merged = per_lane.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("_total"),
         *[F.expr(top_items.format(slot, tracked, listed)).alias(slots[slot]) for slot in slots],
     )
@@ -50,7 +50,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
         merged.unpivot(["_total"], list(columns), "column_name", "items")
         .select("_total", "column_name", F.inline("items"))
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("_total")))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))
+        .drop("_total")
+        .withColumnsRenamed({"item": "key_value", "count": "approx_rows"})
     )
 
 

@@ -16,8 +16,9 @@ from backhaul.sources.tables import read_table
 
 def file_schemas(uploads: DataFrame) -> DataFrame:
     """Per text and header field: its name, the type that fits all its values, and their count."""
+    files = split_files(uploaded_files(uploads))
     # One blank record per file gives header-only files their rows and adds no value.
-    files = split_files(uploaded_files(uploads)).withColumn("records", F.array_append("records", ""))
+    files = files.withColumn("records", F.array_append("records", ""))
     cells = explode_records(files, {}).select(
         "upload_id", "feed", "fields", F.posexplode_outer("header").alias("index", "column_name")
     )

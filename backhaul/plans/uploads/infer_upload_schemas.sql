@@ -18,7 +18,8 @@ SELECT upload_id, feed, ordinal, column_name,
            WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
                THEN 'double'
            WHEN count(*) FILTER (lower(cell) IN ('true', 'false')) THEN 'boolean'
-           WHEN count(*) FILTER (real_time AND regexp_full_match(cell, '\d{4}-\d\d-\d\d')) THEN 'date'
+           WHEN count(*) FILTER (real_time AND regexp_full_match(cell, '\d{4}-\d\d-\d\d'))
+               THEN 'date'
            WHEN count(*) FILTER (real_time AND regexp_full_match(
                cell, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')) THEN 'timestamp'
            ELSE 'string' END AS data_type,

@@ -77,6 +77,23 @@ runs AS (
     FROM polls
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY observed_at DESC, poll_id DESC) = 1
 ),
+successful_requests AS (
+    SELECT request_id, observed_at AS finished_at FROM run_polls
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY observed_at DESC, poll_id DESC) = 1
+        AND run_state = 'SUCCEEDED'
+),
+named_files AS (
+    SELECT request_id, feed, file_id, modified_at
+    FROM (
+        SELECT request_id, unnest(['orders', 'returns']) AS feed,
+               unnest([bucket_orders, bucket_returns]) AS bucket_name,
+               unnest([key_orders, key_returns]) AS object_key
+        FROM run_requests
+    ) JOIN feed_files USING (feed, bucket_name, object_key)
+    WHERE size_bytes > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id, feed ORDER BY modified_at DESC, file_id DESC) = 1
+),
 upload_texts AS (
     SELECT upload_id, uploaded_at, 'orders' AS feed, orders_csv AS text FROM csv_uploads
     UNION ALL

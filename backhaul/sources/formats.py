@@ -41,13 +41,20 @@ def write_files(rows: DataFrame, path: str, file_format: str) -> None:
 
 
 def read_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | str | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """Query a file or a whole folder in place. Without a schema, it is detected."""
+    """Query a file or a whole folder in place. Without a schema, it is detected.
+
+    ``multiline`` applies to CSV only; see ``read_csv``.
+    """
     _check_format(file_format)
     if file_format != "csv":
         return spark.read.load(str(path), format=file_format, schema=schema)
-    rows = read_csv(spark, path, schema)
+    rows = read_csv(spark, path, schema, multiline)
     return rows if schema else infer_types(rows)
 
 

@@ -30,6 +30,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use yet."""
+    file_system, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    if not file_system.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under a path."""
     file_system, location = _resolve(spark, path)

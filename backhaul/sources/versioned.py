@@ -51,8 +51,12 @@ class VersionedTable:
         markers = storage.find(self.spark, self.path, _FOLDER_GLOB + _SUCCESS)
         return _parse_versions([marker.removesuffix(_SUCCESS) for marker in markers])
 
-    def latest(self) -> Version | None:
-        return max(self.versions(), default=None)
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def current(self) -> Version:
+        """The newest complete version; ``NoDataError`` if there is none."""
+        return self._required_versions()[-1]
 
     def write(
         self, rows: DataFrame, label: str = "full", partition_by: Sequence[str] = ()
@@ -72,12 +76,12 @@ class VersionedTable:
         return stored.select(*map(column, rows.columns))
 
     def read(self) -> DataFrame:
-        return self.read_version(self._required_versions()[-1])
+        return self.read_version(self.current())
 
     def read_version(self, version: Version) -> DataFrame:
         """Every part file of one version."""
         schema = self._schemas.get(version.number)
-        return self.spark.read.load(version.path, format="parquet", schema=schema)
+        return self.spark.read.load(storage.escape_glob(version.path), "parquet", schema)
 
     def superseded(self) -> list[str]:
         """Folders that no longer contribute to the table."""
@@ -121,7 +125,8 @@ class PartitionedTable(VersionedTable):
         for version in self._required_versions():
             own = [folder for folder in in_force if folder.startswith(version.path + "/")]
             if own:
-                part = self.spark.read.option("basePath", version.path).parquet(*own)
+                reader = self.spark.read.option("basePath", version.path)
+                part = reader.parquet(*map(storage.escape_glob, own))
                 parts.append(part.withColumn(self.by, F.col(self.by).cast("string")))
         if not parts:
             raise NoDataError(f"No processed data found at {self.path}")
@@ -199,7 +204,8 @@ def replace_tables(folder: str, **contents: DataFrame) -> dict[str, DataFrame]:
     """Replace several tables in a folder side by side, and return them as stored."""
     spark = next(iter(contents.values())).sparkSession
     writes = [
-        partial(VersionedTable(spark, folder, name).replace, rows) for name, rows in contents.items()
+        partial(VersionedTable(spark, folder, name).replace, rows)
+        for name, rows in contents.items()
     ]
     return dict(zip(contents, run_together(spark, writes)))
 

@@ -35,11 +35,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute rows once into the shared folder and read them from there.
 
     Unlike a cache, the copy survives the loss of executors. Unlike ``checkpoint()``, it is
-    columnar and has a true size, which Spark checks before it chooses to broadcast. ``spark`` is the
-    session to read it in; a micro-batch's own runs without adaptive execution.
+    columnar and has a true size, which Spark checks before it chooses to broadcast. ``spark`` is
+    the session to read it in; a micro-batch's own runs without adaptive execution.
     """
     spark = spark or rows.sparkSession
-    path = new_folder(spark, "scratch/step")
+    path = new_folder(spark, f"scratch/{spark.sparkContext.applicationId}/step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -42,11 +42,10 @@ def start_pair_wait(
     look_back = F.window(
         EVENT_TIME, f"{WAIT_SECONDS + CHECK_SECONDS} seconds", f"{CHECK_SECONDS} seconds"
     )
-    first_arrivals = [F.min(F.when(_is(feed), F.col("modified_at"))).alias(_at(feed)) for feed in FEEDS]
     checks = (
         with_event_time(batched_deliveries(files), "modified_at", output_dir, max_delay)
         .groupBy("batch_id", look_back)
-        .agg(*first_arrivals)
+        .agg(*[F.min(F.when(_is(feed), F.col("modified_at"))).alias(_at(feed)) for feed in FEEDS])
         .select("batch_id", *map(_at, FEEDS), to_zoneless(F.col("window.end")).alias("checked_at"))
     )
 
@@ -56,7 +55,7 @@ def start_pair_wait(
             F.max("checked_at").alias("checked_at"),
         )
         seen = materialize(seen, spark)
-        if decisions.latest():
+        if decisions.exists():
             seen = _without_settled(seen, decisions.read())
         decisions.apply(_decide(seen), once_as=f"batch-{number}")
 

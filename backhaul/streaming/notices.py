@@ -7,8 +7,9 @@ from backhaul.operators.listing import OBJECT_KEY, stored_objects
 from backhaul.operators.skew import lookup
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.sources.versioned import IncrementalTable
-from backhaul.sources.workspace import materialize, new_folder
-from backhaul.streaming.runner import drain, for_each_batch
+from backhaul.sources.workspace import new_folder
+from backhaul.streaming.first_sight import append_distinct
+from backhaul.streaming.runner import drain
 
 EVENT_KEY = ("notice_id", *OBJECT_KEY, "event_at")
 TRIGGERS = "triggers"
@@ -23,20 +24,15 @@ def start_triggers(
 ) -> StreamingQuery:
     """Append each distinct event once, with the id and feed of its file if that is listed.
 
-    A redelivery may come at any time, so seen events are remembered without a watermark. The
-    listing is joined outside the stream, where a much-announced object's rows can be split.
+    The listing is joined outside the stream, where a much-announced object's rows can be split.
     """
-    spark = notices.sparkSession
-    triggers = trigger_table(spark, output_dir)
 
-    def record(new_events: DataFrame, number: int) -> None:
-        events = materialize(new_events, spark)
+    def identify(events: DataFrame) -> DataFrame:
         announced = lookup(files, events.select(*OBJECT_KEY).distinct(), OBJECT_KEY, "left_semi")
         objects = stored_objects(announced).select(*OBJECT_KEY, "file_id", "feed")
-        triggers.apply(lookup(events, objects, OBJECT_KEY), once_as=f"batch-{number}")
+        return lookup(events, objects, OBJECT_KEY)
 
-    events = notices.select(*EVENT_KEY).dropDuplicates()
-    return for_each_batch(events, record, output_dir, TRIGGERS, every)
+    return append_distinct(notices.select(*EVENT_KEY), output_dir, TRIGGERS, every, identify)
 
 
 def stream_dedupe_notices(

@@ -8,12 +8,12 @@ task.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.feeds import LANDING_ORDER, ORDERS, RETURNS, stack_feeds
-from backhaul.functions.dates import day_of, instant, seconds_between
+from backhaul.functions.dates import day_of, to_zoned
 from backhaul.operators.lines import clean, with_order_id
 from backhaul.sources.tables import stream_feeds
 from backhaul.sources.versioned import IncrementalTable, union_all
@@ -117,7 +117,7 @@ def stream_order_return_status(
 def stream_match_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Attach customer and product to returns, from orders of the 60 days before or the day after."""
+    """Give returns the customer and product of orders from the 60 days before or the day after."""
     output_dir = output_dir or new_folder(spark, "matches")
     drain(start_matching(*stream_feeds(spark, data_dir), output_dir))
     return return_matches(spark, output_dir).read()
@@ -147,11 +147,11 @@ def _close_pairs(
     """
     span = int((earliest + latest).total_seconds()) + 1
 
-    def period(shift: timedelta):
-        return F.floor(seconds_between(instant("1970-01-01"), F.col("landed_at") + shift) / span)
+    def period(shift: timedelta = timedelta()) -> Column:
+        return F.floor(F.unix_seconds(to_zoned(F.col("landed_at") + shift)) / span)
 
-    orders = with_orders.where(F.col("feed") == ORDERS.name).withColumn("period", period(timedelta()))
-    periods = F.explode(F.sequence(period(-latest).cast("bigint"), period(earliest).cast("bigint")))
+    orders = with_orders.where(F.col("feed") == ORDERS.name).withColumn("period", period())
+    periods = F.explode(F.sequence(period(-latest), period(earliest)))
     returns = with_returns.where(F.col("feed") == RETURNS.name).withColumn("period", periods)
     delay = F.col("r.landed_at") - F.col("o.landed_at")
     return (

@@ -29,8 +29,8 @@ def start_quality_windows(
     """Write each feed's rows, missing ids and unreadable dates per window, once it is complete."""
 
     def faults(lines: DataFrame, feed: Feed) -> DataFrame:
-        no_date = parse_date(feed.date_column).isNull()
-        return lines.select("landed_at", is_blank("order_id").alias("no_id"), no_date.alias("no_date"))
+        no_date = parse_date(feed.date_column).isNull().alias("no_date")
+        return lines.select("landed_at", is_blank("order_id").alias("no_id"), no_date)
 
     lines = stack_feeds(order_lines, return_lines, faults)
     counts = {

@@ -10,8 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from backhaul.feeds import FEEDS, Feed
 from backhaul.operators.listing import newest_pair
 from backhaul.operators.snapshot import with_headers, with_plain_names
-from backhaul.plans.publishing.snapshot import publish_snapshot, read_snapshot, snapshot_store
+from backhaul.plans.publishing.snapshot import (
+    publish_snapshot,
+    read_csv_feed,
+    read_snapshot,
+    snapshot_store,
+)
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
+from backhaul.sources.landing import stream_landing, upload_path
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.sources.workspace import new_folder
 from backhaul.streaming.runner import drain, for_each_batch
@@ -33,6 +39,7 @@ def start_refresh(
     of a listed file under their CSV headers.
     """
     spark = files.sparkSession
+    store = snapshot_store(spark, output_dir)
 
     def refresh(newest: DataFrame, _: int) -> None:
         (pair,) = newest.collect()
@@ -40,17 +47,31 @@ def start_refresh(
             log.warning("One feed has no file yet; the snapshot stays as it is")
             return
         label = f"files-{pair.orders.file_id}-{pair.returns.file_id}"
-        current = snapshot_store(spark, output_dir).latest()
-        if current is None or current.label != label:
+        if not store.exists() or store.current().label != label:
             orders, returns = (open_file(feed, pair[feed.name]) for feed in FEEDS)
             publish_snapshot(orders, returns, output_dir, table, label=label)
         elif table:
             # The last run may have stopped between writing the rows and naming them.
-            register_table(spark, table, current.path)
+            register_table(spark, table, store.current().path)
 
     return for_each_batch(newest_pair(files), refresh, output_dir, "refresh", every, "complete")
 
 
+def start_landing_refresh(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    table: TableName | None = SNAPSHOT_TABLE,
+    every: str | None = None,
+) -> StreamingQuery:
+    """``start_refresh`` for the CSV files that appear in a landing zone."""
+
+    def landed(feed: Feed, file: Row) -> DataFrame:
+        return read_csv_feed(spark, upload_path(landing_dir, feed, file.object_key), feed)
+
+    return start_refresh(stream_landing(spark, landing_dir), landed, output_dir, table, every)
+
+
 def stream_refresh_on_arrival(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

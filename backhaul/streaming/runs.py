@@ -13,18 +13,23 @@ from backhaul.operators.runs import as_alerts, identified_polls, run_summaries
 from backhaul.sources.tables import stream_table
 from backhaul.sources.versioned import IncrementalTable, union_all
 from backhaul.sources.workspace import new_folder
-from backhaul.streaming.runner import append_to, drain, for_each_batch, read_appended
+from backhaul.streaming.first_sight import append_distinct
+from backhaul.streaming.runner import drain, for_each_batch
 
 ALERTS = "live_alerts"
 STATUS = "run_status"
 OVERRUN_AFTER = timedelta(minutes=30)
 
 
+def alert_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    return IncrementalTable(spark, output_dir, ALERTS)
+
+
 def start_alerts(polls: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append an alert the first time a run is seen with each outcome. None is ever withdrawn."""
-    key = ["job_name", "run_id", "outcome"]
-    alerts = as_alerts(identified_polls(polls)).select(*key, "severity", "subject")
-    return append_to(alerts.dropDuplicates(key), output_dir, ALERTS, every)
+    endings = as_alerts(identified_polls(polls))
+    alerts = endings.select("job_name", "run_id", "outcome", "severity", "subject")
+    return append_distinct(alerts, output_dir, ALERTS, every)
 
 
 def run_status_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
@@ -60,7 +65,7 @@ def stream_run_alerts(
     """Raise an alert as soon as a run is seen to end, once per outcome."""
     output_dir = output_dir or new_folder(spark, "live-alerts")
     drain(start_alerts(stream_table(spark, data_dir, "run_polls"), output_dir))
-    return read_appended(spark, output_dir, ALERTS)
+    return alert_table(spark, output_dir).read()
 
 
 def stream_run_status(
