@@ -63,12 +63,12 @@ AWKWARD_TEXTS = [
     'back\\slash\\"',
     "#hash",
     "tab\t",
-    "café",
-    "café",
+    "caf\u00e9",
+    "cafe\u0301",
     "\U0001f4e6 box",
-    "～ box",
-    "no break",
-    "line separator",
+    "\uff5e box",
+    "no\u00a0break",
+    "line\u2028separator",
 ]
 
 BAD_DATES = [
@@ -85,7 +85,7 @@ BAD_DATES = [
     "2024-03-04 00:00:00",
     "0000-01-01",
     "+024-03-04",
-    "٢٠٢٤-03-04",
+    "\u0662\u0660\u0662\u0664-03-04",
 ]
 
 _EXTRA_VALUES = {
@@ -142,7 +142,7 @@ def _files(rng: random.Random) -> list[tuple]:
     for file_id in rng.sample(range(-5, 200), 110):
         feed = rng.choice(["orders", "returns"] * 8 + ["Orders", "other"])
         prefix = rng.choice([feed] * 12 + ["tmp/" + feed, feed.upper(), "orders", "returns"])
-        key = f"{prefix}_{rng.choice([*range(60), 'é', '\U0001f4e6', '～'])}.csv"
+        key = f"{prefix}_{rng.choice([*range(60), '\u00e9', '\U0001f4e6', '\uff5e'])}.csv"
         batch = rng.choice([*batch_days, None])
         landed = _moment(rng, batch_days.get(batch) if rng.random() < 0.8 else None)
         size = rng.choice([0, *[rng.randint(1, 900)] * 9])
@@ -152,7 +152,8 @@ def _files(rng: random.Random) -> list[tuple]:
 
 def _feed_lines(rng: random.Random, files: list[tuple]) -> dict[str, list[tuple]]:
     ids = [f"A{n}" for n in range(90)]
-    ids += [None, "", " ", "PENDING", "PENDING", "a1", "A2 ", "007", "7", "000", "é1", "É1"]
+    ids += [None, "", " ", "PENDING", "PENDING", "a1", "A2 ", "007", "7", "000"]
+    ids += ["\u00e91", "\u00c91"]
     texts = [None, "", "two\nlines", "three\r\nlines\r", *AWKWARD_TEXTS]
     reasons = ["Too small", "too  small ", "To small", "Too smal", "oo smal", "a", "b", "ab"]
 
@@ -166,7 +167,8 @@ def _feed_lines(rng: random.Random, files: list[tuple]) -> dict[str, list[tuple]
         return order_id, rng.choice(reasons * 3 + texts), _date_text(rng)
 
     tables = {}
-    for table, feed, line in (("order_feed", "orders", order), ("return_feed", "returns", sent_back)):
+    makers = {"order_feed": ("orders", order), "return_feed": ("returns", sent_back)}
+    for table, (feed, line) in makers.items():
         listed = [(file[0], file[5]) for file in files if file[2] == feed or rng.random() < 0.05]
         rows, content = [], []
         for file_id, landed in [*listed, (999, _moment(rng))]:
@@ -202,8 +204,9 @@ def _csv(rng: random.Random, of_orders: bool) -> str:
         fields = [rng.choice(values[name]) for name in names]
         lines.append(record(rng.choice([fields] * 6 + [fields[:-1], [*fields, "x"], [], [" "]])))
     line_end = rng.choice(["\n", "\r\n"])
-    text = rng.choice(["", "﻿"]) + line_end.join(lines) + rng.choice(["", line_end])
-    return rng.choice([text] * 20 + ["", "﻿", "\n", text.lower(), text.replace('"', "").replace(",", ";")])
+    text = rng.choice(["", "\ufeff"]) + line_end.join(lines) + rng.choice(["", line_end])
+    with_semicolons = text.replace('"', "").replace(",", ";")
+    return rng.choice([text] * 20 + ["", "\ufeff", "\n", text.lower(), with_semicolons])
 
 
 def _notices(rng: random.Random, files: list[tuple]) -> list[tuple]:
