@@ -59,7 +59,7 @@ def by_sequence_length(
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Run ``step(rows, sliced)`` so that only the hot keys pay for slicing."""
-    hot = hot_keys(rows, keys, hot_rows)
+    hot = hot_keys(keys, rows, hot_rows=hot_rows)
     if hot is None:
         return step(rows, False)
     short = rows.join(F.broadcast(hot), list(keys), "left_anti")

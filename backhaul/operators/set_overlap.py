@@ -16,11 +16,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from backhaul.frames import union_all
 from backhaul.functions.fingerprints import multiset_fingerprint
 from backhaul.operators.components import star_edges, with_components
 from backhaul.operators.ranking import top_per_group
 from backhaul.operators.skew import lookup
-from backhaul.sources.versioned import union_all
 from backhaul.sources.workspace import materialize
 
 _FIRST_PIVOTS = 4

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits an oversized join partition, but only under two conditions: both inputs
-must come straight from a shuffle, and an outer join can be split only on its preserved side.
-``lookup`` arranges the first; ``salted_left_join`` salts the side that the second rules out.
+Adaptive execution splits an oversized join partition, provided that both inputs come straight from
+a shuffle; ``lookup`` sees to that. It cannot split the right side of a left join, though, and it
+goes by input bytes, so it misses a key whose few rows multiply into many. ``salted_left_join``
+therefore finds and salts the hot keys itself.
 """
 
 import math
@@ -10,36 +11,66 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backhaul.frames import literal_frame
 from backhaul.functions.text import column
 from backhaul.session import shuffle_partitions
-from backhaul.sources.workspace import literal_frame
 
+# No key is worth splitting below this many rows, and at most this many keys are split.
 HOT_ROWS = 20_000
-MAX_HOT_KEYS = 2_000
+MAX_HOT_KEYS = 10_000
 
 _SAMPLED_PER_HOT_KEY = 20
 
+# A key is hot above this share of an average partition. Its lanes are much smaller than that,
+# because they are hashed to partitions and only many small ones fill those evenly.
+_HOT_SHARE = 0.5
+_LANES_PER_PARTITION = 16
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """The non-null keys with more than about ``hot_rows`` rows, or None if there are none.
 
-    ``_lanes`` says over how many tasks each should be spread. The counts come from a sample and
-    only steer how work is divided, never what is computed. At most ``MAX_HOT_KEYS`` are returned,
-    so the result is safe to broadcast; a key beyond those holds under 0.05% of the rows.
+def hot_keys(
+    keys: Sequence[str], left: DataFrame, right: DataFrame | None = None, hot_rows: int = HOT_ROWS
+) -> DataFrame | None:
+    """The keys that would overload a shuffle partition, or None if there are none.
+
+    A key's load is its rows on both sides plus the pairs they make. ``_lanes`` says over how many
+    tasks to spread it, and ``_split_left`` whether the left side is its larger one. The loads are
+    estimated from a sample and only steer how work is divided, never what is computed. The result
+    has at most ``MAX_HOT_KEYS`` rows, the heaviest, so it is safe to broadcast.
     """
+    spark, keys = left.sparkSession, list(keys)
     rate = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    sample = rows.select(*keys).dropna().sample(rate, seed=0)
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("_lanes"))
-    heaviest = counts.where(F.col("_lanes") > hot_rows * rate).orderBy(F.desc("_lanes"))
-    most_lanes = max(2, shuffle_partitions(rows.sparkSession))
+    sample = left.select(*keys, F.lit(True).alias("_is_left")).sample(rate, seed=1)
+    if right is not None:
+        sample = sample.union(right.select(*keys, F.lit(False)).sample(rate, seed=2))
+
+    # Leaving out one sampled row keeps the many small keys that were hit by chance from counting.
+    on_left, on_right = (
+        F.greatest(F.count_if(side) - 1, F.lit(0)) / rate
+        for side in (F.col("_is_left"), ~F.col("_is_left"))
+    )
+    loads = sample.groupingSets([keys, []], *keys).agg(
+        F.grouping_id().alias("_is_total"),
+        (on_left + on_right).alias("_rows"),
+        (on_left + on_right + on_left * on_right).alias("_load"),
+        (on_left >= on_right).alias("_split_left"),
+    )
+    ranked = loads.where(F.col("_load") > hot_rows).orderBy(F.desc("_is_total"), F.desc("_load"))
+    heaviest = ranked.take(MAX_HOT_KEYS + 1)
+    if not heaviest:
+        return None
+
+    most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
+    lane_load = heaviest[0]["_rows"] / most_lanes
     found = [
-        (*key, min(most_lanes, math.ceil(sampled / rate / hot_rows)))
-        for *key, sampled in heaviest.take(MAX_HOT_KEYS)
+        (*key, math.ceil(min(load / lane_load, most_lanes, n_rows)), split_left)
+        for *key, _, n_rows, load, split_left in heaviest[1:]
+        if load > _HOT_SHARE * _LANES_PER_PARTITION * lane_load
     ]
-    return literal_frame(rows.sparkSession, found, counts.schema) if found else None
+    schema = sample.select(*keys).schema.add("_lanes", "long").add("_split_left", "boolean")
+    return literal_frame(spark, found, schema) if found else None
 
 
 def salted_left_join(
@@ -47,32 +78,23 @@ def salted_left_join(
 ) -> DataFrame:
     """``left.join(right, keys, "left")`` for inputs that may both repeat their keys heavily.
 
-    Hot and null keys on the left are split by adaptive execution. The right side is sampled:
-    the rows of a key that is hot there are dealt into lanes, and its left rows visit every lane.
-    Without such keys the plan is the plain join.
+    The larger side of a hot key, or of the null key, is dealt into lanes, and each row of its
+    smaller side visits every lane. Without hot keys the plan is the plain join.
     """
     keys = list(keys)
-    hot = hot_keys(right, keys, hot_rows)
+    right = right.dropna(subset=keys)
+    hot = hot_keys(keys, left, right, hot_rows)
     if hot is None:
         return left.join(right, keys, "left")
 
-    lanes = F.coalesce("_lanes", F.lit(1))
-    # The partition id tells identical rows apart and, unlike rand(), is the same in a retried task.
-    hashable = [column(name) for name, data_type in right.dtypes if "map<" not in data_type]
-    dealt = (
-        right.withColumn("_origin", F.xxhash64(F.spark_partition_id(), *hashable))
-        .join(F.broadcast(hot), keys, "left")
-        .withColumns({"_lane": F.pmod("_origin", lanes), "_found": F.lit(True)})
-        .drop("_origin", "_lanes")
-    )
-    visiting = left.join(F.broadcast(hot), keys, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1))
-    )
-    # A hot key has rows on the right, so a visit to a lane that stayed empty is not a miss.
+    split_left = F.col("_split_left")
+    left = _with_lanes(left, hot, keys, dealt=split_left)
+    right = _with_lanes(right, hot, keys, dealt=~split_left).drop("_split_left")
+    # A key that is split on the right has rows there, so an empty lane is not a missing match.
     return (
-        visiting.join(dealt, [*keys, "_lane"], "left")
-        .where(F.col("_lanes").isNull() | F.col("_found"))
-        .drop("_lanes", "_lane", "_found")
+        left.join(right.withColumn("_found", F.lit(True)), [*keys, "_lane"], "left")
+        .where(F.coalesce("_found", split_left, F.lit(True)))
+        .drop("_lane", "_split_left", "_found")
     )
 
 
@@ -94,3 +116,17 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys])
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _with_lanes(rows: DataFrame, hot: DataFrame, keys: list[str], dealt: Column) -> DataFrame:
+    """Give each row a ``_lane``: 0 for an ordinary key, one lane if ``dealt``, else every lane."""
+    # The partition id tells identical rows apart and, unlike rand(), is the same in a retried task.
+    hashable = [column(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_lanes")
+    every_lane = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
+    return (
+        lookup(rows, F.broadcast(hot), keys, match_nulls=True)
+        .withColumn("_lane", F.when(dealt, F.array(own_lane)).otherwise(every_lane))
+        .withColumn("_lane", F.explode("_lane"))
+        .drop("_lanes")
+    )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import ORDERS, RETURNS, Feed
+from backhaul.frames import union_all
 from backhaul.functions.text import column
 from backhaul.operators.lines import clean, landed_before, with_order_id
 from backhaul.operators.skew import lookup
 from backhaul.operators.snapshot import STAMP, attach_returns, tag_source
 from backhaul.sources.tables import read_feeds
-from backhaul.sources.versioned import union_all
 
 COMPARED = (*ORDERS.columns, "return_reason", "return_date", RETURNS.source_column)
 

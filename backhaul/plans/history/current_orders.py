@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import LANDING_ORDER, ORDERS
+from backhaul.frames import union_all
 from backhaul.functions.dates import day_of, instant
 from backhaul.operators.lines import clean
 from backhaul.operators.validation import split_incomplete
 from backhaul.session import run_together
 from backhaul.sources.tables import read_table
-from backhaul.sources.versioned import IncrementalTable, union_all
+from backhaul.sources.versioned import IncrementalTable
 from backhaul.sources.workspace import new_folder
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import LINE_KEY, RETURNS
+from backhaul.frames import literal_frame, union_all
 from backhaul.functions.text import blank_to_null, fold_spelling
 from backhaul.operators.clustering import fit_clusters
 from backhaul.operators.skew import lookup
 from backhaul.sources.tables import read_table
-from backhaul.sources.versioned import VersionedTable, union_all
-from backhaul.sources.workspace import literal_frame, materialize, new_folder
+from backhaul.sources.versioned import VersionedTable
+from backhaul.sources.workspace import materialize, new_folder
 
 THEMES = 8
 VOCABULARY_SIZE = 10_000

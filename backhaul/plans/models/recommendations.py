@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.frames import literal_frame
 from backhaul.operators.lines import orders_with_outcome
 from backhaul.operators.ranking import top_per_group
 from backhaul.operators.sequences import scan
 from backhaul.operators.skew import lookup
 from backhaul.sources.tables import read_feeds
-from backhaul.sources.workspace import literal_frame, materialize
+from backhaul.sources.workspace import materialize
 
 TASTE_GROUPS = 12
 REFINEMENTS = 2

@@ -14,12 +14,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.frames import literal_frame
 from backhaul.operators.lines import orders_with_outcome
 from backhaul.operators.skew import lookup
 from backhaul.session import run_together
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.versioned import VersionedTable
-from backhaul.sources.workspace import literal_frame, materialize, new_folder
+from backhaul.sources.workspace import materialize, new_folder
 
 FACTORS = ("product_id", "customer_id")
 BASE = "base"

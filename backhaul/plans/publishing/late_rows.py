@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import FEEDS, LINE_KEY, ORDERS, RETURNS, Feed
+from backhaul.frames import union_all
 from backhaul.operators.lines import clean, landed_before, with_order_id
 from backhaul.operators.skew import lookup
 from backhaul.operators.snapshot import attach_returns, tag_source
 from backhaul.sources.tables import read_feeds
-from backhaul.sources.versioned import IncrementalTable, union_all
+from backhaul.sources.versioned import IncrementalTable
 from backhaul.sources.workspace import materialize, new_folder
 
 

@@ -5,13 +5,14 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.frames import literal_frame
 from backhaul.functions.dates import month_of, parse_date
 from backhaul.operators.lines import landed_before, with_order_id
 from backhaul.operators.skew import lookup
 from backhaul.operators.snapshot import snapshot_of_lines
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.versioned import PartitionedTable
-from backhaul.sources.workspace import literal_frame, new_folder
+from backhaul.sources.workspace import new_folder
 
 UNKNOWN_MONTH = "unknown"
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from backhaul.errors import MissingFeedError
 from backhaul.feeds import FEEDS, ORDERS, RETURNS, Feed
+from backhaul.frames import literal_frame
 from backhaul.operators.listing import newest_pair
 from backhaul.operators.ranking import latest
 from backhaul.plans.publishing.snapshot import publish_csv_feeds
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName
 from backhaul.sources.landing import list_landing, upload_path
 from backhaul.sources.versioned import IncrementalTable, Version
-from backhaul.sources.workspace import literal_frame
 
 RUN_RECORD_SCHEMA = (
     "finished_at timestamp, outcome string, both_exist boolean, "

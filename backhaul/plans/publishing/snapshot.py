@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.errors import NoDataError
 from backhaul.feeds import ORDERS, RETURNS, Feed
+from backhaul.frames import literal_frame
 from backhaul.operators.snapshot import SNAPSHOT_SCHEMA, build_snapshot, with_headers
+from backhaul.operators.validation import require_columns
 from backhaul.session import run_together
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
 from backhaul.sources.formats import infer_types, read_csv
 from backhaul.sources.versioned import Version, VersionedTable
-from backhaul.sources.workspace import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,11 @@ def read_csv_feed(
     """A feed's CSV file or folder, under its header names.
 
     Known columns are read as text, so ``007`` and ``7`` stay different ids. Extra columns get
-    their detected types.
+    their detected types, which takes a scan; the header is checked before that.
     """
-    return infer_types(read_csv(spark, path, multiline=multiline), keep_text=feed.headers.values())
+    rows = read_csv(spark, path, multiline=multiline)
+    require_columns(rows, feed.required_headers, feed.name)
+    return infer_types(rows, keep_text=feed.headers.values())
 
 
 def publish_snapshot(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import FEEDS, LINE_KEY, RETURNS, Feed, stack_feeds
+from backhaul.frames import literal_frame
 from backhaul.functions.dates import day_of, month_of
 from backhaul.operators.lines import clean, current_orders, dated_events
 from backhaul.operators.percentiles import cumulative_histogram, nearest_rank
 from backhaul.operators.skew import lookup
 from backhaul.sources.tables import read_feeds
-from backhaul.sources.workspace import literal_frame
 
 LATE_AFTER_DAYS = 7
 

@@ -6,11 +6,11 @@ Windows therefore never see a customer's orders, only a few rows per customer an
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from backhaul.frames import union_all
 from backhaul.operators.lines import orders_with_outcome
 from backhaul.operators.ranking import top_per_group
 from backhaul.operators.skew import lookup
 from backhaul.sources.tables import read_feeds
-from backhaul.sources.versioned import union_all
 from backhaul.sources.workspace import materialize
 
 

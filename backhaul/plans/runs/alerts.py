@@ -51,11 +51,11 @@ def notifications(steps: DataFrame, requests: DataFrame, polls: DataFrame) -> Da
         .groupBy("request_id")
         .agg(F.max_by("run_state", F.struct(*POLL_ORDER)).alias("job_state"))
     )
-    inputs = requests.select("request_id", F.struct("*").alias("input"))
     failed = F.col("outcome") == "failure"
     return (
         endings.join(states, "request_id", "left")
-        .join(inputs, "request_id", "left")
+        .join(requests, "request_id", "left")
+        .withColumn("input", F.struct(*requests.columns))
         .withColumn("message", F.when(failed, FAILURE_NOTICE).otherwise(SUCCESS_NOTICE))
         .select(
             "request_id",
@@ -65,8 +65,8 @@ def notifications(steps: DataFrame, requests: DataFrame, polls: DataFrame) -> Da
             F.col("error.step_name").alias("failed_step"),
             "error.error_text",
             "job_state",
-            "input.key_orders",
-            "input.key_returns",
+            "key_orders",
+            "key_returns",
             _payload(failed).alias("payload"),
             "outcome",
         )
@@ -130,11 +130,11 @@ def _endings(steps: DataFrame) -> DataFrame:
 
 
 def _payload(failed: Column) -> Column:
-    files = F.struct(*[F.col(f"input.key_{feed.name}").alias(feed.name) for feed in FEEDS])
+    files = F.struct(*[F.col(f"key_{feed.name}").alias(feed.name) for feed in FEEDS])
     on_failure = F.struct(
         "message",
         "input",
-        F.col("error").alias("error_details"),
+        F.col("error.error_text").alias("error_details"),
         F.col("job_state").alias("glue_status"),
         F.col("notified_at").alias("timestamp"),
         files.alias("failed_files"),

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.frames import union_all
 from backhaul.operators.snapshot import snapshot_of_lines, with_plain_names
 from backhaul.session import run_together
 from backhaul.sources.formats import FORMATS, read_files, write_files
 from backhaul.sources.storage import join_path
 from backhaul.sources.tables import read_feeds
-from backhaul.sources.versioned import union_all
 from backhaul.sources.workspace import new_folder
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import ORDERS, RETURNS, Feed, stack_feeds
+from backhaul.frames import union_all
 from backhaul.functions.dates import month_of
 from backhaul.operators.lines import clean, with_order_id
 from backhaul.sources.tables import read_feeds, read_table
-from backhaul.sources.versioned import VersionedTable, union_all
+from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import materialize, new_folder
 
 # 2^13 HyperLogLog buckets: at most 8 KB per sketch, with a standard error of 1.2%.

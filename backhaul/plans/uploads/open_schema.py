@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import FEEDS, Feed
+from backhaul.frames import union_all
 from backhaul.functions.csv_text import field_at
 from backhaul.functions.value_types import STORED_AS, detected_type
 from backhaul.operators.snapshot import STAMP, build_snapshot, with_headers, with_plain_names
@@ -20,7 +21,6 @@ from backhaul.plans.uploads.joining import record_verdicts
 from backhaul.session import run_together
 from backhaul.sources.catalog import TableName, register_table
 from backhaul.sources.tables import read_table
-from backhaul.sources.versioned import union_all
 from backhaul.sources.workspace import materialize, new_folder
 
 MAX_EXTRA_COLUMNS = 500

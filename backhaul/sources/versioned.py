@@ -9,7 +9,7 @@ retention rule may expire. Each table has one writer at a time.
 
 import re
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backhaul.errors import NoDataError
+from backhaul.frames import union_all
 from backhaul.functions.text import column
 from backhaul.session import run_together
 from backhaul.sources import storage
@@ -33,11 +34,6 @@ class Version(NamedTuple):
     path: str
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 class VersionedTable:
     """A table whose content is its newest complete version."""
 

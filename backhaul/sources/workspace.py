@@ -2,12 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from backhaul.errors import BackhaulError
 from backhaul.session import is_local
@@ -42,12 +38,3 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = new_folder(spark, f"scratch/{spark.sparkContext.applicationId}/step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def literal_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A few rows as a DataFrame. Going through Arrow keeps Python workers out of the plan."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

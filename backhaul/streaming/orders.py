@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.feeds import LANDING_ORDER, ORDERS, RETURNS, stack_feeds
+from backhaul.frames import union_all
 from backhaul.functions.dates import day_of, to_zoned
 from backhaul.operators.lines import clean, with_order_id
 from backhaul.sources.tables import stream_feeds
-from backhaul.sources.versioned import IncrementalTable, union_all
+from backhaul.sources.versioned import IncrementalTable
 from backhaul.sources.workspace import new_folder
 from backhaul.streaming.runner import drain, for_each_batch
 

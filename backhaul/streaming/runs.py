@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from backhaul.frames import union_all
 from backhaul.functions.dates import seconds_between
 from backhaul.operators.ranking import latest_per_group
 from backhaul.operators.runs import as_alerts, identified_polls, run_summaries
 from backhaul.sources.tables import stream_table
-from backhaul.sources.versioned import IncrementalTable, union_all
+from backhaul.sources.versioned import IncrementalTable
 from backhaul.sources.workspace import new_folder
 from backhaul.streaming.first_sight import append_distinct
 from backhaul.streaming.runner import drain, for_each_batch

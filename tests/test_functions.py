@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from backhaul.frames import literal_frame
 from backhaul.functions.csv_text import ends_inside_quotes, fields_of, records_of
 from backhaul.functions.dates import compact_stamp, parse_date, to_zoned, to_zoneless
 from backhaul.functions.fingerprints import multiset_fingerprint
 from backhaul.functions.text import fold_spelling, loose_id
 from backhaul.functions.value_types import detected_type
-from backhaul.sources.workspace import literal_frame
 from tests.tables import BAD_DATES
 
 

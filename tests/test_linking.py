@@ -7,10 +7,10 @@ from fractions import Fraction
 
 import pytest
 
+from backhaul.frames import literal_frame
 from backhaul.operators.components import with_components
 from backhaul.operators.one_edit import one_edit_edges
 from backhaul.operators.set_overlap import overlap_edges
-from backhaul.sources.workspace import literal_frame
 
 
 def groups_of(nodes, edges) -> set[frozenset]:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from backhaul.frames import literal_frame
 from backhaul.plans.models.forecast import forecast_product_returns, forecast_weeks
 from backhaul.plans.models.note_topics import assign_topics, return_note_topics, spelling_topics
 from backhaul.plans.models.recommendations import recommend_kept_products
@@ -21,7 +22,6 @@ from backhaul.plans.models.return_risk import (
 from backhaul.plans.models.segments import customer_segments, segment_customers
 from backhaul.plans.models.unusual_files import flag_unusual_uploads, measure_files, score_files
 from backhaul.sources.versioned import VersionedTable
-from backhaul.sources.workspace import literal_frame
 from tests.helpers import ask, bag
 from tests.tables import awkward_tables, deliver
 

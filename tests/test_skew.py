@@ -6,13 +6,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from backhaul.frames import literal_frame
 from backhaul.operators.lines import current_orders
 from backhaul.operators.sequences import as_of_join, scan
 from backhaul.operators.skew import hot_keys, lookup, salted_left_join
 from backhaul.plans.history.versions import order_versions
 from backhaul.session import session_settings
 from backhaul.sources.tables import read_table
-from backhaul.sources.workspace import literal_frame
 from tests.helpers import bag, plan_of
 
 
@@ -35,23 +35,41 @@ def one_third_hot(spark, hot_key):
     return spark.range(0, 30_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
 
 
-def test_hot_keys_are_found_from_a_sample(spark):
-    assert bag(hot_keys(one_third_hot(spark, -1), ["key"], hot_rows=500)) == bag([(-1, 8)])
-    assert hot_keys(one_third_hot(spark, None), ["key"], hot_rows=500) is None
+def largest_task_share(rows) -> float:
+    counts = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
 
 
-@pytest.mark.parametrize("hot_key", [7, None])
-def test_a_hot_left_key_is_split(spark, hot_key):
-    right = spark.range(1000).select(F.col("id").alias("key"), F.lit("x").alias("found"))
-    joined = salted_left_join(one_third_hot(spark, hot_key), right, ["key"])
-    assert len(joined.collect()) == 30_000
-    assert "skew=true" in plan_of(joined)
+def test_only_keys_that_unbalance_the_shuffle_are_hot(spark):
+    ((key, lanes, _),) = hot_keys(["key"], one_third_hot(spark, -1), hot_rows=500).collect()
+    assert key == -1 and lanes >= 8
+    even = spark.range(30_000).select((F.col("id") % 100).alias("key"))
+    assert hot_keys(["key"], even, hot_rows=100) is None
+
+
+@pytest.mark.parametrize(("on_left", "on_right"), [(7, -1), (None, None), (-1, 7), (7, 8)])
+def test_a_hot_key_on_either_side_is_spread_without_adaptive_execution(spark, on_left, on_right):
+    left = one_third_hot(spark, on_left)
+    right = one_third_hot(spark, on_right).withColumnRenamed("payload", "other")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plain, salted = left.join(right, "key", "left"), salted_left_join(left, right, ["key"], 500)
+        assert bag(salted) == bag(plain)
+        assert largest_task_share(salted) < 0.22 < 0.3 < largest_task_share(plain)
+
+
+def test_a_small_key_that_multiplies_is_spread(spark):
+    key = F.when(F.col("id") % 60 == 0, -1).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(30_000).select(key, F.col("id").alias(name)) for name in "ab")
+    salted = salted_left_join(left, right, ["key"], hot_rows=1000)
+    assert salted.count() == 29_500 + 500 * 500
+    assert largest_task_share(salted) < 0.3
 
 
 def test_salting_gives_exactly_the_plain_left_join(spark):
-    left = [("hot", 1), ("hot", 1), ("copies", 2), ("cold", 3), ("alone", 4), (None, 5)]
+    left = [("hot", 1), ("hot", 1), ("copies", 2), ("cold", 3), ("alone", 4)]
+    left += [(key, n) for key in ("busy", "busy alone", None) for n in range(80)]
     right = [("hot", n) for n in range(300)] + [("copies", 0)] * 90 + [("orphan", 0)] * 50
-    right += [("cold", None), (None, 9)]
+    right += [("cold", None), (None, 9), ("busy", 1), ("busy", 1)]
     left = literal_frame(spark, left, "key string, a int")
     right = literal_frame(spark, right, "key string, `b.c` int")
     salted = salted_left_join(left, right, ["key"], hot_rows=10)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from backhaul.errors import BackhaulError, NoDataError
 from backhaul.feeds import ORDERS
+from backhaul.frames import literal_frame, union_all
 from backhaul.plans.uploads.archive import land_uploads
 from backhaul.sources import workspace
 from backhaul.sources.catalog import TableName, register_table, run_sql
 from backhaul.sources.formats import FORMATS, read_csv, read_files, write_files
 from backhaul.sources.landing import land_rows, list_landing, list_uploads
-from backhaul.sources.versioned import IncrementalTable, PartitionedTable, VersionedTable, union_all
-from backhaul.sources.workspace import literal_frame, materialize
+from backhaul.sources.versioned import IncrementalTable, PartitionedTable, VersionedTable
+from backhaul.sources.workspace import materialize
 from tests.helpers import bag
 from tests.tables import AWKWARD_TEXTS
 

@@ -167,22 +167,25 @@ def test_alerts_are_stored_by_outcome_and_nameless_polls_set_aside(spark, awkwar
 
 def test_notification_payloads_hold_the_request_and_keep_nulls(spark, awkward_dir, out):
     workflow_notifications(spark, awkward_dir, out)
-    requests = {r.request_id: r for r in read_table(spark, awkward_dir, "run_requests").collect()}
+    requests = read_table(spark, awkward_dir, "run_requests")
 
     def in_json(moment):
         return moment.isoformat(timespec="microseconds") + "Z"
 
+    inputs = {
+        request.request_id: request.asDict() | {"requested_at": in_json(request.requested_at)}
+        for request in requests.collect()
+    }
+
     def common_part(row):
-        request = requests.get(row.request_id)
-        fields = request and request.asDict() | {"requested_at": in_json(request.requested_at)}
-        return {"message": row.message, "input": fields}
+        unknown = dict.fromkeys(requests.columns) | {"request_id": row.request_id}
+        return {"message": row.message, "input": inputs.get(row.request_id, unknown)}
 
     for row in channel(spark, out, "notifications", "success").collect():
         assert json.loads(row.payload) == common_part(row)
     for row in channel(spark, out, "notifications", "failure").collect():
-        error = row.failed_step and {"step_name": row.failed_step, "error_text": row.error_text}
         assert json.loads(row.payload) == common_part(row) | {
-            "error_details": error,
+            "error_details": row.error_text,
             "glue_status": row.job_state,
             "timestamp": in_json(row.notified_at),
             "failed_files": {"orders": row.key_orders, "returns": row.key_returns},
