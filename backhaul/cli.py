@@ -54,9 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join an orders CSV to a returns CSV and replace the snapshot."""
     paths = (args.orders, args.returns, args.output_dir)
-    publish_csv_feeds(
-        spark, *paths, _table(args), multiline=args.multiline, strict_dates=args.strict_dates
-    )
+    publish_csv_feeds(spark, *paths, _table(args), strict_dates=args.strict_dates)
 
 
 def _publish_newest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -79,7 +77,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load and normalize every landed file that has not been loaded yet."""
     folders = (args.landing_dir, args.output_dir)
-    drain(start_ingest(spark, *folders, multiline=bool(args.multiline), every=args.every))
+    drain(start_ingest(spark, *folders, multiline=args.multiline, every=args.every))
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -128,15 +126,10 @@ def _parser() -> argparse.ArgumentParser:
 
     sql.add_argument("text", help="the statement; double quotes mark names")
     publish.add_argument("--strict-dates", action="store_true", help="fail on an unreadable date")
+    ingest.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
     for options in (publish, newest, upload, watch, sql):
         options.add_argument("--database", default=SNAPSHOT_TABLE.database)
         options.add_argument("--table", default=SNAPSHOT_TABLE.table)
-    for options in (publish, ingest):
-        options.add_argument(
-            "--multiline",
-            action=argparse.BooleanOptionalAction,
-            help="whether quoted fields hold line breaks",
-        )
     for options in (watch, ingest):
         options.add_argument("--every", help='keep running at this interval, such as "30 seconds"')
 

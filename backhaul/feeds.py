@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.session import run_together
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -73,8 +76,15 @@ LINE_KEY = ("file_id", "line_no")
 LANDING_ORDER = ("landed_at", "file_id", "line_no")
 
 
+def for_both_feeds[T](spark: SparkSession, action: Callable[[Feed], T]) -> list[T]:
+    """Run an action for the orders feed and the returns feed side by side."""
+    return run_together(spark, [partial(action, feed) for feed in FEEDS])
+
+
 def stack_feeds(
-    orders: DataFrame, returns: DataFrame, step: Callable[[DataFrame, Feed], DataFrame]
+    orders: DataFrame,
+    returns: DataFrame,
+    step: Callable[[DataFrame, Feed], DataFrame] = lambda rows, _: rows,
 ) -> DataFrame:
     """Apply ``step`` to each feed and stack the results under a leading ``feed`` column."""
     first, second = (

@@ -22,13 +22,20 @@ def with_order_id(lines: DataFrame) -> DataFrame:
 
 def clean(lines: DataFrame, feed: Feed) -> DataFrame:
     """Make empty text null and parse the date. Other columns are unchanged."""
-    cleaned = {name: blank_to_null(name) for name in feed.columns}
-    return lines.withColumns(cleaned | {feed.date_column: parse_date(feed.date_column)})
+    return _clean_values(lines, feed).withColumn("order_id", blank_to_null("order_id"))
+
+
+def clean_identified(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The cleaned lines that have an order id.
+
+    The id column itself is left alone, so a table that is bucketed by it needs no shuffle.
+    """
+    return _clean_values(with_order_id(lines), feed)
 
 
 def current_orders(order_lines: DataFrame) -> DataFrame:
     """One cleaned row per order id: its latest line, since resends carry corrections."""
-    return latest_per_group(clean(with_order_id(order_lines), ORDERS), ["order_id"], LANDING_ORDER)
+    return latest_per_group(clean_identified(order_lines, ORDERS), ["order_id"], LANDING_ORDER)
 
 
 def orders_with_outcome(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def orders_with_outcome(order_lines: DataFrame, return_lines: DataFrame) -> Data
 
 def dated_events(lines: DataFrame, feed: Feed) -> DataFrame:
     """Cleaned lines that have an order id and a readable date, which is named ``event_date``."""
-    events = clean(with_order_id(lines), feed).withColumnRenamed(feed.date_column, "event_date")
+    events = clean_identified(lines, feed).withColumnRenamed(feed.date_column, "event_date")
     return events.where(F.col("event_date").isNotNull())
 
 
@@ -63,3 +70,8 @@ def days_to_first_return() -> Column:
     """Days from ``order_date`` to the first of ``return_days`` that is not before it, or null."""
     possible = F.filter("return_days", lambda day: day >= F.col("order_date"))
     return F.datediff(F.array_min(possible), "order_date")
+
+
+def _clean_values(lines: DataFrame, feed: Feed) -> DataFrame:
+    texts = {name: blank_to_null(name) for name in feed.columns if name != "order_id"}
+    return lines.withColumns(texts | {feed.date_column: parse_date(feed.date_column)})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.functions.text import quoted
-from backhaul.operators.skew import HOT_ROWS, hot_keys
+from backhaul.operators.skew import HOT_ROWS, hot_keys, sampled
 from backhaul.sources.workspace import materialize
 
 
@@ -59,7 +59,7 @@ def by_sequence_length(
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Run ``step(rows, sliced)`` so that only the hot keys pay for slicing."""
-    hot = hot_keys(keys, rows, hot_rows=hot_rows)
+    hot = hot_keys(keys, sampled(rows, hot_rows), hot_rows=hot_rows)
     if hot is None:
         return step(rows, False)
     short = rows.join(F.broadcast(hot), list(keys), "left_anti")

@@ -3,9 +3,10 @@
 Three steps keep this far from comparing all pairs:
 
 1. Identical sets are recognized by fingerprint, and one of them stands for the others.
-2. With items ordered from rare to common, two similar sets must share one of their rarest few
-   (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Only those items bring sets
-   together, so an item that is in most sets costs nothing.
+2. With items ordered from rare to common, two sets can share no more items than either has left
+   from their first shared one on (prefix and positional filtering; Xiao, Wang, Lin and Yu, WWW
+   2008). So only a set's rarest few items bring it together with others, and an item that is in
+   most sets costs nothing.
 3. The sets that share such an item are compared with a few pivots among them, which then retire.
    Sets that are connected by then are not compared, so a crowd of near copies is done in one
    pass. Other lists go on with new pivots until nothing is left to connect.
@@ -45,7 +46,8 @@ def overlap_edges(members: DataFrame, threshold: Fraction) -> DataFrame:
     lists = materialize(_prefixes(shared, sizes, threshold).withColumn("group", F.col("set_id")))
     edges, n_pivots = [copies], _FIRST_PIVOTS
     while not lists.isEmpty():
-        pivots = top_per_group(lists, ["item"], [F.xxhash64("set_id"), "set_id"], n_pivots)
+        leaders = lists.where("can_lead")
+        pivots = top_per_group(leaders, ["item"], [F.xxhash64("set_id"), "set_id"], n_pivots)
         links = materialize(_similar(_pivot_pairs(lists, pivots, threshold), shared, threshold))
         edges.append(links)
         lists = _unsettled(lookup(lists, pivots, ["item", "set_id"], "left_anti"))
@@ -59,37 +61,45 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
+def _similar_enough(common: Column, first: Column, second: Column, threshold: Fraction) -> Column:
+    return _reaches(common, first + second - common, threshold)
+
+
 def _prefixes(shared: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's rarest items: all but the most common ones, which alone fall short of a match.
+    """Each set's rarest items: those from which on it has enough items ``left`` for a match.
 
-    The window runs over a set's counts per rank, not over its items, so a huge set is no burden.
+    Of two similar sets, the smaller has even enough left to match a set of its own size. Only such
+    sets ``can_lead`` as pivots. The window runs over a set's counts per rank, not over its items,
+    so a huge set is no burden.
     """
     ranked = shared.withColumn(
         "rank",
         F.col("count") * _RANKS_PER_FREQUENCY + F.pmod(F.hash("item"), _RANKS_PER_FREQUENCY),
     )
-    from_common_end = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("rank")))
-    ends = (
+    left, size = F.col("left"), F.col("size")
+    from_common_end = Window.partitionBy("set_id").orderBy(F.desc("rank"))
+    prefix_ranks = (
         ranked.groupBy("set_id", "rank")
         .count()
         .join(sizes, "set_id")
-        .withColumn("enough", _reaches(from_common_end, F.col("size"), threshold))
-        .where("enough")
-        .groupBy("set_id", "size")
-        .agg(F.max("rank").alias("last_rank"))
+        .withColumn("left", F.sum("count").over(from_common_end))
+        .where(_reaches(left, size, threshold))
     )
-    in_prefix = F.col("rank") <= F.col("last_rank")
-    return lookup(ranked, ends, ["set_id"], "inner").where(in_prefix).select("item", *sizes.columns)
+    can_lead = _similar_enough(left, size, size, threshold).alias("can_lead")
+    in_prefix = lookup(ranked, prefix_ranks, ["set_id", "rank"], "inner")
+    return in_prefix.select("item", "set_id", size, left, can_lead)
 
 
 def _pivot_pairs(lists: DataFrame, pivots: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with its lists' pivots, unless they are connected or too different in size."""
+    """Each set with its lists' pivots, unless they are connected or have too few items left."""
     entry = F.struct("size", "set_id", "group")
+    pivots = pivots.select("item", entry.alias("pivot"), F.col("left").alias("pivot_left"))
+    at_most = F.least("left", "pivot_left")
     return (
-        lookup(lists, pivots.select("item", entry.alias("pivot")), ["item"], "inner")
+        lookup(lists, pivots, ["item"], "inner")
         .where(F.col("group") != F.col("pivot.group"))
+        .where(_similar_enough(at_most, F.col("size"), F.col("pivot.size"), threshold))
         .select(F.least(entry, "pivot").alias("small"), F.greatest(entry, "pivot").alias("large"))
-        .where(_reaches(F.col("small.size"), F.col("large.size"), threshold))
         .distinct()
     )
 
@@ -97,7 +107,6 @@ def _pivot_pairs(lists: DataFrame, pivots: DataFrame, threshold: Fraction) -> Da
 def _similar(pairs: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges between the groups of the pairs that share enough items."""
     items = shared.select("set_id", "item")
-    union = F.col("small.size") + F.col("large.size") - F.col("count")
     return (
         pairs.withColumn("set_id", F.col("small.set_id"))
         .join(items, "set_id")
@@ -105,15 +114,16 @@ def _similar(pairs: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFr
         .join(items, ["set_id", "item"], "left_semi")
         .groupBy("small", "large")
         .count()
-        .where(_reaches(F.col("count"), union, threshold))
+        .where(_similar_enough(F.col("count"), F.col("small.size"), F.col("large.size"), threshold))
         .select(F.col("small.group").alias("src"), F.col("large.group").alias("dst"))
     )
 
 
 def _unsettled(lists: DataFrame) -> DataFrame:
-    """The lists whose sets are not yet all connected."""
-    mixed = lists.groupBy("item").agg((F.min("group") != F.max("group")).alias("mixed"))
-    return materialize(lookup(lists, mixed.where("mixed"), ["item"], "left_semi"))
+    """The lists that still have a pivot, and whose sets are not yet all connected."""
+    is_open = F.max("can_lead") & (F.min("group") != F.max("group"))
+    open_items = lists.groupBy("item").agg(is_open.alias("is_open")).where("is_open")
+    return materialize(lookup(lists, open_items, ["item"], "left_semi"))
 
 
 def _regroup(lists: DataFrame, links: DataFrame) -> DataFrame:

@@ -30,21 +30,29 @@ _HOT_SHARE = 0.5
 _LANES_PER_PARTITION = 16
 
 
+def sample_rate(hot_rows: int = HOT_ROWS) -> float:
+    """The share of rows that is just enough to show the keys with ``hot_rows`` rows."""
+    return min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
+
+
+def sampled(rows: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    return rows.sample(sample_rate(hot_rows), seed=1)
+
+
 def hot_keys(
     keys: Sequence[str], left: DataFrame, right: DataFrame | None = None, hot_rows: int = HOT_ROWS
 ) -> DataFrame | None:
-    """The keys that would overload a shuffle partition, or None if there are none.
+    """From ``sampled`` rows, the keys that would overload a shuffle partition; None without any.
 
     A key's load is its rows on both sides plus the pairs they make. ``_lanes`` says over how many
-    tasks to spread it, and ``_split_left`` whether the left side is its larger one. The loads are
-    estimated from a sample and only steer how work is divided, never what is computed. The result
-    has at most ``MAX_HOT_KEYS`` rows, the heaviest, so it is safe to broadcast.
+    tasks to spread it, and ``_split_left`` whether the left side is its larger one. The estimates
+    only steer how work is divided, never what is computed. The result has at most
+    ``MAX_HOT_KEYS`` rows, the heaviest, so it is safe to broadcast.
     """
-    spark, keys = left.sparkSession, list(keys)
-    rate = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    sample = left.select(*keys, F.lit(True).alias("_is_left")).sample(rate, seed=1)
+    spark, keys, rate = left.sparkSession, list(keys), sample_rate(hot_rows)
+    sample = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is not None:
-        sample = sample.union(right.select(*keys, F.lit(False)).sample(rate, seed=2))
+        sample = sample.union(right.select(*keys, F.lit(False)).dropna(subset=keys))
 
     # Leaving out one sampled row keeps the many small keys that were hit by chance from counting.
     on_left, on_right = (
@@ -74,16 +82,22 @@ def hot_keys(
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_rows: int = HOT_ROWS,
+    left_sample: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, "left")`` for inputs that may both repeat their keys heavily.
 
     The larger side of a hot key, or of the null key, is dealt into lanes, and each row of its
-    smaller side visits every lane. Without hot keys the plan is the plain join.
+    smaller side visits every lane. Without hot keys the plan is the plain join. Finding them
+    takes a pass over both sides' keys, unless ``left_sample`` stands in for ``sampled(left)``.
     """
     keys = list(keys)
     right = right.dropna(subset=keys)
-    hot = hot_keys(keys, left, right, hot_rows)
+    left_sample = sampled(left, hot_rows) if left_sample is None else left_sample
+    hot = hot_keys(keys, left_sample, sampled(right, hot_rows), hot_rows)
     if hot is None:
         return left.join(right, keys, "left")
 

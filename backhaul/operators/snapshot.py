@@ -74,12 +74,17 @@ def check_headers(orders: DataFrame, returns: DataFrame, within: Sequence[str] =
     require_distinct_names(_stored_names(orders, ORDERS) + from_returns + added)
 
 
-def attach_returns(orders: DataFrame, returns: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def attach_returns(
+    orders: DataFrame,
+    returns: DataFrame,
+    within: Sequence[str] = (),
+    order_sample: DataFrame | None = None,
+) -> DataFrame:
     """Left-join normalized feeds on the order id, compared as exact text.
 
     Nothing is deduplicated, null ids never match, and returns without an order are dropped.
     """
-    return salted_left_join(orders, returns, [*within, KEY])
+    return salted_left_join(orders, returns, [*within, KEY], left_sample=order_sample)
 
 
 def build_snapshot(
@@ -88,6 +93,7 @@ def build_snapshot(
     within: Sequence[str] = (),
     at: datetime | None = None,
     strict_dates: bool = False,
+    order_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Validate, normalize, join and stamp two feeds that carry their CSV headers.
 
@@ -96,12 +102,13 @@ def build_snapshot(
             number of file pairs can so be joined in one shuffle.
         at: The processing time; by default, when the query runs.
         strict_dates: Fail on an unreadable date instead of storing null.
+        order_sample: A ready sample of ``orders`` in which to look for hot ids.
     """
     check_headers(orders, returns, within)
-    joined = attach_returns(
-        normalize(orders, ORDERS, strict_dates), normalize(returns, RETURNS, strict_dates), within
-    )
-    return stamp(joined, at)
+    orders = normalize(orders, ORDERS, strict_dates)
+    returns = normalize(returns, RETURNS, strict_dates)
+    sample = None if order_sample is None else normalize(order_sample, ORDERS)
+    return stamp(attach_returns(orders, returns, within, sample), at)
 
 
 def snapshot_of_lines(

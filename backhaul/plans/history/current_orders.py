@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backhaul.feeds import LANDING_ORDER, ORDERS
 from backhaul.frames import union_all
-from backhaul.functions.dates import day_of, instant
+from backhaul.functions.dates import day_of
 from backhaul.operators.lines import clean
 from backhaul.operators.validation import split_incomplete
 from backhaul.session import run_together
@@ -51,21 +51,27 @@ def upsert_current_orders(
     """Merge the orders feed into a stored table, a quarter at a time, and return that table."""
     output_dir = output_dir or new_folder(spark, "current-orders")
     lines = read_table(spark, data_dir, ORDERS.table)
-    spans = lines.groupBy(F.trunc(day_of("landed_at"), "quarter")).agg(
-        F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
-    )
-    loads = [
-        lines.where(F.col("landed_at").between(instant(span.first), instant(span.last)))
-        for span in sorted(spans.collect())
-    ]
     # An empty feed is applied as it is, so that the table exists.
-    for load in loads or [lines]:
+    for load in _quarterly_loads(lines) or [lines]:
         upsert_orders(load, output_dir)
     table = current_orders_table(spark, output_dir)
     stored = table.read_version(table.compact())
     return stored.select(*ORDERS.columns, "file_id", "landed_at", "first_landed_at")
 
 
+def _quarterly_loads(lines: DataFrame) -> list[DataFrame]:
+    """The lines of each calendar quarter, oldest first.
+
+    Parquet cannot skip data by a zoneless timestamp, so each load also names its range of files.
+    """
+    quarter = F.trunc(day_of("landed_at"), "quarter")
+    ranges = lines.groupBy(quarter).agg(F.min("file_id"), F.max("file_id"))
+    return [
+        lines.where(F.col("file_id").between(first, last) & (quarter == start))
+        for start, first, last in sorted(ranges.collect())
+    ]
+
+
 def _keep_latest(parts: Sequence[DataFrame]) -> DataFrame:
     latest = F.max(F.struct(*LANDING_ORDER, "customer_id", "product_id", "order_date"))
     return (

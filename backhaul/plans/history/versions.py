@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import LINE_KEY, ORDERS
-from backhaul.operators.lines import clean, with_order_id
+from backhaul.operators.lines import clean_identified
 from backhaul.operators.ranking import latest_per_group
 from backhaul.operators.sequences import by_sequence_length, scan
 from backhaul.operators.skew import HOT_ROWS
@@ -22,7 +22,8 @@ def order_versions(order_lines: DataFrame, hot_rows: int = HOT_ROWS) -> DataFram
     version, but a return to older values does. Ordinary ids take one shuffle; a placeholder id
     with a history too long for one task is scanned in slices.
     """
-    return by_sequence_length(with_order_id(order_lines), ["order_id"], _versions, hot_rows)
+    lines = clean_identified(order_lines, ORDERS)
+    return by_sequence_length(lines, ["order_id"], _versions, hot_rows)
 
 
 def order_version_history(
@@ -36,8 +37,8 @@ def order_version_history(
 
 def _versions(lines: DataFrame, sliced: bool) -> DataFrame:
     key, time = ["order_id"], ["landed_at"]
-    lines = clean(lines, ORDERS)
     if not sliced:
+        # All three windows below can then share this one shuffle.
         lines = lines.repartition(*key)
     states = latest_per_group(lines, key + time, LINE_KEY).select(
         *key, *time, F.struct(*TRACKED).alias("state")

@@ -100,8 +100,6 @@ def _note_themes(notes: DataFrame, n_themes: int) -> DataFrame:
     if not vocabulary:
         return literal_frame(notes.sparkSession, [], "spelling string, topic string")
 
-    # Notes with no known word would all be the zero vector, and would waste a theme.
-    worded = worded.where(F.exists("words", lambda word: word.isin(vocabulary)))
     vectorizer = Pipeline(
         stages=[
             CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
@@ -110,6 +108,8 @@ def _note_themes(notes: DataFrame, n_themes: int) -> DataFrame:
         ]
     )
     points = vectorizer.fit(worded).transform(worded)
+    # Notes with no known word are all the zero vector, and would waste a theme.
+    points = points.where(F.array_size(F.unwrap_udt("counts")["values"]) > 0)
     model = fit_clusters(points, n_themes, attempts=2)
 
     key_words = [

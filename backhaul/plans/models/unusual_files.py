@@ -76,6 +76,7 @@ def score_files(measured: DataFrame, norms: DataFrame, threshold: float = THRESH
 
     ``anomaly_score`` is a file's greatest deviation. A file without rows is always unusual.
     """
+    # Two rows of a few measures each, so this is safe to broadcast.
     entry = F.struct("measure", F.struct("median", "spread"))
     by_feed = norms.groupBy("feed").agg(F.map_from_entries(F.collect_list(entry)).alias("norms"))
 

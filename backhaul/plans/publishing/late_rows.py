@@ -59,8 +59,10 @@ def merge_late_rows_into_snapshot(
     """Publish the rows landed before ``cutoff``, merge in the later ones and return the result."""
     output_dir = output_dir or new_folder(spark, "late-rows")
     orders, returns = read_feeds(spark, data_dir)
-    for in_load in (landed_before(cutoff), ~landed_before(cutoff)):
-        merge_lines(orders.where(in_load), returns.where(in_load), output_dir)
+    is_old = landed_before(cutoff)
+    if not _store(spark, output_dir).exists():
+        merge_lines(orders.where(is_old), returns.where(is_old), output_dir)
+    merge_lines(orders.where(~is_old), returns.where(~is_old), output_dir)
     return merged_snapshot(spark, output_dir)
 
 

@@ -7,9 +7,10 @@ key. A million small runs then cost one shuffle, and one huge run is spread by i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import FEEDS
+from backhaul.feeds import ORDERS, RETURNS, Feed
 from backhaul.operators.listing import newest_pair, with_named_files
-from backhaul.operators.snapshot import snapshot_of_lines, with_plain_names
+from backhaul.operators.skew import sampled
+from backhaul.operators.snapshot import build_snapshot, with_headers, with_plain_names
 from backhaul.operators.validation import missing_fields, split_incomplete
 from backhaul.session import run_together
 from backhaul.sources.tables import read_feeds, read_table
@@ -29,11 +30,15 @@ def join_file_pairs(
 
     ``pairs`` has the files as the structs ``orders`` and ``returns``, each with a ``file_id``.
     """
-    orders, returns = (
-        lines.join(pairs.select(run, f"{feed.name}.file_id"), "file_id")
-        for lines, feed in zip((order_lines, return_lines), FEEDS)
-    )
-    return snapshot_of_lines(orders, returns, within=[run])
+
+    def by_run(lines: DataFrame, feed: Feed) -> DataFrame:
+        tagged = lines.join(pairs.select(run, f"{feed.name}.file_id"), "file_id")
+        return with_headers(tagged, feed, keep=[run])
+
+    orders, returns = by_run(order_lines, ORDERS), by_run(return_lines, RETURNS)
+    # Sampling before the tagging spares the search for hot ids a join of all orders.
+    sample = by_run(sampled(order_lines), ORDERS)
+    return build_snapshot(orders, returns, within=[run], order_sample=sample)
 
 
 def backfill(

@@ -1,18 +1,18 @@
 """The main job: join an orders feed to a returns feed and replace the snapshot."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.errors import NoDataError
 from backhaul.feeds import ORDERS, RETURNS, Feed
 from backhaul.frames import literal_frame
+from backhaul.operators.skew import sample_rate
 from backhaul.operators.snapshot import SNAPSHOT_SCHEMA, build_snapshot, with_headers
 from backhaul.operators.validation import require_columns
 from backhaul.session import run_together
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
-from backhaul.sources.formats import infer_types, read_csv
+from backhaul.sources.formats import infer_types, read_csv, read_csv_with_sample
 from backhaul.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -37,15 +37,12 @@ def read_snapshot(spark: SparkSession, output_dir: str, missing_ok: bool = False
         return literal_frame(spark, [], SNAPSHOT_SCHEMA)
 
 
-def read_csv_feed(
-    spark: SparkSession, path: str, feed: Feed, multiline: bool | None = None
-) -> DataFrame:
-    """A feed's CSV file or folder, under its header names.
+def with_typed_extras(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Give the extra columns of a feed that was read as text their detected types.
 
-    Known columns are read as text, so ``007`` and ``7`` stay different ids. Extra columns get
-    their detected types, which takes a scan; the header is checked before that.
+    Known columns stay text, so ``007`` and ``7`` are different ids. Detection takes a scan, so the
+    header is checked first.
     """
-    rows = read_csv(spark, path, multiline=multiline)
     require_columns(rows, feed.required_headers, feed.name)
     return infer_types(rows, keep_text=feed.headers.values())
 
@@ -57,17 +54,17 @@ def publish_snapshot(
     table: TableName | None = SNAPSHOT_TABLE,
     *,
     label: str = "full",
-    at: datetime | None = None,
-    strict_dates: bool = False,
+    **options,
 ) -> Version | None:
     """Join two feeds that carry their CSV headers and make the result the snapshot.
 
     The rows go to a new folder, and only then is ``table`` pointed at it. Readers never see half
     a snapshot, and a rerun after a stop adds no duplicates. Returns the version written, or None
-    if the result is empty, in which case the old snapshot stays.
+    if the result is empty, in which case the old snapshot stays. ``options`` are those of
+    ``build_snapshot``.
     """
     spark = orders.sparkSession
-    snapshot = build_snapshot(orders, returns, at=at, strict_dates=strict_dates)
+    snapshot = build_snapshot(orders, returns, **options)
     # A left join is empty exactly when its left side is, which takes no join to find out.
     if orders.isEmpty():
         log.warning("There are no orders; the snapshot in %s stays as it is", output_dir)
@@ -86,20 +83,22 @@ def publish_csv_feeds(
     output_dir: str,
     table: TableName | None = SNAPSHOT_TABLE,
     *,
-    multiline: bool | None = None,
     strict_dates: bool = False,
 ) -> Version | None:
     """Publish the snapshot from two CSV files or folders. Errors are logged and raised again."""
     log.info("Joining orders from %s to returns from %s", orders_path, returns_path)
     try:
-        orders, returns = run_together(
+        (orders, sample), returns = run_together(
             spark,
             [
-                lambda: read_csv_feed(spark, orders_path, ORDERS, multiline),
-                lambda: read_csv_feed(spark, returns_path, RETURNS, multiline),
+                lambda: read_csv_with_sample(spark, orders_path, sample_rate()),
+                lambda: read_csv(spark, returns_path),
             ],
         )
-        return publish_snapshot(orders, returns, output_dir, table, strict_dates=strict_dates)
+        orders, returns = with_typed_extras(orders, ORDERS), with_typed_extras(returns, RETURNS)
+        return publish_snapshot(
+            orders, returns, output_dir, table, strict_dates=strict_dates, order_sample=sample
+        )
     except Exception:
         log.exception("Joining %s to %s failed", orders_path, returns_path)
         raise

@@ -1,20 +1,21 @@
 """Gates that hold back bad rows and bad files before they reach the snapshot."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import FEEDS, LINE_KEY, Feed, stack_feeds
+from backhaul.feeds import LINE_KEY, Feed, for_both_feeds, stack_feeds
 from backhaul.functions.dates import parse_date
 from backhaul.functions.text import is_blank
 from backhaul.operators.validation import split_incomplete
-from backhaul.session import run_together
 from backhaul.sources.storage import join_path
 from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import replace_tables
 from backhaul.sources.workspace import new_folder
 
+Gate = Callable[[DataFrame, Feed, str], DataFrame]
+
 
 def quarantine_rows(lines: DataFrame, feed: Feed, folder: str) -> DataFrame:
     """Store a feed's complete lines in ``valid`` and the rest in ``quarantine``; return those."""
@@ -77,9 +78,8 @@ def strict_date_gate(
     return _gate_both_feeds(spark, data_dir, output_dir, gate_dates)
 
 
-def _gate_both_feeds(spark: SparkSession, data_dir: str, output_dir: str, gate) -> DataFrame:
+def _gate_both_feeds(spark: SparkSession, data_dir: str, output_dir: str, gate: Gate) -> DataFrame:
     def run(feed: Feed) -> DataFrame:
         return gate(read_table(spark, data_dir, feed.table), feed, join_path(output_dir, feed.name))
 
-    reports = run_together(spark, [partial(run, feed) for feed in FEEDS])
-    return stack_feeds(*reports, lambda report, _: report)
+    return stack_feeds(*for_both_feeds(spark, run))

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import FEEDS, RETURNS, stack_feeds
 from backhaul.functions.dates import day_of, month_of, week_of
 from backhaul.functions.text import blank_to_null, fold_spelling
 from backhaul.operators.lines import (
-    clean,
+    clean_identified,
     current_orders,
     dated_events,
     days_to_first_return,
@@ -32,7 +32,7 @@ def daily_activity(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame
     spread = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
     same_day = F.col("age") == 0
 
-    def total(condition):
+    def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
     of_feed = {feed.name: F.col("feed") == feed.name for feed in FEEDS}
@@ -84,7 +84,7 @@ def reason_cube(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("order_rows"))
     )
     returns = (
-        clean(with_order_id(return_lines), RETURNS)
+        clean_identified(return_lines, RETURNS)
         .groupBy(
             "order_id",
             month_of("return_date").alias("return_month"),

@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 from backhaul.frames import union_all
 from backhaul.operators.snapshot import snapshot_of_lines, with_plain_names
 from backhaul.session import run_together
-from backhaul.sources.formats import FORMATS, read_files, write_files
-from backhaul.sources.storage import join_path
+from backhaul.sources.formats import FORMATS
 from backhaul.sources.tables import read_feeds
+from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import new_folder
 
 
 def write_copies(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new subfolder per format; return all copies, told apart by ``file_format``.
+    """Store rows in a subfolder per format; return all copies, told apart by ``file_format``.
 
     The rows are computed once. The other formats are converted from the Parquet copy.
     """
     spark = rows.sparkSession
 
     def copy(source: DataFrame, file_format: str) -> DataFrame:
-        path = join_path(folder, file_format)
-        write_files(source, path, file_format)
-        return read_files(spark, path, file_format, rows.schema, multiline=True)
+        return VersionedTable(spark, folder, file_format, file_format=file_format).replace(source)
 
     copies = {"parquet": copy(rows, "parquet")}
     others = [name for name in FORMATS if name not in copies]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from backhaul.feeds import ORDERS, RETURNS, Feed, stack_feeds
 from backhaul.frames import union_all
 from backhaul.functions.dates import month_of
+from backhaul.functions.sketches import merge_lane
 from backhaul.operators.lines import clean, with_order_id
 from backhaul.sources.tables import read_feeds, read_table
 from backhaul.sources.versioned import VersionedTable
@@ -47,8 +48,14 @@ def monthly_overlaps(order_lines: DataFrame, return_lines: DataFrame) -> DataFra
     """
 
     def monthly_sketches(lines: DataFrame, _: Feed) -> DataFrame:
-        by_month = with_order_id(lines).groupBy(month_of("landed_at").alias("month"))
-        return by_month.agg(F.theta_sketch_agg("order_id", THETA_BITS).alias("ids"))
+        return (
+            with_order_id(lines)
+            .withColumns({"month": month_of("landed_at"), "lane": merge_lane()})
+            .groupBy("month", "lane")
+            .agg(F.theta_sketch_agg("order_id", THETA_BITS).alias("ids"))
+            .groupBy("month")
+            .agg(F.theta_union_agg("ids", THETA_BITS).alias("ids"))
+        )
 
     sketches = materialize(stack_feeds(order_lines, return_lines, monthly_sketches))
     orders, returns = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from backhaul.feeds import ORDERS, RETURNS
 from backhaul.functions.dates import month_of
+from backhaul.functions.sketches import merge_lane
 from backhaul.functions.text import blank_to_null
 from backhaul.operators.lines import dated_events
 from backhaul.operators.percentiles import cumulative_histogram, nearest_rank
@@ -16,9 +17,6 @@ from backhaul.sources.tables import read_feeds, read_table
 PERCENTS = (25, 50, 75, 90, 99)
 ALL_MONTHS = "all"
 
-# Tasks' sketches are merged in this many groups first, so that no task has to merge them all.
-_MERGE_LANES = 256
-
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:
     """The non-blank values that fill at least ``share`` of a text column, with estimated counts.
@@ -31,7 +29,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     slots = {f"slot_{index}": name for index, name in enumerate(columns)}
     per_lane = (
         rows.select(
-            (F.spark_partition_id() % _MERGE_LANES).alias("lane"),
+            merge_lane().alias("lane"),
             *[blank_to_null(name).alias(slot) for slot, name in slots.items()],
         )
         .groupBy("lane")

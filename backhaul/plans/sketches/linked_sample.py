@@ -1,17 +1,13 @@
 """A sample of both feeds that still joins, as a fairer extract than their first rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import FEEDS, LINE_KEY, Feed, stack_feeds
+from backhaul.feeds import LINE_KEY, Feed, for_both_feeds, stack_feeds
 from backhaul.operators.lines import with_order_id
 from backhaul.operators.snapshot import with_headers
-from backhaul.session import run_together
-from backhaul.sources.formats import write_files
-from backhaul.sources.storage import join_path
 from backhaul.sources.tables import read_table
+from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import materialize, new_folder
 
 
@@ -38,8 +34,8 @@ def sample_linked_feeds(
     def export(feed: Feed) -> DataFrame:
         lines = read_table(spark, data_dir, feed.table)
         sample = materialize(sample_by_order(lines, fraction, seed))
-        write_files(with_headers(sample, feed), join_path(output_dir, f"{feed.name}_sample"), "csv")
+        store = VersionedTable(spark, output_dir, f"{feed.name}_sample", file_format="csv")
+        store.write(with_headers(sample, feed))
         return sample
 
-    samples = run_together(spark, [partial(export, feed) for feed in FEEDS])
-    return stack_feeds(*samples, lambda sample, _: sample.select(*LINE_KEY, "order_id"))
+    return stack_feeds(*for_both_feeds(spark, export)).select("feed", *LINE_KEY, "order_id")

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import FEEDS
+from backhaul.feeds import Feed, for_both_feeds
 from backhaul.operators.snapshot import snapshot_of_lines, with_plain_names
 from backhaul.operators.uploads import accepted_files, explode_records, with_header_status
 from backhaul.session import run_together
 from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
-from backhaul.sources.workspace import new_folder
+from backhaul.sources.workspace import materialize, new_folder
 
 
 def joined_uploads(uploads: DataFrame) -> DataFrame:
     """The snapshot rows of each upload whose headers are in order, under its ``upload_id``."""
-    orders, returns = (
-        explode_records(accepted_files(uploads, feed), feed.headers) for feed in FEEDS
-    )
+
+    def parsed(feed: Feed) -> DataFrame:
+        records = explode_records(accepted_files(uploads, feed), feed.headers)
+        return materialize(records.select("upload_id", *feed.columns))
+
+    orders, returns = for_both_feeds(uploads.sparkSession, parsed)
     return snapshot_of_lines(orders, returns, within=["upload_id"])
 
 

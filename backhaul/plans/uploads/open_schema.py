@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import FEEDS, Feed
+from backhaul.feeds import FEEDS, Feed, for_both_feeds
 from backhaul.frames import union_all
 from backhaul.functions.csv_text import field_at
 from backhaul.functions.value_types import STORED_AS, detected_type
@@ -35,10 +35,8 @@ def open_schema_snapshot(uploads: DataFrame, max_columns: int = MAX_EXTRA_COLUMN
     name gets a numbered suffix. Beyond the ``max_columns`` most used headers, the rest are kept
     as text in the map ``other_columns``.
     """
-    orders, returns = run_together(
-        uploads.sparkSession,
-        [lambda feed=feed: materialize(_records(uploads, feed)) for feed in FEEDS],
-    )
+    spark = uploads.sparkSession
+    orders, returns = for_both_feeds(spark, lambda feed: materialize(_records(uploads, feed)))
     types = _extra_types([orders, returns], max_columns + 1)
     joined = build_snapshot(orders, returns, within=["upload_id"])
     fixed = [name for name in joined.columns if name not in (STAMP, *map(_extras, FEEDS))]

@@ -1,13 +1,15 @@
 """Reading and writing Parquet, JSON, CSV and ORC so that every value survives the trip."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backhaul.functions.csv_text import ends_inside_quotes
 from backhaul.functions.text import column
 from backhaul.functions.value_types import STORED_AS, detected_type
+from backhaul.sources.workspace import materialize
 
 FORMATS = ("parquet", "json", "csv", "orc")
 
@@ -20,6 +22,8 @@ _MICROSECONDS = {
 # RFC 4180: a header, and quotes doubled inside quoted fields. A backslash is an ordinary character.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _WRITE_OPTIONS = {
     "csv": {
         **_CSV_DIALECT,
@@ -34,10 +38,13 @@ _WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "enforceSchema": "false"}
 
 
-def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write rows to a new folder, in parallel part files. An existing folder is an error."""
+def write_files(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Write part files and then ``_SUCCESS`` to a new folder. An existing folder is an error."""
     _check_format(file_format)
-    rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(str(path))
+    writer = rows.write.options(**_MARK_SUCCESS, **_WRITE_OPTIONS.get(file_format, {}))
+    writer.save(str(path), file_format, partitionBy=list(partition_by))
 
 
 def read_files(
@@ -78,6 +85,24 @@ def read_csv(
     return spark.read.options(**CSV_READ_OPTIONS).csv(str(path), schema, multiLine=multiline)
 
 
+def read_csv_with_sample(
+    spark: SparkSession, path: str, rate: float
+) -> tuple[DataFrame, DataFrame]:
+    """``read_csv`` as text, and a rough sample of its records that comes from the same quick scan.
+
+    Only the sampled lines are parsed, each on its own, so headers and pieces of records that span
+    lines are among them. That is good enough for estimates.
+    """
+    drawn = F.when(F.rand(seed=1) < rate, F.col("value")).alias("drawn")
+    lines = spark.read.text(str(path)).select(drawn, ends_inside_quotes("value").alias("is_open"))
+    noted = materialize(lines.where(F.col("drawn").isNotNull() | F.col("is_open")))
+    rows = read_csv(spark, path, multiline=not noted.where("is_open").isEmpty())
+    if not rows.columns:
+        return rows, rows
+    record = F.from_csv("drawn", rows.schema.toDDL(), _CSV_DIALECT).alias("record")
+    return rows, noted.dropna().select(record).select("record.*")
+
+
 def infer_types(rows: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
     """Cast each text column to the narrowest type that fits all of its values.
 

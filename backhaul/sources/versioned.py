@@ -1,4 +1,4 @@
-"""Parquet outputs that can be replaced while they are being read.
+"""Outputs that can be replaced while they are being read.
 
 ``mode("overwrite")`` empties a folder before it writes, so a failed job leaves nothing behind.
 Here every write goes to a new numbered folder, ``000001-full``, ``000002-full`` and so on, which
@@ -21,6 +21,7 @@ from backhaul.frames import union_all
 from backhaul.functions.text import column
 from backhaul.session import run_together
 from backhaul.sources import storage
+from backhaul.sources.formats import read_files, write_files
 
 _FOLDER_GLOB = "[0-9]*-*"
 _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<label>[^/]+))")
@@ -37,9 +38,10 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table whose content is its newest complete version."""
 
-    def __init__(self, spark: SparkSession, folder: str, *names: str):
+    def __init__(self, spark: SparkSession, folder: str, *names: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = storage.join_path(folder, *names)
+        self.file_format = file_format
         self._schemas: dict[int, StructType] = {}
 
     def versions(self) -> list[Version]:
@@ -61,8 +63,7 @@ class VersionedTable:
         taken = _parse_versions(storage.find(self.spark, self.path, _FOLDER_GLOB))
         number = taken[-1].number + 1 if taken else 1
         path = storage.qualified(self.spark, storage.join_path(self.path, f"{number:06d}-{label}"))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by))
+        write_files(rows, path, self.file_format, partition_by)
         self._schemas[number] = rows.schema
         return Version(number, label, path)
 
@@ -76,8 +77,8 @@ class VersionedTable:
 
     def read_version(self, version: Version) -> DataFrame:
         """Every part file of one version."""
-        schema = self._schemas.get(version.number)
-        return self.spark.read.load(storage.escape_glob(version.path), "parquet", schema)
+        path, schema = storage.escape_glob(version.path), self._schemas.get(version.number)
+        return read_files(self.spark, path, self.file_format, schema, multiline=True)
 
     def superseded(self) -> list[str]:
         """Folders that no longer contribute to the table."""

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from backhaul.feeds import LANDING_ORDER, ORDERS, RETURNS, stack_feeds
 from backhaul.frames import union_all
 from backhaul.functions.dates import day_of, to_zoned
-from backhaul.operators.lines import clean, with_order_id
+from backhaul.operators.lines import clean_identified
 from backhaul.sources.tables import stream_feeds
 from backhaul.sources.versioned import IncrementalTable
 from backhaul.sources.workspace import new_folder
@@ -53,7 +53,7 @@ def start_order_status(
     """
     table = _status_table(order_lines.sparkSession, output_dir)
     is_order = F.col("feed") == ORDERS.name
-    summaries = _both_feeds(order_lines, return_lines).select(
+    summaries = stack_feeds(order_lines, return_lines, clean_identified).select(
         "order_id",
         F.when(is_order, F.struct(*LANDING_ORDER, *ORDERS.columns[1:])).alias("order"),
         F.when(~is_order, F.struct(*LANDING_ORDER, "return_reason")).alias("last_return"),
@@ -102,7 +102,7 @@ def start_matching(
             pairs += [_close_pairs(*sides, earliest, latest) for sides in ((old, new), (new, old))]
         matches.apply(union_all(pairs), once_as=name)
 
-    lines = _both_feeds(order_lines, return_lines).drop("order_date")
+    lines = stack_feeds(order_lines, return_lines, clean_identified).drop("order_date")
     return for_each_batch(lines, match, output_dir, MATCHES, every)
 
 
@@ -124,10 +124,6 @@ def stream_match_returns(
     return return_matches(spark, output_dir).read()
 
 
-def _both_feeds(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
-    return stack_feeds(with_order_id(order_lines), with_order_id(return_lines), clean)
-
-
 def _status_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
     return IncrementalTable(spark, output_dir, ORDER_STATUS, merge=_combine_summaries)
 

@@ -12,11 +12,12 @@ from backhaul.operators.listing import newest_pair
 from backhaul.operators.snapshot import with_headers, with_plain_names
 from backhaul.plans.publishing.snapshot import (
     publish_snapshot,
-    read_csv_feed,
     read_snapshot,
     snapshot_store,
+    with_typed_extras,
 )
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
+from backhaul.sources.formats import read_csv
 from backhaul.sources.landing import stream_landing, upload_path
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.sources.workspace import new_folder
@@ -67,7 +68,8 @@ def start_landing_refresh(
     """``start_refresh`` for the CSV files that appear in a landing zone."""
 
     def landed(feed: Feed, file: Row) -> DataFrame:
-        return read_csv_feed(spark, upload_path(landing_dir, feed, file.object_key), feed)
+        rows = read_csv(spark, upload_path(landing_dir, feed, file.object_key))
+        return with_typed_extras(rows, feed)
 
     return start_refresh(stream_landing(spark, landing_dir), landed, output_dir, table, every)
 

@@ -21,7 +21,7 @@ def test_publish_then_preview_query_and_export(spark, inputs, out, capsys, caplo
     assert main(["preview", "--output-dir", out]) == 1
     assert "No processed data found" in caplog.text
 
-    assert main(["publish", *inputs, "--output-dir", out, "--no-multiline"]) == 0
+    assert main(["publish", *inputs, "--output-dir", out, "--strict-dates"]) == 0
     assert main(["--rows", "1", "preview", "--output-dir", out]) == 0
     shown = capsys.readouterr().out
     assert "Ada" in shown and "Bo" not in shown

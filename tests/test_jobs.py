@@ -1,5 +1,6 @@
 """Every job against its SQL statement: on sample data, on awkward rows and on empty tables."""
 
+import inspect
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from tests.helpers import assert_matches_sql, plan_of
 JOBS = find_jobs()
 STATED = sorted(name for name, job in JOBS.items() if result_sql(job))
 UNSTATED = sorted(set(JOBS) - set(STATED))
+STORING = [name for name in STATED if "output_dir" in inspect.signature(JOBS[name]).parameters]
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
@@ -27,3 +29,10 @@ def test_job_returns_what_its_sql_states(spark, request, name, folder):
 def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
     rows = [tuple(row) for row in JOBS[name](spark, empty_dir).collect()]
     assert rows == ([(None, None, 0)] if name == "approx_distinct_customers" else [])
+
+
+@pytest.mark.parametrize("name", STORING)
+def test_a_rerun_into_the_same_folder_gives_the_same_result(spark, awkward_dir, out, name):
+    JOBS[name](spark, awkward_dir, output_dir=out)
+    rerun = JOBS[name](spark, awkward_dir, output_dir=out)
+    assert_matches_sql(rerun, awkward_dir, result_sql(JOBS[name]))

@@ -86,6 +86,20 @@ def test_every_order_is_kept_once_per_return(spark, publish):
     assert started <= stamp <= datetime.now()
 
 
+def test_hot_ids_in_csv_files_keep_all_their_rows(spark, publish, out):
+    orders = "PENDING,C,P,\n,C,P,\n" * 60_000 + 'no receipt,"two\nlines",P,\nplain,C,P,\n'
+    returns = "no receipt,x,\n" * 60_000 + "PENDING,x,\n" * 2
+    publish(ORDERS_HEADER + orders, RETURNS_HEADER + returns)
+    assert bag(read_snapshot(spark, out).groupBy("order_id", "Customer ID").count()) == bag(
+        [
+            ("PENDING", "C", 120_000),
+            (None, "C", 60_000),
+            ("no receipt", "two\nlines", 60_000),
+            ("plain", "C", 1),
+        ]
+    )
+
+
 def test_the_processing_time_can_be_given(spark, csv_files):
     feeds = [read_csv(spark, path) for path in csv_files(ONE_ORDER, ONE_RETURN)]
     assert build_snapshot(*feeds, at=datetime(2024, 5, 6)).first()[STAMP] == datetime(2024, 5, 6)

@@ -102,8 +102,9 @@ def test_the_sample_has_all_lines_of_a_twentieth_of_the_ids(spark, data_dir, out
     assert None not in chosen
     assert abs(len(chosen) - 0.05 * n_ids) <= n_ids**0.5 + 1
     assert bag(sample) == bag([line for line in lines if line[3] in chosen])
+    assert bag(sample_linked_feeds(spark, data_dir, out)) == bag(sample)
     for feed in FEEDS:
-        exported = read_csv(spark, f"{out}/{feed.name}_sample")
+        exported = read_csv(spark, VersionedTable(spark, out, f"{feed.name}_sample").current().path)
         assert exported.columns == list(feed.headers.values())
         own_ids = [(row.order_id,) for row in sample if row.feed == feed.name]
         assert bag(exported, "Order ID") == bag(own_ids)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul.frames import literal_frame
-from backhaul.operators.lines import current_orders
+from backhaul.operators.lines import current_orders, orders_with_outcome
 from backhaul.operators.sequences import as_of_join, scan
-from backhaul.operators.skew import hot_keys, lookup, salted_left_join
+from backhaul.operators.skew import hot_keys, lookup, salted_left_join, sampled
 from backhaul.plans.history.versions import order_versions
 from backhaul.session import session_settings
 from backhaul.sources.tables import read_table
@@ -41,10 +41,11 @@ def largest_task_share(rows) -> float:
 
 
 def test_only_keys_that_unbalance_the_shuffle_are_hot(spark):
-    ((key, lanes, _),) = hot_keys(["key"], one_third_hot(spark, -1), hot_rows=500).collect()
+    skewed = one_third_hot(spark, -1)
+    ((key, lanes, _),) = hot_keys(["key"], sampled(skewed, 500), hot_rows=500).collect()
     assert key == -1 and lanes >= 8
     even = spark.range(30_000).select((F.col("id") % 100).alias("key"))
-    assert hot_keys(["key"], even, hot_rows=100) is None
+    assert hot_keys(["key"], sampled(even, 100), hot_rows=100) is None
 
 
 @pytest.mark.parametrize(("on_left", "on_right"), [(7, -1), (None, None), (-1, 7), (7, 8)])
@@ -110,6 +111,14 @@ def test_current_orders_are_reduced_before_the_shuffle_and_pruned(spark, sample_
     assert "customer_id" not in before_shuffle
 
 
+def test_feeds_that_are_bucketed_by_order_id_are_joined_without_a_shuffle(spark, awkward_dir):
+    for name in ("order_feed", "return_feed"):
+        lines = read_table(spark, awkward_dir, name)
+        lines.write.bucketBy(4, "order_id").saveAsTable(f"bucketed_{name}")
+    feeds = [spark.table(f"bucketed_{name}") for name in ("order_feed", "return_feed")]
+    assert "Exchange" not in plan_of(orders_with_outcome(*feeds))
+
+
 @pytest.mark.parametrize("sliced", [True, False])
 def test_scan_carries_values_and_positions_across_slices(spark, sliced):
     rng = random.Random(0)

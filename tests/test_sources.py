@@ -14,7 +14,13 @@ from backhaul.frames import literal_frame, union_all
 from backhaul.plans.uploads.archive import land_uploads
 from backhaul.sources import workspace
 from backhaul.sources.catalog import TableName, register_table, run_sql
-from backhaul.sources.formats import FORMATS, read_csv, read_files, write_files
+from backhaul.sources.formats import (
+    FORMATS,
+    read_csv,
+    read_csv_with_sample,
+    read_files,
+    write_files,
+)
 from backhaul.sources.landing import land_rows, list_landing, list_uploads
 from backhaul.sources.versioned import IncrementalTable, PartitionedTable, VersionedTable
 from backhaul.sources.workspace import materialize
@@ -44,6 +50,14 @@ def test_csv_types_are_detected_despite_marks_line_ends_and_ragged_records(spark
     assert bag(rows) == bag([(1, 2.0, date(2024, 1, 2)), (2, 1.5, None), (3, None, None)])
 
 
+def test_the_line_sample_has_the_columns_and_the_proportions_of_the_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Order ID,`b`.c\n" + '"x,1",1\ny,2\ny,3\ny,4\n' * 5000)
+    rows, sample = read_csv_with_sample(spark, tmp_path, rate=0.1)
+    assert (rows.count(), sample.columns) == (20_000, rows.columns)
+    counts = dict(sample.groupBy("Order ID").count().collect())
+    assert [counts["x,1"], counts["y"]] == pytest.approx([500, 1500], rel=0.2)
+
+
 def test_files_with_reordered_headers_are_refused_not_swapped(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")

@@ -5,6 +5,7 @@ import re
 from datetime import date, datetime
 
 from backhaul.feeds import ORDERS, RETURNS
+from backhaul.operators.uploads import RECORDS_PER_CHUNK
 from backhaul.plans.uploads.archive import upload_records
 from backhaul.plans.uploads.joining import join_uploaded_pairs
 from backhaul.plans.uploads.open_schema import open_schema_snapshot, publish_open_schema_snapshot
@@ -39,6 +40,16 @@ def test_records_agree_with_the_standard_csv_reader(spark, sample_dir):
     assert bag(upload_records(uploads).drop("record_shape")) == bag(expected)
 
 
+def test_a_long_upload_keeps_its_record_numbers_across_chunks(table):
+    n_records = 2 * RECORDS_PER_CHUNK
+    orders, returns = (
+        "Order ID\n" + "\n\n".join(map(str, range(1, n + 1))) for n in (n_records, n_records + 1)
+    )
+    records = upload_records(table("csv_uploads", [(1, AT, orders, returns)])).collect()
+    assert len(records) == 2 * n_records + 1
+    assert all(record.record_no == int(record.order_id) for record in records)
+
+
 def test_refused_uploads_are_recorded_and_stop_no_other(spark, tmp_path, out):
     joined = join_uploaded_pairs(spark, deliver(tmp_path, {"csv_uploads": UPLOADS}), out)
     assert bag(joined, "upload_id", "order_id", "return_reason") == bag(
