@@ -34,6 +34,11 @@ class Feed:
     def columns(self) -> list[str]:
         return list(self.headers)
 
+    @property
+    def value_columns(self) -> list[str]:
+        """The columns besides the order id."""
+        return [column for column in self.headers if column != "order_id"]
+
     @property
     def required_columns(self) -> list[str]:
         return [column for column in self.headers if column not in self.optional]

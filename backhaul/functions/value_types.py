@@ -22,7 +22,10 @@ STORED_AS = {
     "string": "string",
 }
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
+# A value that starts with anything else is text, which spares most values the patterns below.
+_FIRST_CHARACTERS = "0123456789+-.tTfF"
+
+_INTEGER = r"\A[+-]?(?=[0-9])0*+[0-9]{0,38}\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 _TIMESTAMP = rf"\A{DATE_PATTERN} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -40,21 +43,23 @@ def _bits(*names: str) -> int:
 
 
 def _fitting_types(text: Column) -> Column:
-    def fits(name: str) -> Column:
-        return text.try_cast(STORED_AS[name]).isNotNull()
-
-    integer = (
-        F.when(fits("int"), _bits("int", "bigint", "decimal", "double"))
-        .when(fits("bigint"), _bits("bigint", "decimal", "double"))
-        .when(fits("decimal"), _bits("decimal", "double"))
-        .otherwise(_bits("double"))
-    )
+    is_timestamp = text.rlike(_TIMESTAMP) & parse_date(F.substring(text, 1, 10)).isNotNull()
     return (
         F.when(is_blank(text), None)
-        .when(text.rlike(_INTEGER), integer)
+        .when(~F.lit(_FIRST_CHARACTERS).contains(F.substring(text, 1, 1)), 0)
+        .when(text.rlike(_INTEGER), _fitting_integer_types(text.try_cast(STORED_AS["decimal"])))
         .when(text.rlike(_NUMBER), _bits("double"))
         .when(text.rlike(_BOOLEAN), _bits("boolean"))
         .when(parse_date(text).isNotNull(), _bits("date", "timestamp"))
-        .when(text.rlike(_TIMESTAMP) & fits("timestamp"), _bits("timestamp"))
+        .when(is_timestamp, _bits("timestamp"))
         .otherwise(0)
     )
+
+
+def _fitting_integer_types(value: Column) -> Column:
+    """Ranges are compared because a ``try_cast`` that overflows costs an exception per value."""
+    return (
+        F.when(value.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "decimal", "double"))
+        .when(value.between(-(2**63), 2**63 - 1), _bits("bigint", "decimal", "double"))
+        .otherwise(_bits("decimal", "double"))
+    )

@@ -73,5 +73,5 @@ def days_to_first_return() -> Column:
 
 
 def _clean_values(lines: DataFrame, feed: Feed) -> DataFrame:
-    texts = {name: blank_to_null(name) for name in feed.columns if name != "order_id"}
+    texts = {name: blank_to_null(name) for name in feed.value_columns}
     return lines.withColumns(texts | {feed.date_column: parse_date(feed.date_column)})

@@ -56,7 +56,7 @@ def compare_reuploads(files: DataFrame, order_lines: DataFrame) -> DataFrame:
         F.col("file_id").alias("reupload"),
         F.explode(F.array("file_id", "previous_file_id")).alias("file_id"),
     )
-    values = F.struct(*[blank_to_null(name).alias(name) for name in ORDERS.columns[1:]])
+    values = F.struct(*[blank_to_null(name).alias(name) for name in ORDERS.value_columns])
     line = F.struct("line_no", values.alias("values"))
     is_new = F.col("file_id") == F.col("reupload")
     orders = (

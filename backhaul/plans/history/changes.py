@@ -13,7 +13,7 @@ from backhaul.operators.skew import lookup
 from backhaul.operators.snapshot import STAMP, attach_returns, tag_source
 from backhaul.sources.tables import read_feeds
 
-COMPARED = (*ORDERS.columns, "return_reason", "return_date", RETURNS.source_column)
+COMPARED = (*ORDERS.columns, *RETURNS.value_columns, RETURNS.source_column)
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def _quarterly_loads(lines: DataFrame) -> list[DataFrame]:
 
 
 def _keep_latest(parts: Sequence[DataFrame]) -> DataFrame:
-    latest = F.max(F.struct(*LANDING_ORDER, "customer_id", "product_id", "order_date"))
+    latest = F.max(F.struct(*LANDING_ORDER, *ORDERS.value_columns))
     return (
         union_all(parts)
         .groupBy("order_id")

@@ -12,8 +12,6 @@ from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import new_folder
 
-TRACKED = ("customer_id", "product_id", "order_date")
-
 
 def order_versions(order_lines: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per stretch in which an order's customer, product and date stayed the same.
@@ -41,7 +39,7 @@ def _versions(lines: DataFrame, sliced: bool) -> DataFrame:
         # All three windows below can then share this one shuffle.
         lines = lines.repartition(*key)
     states = latest_per_group(lines, key + time, LINE_KEY).select(
-        *key, *time, F.struct(*TRACKED).alias("state")
+        *key, *time, F.struct(*ORDERS.value_columns).alias("state")
     )
     compared = scan(states, key, time, previous={"before": F.col("state")}, sliced=sliced)
     starts = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")

@@ -1,8 +1,9 @@
 """A snapshot that takes in late rows by revising only the orders they touch.
 
-Stored rows remember the lines they came from, and returns that lack an order are stored beside
-them. A merge can so rejoin the touched order ids from the stored rows and the new lines alone,
-without the old feeds, and it writes nothing for any other id.
+The store holds the snapshot's rows and, beside them, every return line as a row of its own, so a
+return without an order is kept until that order comes. Each row remembers the line it came from.
+A merge can thus rejoin the touched order ids from the store and the new lines alone, without the
+old feeds, and it writes nothing for any other id.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import FEEDS, LINE_KEY, ORDERS, RETURNS, Feed
+from backhaul.feeds import LINE_KEY, ORDERS, RETURNS, stack_feeds
 from backhaul.frames import union_all
 from backhaul.operators.lines import clean, landed_before, with_order_id
 from backhaul.operators.skew import lookup
@@ -20,6 +21,8 @@ from backhaul.sources.tables import read_feeds
 from backhaul.sources.versioned import IncrementalTable
 from backhaul.sources.workspace import materialize, new_folder
 
+_ORIGIN = ("feed", *LINE_KEY)
+
 
 def merge_lines(order_lines: DataFrame, return_lines: DataFrame, output_dir: str) -> None:
     """Merge newly landed lines into the stored snapshot, or start one from them.
@@ -28,26 +31,30 @@ def merge_lines(order_lines: DataFrame, return_lines: DataFrame, output_dir: str
     recognized, so repeating a merge changes nothing.
     """
     store = _store(order_lines.sparkSession, output_dir)
-    orders, returns = _prepare(order_lines, ORDERS), _prepare(with_order_id(return_lines), RETURNS)
+    lines = stack_feeds(order_lines, with_order_id(return_lines), clean)
+    lines = lines.select(*_ORIGIN, *ORDERS.columns, *RETURNS.value_columns)
     is_update = store.exists()
     if is_update:
-        lines = materialize(_lines_to_rejoin(store.read(), orders, returns))
-        orders, returns = (_lines_of(lines, feed) for feed in FEEDS)
-    waiting = lookup(returns, orders.select("order_id").distinct(), ["order_id"], "left_anti")
-    rows = union_all([attach_returns(orders, returns), waiting])
-    store.apply(rows.withColumn("revised", F.lit(is_update)))
+        lines = materialize(_lines_to_rejoin(lines, store.read()))
+
+    orders = lines.where(F.col("feed") == ORDERS.name).select(*_ORIGIN, *ORDERS.columns)
+    returns = lines.where(F.col("feed") == RETURNS.name)
+    joined = attach_returns(
+        tag_source(orders, ORDERS), tag_source(returns.select(*RETURNS.columns), RETURNS)
+    )
+    store.apply(union_all([joined, returns]).withColumn("revised", F.lit(is_update)))
 
 
 def merged_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current snapshot; ``revised`` marks the rows written after its first publication."""
-    rows = _store(spark, output_dir).read().where(F.col(_line(ORDERS)).isNotNull())
-    return rows.drop(_line(ORDERS), _line(RETURNS))
+    return _store(spark, output_dir).read().where(F.col("feed") == ORDERS.name).drop(*_ORIGIN)
 
 
 def waiting_returns(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The returns that are kept until their order lands."""
-    rows = _store(spark, output_dir).read().where(F.col(_line(ORDERS)).isNull())
-    return rows.select(f"{_line(RETURNS)}.*", *RETURNS.columns)
+    """The stored returns whose order has not landed yet."""
+    returns = _store(spark, output_dir).read().where(F.col("feed") == RETURNS.name)
+    known = merged_snapshot(spark, output_dir).select("order_id").distinct()
+    return lookup(returns, known, ["order_id"], "left_anti").select(*LINE_KEY, *RETURNS.columns)
 
 
 def merge_late_rows_into_snapshot(
@@ -72,34 +79,21 @@ def _store(spark: SparkSession, output_dir: str) -> IncrementalTable:
 
 def _latest_revisions(parts: Sequence[DataFrame]) -> DataFrame:
     """Each order id's rows from the newest part that has it. Rows without an id all stay."""
-    numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-    revised = union_all(numbered[1:]).groupBy("order_id").agg(F.max("_part").alias("_newest"))
-    return (
-        lookup(union_all(numbered), revised, ["order_id"])
-        .where(F.col("_part") >= F.zeroifnull("_newest"))
-        .drop("_part", "_newest")
-    )
-
-
-def _line(feed: Feed) -> str:
-    return f"{feed.name}_line"
-
-
-def _prepare(lines: DataFrame, feed: Feed) -> DataFrame:
-    identified = clean(lines, feed).withColumn(_line(feed), F.struct(*LINE_KEY))
-    return _lines_of(tag_source(identified, feed), feed)
-
-
-def _lines_of(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's side of the rows that have it."""
-    present = rows.where(F.col(_line(feed)).isNotNull())
-    return present.select(*feed.columns, feed.source_column, _line(feed))
+    *older, newest = (part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
+    revisions = union_all([*older[1:], newest])
+    revised = revisions.groupBy("order_id").agg(F.max("_part").alias("_last_part"))
+    in_force = F.col("_part") >= F.zeroifnull("_last_part")
+    kept = lookup(union_all(older), revised, ["order_id"]).where(in_force).drop("_last_part")
+    return kept.unionByName(newest).drop("_part")
 
 
-def _lines_to_rejoin(stored: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
+def _lines_to_rejoin(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The new lines and the stored lines of their ids, each once."""
-    new = with_order_id(union_all([orders, returns]))
-    touched = materialize(lookup(stored, new.select("order_id").distinct(), ["order_id"], "semi"))
-    without_id = F.col("order_id").isNull()
-    lone = orders.where(without_id).join(stored.where(without_id), _line(ORDERS), "left_anti")
-    return union_all([new, lone, *[_lines_of(touched, feed) for feed in FEEDS]]).distinct()
+    is_return = F.col("feed") == RETURNS.name
+    detached = {name: F.when(is_return, F.col(name)) for name in RETURNS.value_columns}
+    old = stored.withColumns(detached).select(*new.columns)
+    touched = lookup(old, new.select("order_id").distinct(), ["order_id"], "left_semi")
+    # A stored row without an id is never replaced, so its line must not be written again.
+    no_id = F.col("order_id").isNull()
+    unseen = new.where(no_id).join(old.where(no_id), list(_ORIGIN), "left_anti")
+    return union_all([new.where(~no_id), unseen, touched]).distinct()

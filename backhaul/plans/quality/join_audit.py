@@ -95,14 +95,18 @@ def pairing_losses(files: DataFrame, order_lines: DataFrame, return_lines: DataF
 
 def repeated_ids(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     """Order ids on several lines: their files, their variants and their snapshot rows."""
-    fields = [F.coalesce(name, F.lit("")) for name in ("customer_id", "product_id", "order_date")]
+    by_file, by_variant = ["order_id", "file_id"], ["order_id", *ORDERS.value_columns]
+    is_file = F.col("file_id").isNotNull()
     repeated = (
         with_order_id(order_lines)
+        .fillna("", ORDERS.value_columns)
+        .groupingSets([by_file, by_variant], *by_file, *ORDERS.value_columns)
+        .count()
         .groupBy("order_id")
         .agg(
-            F.count("*").alias("order_rows"),
-            F.count_distinct("file_id").alias("n_files"),
-            F.count_distinct(*fields).alias("n_variants"),
+            F.sum(F.when(is_file, F.col("count"))).alias("order_rows"),
+            F.count_if(is_file).alias("n_files"),
+            F.count_if(~is_file).alias("n_variants"),
         )
         .where(F.col("order_rows") > 1)
     )

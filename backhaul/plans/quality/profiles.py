@@ -19,19 +19,21 @@ def column_profiles(order_lines: DataFrame, return_lines: DataFrame) -> DataFram
 
     Each feed is scanned once and reduced to a count per value, from which all figures follow.
     """
+    names = [(feed.name, name) for feed in FEEDS for name in feed.columns]
 
     def cells(lines: DataFrame, feed: Feed) -> DataFrame:
-        return lines.unpivot([], feed.columns, "column_name", "value")
+        first = names.index((feed.name, feed.columns[0]))
+        spread = lines.select(F.posexplode(F.array(*feed.columns)).alias("column_no", "value"))
+        return spread.withColumn("column_no", F.col("column_no") + first)
 
-    keys = ["feed", "column_name"]
     value, n = F.col("value"), F.col("count")
     length = F.when(value != "", F.length(value))
     most_frequent = F.min(F.when(value != "", F.struct((-n).alias("rarity"), value)))
     profiles = (
         stack_feeds(order_lines, return_lines, cells)
-        .groupBy(*keys, "value")
+        .groupBy("column_no", "value")
         .count()
-        .groupBy(*keys)
+        .groupBy("column_no")
         .agg(
             F.sum(n).alias("n_rows"),
             F.sum(F.when(value.isNull(), n)).alias("n_null"),
@@ -45,11 +47,11 @@ def column_profiles(order_lines: DataFrame, return_lines: DataFrame) -> DataFram
     )
     all_columns = literal_frame(
         order_lines.sparkSession,
-        [(feed.name, name) for feed in FEEDS for name in feed.columns],
-        "feed string, column_name string",
+        [(number, *name) for number, name in enumerate(names)],
+        "column_no int, feed string, column_name string",
     )
     counts = ["n_rows", "n_null", "n_empty", "n_distinct", "top_rows"]
-    return all_columns.join(profiles, keys, "left").fillna(0, counts)
+    return all_columns.join(profiles, "column_no", "left").drop("column_no").fillna(0, counts)
 
 
 def lateness(

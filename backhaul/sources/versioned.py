@@ -104,9 +104,7 @@ class PartitionedTable(VersionedTable):
 
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Store ``rows`` and return the values of the partitions that they replaced."""
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        version = self.write(rows.hint("rebalance", self.by), "partitions", [self.by])
-        return sorted(self._folders_of(version))
+        return sorted(self._folders_of(self.write(rows, "partitions", [self.by])))
 
     def folders(self) -> dict[str, str]:
         """The folder in force for each partition value."""

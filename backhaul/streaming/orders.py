@@ -55,7 +55,7 @@ def start_order_status(
     is_order = F.col("feed") == ORDERS.name
     summaries = stack_feeds(order_lines, return_lines, clean_identified).select(
         "order_id",
-        F.when(is_order, F.struct(*LANDING_ORDER, *ORDERS.columns[1:])).alias("order"),
+        F.when(is_order, F.struct(*LANDING_ORDER, *ORDERS.value_columns)).alias("order"),
         F.when(~is_order, F.struct(*LANDING_ORDER, "return_reason")).alias("last_return"),
         (~is_order).cast("bigint").alias("return_rows"),
         F.col("return_date").alias("first_return_date"),

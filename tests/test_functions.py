@@ -80,8 +80,8 @@ def test_open_quotes_are_told_from_stray_ones(apply):
 
 def test_the_narrowest_type_that_fits_all_values_wins(spark):
     cases = [
-        ("int", ["+007", "-2147483648", "", None]),
-        ("bigint", ["1", "2147483648"]),
+        ("int", ["+007", "-2147483648", "0", "0" * 50 + "1", "", None]),
+        ("bigint", ["1", "2147483648", "-9223372036854775808"]),
         ("decimal", ["1", "9223372036854775808", "9" * 38]),
         ("double", ["9" * 39]),
         ("double", ["1", ".5", "5.", "-1E-3"]),

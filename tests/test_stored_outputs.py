@@ -97,7 +97,8 @@ def test_a_merge_writes_only_the_orders_it_touches(table, out, stored):
     orders = [(1, n, at, f"A{n}", "C", "P", None) for n in range(50)]
     merge_lines(table("order_feed", orders), table("return_feed", []), out)
     merge_lines(table("order_feed", []), table("return_feed", [(2, 1, at, "A7", "x", None)]), out)
-    assert bag(stored("merged_snapshot"), "order_id", "return_reason") == bag([("A7", "x")])
+    written = bag(stored("merged_snapshot"), "feed", "order_id", "return_reason")
+    assert written == bag([("orders", "A7", "x"), ("returns", "A7", "x")])
 
 
 def test_a_monthly_update_leaves_unchanged_months_alone(spark, table, out):
