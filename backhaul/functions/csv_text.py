@@ -4,6 +4,8 @@
 a table of files can be read by its own header.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the JVM stack, for fields of any length.
 _OPEN_QUOTE = '"[^"]*+(?:""[^"]*+)*+'
-_FIELD = f'({_OPEN_QUOTE}"|[^,]*+),'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|[^",][^,]*+)?+,)*+{_OPEN_QUOTE}\z'
 
 
@@ -24,11 +25,18 @@ def records_of(text: Column | str) -> Column:
     return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def fields_of(record: Column | str) -> Column:
-    """The unquoted fields of a comma-separated record; quotes are doubled inside quoted fields."""
+def fields_of(record: Column | str, separator: Literal[",", ";"] = ",") -> Column:
+    """The unquoted fields of a record in which quotes are doubled inside quoted fields."""
     record = column(record)
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    field = f'({_OPEN_QUOTE}"|[^{separator}]*+){separator}'
+    raw = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    unquoted = F.transform(raw, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, separator))
+
+
+def as_record(fields: Column | str) -> Column:
+    """Fields as a comma-separated record, quoted where they need it."""
+    return F.array_join(F.transform(column(fields), _quote), ",")
 
 
 def field_at(fields: Column | str, position: Column | str) -> Column:
@@ -41,6 +49,11 @@ def ends_inside_quotes(line: Column | str) -> Column:
     return column(line).contains('"') & column(line).rlike(_ENDS_INSIDE_QUOTES)
 
 
+def _quote(field: Column) -> Column:
+    enclosed = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
+    return F.when(field.contains(",") | field.contains('"'), enclosed).otherwise(field)
+
+
 def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = F.substr(field, F.lit(2), F.length(field) - 2)

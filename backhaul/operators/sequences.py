@@ -1,4 +1,4 @@
-"""Neighbours and positions in ordered sequences that may be too long for one task.
+"""Neighbours and running totals in ordered sequences that may be too long for one task.
 
 A window sends each key's whole sequence to one task. Here a long sequence is range-partitioned
 into slices, every slice is scanned on its own, and a one-row summary per slice carries the
@@ -6,6 +6,7 @@ answer across the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,13 +16,20 @@ from backhaul.operators.skew import HOT_ROWS, hot_keys, sampled
 from backhaul.sources.workspace import materialize
 
 
+class _Wanted(NamedTuple):
+    previous: Mapping[str, Column]
+    following: Mapping[str, Column]
+    running: Mapping[str, Column]
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    *,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
-    position: str | None = None,
+    running: Mapping[str, Column] | None = None,
     sliced: bool = True,
 ) -> DataFrame:
     """Add columns that depend on a row's place among the rows of its key.
@@ -31,24 +39,25 @@ def scan(
         order: Columns that sort a sequence, ascending.
         previous: For each new column, a value to take from the nearest earlier row that has one.
         following: The same, from the nearest later row.
-        position: Name of a column that numbers each sequence from 1.
+        running: For each new column, a non-null value to sum up to and including the row. Summing
+            ``lit(1)`` numbers the rows.
         sliced: Pass False for a plain window when every sequence is known to be short.
     """
-    previous, following = previous or {}, following or {}
-    rows = rows.withColumns({**previous, **following})
+    wanted = _Wanted(previous or {}, following or {}, running or {})
+    rows = rows.withColumns({**wanted.previous, **wanted.following, **wanted.running})
     if not sliced:
-        return _scan_windows(rows, keys, order, previous, following, position)
+        return _scan_windows(rows, keys, order, wanted)
 
     # Range bounds come from a sample, so the slices are stored before they are used twice.
     ranged = rows.repartitionByRange(*keys, *order)
     placed = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
-    within = _scan_windows(placed, slice_keys, order, previous, following, position)
-    carried = _carry_between_slices(placed, keys, order, previous, following)
+    within = _scan_windows(placed, slice_keys, order, wanted)
+    carried = _carry_between_slices(placed, keys, order, wanted)
 
-    finished = {name: F.coalesce(name, f"_carried.{name}") for name in (*previous, *following)}
-    if position:
-        finished[position] = F.col(position) + F.coalesce("_carried._rows", F.lit(0))
+    neighbours = (*wanted.previous, *wanted.following)
+    finished = {name: F.coalesce(name, f"_carried.{name}") for name in neighbours}
+    finished |= {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in wanted.running}
     return within.join(carried, slice_keys).withColumns(finished).drop("_slice", "_carried")
 
 
@@ -94,33 +103,41 @@ def as_of_join(
     return scanned.where("_is_question").select("_row.*", name)
 
 
-def _scan_windows(rows, keys, order, previous, following, position) -> DataFrame:
+def _scan_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: _Wanted
+) -> DataFrame:
+    """Written as SQL, since Python's ``lag`` and ``lead`` cannot skip nulls."""
     partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
-    over = f"OVER ({partition} ORDER BY {', '.join(map(quoted, order))})"
-    scanned = {name: F.expr(f"lag({quoted(name)}) IGNORE NULLS {over}") for name in previous}
-    scanned |= {name: F.expr(f"lead({quoted(name)}) IGNORE NULLS {over}") for name in following}
-    if position:
-        scanned[position] = F.expr(f"row_number() {over}").cast("bigint")
-    return rows.withColumns(scanned)
+    window = f"{partition} ORDER BY {', '.join(map(quoted, order))}"
+    calls = (
+        (wanted.previous, "lag({}) IGNORE NULLS OVER ({})"),
+        (wanted.following, "lead({}) IGNORE NULLS OVER ({})"),
+        (wanted.running, "sum({}) OVER ({} ROWS UNBOUNDED PRECEDING)"),
+    )
+    return rows.withColumns(
+        {name: F.expr(call.format(quoted(name), window)) for names, call in calls for name in names}
+    )
 
 
-def _carry_between_slices(placed, keys, order, previous, following) -> DataFrame:
+def _carry_between_slices(
+    placed: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: _Wanted
+) -> DataFrame:
     """For each slice of each key, what the slices before and after it contribute."""
 
     def place_if_filled(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct(*order))
 
     summaries = placed.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("_rows"),
-        *[F.max_by(name, place_if_filled(name)).alias(name) for name in previous],
-        *[F.min_by(name, place_if_filled(name)).alias(name) for name in following],
+        *[F.max_by(name, place_if_filled(name)).alias(name) for name in wanted.previous],
+        *[F.min_by(name, place_if_filled(name)).alias(name) for name in wanted.following],
+        *[F.sum(name).alias(name) for name in wanted.running],
     )
     slices = Window.partitionBy(*keys)
     before = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     after = slices.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(
-        F.sum("_rows").over(before).alias("_rows"),
-        *[F.last(name, ignorenulls=True).over(before).alias(name) for name in previous],
-        *[F.last(name, ignorenulls=True).over(after).alias(name) for name in following],
+        *[F.last(name, ignorenulls=True).over(before).alias(name) for name in wanted.previous],
+        *[F.last(name, ignorenulls=True).over(after).alias(name) for name in wanted.following],
+        *[F.sum(name).over(before).alias(name) for name in wanted.running],
     )
     return summaries.select(*keys, "_slice", carried.alias("_carried"))

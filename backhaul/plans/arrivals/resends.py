@@ -39,7 +39,7 @@ def replaced_files(files: DataFrame) -> DataFrame:
 
     def link(rows: DataFrame, sliced: bool) -> DataFrame:
         previous = {"previous_file_id": F.col("file_id")}
-        return scan(rows, ["batch_id"], ARRIVAL_ORDER, previous, sliced=sliced)
+        return scan(rows, ["batch_id"], ARRIVAL_ORDER, previous=previous, sliced=sliced)
 
     uploads = batched_deliveries(files).where(F.col("feed") == ORDERS.name)
     linked = by_sequence_length(uploads.select("batch_id", *ARRIVAL_ORDER), ["batch_id"], link)

@@ -43,8 +43,8 @@ def _versions(lines: DataFrame, sliced: bool) -> DataFrame:
     )
     compared = scan(states, key, time, previous={"before": F.col("state")}, sliced=sliced)
     starts = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-    ends = {"valid_to": F.col("landed_at")}
-    return scan(starts, key, time, following=ends, position="version_no", sliced=sliced).select(
+    ends, numbers = {"valid_to": F.col("landed_at")}, {"version_no": F.lit(1)}
+    return scan(starts, key, time, following=ends, running=numbers, sliced=sliced).select(
         "order_id",
         F.col("version_no").cast("int"),
         "state.*",

@@ -53,7 +53,7 @@ def recommend(orders: DataFrame, n: int = 5, n_groups: int = TASTE_GROUPS) -> Da
     choices = _group_choices(kept, members, len(seeds)).select(
         "product_id", F.posexplode("surprise").alias("taste", "surprise")
     )
-    favourites = scan(choices, ["taste"], ["surprise", "product_id"], position="rank")
+    favourites = scan(choices, ["taste"], ["surprise", "product_id"], running={"rank": F.lit(1)})
     return _first_unordered(members, materialize(favourites.drop("surprise")), ordered, n)
 
 

@@ -10,6 +10,7 @@ from backhaul.functions.dates import month_of, parse_date
 from backhaul.operators.lines import landed_before, with_order_id
 from backhaul.operators.skew import lookup
 from backhaul.operators.snapshot import snapshot_of_lines
+from backhaul.sources.catalog import TableName, register_partitions
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.versioned import PartitionedTable
 from backhaul.sources.workspace import new_folder
@@ -40,11 +41,12 @@ def publish_months(
     return_lines: DataFrame,
     output_dir: str,
     since: date | datetime | None = None,
+    table: TableName | None = None,
 ) -> list[str]:
     """Publish the monthly snapshot of the whole feeds and return the months written.
 
     With ``since``, the time up to which the stored snapshot is current, only the orders of
-    changed months are joined and written.
+    changed months are joined and written. A catalog ``table`` is kept pointing at all months.
     """
     if since is not None:
         months = changed_months(order_lines, return_lines, since)
@@ -53,7 +55,10 @@ def publish_months(
         order_lines = order_lines.where(_order_month(parse_date("order_date")).isin(months))
     snapshot = snapshot_of_lines(order_lines, return_lines)
     store = monthly_store(order_lines.sparkSession, output_dir)
-    return store.replace_partitions(snapshot.withColumn("order_month", _order_month("order_date")))
+    written = store.replace_partitions(snapshot.withColumn(store.by, _order_month("order_date")))
+    if table and written:
+        register_partitions(table, store)
+    return written
 
 
 def publish_monthly_partitions(

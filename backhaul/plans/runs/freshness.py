@@ -50,18 +50,24 @@ def backward_publishes(
 ) -> DataFrame:
     """Runs that replaced the snapshot with one built from an older file of a feed.
 
-    There is one row per such run and feed. ``stale_until`` is when the next run replaced it.
+    There is one row per such run and feed. ``stale_until`` is when the next run replaced it. A run
+    counts if it succeeded, both its files had landed by then and its orders file has rows.
     """
     order = ["finished_at", "request_id"]
     runs = materialize(
         with_named_files(requests.join(successful_requests(polls), "request_id"), files)
         .select(*order, *[feed.name for feed in FEEDS])
-        .dropna()
+        .where(F.col("orders.modified_at") <= F.col("finished_at"))
+        .where(F.col("returns.modified_at") <= F.col("finished_at"))
         .withColumn("file_id", F.col("orders.file_id"))
         .transform(lookup, order_lines.select("file_id").distinct(), ["file_id"], "left_semi")
     )
     neighbours = scan(
-        runs, [], order, {"replaced": F.struct("*")}, {"stale_until": F.col("finished_at")}
+        runs,
+        keys=[],
+        order=order,
+        previous={"replaced": F.struct("*")},
+        following={"stale_until": F.col("finished_at")},
     )
     inputs = [
         F.struct(F.col(name).alias("new"), F.col("replaced")[name].alias("old")).alias(name)
@@ -86,18 +92,19 @@ def backward_publishes(
 
 
 def publication_delays(requests: DataFrame, polls: DataFrame, files: DataFrame) -> DataFrame:
-    """Per delivery: the requests that named it, and how long until the first of them succeeded."""
+    """Per delivery: the requests that named it, and how long until the first of them succeeded.
+
+    A run that finished before the file landed cannot have read it, and is no success for it.
+    """
+    success = F.when(F.col("finished_at") >= F.col("modified_at"), F.col("finished_at"))
     attempts = (
         with_named_files(requests.join(successful_requests(polls), "request_id", "left"), files)
-        .select(
-            "finished_at",
-            F.explode(F.array(*[f"{feed.name}.file_id" for feed in FEEDS])).alias("file_id"),
-        )
+        .select("finished_at", F.inline(F.array(*[feed.name for feed in FEEDS])))
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_requests"),
-            F.count("finished_at").alias("n_succeeded"),
-            F.min("finished_at").alias("processed_at"),
+            F.count(success).alias("n_succeeded"),
+            F.min(success).alias("processed_at"),
         )
     )
     return (

@@ -35,7 +35,7 @@ def run_health(polls: DataFrame) -> DataFrame:
         F.max("seconds").alias("max_seconds"),
     )
     timed = runs.select(*keys, "seconds", "run_id").dropna()
-    ranked = scan(timed, keys, ["seconds", "run_id"], position="rank")
+    ranked = scan(timed, keys, ["seconds", "run_id"], running={"rank": F.lit(1)})
     medians = ranked.join(days, [*keys, "rank"], "left_semi")
     return days.join(medians.drop("rank"), keys, "left").select(
         *keys,
@@ -102,6 +102,34 @@ def failures_by_cause(polls: DataFrame) -> DataFrame:
     )
 
 
+def daily_peaks(polls: DataFrame) -> DataFrame:
+    """Per job and day: runs that started while another was going, and the most going at a start.
+
+    A run lasts from its first poll to the first that shows it ended, or else to its last poll.
+    Starts and ends are swept in time order, so overlapping runs are counted but never paired.
+    """
+    start, stop = F.col("first_seen"), F.coalesce("finished_at", "observed_at")
+    moments = (
+        run_summaries(polls)
+        .unpivot(["job_name"], [start.alias("start"), stop.alias("stop")], "event", "at")
+        .groupBy("job_name", "at", "event")
+        .agg(F.count("*").alias("n"))
+    )
+    n, is_start = F.col("n"), F.col("event") == "start"
+    change = F.when(is_start, n).otherwise(-n)
+    return (
+        scan(moments, ["job_name"], ["at", "event"], running={"going": change})
+        .where(is_start)
+        .groupBy("job_name", day_of("at").alias("run_date"))
+        .agg(
+            F.sum(n).alias("n_started"),
+            F.sum(F.when(F.col("going") > 1, n).otherwise(0)).alias("n_overlapping"),
+            F.max("going").alias("peak_runs"),
+            F.min_by("at", F.struct(-F.col("going"), "at")).alias("peak_at"),
+        )
+    )
+
+
 def step_timings(steps: DataFrame) -> DataFrame:
     """Per pair of a step and the step after it: how often, how long, and with how many errors."""
     keys = ["request_id", "step_no"]
@@ -146,6 +174,11 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures_by_cause(read_table(spark, data_dir, "run_polls"))
 
 
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many runs of a job go on at once each day, since they race for one snapshot."""
+    return daily_peaks(read_table(spark, data_dir, "run_polls"))
+
+
 def workflow_step_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the workflow spends its time and at which steps it fails."""
     return step_timings(read_table(spark, data_dir, "workflow_steps"))

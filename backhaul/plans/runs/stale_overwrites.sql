@@ -1,6 +1,7 @@
 WITH publishes AS (
-    SELECT request_id FROM named_files
-    WHERE feed = 'returns' OR file_id IN (SELECT file_id FROM order_feed)
+    SELECT request_id FROM named_files JOIN successful_requests USING (request_id)
+    WHERE modified_at <= finished_at
+        AND (feed = 'returns' OR file_id IN (SELECT file_id FROM order_feed))
     GROUP BY request_id
     HAVING count(*) = 2
 )

@@ -4,11 +4,13 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from backhaul.errors import BackhaulError
 from backhaul.functions.text import quoted
 from backhaul.session import session_settings
 from backhaul.sources import storage
+from backhaul.sources.versioned import PartitionedTable
 
 _STANDARD_QUOTING = {
     "spark.sql.ansi.enabled": "true",
@@ -35,18 +37,26 @@ def register_table(spark: SparkSession, name: TableName, folder: str) -> None:
     """
     location = storage.qualified(spark, folder)
     schema = spark.read.parquet(location).schema
-    if not spark.catalog.databaseExists(quoted(name.database)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name.database)}")
-    if spark.catalog.tableExists(str(name)):
-        # Dropping an external table removes only its name; a managed one would take its files.
-        if spark.catalog.getTable(str(name)).tableType != "EXTERNAL":
-            raise BackhaulError(f"{name} exists and is not an external table")
-        if _declared_columns(spark, name) == [(f.name, f.dataType.simpleString()) for f in schema]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(location)}")
-            spark.catalog.refreshTable(str(name))
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(str(name), path=location, source="parquet", schema=schema)
+    if _can_be_reused(spark, name, schema):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(location)}")
+        spark.catalog.refreshTable(str(name))
+    else:
+        spark.catalog.createTable(str(name), path=location, source="parquet", schema=schema)
+
+
+def register_partitions(name: TableName, store: PartitionedTable) -> None:
+    """Point a partitioned table at the folders in force, so that SQL can skip whole partitions."""
+    spark, by, schema = store.spark, quoted(store.by), store.read().schema
+    if not _can_be_reused(spark, name, schema):
+        root = _string_literal(storage.qualified(spark, store.path))
+        columns = f"({schema.toDDL()}) USING parquet PARTITIONED BY ({by})"
+        spark.sql(f"CREATE TABLE {name} {columns} LOCATION {root}")
+    for value, folder in store.folders().items():
+        partition = f"PARTITION ({by} = {_string_literal(value)})"
+        location = _string_literal(folder)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
+        spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
+    spark.catalog.refreshTable(str(name))
 
 
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
@@ -58,8 +68,20 @@ def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None =
         return spark.sql(text, args=dict(args) if args else None)
 
 
-def _declared_columns(spark: SparkSession, name: TableName) -> list[tuple[str, str]]:
-    return [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE {name}").collect()]
+def _can_be_reused(spark: SparkSession, name: TableName, schema: StructType) -> bool:
+    """Whether the table exists with these columns. If not, the way is cleared for creating it."""
+    if not spark.catalog.databaseExists(quoted(name.database)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name.database)}")
+    if not spark.catalog.tableExists(str(name)):
+        return False
+    # Dropping an external table removes only its name; a managed one would take its files along.
+    if spark.catalog.getTable(str(name)).tableType != "EXTERNAL":
+        raise BackhaulError(f"{name} exists and is not an external table")
+    declared = [(column.name, column.dataType) for column in spark.catalog.listColumns(str(name))]
+    if declared == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return True
+    spark.sql(f"DROP TABLE {name}")
+    return False
 
 
 def _string_literal(text: str) -> str:

@@ -118,8 +118,11 @@ def _at(feed: Feed) -> str:
 
 def _without_settled(seen: DataFrame, decided: DataFrame) -> DataFrame:
     """Blank out the arrivals of feeds that an earlier decision covers."""
+    # Batch ids mostly rise with time, so their range lets the scan skip the older decisions.
+    lowest, highest = (seen.agg(bound("batch_id")).scalar() for bound in (F.min, F.max))
     settled = (
-        decided.join(seen, "batch_id", "left_semi")
+        decided.where(F.col("batch_id").between(lowest, highest))
+        .join(seen, "batch_id", "left_semi")
         .groupBy("batch_id")
         .agg(*[F.max(_at(feed)).alias(feed.name) for feed in FEEDS])
     )

@@ -130,8 +130,15 @@ def test_scan_carries_values_and_positions_across_slices(spark, sliced):
         after = min((v for t, v in own if t > time and v is not None), default=None)
         expected.append((key, time, value, before, after, own.index((time, value)) + 1))
     frame = literal_frame(spark, rng.sample(rows, len(rows)), "key string, time int, value int")
-    value = F.col("value")
-    scanned = scan(frame, ["key"], ["time"], {"before": value}, {"after": value}, "place", sliced)
+    scanned = scan(
+        frame,
+        ["key"],
+        ["time"],
+        previous={"before": F.col("value")},
+        following={"after": F.col("value")},
+        running={"place": F.lit(1)},
+        sliced=sliced,
+    )
     assert bag(scanned) == bag(expected)
 
 

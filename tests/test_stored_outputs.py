@@ -23,6 +23,7 @@ from backhaul.plans.publishing.many_pairs import backfill_batch_snapshots, launc
 from backhaul.plans.publishing.monthly import monthly_store, publish_months
 from backhaul.plans.quality.gates import quarantine_incomplete_rows, strict_date_gate
 from backhaul.plans.runs.alerts import run_status_alerts, workflow_notifications
+from backhaul.sources.catalog import TableName
 from backhaul.sources.tables import read_feeds, read_table
 from backhaul.sources.versioned import VersionedTable
 from tests.helpers import ask, assert_matches_sql, bag
@@ -104,14 +105,15 @@ def test_a_merge_writes_only_the_orders_it_touches(table, out, stored):
 def test_a_monthly_update_leaves_unchanged_months_alone(spark, table, out):
     old, new = datetime(2024, 3, 1), datetime(2024, 4, 1)
     orders = [(1, n, old, f"A{n}", "C", "P", f"2024-0{n}-15") for n in (1, 2)]
-    publish_months(table("order_feed", orders), table("return_feed", []), out)
+    name = TableName("default", "by_month")
+    publish_months(table("order_feed", orders), table("return_feed", []), out, table=name)
     store = monthly_store(spark, out)
     january = Path(store.folders()["2024-01"].removeprefix("file:"))
     files = {path: path.stat().st_mtime_ns for path in january.iterdir()}
 
     orders = table("order_feed", [*orders, (2, 1, new, "B", "C", "P", "soon")])
     returns = table("return_feed", [(3, 1, new, "A2", "Torn", None)])
-    assert publish_months(orders, returns, out, since=new) == ["2024-02", "unknown"]
+    assert publish_months(orders, returns, out, new, name) == ["2024-02", "unknown"]
     assert publish_months(orders, returns, out, since=date(2024, 5, 1)) == []
 
     assert store.folders()["2024-01"].endswith(str(january))
@@ -119,6 +121,7 @@ def test_a_monthly_update_leaves_unchanged_months_alone(spark, table, out):
     assert bag(store.read(), "order_month", "order_id", "Return Reason") == bag(
         [("2024-01", "A1", None), ("2024-02", "A2", "Torn"), ("unknown", "B", None)]
     )
+    assert bag(spark.table(str(name))) == bag(store.read())
 
 
 @pytest.mark.parametrize("cutoff", [date(2024, 1, 1), date(2024, 10, 1), date(2026, 1, 1)])

@@ -1,18 +1,21 @@
 """Raw uploads, each read by its own header. The damaged files in here are made up."""
 
 import csv
+import io
+import itertools
 import re
 from datetime import date, datetime
 
 from backhaul.feeds import ORDERS, RETURNS
 from backhaul.operators.uploads import RECORDS_PER_CHUNK
 from backhaul.plans.uploads.archive import upload_records
-from backhaul.plans.uploads.joining import join_uploaded_pairs
+from backhaul.plans.uploads.joining import join_uploaded_pairs, joined_uploads
 from backhaul.plans.uploads.open_schema import open_schema_snapshot, publish_open_schema_snapshot
+from backhaul.plans.uploads.repair import recover_refused_uploads
 from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
-from tests.helpers import bag
-from tests.tables import deliver
+from tests.helpers import ask, bag
+from tests.tables import AWKWARD_TEXTS, deliver
 
 AT = datetime(2024, 1, 1)
 ORDER_COLUMNS = "Order ID,Customer ID,Order Date"
@@ -93,3 +96,38 @@ def test_headers_beyond_the_column_limit_are_kept_in_a_map(table):
 def test_the_open_snapshot_has_the_rows_of_the_fixed_one(spark, awkward_dir):
     fixed = join_uploaded_pairs(spark, awkward_dir).drop("processing_timestamp")
     assert bag(publish_open_schema_snapshot(spark, awkward_dir), *fixed.columns) == bag(fixed)
+
+
+def test_repairs_undo_every_combination_of_slips(spark, tmp_path, out):
+    orders = [ORDER_COLUMNS.split(","), *[["A", text, "2024-01-02"] for text in AWKWARD_TEXTS]]
+    returns = [RETURN_COLUMNS.split(","), ["A", 'torn; "badly", too', ""]]
+
+    def as_text(records, slips):
+        header = [f" {name.upper()}" for name in records[0]] if "names" in slips else records[0]
+        text = io.StringIO()
+        separator = ";" if "separator" in slips else ","
+        csv.writer(text, delimiter=separator).writerows([header, *records[1:]])
+        return text.getvalue()
+
+    cases = [c for n in range(4) for c in itertools.combinations(("separator", "names", "swap"), n)]
+    uploads = [(99, AT, "order id;order date", "")]
+    for number, slips in enumerate(cases):
+        pair = (returns, orders) if "swap" in slips else (orders, returns)
+        uploads.append((number, AT, *[as_text(records, slips) for records in pair]))
+
+    report = recover_refused_uploads(spark, deliver(tmp_path, {"csv_uploads": uploads}), out)
+    expected = [(n, ",".join(slips), "ok", None) for n, slips in enumerate(cases) if slips]
+    hopeless = (99, "separator,names", "orders_missing", "Customer ID")
+    assert bag(report.drop("refused_as")) == bag([*expected, hopeless])
+
+    joined = joined_uploads(VersionedTable(spark, out, "repaired_uploads").read())
+    assert bag(joined, "upload_id", "Customer ID", "Return Reason") == bag(
+        [(row[0], text, returns[1][1]) for row in expected for text in AWKWARD_TEXTS]
+    )
+
+
+def test_every_refused_upload_is_reported_and_passes_only_after_a_repair(spark, awkward_dir):
+    report = recover_refused_uploads(spark, awkward_dir)
+    refused = ask(awkward_dir, "SELECT upload_id, status FROM upload_verdicts WHERE status <> 'ok'")
+    assert bag(report, "upload_id", "refused_as") == bag(refused)
+    assert all(row.repairs or row.status == row.refused_as for row in report.collect())
