@@ -12,14 +12,14 @@ from backhaul.operators.lines import clean, landed_before, with_order_id
 from backhaul.operators.skew import lookup
 from backhaul.operators.snapshot import STAMP, attach_returns, tag_source
 from backhaul.sources.tables import read_feeds
-
-COMPARED = (*ORDERS.columns, *RETURNS.value_columns, RETURNS.source_column)
+from backhaul.sources.workspace import materialize
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct rows of two published snapshots with ``row_change``: new copies minus old ones."""
-    signed = [rows.withColumn("row_change", F.lit(sign)) for rows, sign in ((old, -1), (new, 1))]
-    return _net_changes(union_all(signed).drop(STAMP))
+    signed = union_all([old.withColumn("_sign", F.lit(-1)), new.withColumn("_sign", F.lit(1))])
+    values = map(column, signed.drop("_sign", STAMP).columns)
+    return signed.groupBy(*values).agg(F.sum("_sign").alias("row_change")).where("row_change != 0")
 
 
 def changes_since(
@@ -27,35 +27,37 @@ def changes_since(
 ) -> DataFrame:
     """``diff_snapshots`` from the lines landed before ``cutoff`` to all, building neither snapshot.
 
-    New orders add their rows. Old orders gain a row per new return, and lose their unmatched row
-    when their first return comes. Copies are counted before joining, and old orders are never
-    joined to old returns, so the work follows the size of the change.
+    A snapshot holds a row as often as the copies of its order times those of its return. So equal
+    lines are counted, as of then and now, and only the orders that can have changed are joined.
     """
     is_old = landed_before(cutoff)
-    return_lines = with_order_id(return_lines)
-    old_returns, new_returns = return_lines.where(is_old), return_lines.where(~is_old)
 
-    first_returned = new_returns.select("order_id").distinct()
-    first_returned = lookup(
-        first_returned, old_returns.select("order_id").distinct(), ["order_id"], "left_anti"
-    )
-    return_changes = union_all(
-        [
-            tag_source(_count_copies(new_returns, RETURNS), RETURNS),
-            first_returned.withColumn("n_returns", F.lit(-1)),
-        ]
+    def count_copies(lines: DataFrame, feed: Feed) -> DataFrame:
+        counts = F.struct(F.count_if(is_old).alias("then"), F.count("*").alias("now"))
+        return clean(lines, feed).groupBy(*feed.columns).agg(counts.alias(feed.name))
+
+    returns = materialize(count_copies(with_order_id(return_lines), RETURNS))
+    grown = (
+        returns.groupBy("order_id")
+        .agg(F.sum("returns.then").alias("then"), F.sum("returns.now").alias("now"))
+        .where(F.col("now") > F.col("then"))
     )
-    affected = lookup(
-        order_lines.where(is_old), new_returns.select("order_id").distinct(), ["order_id"], "semi"
+    affected = lookup(order_lines.where(is_old), grown, ["order_id"], "left_semi")
+    orders = materialize(count_copies(affected.unionByName(order_lines.where(~is_old)), ORDERS))
+
+    # The unmatched row that an order loses with its first return counts as a return that is gone.
+    gone = F.struct(F.lit(1).alias("then"), F.lit(0).alias("now"))
+    unmatched = grown.where(F.col("then") == 0).select("order_id", gone.alias("returns"))
+    then, now = (
+        F.col("orders")[when] * F.coalesce(F.col("returns")[when], F.lit(1))
+        for when in ("then", "now")
     )
-    of_old_orders = _count_copies(affected, ORDERS).join(return_changes, "order_id")
-    of_new_orders = attach_returns(
-        _count_copies(order_lines.where(~is_old), ORDERS),
-        tag_source(_count_copies(return_lines, RETURNS), RETURNS),
+    return (
+        attach_returns(orders, union_all([tag_source(returns, RETURNS), unmatched]))
+        .withColumn("row_change", now - then)
+        .where(F.col("row_change") != 0)
+        .drop("orders", "returns")
     )
-    copies = F.col("n_orders") * F.coalesce("n_returns", F.lit(1))
-    changes = of_old_orders.unionByName(of_new_orders)
-    return _net_changes(changes.select(*COMPARED, copies.alias("row_change")))
 
 
 def snapshot_changes(
@@ -63,13 +65,3 @@ def snapshot_changes(
 ) -> DataFrame:
     """List the rows by which the current snapshot differs from the one as of ``cutoff``."""
     return changes_since(*read_feeds(spark, data_dir), cutoff)
-
-
-def _count_copies(lines: DataFrame, feed: Feed) -> DataFrame:
-    return clean(lines, feed).groupBy(*feed.columns).agg(F.count("*").alias(f"n_{feed.name}"))
-
-
-def _net_changes(signed: DataFrame) -> DataFrame:
-    values = [column(name) for name in signed.columns if name != "row_change"]
-    net = signed.groupBy(*values).agg(F.sum("row_change").alias("row_change"))
-    return net.where(F.col("row_change") != 0)

@@ -9,6 +9,7 @@ import math
 from datetime import date
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,9 +59,11 @@ def fit_scorecard(orders: DataFrame) -> DataFrame:
     examples = materialize(examples.union(neutral)).withColumn("features", array_to_vector("x"))
     estimator = LogisticRegression(labelCol="returned", regParam=0.1 / (n_orders + 1), tol=1e-4)
     regression = estimator.fit(examples)
+    # The last digits depend on the order in which tasks finish; without them a refit is identical.
+    intercept, *weights = np.around([regression.intercept, *regression.coefficients], 6).tolist()
 
-    card = literal_frame(spark, [(BASE, None, regression.intercept)], SCORECARD_SCHEMA)
-    for name, table, weight in zip(FACTORS, effects, regression.coefficients.toArray().tolist()):
+    card = literal_frame(spark, [(BASE, None, intercept)], SCORECARD_SCHEMA)
+    for name, table, weight in zip(FACTORS, effects, weights):
         card = card.union(table.select(F.lit(name), name, F.col("effect") * weight))
     return card
 

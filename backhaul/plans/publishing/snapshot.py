@@ -109,8 +109,7 @@ def publish_lines(
     return_lines: DataFrame,
     output_dir: str,
     table: TableName | None = SNAPSHOT_TABLE,
-    label: str = "full",
 ) -> Version | None:
     """Publish the snapshot from archived lines."""
     orders, returns = with_headers(order_lines, ORDERS), with_headers(return_lines, RETURNS)
-    return publish_snapshot(orders, returns, output_dir, table, label=label)
+    return publish_snapshot(orders, returns, output_dir, table)

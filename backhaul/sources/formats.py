@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from backhaul.functions.csv_text import ends_inside_quotes
 from backhaul.functions.text import column
 from backhaul.functions.value_types import STORED_AS, detected_type
+from backhaul.sources.storage import is_single_file
 from backhaul.sources.workspace import materialize
 
 FORMATS = ("parquet", "json", "csv", "orc")
@@ -82,7 +83,10 @@ def read_csv(
     """
     if multiline is None:
         multiline = not spark.read.text(str(path)).where(ends_inside_quotes("value")).isEmpty()
-    return spark.read.options(**CSV_READ_OPTIONS).csv(str(path), schema, multiLine=multiline)
+    # A lone file cannot disagree with itself, and the check would refuse a blank or repeated name.
+    trusted = schema is None and is_single_file(spark, path)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    return reader.csv(str(path), schema, multiLine=multiline, enforceSchema=trusted)
 
 
 def read_csv_with_sample(

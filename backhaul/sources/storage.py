@@ -25,6 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_single_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, read as a glob as Spark reads it, stands for exactly one file."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return len(matches) == 1 and matches[0].isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

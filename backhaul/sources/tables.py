@@ -15,7 +15,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.feeds import ORDERS, RETURNS
-from backhaul.sources.storage import join_path
+from backhaul.sources.storage import is_single_file, join_path
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
@@ -33,9 +33,11 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that delivers each of its files once, including files added later."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).options(**NEVER_TOO_OLD)
-    # File streams refuse a path to a single file but accept a glob that matches it.
-    return reader.parquet(join_path(data_dir, f"{{{name}.parquet}}"))
+    path = join_path(data_dir, f"{name}.parquet")
+    if is_single_file(spark, path):
+        # File streams refuse a path to a single file but accept a glob that matches it.
+        path = join_path(data_dir, f"{{{name}.parquet}}")
+    return spark.readStream.schema(schema).options(**NEVER_TOO_OLD).parquet(path)
 
 
 def stream_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -54,7 +54,7 @@ def test_return_risk_ignores_the_returns_of_the_orders_it_scores(spark, awkward_
     tables = awkward_tables(seed=1)
     tables["return_feed"] = [line for line in tables["return_feed"] if line[3] not in scores]
     blind = predict_order_return(spark, deliver(tmp_path, tables)).drop("order_date")
-    assert scores and dict(blind.collect()) == pytest.approx(scores)
+    assert scores and dict(blind.collect()) == scores
 
 
 @pytest.mark.parametrize("returned", [True, False])

@@ -118,6 +118,11 @@ def test_extra_columns_pass_through_typed_and_product_is_optional(spark, publish
     ]
 
 
+def test_the_nameless_columns_that_spreadsheets_leave_are_accepted(spark, publish, out):
+    publish("Order ID,Customer ID,Order Date,,\nA,C1,2024-01-01,,\n", ONE_RETURN)
+    assert bag(read_snapshot(spark, out), "Customer ID", "Return Reason") == bag([("C1", "Torn")])
+
+
 @pytest.mark.parametrize(
     ("orders", "returns", "message"),
     [
