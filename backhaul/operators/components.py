@@ -14,7 +14,8 @@ from backhaul.sources.workspace import materialize
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Connect the nodes of each group through its smallest: one edge per member, not per pair."""
-    hubs = (
+    # Few groups have two nodes. Once their size is known, the members may need no second shuffle.
+    hubs = materialize(
         members.groupBy(group)
         .agg(F.min(node).alias("dst"), F.max(node).alias("_largest"))
         .where(F.col("dst") != F.col("_largest"))

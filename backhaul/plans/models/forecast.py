@@ -17,50 +17,23 @@ from backhaul.sources.workspace import materialize
 
 # Half-lives in weeks: of the total's level, and the candidates for the products' shares.
 LEVEL_HALF_LIFE = 2
-SHARE_HALF_LIVES = (1, 2, 4, 8, 16, 52)
+SHARE_HALF_LIVES = (52, 16, 8, 4, 2, 1)
+
+# The last week's total shows a new level if it is this many standard deviations off the old one.
+SHIFT_DEVIATIONS = 2
 
 
 def forecast_weeks(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> DataFrame:
     """Forecast ``n_weeks`` from the Monday ``first_week`` on, using only the weeks before it."""
     if first_week.weekday() != 0:
         raise ValueError(f"Weeks start on Monday, which {first_week} is not")
-    age, n = F.col("age"), F.col("n_returned")
-
-    def smoothed(half_life: float, skipped: int = 0) -> Column:
-        decay = 0.5 ** (1 / half_life)
-        weight = F.when(age >= skipped, (1 - decay) * F.pow(decay, age - skipped)).otherwise(0.0)
-        return F.sum(n * weight)
-
-    products = materialize(
-        weekly.withColumn("age", F.datediff(F.lit(first_week), "return_week") / 7 - 1)
-        .where(age >= 0)
-        .groupBy("product_id")
-        .agg(
-            smoothed(LEVEL_HALF_LIFE).alias("level"),
-            F.sum(F.when(age < n_weeks, n).otherwise(0)).alias("actual"),
-            *[smoothed(life).alias(f"now_{life}") for life in SHARE_HALF_LIVES],
-            *[smoothed(life, n_weeks).alias(f"replay_{life}") for life in SHARE_HALF_LIVES],
-            F.max(age).alias("oldest"),
-        )
-    )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in products.columns[1:-1]]
-    totals = products.agg(*sums, F.zeroifnull(F.max("oldest")).alias("oldest")).first()
-
-    def share(name: str) -> Column:
-        return F.col(name) / (totals[name] or 1)
-
-    errors = products.agg(
-        *[F.sum((share(f"replay_{life}") - share("actual")) ** 2) for life in SHARE_HALF_LIVES]
-    ).first()
-    best = min(zip(errors, SHARE_HALF_LIVES), key=lambda trial: (trial[0] or 0, -trial[1]))[1]
-    # A short history fills only part of the weights, which would otherwise pull the level down.
-    level = totals.level / (1 - 0.5 ** ((totals.oldest + 1) / LEVEL_HALF_LIFE))
-
+    age = F.datediff(F.lit(first_week), "return_week") / 7 - 1
+    history = materialize(weekly.withColumn("age", age).where(F.col("age") >= 0))
     weeks = F.array(*[F.date_add(F.lit(first_week), 7 * ahead) for ahead in range(n_weeks)])
-    return products.select(
+    return _product_shares(history, n_weeks).select(
         "product_id",
         F.explode(weeks).alias("return_week"),
-        (share(f"now_{best}") * level).alias("forecast_returns"),
+        (F.col("share") * _total_level(history)).alias("forecast_returns"),
     )
 
 
@@ -69,3 +42,44 @@ def forecast_product_returns(
 ) -> DataFrame:
     """Forecast each product's returns for four weeks, to plan the returns team's work."""
     return forecast_weeks(weekly_returns(*read_feeds(spark, data_dir)), first_week)
+
+
+def _smoothed(half_life: float, weeks_ago: int = 0) -> Column:
+    """Aggregate: the exponentially weighted weekly returns, as they stood ``weeks_ago``."""
+    decay, age = 0.5 ** (1 / half_life), F.col("age") - weeks_ago
+    weight = F.when(age >= 0, (1 - decay) * F.pow(decay, age)).otherwise(0.0)
+    return F.sum(F.col("n_returned") * weight)
+
+
+def _recent(n_weeks: int) -> Column:
+    """Aggregate: the returns of the last weeks."""
+    return F.sum(F.when(F.col("age") < n_weeks, F.col("n_returned")).otherwise(0))
+
+
+def _total_level(history: DataFrame) -> float:
+    """The smoothed weekly total, moved towards the last week's as far as chance cannot explain."""
+    level, last, oldest = history.agg(_smoothed(LEVEL_HALF_LIFE), _recent(1), F.max("age")).first()
+    if level is None:
+        return 0.0
+    # A short history fills only part of the weights, which would otherwise pull the level down.
+    level /= 1 - 0.5 ** ((oldest + 1) / LEVEL_HALF_LIFE)
+    gap, chance = last - level, SHIFT_DEVIATIONS**2 * level
+    return level + gap - chance / gap if gap**2 > chance else level
+
+
+def _product_shares(history: DataFrame, n_weeks: int) -> DataFrame:
+    """Each product's ``share``, by the half-life that best foretold the last ``n_weeks``."""
+    products = history.groupBy("product_id").agg(
+        _recent(n_weeks).alias("actual"),
+        *[_smoothed(life).alias(f"now_{life}") for life in SHARE_HALF_LIVES],
+        *[_smoothed(life, n_weeks).alias(f"then_{life}") for life in SHARE_HALF_LIVES],
+    )
+    totals = products.agg(*[F.sum(name).alias(name) for name in products.columns[1:]]).first()
+
+    def share(name: str) -> Column:
+        return F.col(name) / (totals[name] or 1)
+
+    misses = [(share(f"then_{life}") - share("actual")) ** 2 for life in SHARE_HALF_LIVES]
+    errors = products.agg(*[F.zeroifnull(F.sum(miss)) for miss in misses]).first()
+    best = SHARE_HALF_LIVES[errors.index(min(errors))]
+    return products.select("product_id", share(f"now_{best}").alias("share"))

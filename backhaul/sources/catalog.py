@@ -1,6 +1,7 @@
 """Naming a Parquet folder as a catalog table, and querying it with SQL."""
 
 from collections.abc import Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,9 @@ def _can_be_reused(spark: SparkSession, name: TableName, schema: StructType) ->
     # Dropping an external table removes only its name; a managed one would take its files along.
     if spark.catalog.getTable(str(name)).tableType != "EXTERNAL":
         raise BackhaulError(f"{name} exists and is not an external table")
-    declared = [(column.name, column.dataType) for column in spark.catalog.listColumns(str(name))]
+    # The description's columns end at its first line without a type, which heads the partitions.
+    described = takewhile(lambda line: line.data_type, spark.sql(f"DESCRIBE {name}").collect())
+    declared = [(line.col_name, line.data_type) for line in described]
     if declared == [(field.name, field.dataType.simpleString()) for field in schema]:
         return True
     spark.sql(f"DROP TABLE {name}")

@@ -127,7 +127,7 @@ def _moment(rng: random.Random, day: datetime | None = None) -> datetime:
 
 def _date_text(rng: random.Random) -> str | None:
     if rng.random() < 0.2:
-        return rng.choice([*BAD_DATES, "1970-01-01", "2099-12-31", "2024-02-29"])
+        return rng.choice([*BAD_DATES, "0001-01-01", "9999-12-31", "2024-02-29"])
     start = rng.choice([datetime(2024, 8, 1), datetime(2024, 11, 4)])
     return f"{start + timedelta(days=rng.choice([0, 1, 6, 7, 8, 14, 30, 31, 56, 57])):%Y-%m-%d}"
 

@@ -90,6 +90,8 @@ def test_the_forecast_follows_a_shift_and_never_sees_the_future(spark):
 
     shifted = forecast(("old", range(13, 3000), 100), ("new", range(1, 13), 100))
     assert shifted == pytest.approx({"old": 0, "new": 100}, abs=2)
+    assert forecast(("a", range(2, 30), 100), ("a", [1], 110))["a"] < 105
+    assert forecast(("a", range(2, 30), 100), ("a", [1], 300))["a"] > 290
     assert forecast(("a", [1], 6), ("a", [0, -1], 999), ("b", [0], 5)) == pytest.approx({"a": 6})
 
 

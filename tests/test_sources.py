@@ -1,4 +1,4 @@
-"""File formats, versioned tables, the catalog and the landing zone."""
+"""File formats, versioned tables, the catalog and the landing zone, on made-up odd text."""
 
 import itertools
 import os
@@ -42,6 +42,13 @@ def test_every_value_survives_writing_and_reading(spark, out, file_format):
     assert bag(read_files(spark, out, file_format, frame.schema)) == bag(rows)
 
 
+def test_values_also_survive_csv_that_is_read_line_by_line(spark, out):
+    texts = ["".join(chars) for chars in itertools.product('", \\\0\ufeff#\x85', repeat=3)]
+    rows = [("first", "last"), *zip(texts, texts), (None, None)]
+    write_files(literal_frame(spark, rows, "first string, last string"), out, "csv")
+    assert bag(read_csv(spark, out, multiline=False)) == bag(read_csv(spark, out)) == bag(rows)
+
+
 def test_csv_types_are_detected_despite_marks_line_ends_and_ragged_records(spark, tmp_path):
     path = tmp_path / "mixed.csv"
     path.write_bytes(b"\xef\xbb\xbfn,unit.price,day\r\n1,2,2024-01-02\n\r\n2,1.5\r\n3,,,surplus")

@@ -1,4 +1,4 @@
-"""Streams across restarts, crashes and deliveries in any order."""
+"""Streams across restarts, crashes and deliveries in any order. All rows are made up."""
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
