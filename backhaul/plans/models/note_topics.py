@@ -5,6 +5,7 @@ interesting rest are free notes. Their themes are found by k-means on TF-IDF vec
 distinct notes, so that a note pasted a million times does not become a theme by itself.
 """
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,12 @@ from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import materialize, new_folder
 
-THEMES = 8
 VOCABULARY_SIZE = 10_000
 
+# At most this many themes are found. Clusters whose centers have this cosine count as one.
+THEMES = 8
+SAME_THEME = 0.4
+
 # A theme is named by its leading words, and a note must use one of its key words to belong to it.
 LABEL_WORDS = 5
 KEY_WORDS = 15
@@ -89,12 +93,11 @@ def _phrase_meant(phrases: list[str]) -> Column:
 
 
 def _note_themes(notes: DataFrame, n_themes: int) -> DataFrame:
-    # Each word counts once per note, so that a long note is not dominated by its repetitions.
     tokens = F.regexp_extract_all(F.lower("spelling"), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    worded = notes.withColumn("words", F.array_except(tokens, stop_words))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    worded = notes.withColumn("words", F.filter(tokens, lambda word: ~word.isin(stop_words)))
     worded = materialize(worded.sortWithinPartitions("spelling"))
-    uses = worded.select(F.explode("words").alias("word")).groupBy("word").count()
+    uses = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     shared = uses.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
     vocabulary = [row.word for row in shared.take(VOCABULARY_SIZE)]
     if not vocabulary:
@@ -114,7 +117,7 @@ def _note_themes(notes: DataFrame, n_themes: int) -> DataFrame:
 
     key_words = [
         [vocabulary[i] for i in (-center).argsort(kind="stable")[:KEY_WORDS] if center[i] > 0]
-        for center in model.clusterCenters()
+        for center in _merge_alike(model.clusterCenters(), model.summary.clusterSizes)
     ]
     own = F.get(F.lit(key_words).cast("array<array<string>>"), "cluster")
     return (
@@ -122,3 +125,17 @@ def _note_themes(notes: DataFrame, n_themes: int) -> DataFrame:
         .where(F.arrays_overlap("words", own))
         .select("spelling", F.array_join(F.slice(own, 1, LABEL_WORDS), " ").alias("topic"))
     )
+
+
+def _merge_alike(centers: list[np.ndarray], sizes: list[int]) -> np.ndarray:
+    """Each cluster's theme as word weights, after joining the clusters that split one theme."""
+    weights = np.array([center * size for center, size in zip(centers, sizes)])
+    theme = np.arange(len(weights))
+    while True:
+        unit = weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(min=1e-12)
+        cosines = np.where(theme[:, None] == theme, 0, unit @ unit.T)
+        first, second = np.unravel_index(cosines.argmax(), cosines.shape)
+        if cosines[first, second] < SAME_THEME:
+            return weights
+        joined = np.isin(theme, theme[[first, second]])
+        weights[joined], theme[joined] = weights[first] + weights[second], theme[first]
