@@ -30,6 +30,7 @@ def instant(moment: datetime | date | str) -> Column:
 
 
 def day_of(moment: Column | str) -> Column:
+    """The date of a zoneless timestamp."""
     return column(moment).cast("date")
 
 

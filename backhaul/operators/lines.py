@@ -12,6 +12,7 @@ from backhaul.operators.ranking import latest_per_group
 
 
 def landed_before(cutoff: date | datetime) -> Column:
+    """True for lines that landed before a UTC time, or before a day began."""
     return F.col("landed_at") < instant(cutoff)
 
 

@@ -36,6 +36,7 @@ def sample_rate(hot_rows: int = HOT_ROWS) -> float:
 
 
 def sampled(rows: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The sample from which ``hot_keys`` estimates."""
     return rows.sample(sample_rate(hot_rows), seed=1)
 
 

@@ -16,6 +16,7 @@ def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
+    """Fail, naming them, if the table called ``what`` lacks required columns."""
     missing = missing_columns(rows, required)
     if missing:
         raise HeaderError(f"Missing required columns in {what}: {', '.join(missing)}")

@@ -17,6 +17,7 @@ from backhaul.sources.workspace import new_folder
 
 
 def current_orders_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    """The stored orders. Reading it gives one row per order, as of the last complete load."""
     return IncrementalTable(spark, output_dir, "current_orders", merge=_keep_latest)
 
 

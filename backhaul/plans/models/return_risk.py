@@ -33,6 +33,7 @@ FOLDS = 5
 
 
 def scorecard_store(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The stored model. Pass what it reads to ``score_orders`` to score without refitting."""
     return VersionedTable(spark, output_dir, "return_scorecard")
 
 

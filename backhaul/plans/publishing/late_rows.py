@@ -63,7 +63,10 @@ def merge_late_rows_into_snapshot(
     output_dir: str | None = None,
     cutoff: date = date(2024, 10, 1),
 ) -> DataFrame:
-    """Publish the rows landed before ``cutoff``, merge in the later ones and return the result."""
+    """Publish the rows landed before ``cutoff``, merge in the later ones and return the result.
+
+    If the output folder already holds a snapshot as of ``cutoff``, only the merge runs.
+    """
     output_dir = output_dir or new_folder(spark, "late-rows")
     orders, returns = read_feeds(spark, data_dir)
     is_old = landed_before(cutoff)

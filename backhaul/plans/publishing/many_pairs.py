@@ -4,7 +4,7 @@ Each line is tagged with the runs that read its file, and the run's id becomes p
 key. A million small runs then cost one shuffle, and one huge run is spread by its order ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import ORDERS, RETURNS, Feed
@@ -74,21 +74,14 @@ def launch_runs(
             lambda: VersionedTable(spark, output_dir, "rejected_requests").write(rejected),
         ],
     )
-    is_rejected = F.col("missing_fields").isNotNull()
-    has_input = F.col("orders").isNotNull() & F.col("returns").isNotNull()
-
-    runnable = resolved.where(~is_rejected & has_input)
+    runnable = resolved.where(_obstacle().isNull())
     joined = join_file_pairs(runnable, "request_id", order_lines, return_lines)
     written = VersionedTable(spark, output_dir, "run_snapshots").replace(joined)
     counts = written.groupBy("request_id").agg(
         F.count("*").alias("joined_rows"), F.count("return_source").alias("matched_rows")
     )
-    outcome = (
-        F.when(is_rejected, "rejected")
-        .when(~has_input, "no_input")
-        .when(F.col("joined_rows").isNull(), "empty")
-        .otherwise("written")
-    )
+    is_rejected = F.col("missing_fields").isNotNull()
+    outcome = _obstacle().when(F.col("joined_rows").isNull(), "empty").otherwise("written")
     return resolved.join(counts, "request_id", "left").select(
         "request_id",
         F.when(is_rejected, BAD_REQUEST).otherwise(ACCEPTED).alias("status_code"),
@@ -118,3 +111,9 @@ def launch_requested_runs(
         *read_feeds(spark, data_dir),
         output_dir or new_folder(spark, "launch"),
     )
+
+
+def _obstacle() -> Column:
+    """Why a request cannot run, or null if it can."""
+    lacks_file = F.col("orders").isNull() | F.col("returns").isNull()
+    return F.when(F.col("missing_fields").isNotNull(), "rejected").when(lacks_file, "no_input")

@@ -21,6 +21,7 @@ _SUMMARY_SCHEMA = "order_month string, n_rows bigint, n_matched bigint, rewritte
 
 
 def monthly_store(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """Where the monthly snapshot lives within an output folder."""
     return PartitionedTable(spark, output_dir, "joined_by_month", by="order_month")
 
 
@@ -67,17 +68,21 @@ def publish_monthly_partitions(
     output_dir: str | None = None,
     cutoff: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """Publish by month as of ``cutoff``, update to all rows, and show what was rewritten."""
+    """Publish by month as of ``cutoff``, update to all rows, and show what was rewritten.
+
+    If the output folder already holds a snapshot as of ``cutoff``, only the update runs.
+    """
     output_dir = output_dir or new_folder(spark, "monthly")
+    store = monthly_store(spark, output_dir)
     orders, returns = read_feeds(spark, data_dir)
-    is_old = landed_before(cutoff)
-    written = publish_months(orders.where(is_old), returns.where(is_old), output_dir)
+    if not store.exists():
+        is_old = landed_before(cutoff)
+        publish_months(orders.where(is_old), returns.where(is_old), output_dir)
     rewritten = publish_months(orders, returns, output_dir, since=cutoff)
-    if not written and not rewritten:
+    if not store.folders():
         return literal_frame(spark, [], _SUMMARY_SCHEMA)
     return (
-        monthly_store(spark, output_dir)
-        .read()
+        store.read()
         .groupBy("order_month")
         .agg(F.count("*").alias("n_rows"), F.count("return_source").alias("n_matched"))
         .withColumn("rewritten", F.col("order_month").isin(rewritten))

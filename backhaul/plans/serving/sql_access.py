@@ -50,8 +50,9 @@ def register_snapshot_table(
     output_dir = output_dir or new_folder(spark, "catalog")
     name = TableName(database, table)
     orders, returns = read_feeds(spark, data_dir)
-    is_old = landed_before(cutoff)
-    publish_lines(orders.where(is_old), returns.where(is_old), output_dir, name)
+    if not snapshot_store(spark, output_dir).exists():
+        is_old = landed_before(cutoff)
+        publish_lines(orders.where(is_old), returns.where(is_old), output_dir, name)
     if not publish_lines(orders, returns, output_dir, name):
         return describe_columns(read_snapshot(spark, output_dir, missing_ok=True))
     return describe_columns(spark.table(str(name)))

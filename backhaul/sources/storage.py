@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
+    """Join with slashes, which unlike ``pathlib`` leaves the scheme of a URI intact."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 

@@ -22,6 +22,7 @@ NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One whole input table."""
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 

@@ -24,6 +24,7 @@ BURSTS = "upload_bursts"
 
 
 def pair_decisions(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    """The stored decisions: one per ready batch, and one per feed that timed out."""
     return IncrementalTable(spark, output_dir, DECISIONS)
 
 

@@ -16,6 +16,7 @@ TRIGGERS = "triggers"
 
 
 def trigger_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    """The stored triggers, one per event."""
     return IncrementalTable(spark, output_dir, TRIGGERS)
 
 

@@ -68,6 +68,7 @@ def start_order_status(
 
 
 def return_matches(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    """The stored matches, one per return line and order line."""
     return IncrementalTable(spark, output_dir, MATCHES)
 
 

@@ -23,6 +23,7 @@ OVERRUN_AFTER = timedelta(minutes=30)
 
 
 def alert_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    """The stored alerts, one per job, run and outcome."""
     return IncrementalTable(spark, output_dir, ALERTS)
 
 
@@ -34,6 +35,7 @@ def start_alerts(polls: DataFrame, output_dir: str, every: str | None = None) ->
 
 
 def run_status_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    """The stored status of every run."""
     return IncrementalTable(spark, output_dir, STATUS, merge=_newest_status)
 
 
