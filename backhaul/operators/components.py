@@ -8,7 +8,7 @@ so a chain of n nodes takes O(log n) passes, each over fewer edges than the one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import lookup, salted_lookup
 from backhaul.sources.workspace import materialize
 
 
@@ -21,7 +21,7 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
         .where(F.col("dst") != F.col("_largest"))
         .drop("_largest")
     )
-    spokes = lookup(members.select(group, F.col(node).alias("src")), hubs, [group], "inner")
+    spokes = salted_lookup(members.select(group, F.col(node).alias("src")), hubs, [group], "inner")
     return spokes.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 

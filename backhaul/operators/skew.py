@@ -2,8 +2,8 @@
 
 Adaptive execution splits an oversized join partition, provided that both inputs come straight from
 a shuffle; ``lookup`` sees to that. It cannot split the right side of a left join, though, and it
-goes by input bytes, so it misses a key whose few rows multiply into many. ``salted_left_join``
-therefore finds and salts the hot keys itself.
+goes by compressed input bytes, so it misses rows that multiply and underrates rows that are copies.
+The ``salted_...`` joins therefore find and salt the hot keys themselves.
 """
 
 import math
@@ -48,7 +48,7 @@ def hot_keys(
     A key's load is its rows on both sides plus the pairs they make. ``_lanes`` says over how many
     tasks to spread it, and ``_split_left`` whether the left side is its larger one. The estimates
     only steer how work is divided, never what is computed. The result has at most
-    ``MAX_HOT_KEYS`` rows, the heaviest, so it is safe to broadcast.
+    ``MAX_HOT_KEYS`` rows, the heaviest, so it is safe to broadcast; any others stay unsplit.
     """
     spark, keys, rate = left.sparkSession, list(keys), sample_rate(hot_rows)
     sample = left.select(*keys, F.lit(True).alias("_is_left"))
@@ -133,6 +133,23 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """``lookup`` with the hot keys dealt into lanes, for stored rows, which are cheap to sample."""
+    keys = list(keys)
+    hot = hot_keys(keys, sampled(rows, hot_rows), hot_rows=hot_rows)
+    if hot is None:
+        return lookup(rows, table, keys, how)
+    rows = _with_lanes(rows, hot, keys, dealt=F.col("_split_left")).drop("_split_left")
+    table = _with_lanes(table, hot, keys, dealt=F.lit(False)).drop("_split_left")
+    return lookup(rows, table, [*keys, "_lane"], how).drop("_lane")
+
+
 def _with_lanes(rows: DataFrame, hot: DataFrame, keys: list[str], dealt: Column) -> DataFrame:
     """Give each row a ``_lane``: 0 for an ordinary key, one lane if ``dealt``, else every lane."""
     # The partition id tells identical rows apart and, unlike rand(), is the same in a retried task.

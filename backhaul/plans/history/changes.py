@@ -9,7 +9,7 @@ from backhaul.feeds import ORDERS, RETURNS, Feed
 from backhaul.frames import union_all
 from backhaul.functions.text import column
 from backhaul.operators.lines import clean, landed_before, with_order_id
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import salted_lookup
 from backhaul.operators.snapshot import STAMP, attach_returns, tag_source
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.workspace import materialize
@@ -42,7 +42,7 @@ def changes_since(
         .agg(F.sum("returns.then").alias("then"), F.sum("returns.now").alias("now"))
         .where(F.col("now") > F.col("then"))
     )
-    affected = lookup(order_lines.where(is_old), grown, ["order_id"], "left_semi")
+    affected = salted_lookup(order_lines.where(is_old), grown, ["order_id"], "left_semi")
     orders = materialize(count_copies(affected.unionByName(order_lines.where(~is_old)), ORDERS))
 
     # The unmatched row that an order loses with its first return counts as a return that is gone.

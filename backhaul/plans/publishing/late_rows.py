@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from backhaul.feeds import LINE_KEY, ORDERS, RETURNS, stack_feeds
 from backhaul.frames import union_all
 from backhaul.operators.lines import clean, landed_before, with_order_id
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import lookup, salted_lookup
 from backhaul.operators.snapshot import attach_returns, tag_source
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.versioned import IncrementalTable
@@ -86,7 +86,7 @@ def _latest_revisions(parts: Sequence[DataFrame]) -> DataFrame:
     revisions = union_all([*older[1:], newest])
     revised = revisions.groupBy("order_id").agg(F.max("_part").alias("_last_part"))
     in_force = F.col("_part") >= F.zeroifnull("_last_part")
-    kept = lookup(union_all(older), revised, ["order_id"]).where(in_force).drop("_last_part")
+    kept = salted_lookup(union_all(older), revised, ["order_id"]).where(in_force).drop("_last_part")
     return kept.unionByName(newest).drop("_part")
 
 
@@ -95,7 +95,7 @@ def _lines_to_rejoin(new: DataFrame, stored: DataFrame) -> DataFrame:
     is_return = F.col("feed") == RETURNS.name
     detached = {name: F.when(is_return, F.col(name)) for name in RETURNS.value_columns}
     old = stored.withColumns(detached).select(*new.columns)
-    touched = lookup(old, new.select("order_id").distinct(), ["order_id"], "left_semi")
+    touched = salted_lookup(old, new.select("order_id").distinct(), ["order_id"], "left_semi")
     # A stored row without an id is never replaced, so its line must not be written again.
     no_id = F.col("order_id").isNull()
     unseen = new.where(no_id).join(old.where(no_id), list(_ORIGIN), "left_anti")

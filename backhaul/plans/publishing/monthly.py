@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backhaul.frames import literal_frame
 from backhaul.functions.dates import month_of, parse_date
 from backhaul.operators.lines import landed_before, with_order_id
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import salted_lookup
 from backhaul.operators.snapshot import snapshot_of_lines
 from backhaul.sources.catalog import TableName, register_partitions
 from backhaul.sources.tables import read_feeds
@@ -31,7 +31,7 @@ def changed_months(
     """Months of the orders that landed since then, or whose returns did. At most a calendar's."""
     is_old = landed_before(since)
     newly_returned = with_order_id(return_lines.where(~is_old)).select("order_id").distinct()
-    affected = lookup(order_lines.where(is_old), newly_returned, ["order_id"], "left_semi")
+    affected = salted_lookup(order_lines.where(is_old), newly_returned, ["order_id"], "left_semi")
     changed = affected.unionByName(order_lines.where(~is_old))
     months = changed.select(_order_month(parse_date("order_date"))).distinct()
     return sorted(month for (month,) in months.collect())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from backhaul.feeds import LINE_KEY, ORDERS, RETURNS, stack_feeds
 from backhaul.functions.text import blank_to_null, loose_id
 from backhaul.operators.lines import clean, with_order_id
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import lookup, salted_lookup
 from backhaul.sources.tables import read_feeds, read_table
 from backhaul.sources.workspace import materialize
 
@@ -41,7 +41,7 @@ def unmatched_returns(order_lines: DataFrame, return_lines: DataFrame) -> DataFr
     """
     order_ids = with_order_id(order_lines).select("order_id")
     returns = return_lines.select(*LINE_KEY, blank_to_null("order_id").alias("order_id"))
-    orphans = lookup(returns, order_ids.distinct(), ["order_id"], "left_anti")
+    orphans = salted_lookup(returns, order_ids.distinct(), ["order_id"], "left_anti")
     orphans = materialize(orphans.withColumn("loose_id", loose_id("order_id")))
     candidates = (
         order_ids.withColumn("loose_id", loose_id("order_id"))

@@ -8,7 +8,7 @@ from backhaul.frames import literal_frame
 from backhaul.functions.dates import day_of, month_of
 from backhaul.operators.lines import clean, current_orders, dated_events
 from backhaul.operators.percentiles import cumulative_histogram, nearest_rank
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import salted_lookup
 from backhaul.sources.tables import read_feeds
 
 LATE_AFTER_DAYS = 7
@@ -85,7 +85,7 @@ def misdated_returns(order_lines: DataFrame, return_lines: DataFrame) -> DataFra
     order_dates = current_orders(order_lines).select("order_id", "order_date")
     before_order = F.coalesce(F.col("return_date") < F.col("order_date"), F.lit(False))
     return (
-        lookup(returns, order_dates, ["order_id"])
+        salted_lookup(returns, order_dates, ["order_id"])
         .select(
             *LINE_KEY,
             "order_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from backhaul.frames import literal_frame
 from backhaul.operators.lines import current_orders, orders_with_outcome
 from backhaul.operators.sequences import as_of_join, scan
-from backhaul.operators.skew import hot_keys, lookup, salted_left_join, sampled
+from backhaul.operators.skew import hot_keys, lookup, salted_left_join, salted_lookup, sampled
 from backhaul.plans.history.versions import order_versions
 from backhaul.session import session_settings
 from backhaul.sources.tables import read_table
@@ -95,6 +95,17 @@ def test_lookup_is_split_where_a_plain_join_is_not(spark, how):
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize("hot_key", [7, -1, None])
+def test_a_salted_lookup_equals_the_plain_join_and_needs_no_adaptive_execution(spark, hot_key):
+    rows = one_third_hot(spark, hot_key)
+    totals = spark.range(2000).groupBy(F.nullifzero(F.col("id") % 1000).alias("key")).count()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for how in ("inner", "left_semi", "left_anti", "left"):
+            salted = salted_lookup(rows, totals, ["key"], how, hot_rows=500)
+            assert bag(salted) == bag(rows.join(totals, "key", how))
+        assert largest_task_share(salted) < 0.22
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = literal_frame(spark, [(None,)], "key int")
     names = literal_frame(spark, [(None, "none")], "key int, name string")
