@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 from backhaul.frames import union_all
 from backhaul.operators.lines import orders_with_outcome
 from backhaul.operators.ranking import top_per_group
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import lookup, salted_lookup
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.workspace import materialize
 
 
 def return_lifts(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     """Each customer's returns against the number expected from their products' return rates."""
+    # Orders without a product share one rate.
     orders = materialize(
-        orders_with_outcome(order_lines, return_lines).select(
-            "customer_id", "product_id", "order_date", "returned"
-        )
+        orders_with_outcome(order_lines, return_lines)
+        .select("customer_id", "product_id", "order_date", "returned")
+        .fillna({"product_id": ""})
     )
     rates = orders.groupBy("product_id").agg(F.avg(F.col("returned").cast("int")).alias("rate"))
     return (
-        lookup(orders.dropna(subset=["customer_id"]), rates, ["product_id"], match_nulls=True)
+        salted_lookup(orders.dropna(subset=["customer_id"]), rates, ["product_id"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("n_orders"),

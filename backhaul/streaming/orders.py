@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from backhaul.feeds import LANDING_ORDER, ORDERS, RETURNS, stack_feeds
+from backhaul.feeds import LANDING_ORDER, LINE_KEY, ORDERS, RETURNS, Feed, stack_feeds
 from backhaul.frames import union_all
 from backhaul.functions.dates import day_of, to_zoned
 from backhaul.operators.lines import clean_identified
+from backhaul.operators.skew import salted_left_join
 from backhaul.sources.tables import stream_feeds
 from backhaul.sources.versioned import IncrementalTable
 from backhaul.sources.workspace import new_folder
@@ -140,31 +141,32 @@ def _close_pairs(
 ) -> DataFrame:
     """Join the orders among some lines to the returns among others, within the time bounds.
 
-    Time is cut into periods as long as those bounds, and the period is part of the join key. An
-    id that is reused for years so meets only its lines of two periods.
+    Time is cut into periods as long as those bounds, and the period is part of the join key. A
+    return is thus compared with the orders of two periods, even if its id is reused for years.
     """
     span = int((earliest + latest).total_seconds()) + 1
 
     def period(shift: timedelta = timedelta()) -> Column:
         return F.floor(F.unix_seconds(to_zoned(F.col("landed_at") + shift)) / span)
 
-    orders = with_orders.where(F.col("feed") == ORDERS.name).withColumn("period", period())
-    periods = F.explode(F.sequence(period(-latest), period(earliest)))
-    returns = with_returns.where(F.col("feed") == RETURNS.name).withColumn("period", periods)
-    delay = F.col("r.landed_at") - F.col("o.landed_at")
+    def side(lines: DataFrame, feed: Feed, role: str, periods: Column, *values: str) -> DataFrame:
+        origin = [F.col(name).alias(f"{role}_{name}") for name in LANDING_ORDER]
+        own = lines.where(F.col("feed") == feed.name)
+        return own.select("order_id", periods.alias("period"), *origin, *values)
+
+    within_reach = F.explode(F.sequence(period(-latest), period(earliest)))
+    returns = side(with_returns, RETURNS, "return", within_reach, "return_reason", "return_date")
+    orders = side(with_orders, ORDERS, "order", period(), "customer_id", "product_id")
+    delay = F.col("return_landed_at") - F.col("order_landed_at")
     return (
-        returns.alias("r")
-        .join(orders.alias("o"), ["order_id", "period"])
+        salted_left_join(returns, orders, ["order_id", "period"])
         .where(delay.between(F.lit(-earliest), F.lit(latest)))
         .select(
-            F.col("r.file_id").alias("return_file_id"),
-            F.col("r.line_no").alias("return_line_no"),
-            F.col("o.file_id").alias("order_file_id"),
-            F.col("o.line_no").alias("order_line_no"),
+            *[f"{role}_{name}" for role in ("return", "order") for name in LINE_KEY],
             "order_id",
-            "o.customer_id",
-            "o.product_id",
-            "r.return_reason",
-            "r.return_date",
+            "customer_id",
+            "product_id",
+            "return_reason",
+            "return_date",
         )
     )
