@@ -2,14 +2,17 @@
 
 In each pass every node merges into the neighbour with the smallest hash, or stays if its own is
 smaller. A fresh hash per pass removes a constant share of the nodes whatever the graph's shape,
-so a chain of n nodes takes O(log n) passes, each over fewer edges than the one before.
+so a chain of n nodes takes O(log n) passes, each over fewer edges than the one before. The first
+passes go by the nodes' own order instead, which collapses a star around its smallest node at once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.operators.skew import lookup, salted_lookup
-from backhaul.sources.workspace import materialize
+from backhaul.sources.workspace import materialize, materialize_counted
+
+_ORDERED_PASSES = 2
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -33,10 +36,11 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     particular one.
     """
     merges = []
-    edges = materialize(_simple(edges))
-    while not edges.isEmpty():
+    edges, n_edges = materialize_counted(_simple(edges))
+    while n_edges:
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_simple(_follow(_follow(edges, "src", merges[-1]), "dst", merges[-1])))
+        merged = _follow(_follow(edges, "src", merges[-1]), "dst", merges[-1])
+        edges, n_edges = materialize_counted(_simple(merged))
 
     labelled = nodes.withColumn("component", F.col(node))
     if not merges:
@@ -67,10 +71,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    src, dst = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    )
+    def ranked(end: str) -> Column:
+        draw = F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    src, dst = ranked("src"), ranked("dst")
     ends = edges.select(
         F.explode(F.array("src", "dst")).alias("member"), F.least(src, dst).alias("best")
     )
