@@ -38,7 +38,7 @@ _EMBEDDING, _HIDDEN, _CLASSES = 16, 32, 48
 # Each document is in one phase. Short first phases let the tasks agree before they run long.
 _PHASE_BOUNDS = (0, 1, 4, 16)
 _TOKENS_PER_STEP = 8192
-_DENSE_RATE, _INPUT_RATE, _OUTPUT_RATE = 0.01, 1.0, 0.1
+_DENSE_RATE, _INPUT_RATE, _OUTPUT_RATE = 0.003, 0.05, 0.03
 _COUNTING_BYTES = 1 << 22
 _WEIGHTS_PER_BLOCK = 1024
 
