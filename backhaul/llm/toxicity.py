@@ -39,7 +39,8 @@ _BUCKET_BITS = 22
 _EMBEDDING = 8
 # Every average includes this many zero vectors, so one doubtful word cannot condemn a short text.
 _NEUTRAL_SUBWORDS = 1000
-_LEAST_EVIDENCE, _FEWEST_EMBEDDINGS, _MOST_EMBEDDINGS = 20, 128, 1 << 14
+_USES_PER_TEXT, _LEAST_LIFT, _LEAST_EVIDENCE = 3, 4, 20
+_FEWEST_EMBEDDINGS, _MOST_EMBEDDINGS = 64, 1 << 14
 _STEPS, _RATE, _WEIGHT_DECAY = 300, 0.2, 1e-8
 
 
@@ -121,21 +122,19 @@ def train_embeddings(texts: pa.Array, is_toxic: np.ndarray, steps: int = _STEPS)
 
 
 def _telling_buckets(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
-    """The buckets whose presence in a text depends most on its label, by the G-test.
+    """The buckets that toxic texts use far more than clean ones, most certain first by G-test.
 
     A few offensive words must outweigh hundreds of harmless ones. With an embedding for every
     subword, the model would rather memorize its examples by those.
     """
-    present = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    uses = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for bag, label in zip(_bags(texts), is_toxic.astype(int)):
-        present[label][bag] += 1
-    seen = np.flatnonzero(present.any(axis=0))
-    present, class_sizes = present[:, seen], np.bincount(is_toxic, minlength=2)[:, None]
-    evidence = np.zeros(len(seen))
-    for table in (present, class_sizes - present):
-        share = table.sum(axis=0) / max(len(texts), 1)
-        for observed, size in zip(table, class_sizes):
-            evidence += 2 * observed * np.log(np.maximum(observed, 1) / np.maximum(share * size, 1e-9))
+        buckets, counts = np.unique(bag, return_counts=True)
+        uses[label][buckets] += np.minimum(counts, _USES_PER_TEXT)
+    seen, totals = np.flatnonzero(uses[1]), uses.sum(axis=1) + 1
+    expected = np.outer(totals / totals.sum(), uses[:, seen].sum(axis=0))
+    rates = np.maximum(uses[:, seen], 0.5) / expected
+    evidence = 2 * (uses[:, seen] * np.log(rates)).sum(axis=0) * (rates[1] >= _LEAST_LIFT * rates[0])
     wanted = np.clip((evidence >= _LEAST_EVIDENCE).sum(), _FEWEST_EMBEDDINGS, _MOST_EMBEDDINGS)
     return seen[np.argsort(-evidence, kind="stable")[:wanted]]
 
