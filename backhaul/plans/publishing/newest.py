@@ -24,7 +24,7 @@ RUN_RECORD_SCHEMA = (
 
 def run_log(spark: SparkSession, output_dir: str) -> IncrementalTable:
     """One record per run. A success without a ``snapshot_path`` had nothing to write."""
-    return IncrementalTable(spark, output_dir, "run_log")
+    return IncrementalTable(spark, output_dir, "run_log", max_parts=None)
 
 
 def last_run(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.feeds import ORDERS, RETURNS
+from backhaul.feeds import FEEDS, ORDERS, RETURNS, stack_feeds
 from backhaul.operators.ranking import latest_per_group
 from backhaul.operators.uploads import explode_records, split_files, uploaded_files
-from backhaul.sources.landing import land_texts, list_landing, upload_key
+from backhaul.sources.landing import land_texts, list_landed_texts, upload_key
 from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import new_folder
@@ -19,7 +19,7 @@ def land_uploads(uploads: DataFrame, landing_dir: str) -> int:
     """
     files = uploaded_files(uploads).withColumn("object_key", upload_key("feed", "uploaded_at"))
     winners = latest_per_group(files, ["object_key"], ["uploaded_at", "upload_id"])
-    return land_texts(winners, landing_dir)
+    return land_texts(winners, landing_dir).count()
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def land_and_list_uploads(
     """Land every uploaded file under a time-stamped name and list what is in the landing zone."""
     landing_dir = output_dir or new_folder(spark, "landing")
     land_uploads(read_table(spark, data_dir, "csv_uploads"), landing_dir)
-    return list_landing(spark, landing_dir).select("feed", "object_key", "size_bytes")
+    listings = [list_landed_texts(spark, landing_dir, feed, prefix=feed.name) for feed in FEEDS]
+    return stack_feeds(*listings).select("feed", "object_key", "size_bytes")
 
 
 def parse_uploaded_csv(

@@ -1,7 +1,8 @@
-"""Naming a Parquet folder as a catalog table, and querying it with SQL."""
+"""Naming a folder of files as a catalog table, and querying it with SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import takewhile
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,21 @@ class TableName(NamedTuple):
         return f"{quoted(self.database)}.{quoted(self.table)}"
 
 
+class FolderLayout(NamedTuple):
+    """What Spark must know to read a folder in place."""
+
+    location: str
+    file_format: str
+    schema: StructType
+    partitions: Sequence[str]
+    options: Mapping[str, str]
+
+
 SNAPSHOT_TABLE = TableName()
 
+# Looking a table up and creating it are two steps, which overlapping runs must not interleave.
+_CATALOG_LOCK = Lock()
+
 
 def register_table(spark: SparkSession, name: TableName, folder: str) -> None:
     """Point a table at an unpartitioned Parquet folder, without copying the data.
@@ -38,11 +52,28 @@ def register_table(spark: SparkSession, name: TableName, folder: str) -> None:
     """
     location = storage.qualified(spark, folder)
     schema = spark.read.parquet(location).schema
-    if _can_be_reused(spark, name, schema):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(location)}")
-        spark.catalog.refreshTable(str(name))
-    else:
-        spark.catalog.createTable(str(name), path=location, source="parquet", schema=schema)
+    with _CATALOG_LOCK:
+        if _can_be_reused(spark, name, schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(location)}")
+            spark.catalog.refreshTable(str(name))
+        else:
+            spark.catalog.createTable(str(name), path=location, source="parquet", schema=schema)
+
+
+def register_folder(spark: SparkSession, name: TableName, layout: FolderLayout) -> None:
+    """Keep a table over a folder of any format, with all the partitions that it has now."""
+    options = {**layout.options, "path": storage.qualified(spark, layout.location)}
+    listed = ", ".join(f"{key} {_string_literal(value)}" for key, value in sorted(options.items()))
+    source = f"USING {layout.file_format} OPTIONS ({listed})"
+    if layout.partitions:
+        source += f" PARTITIONED BY ({', '.join(map(quoted, layout.partitions))})"
+    with _CATALOG_LOCK:
+        if not _can_be_reused(spark, name, layout.schema, description=source):
+            columns, comment = layout.schema.toDDL(), _string_literal(source)
+            spark.sql(f"CREATE TABLE {name} ({columns}) {source} COMMENT {comment}")
+    if layout.partitions:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(str(name))
 
 
 def register_partitions(name: TableName, store: PartitionedTable) -> None:
@@ -69,19 +100,26 @@ def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None =
         return spark.sql(text, args=dict(args) if args else None)
 
 
-def _can_be_reused(spark: SparkSession, name: TableName, schema: StructType) -> bool:
-    """Whether the table exists with these columns. If not, the way is cleared for creating it."""
+def _can_be_reused(
+    spark: SparkSession, name: TableName, schema: StructType, description: str | None = None
+) -> bool:
+    """Whether the table exists with these columns and any description that is given.
+
+    If not, the way is cleared for creating it.
+    """
     if not spark.catalog.databaseExists(quoted(name.database)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name.database)}")
     if not spark.catalog.tableExists(str(name)):
         return False
     # Dropping an external table removes only its name; a managed one would take its files along.
-    if spark.catalog.getTable(str(name)).tableType != "EXTERNAL":
+    table = spark.catalog.getTable(str(name))
+    if table.tableType != "EXTERNAL":
         raise BackhaulError(f"{name} exists and is not an external table")
     # The description's columns end at its first line without a type, which heads the partitions.
     described = takewhile(lambda line: line.data_type, spark.sql(f"DESCRIBE {name}").collect())
     declared = [(line.col_name, line.data_type) for line in described]
-    if declared == [(field.name, field.dataType.simpleString()) for field in schema]:
+    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+    if declared == wanted and description in (None, table.description):
         return True
     spark.sql(f"DROP TABLE {name}")
     return False

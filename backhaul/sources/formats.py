@@ -25,12 +25,14 @@ _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "csv": {
         **_CSV_DIALECT,
         **_MICROSECONDS,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # A part with line breaks in its fields cannot be split, so parts are kept small.
+        "maxRecordsPerFile": "1000000",
     },
     "json": _MICROSECONDS,
 }
@@ -44,7 +46,7 @@ def write_files(
 ) -> None:
     """Write part files and then ``_SUCCESS`` to a new folder. An existing folder is an error."""
     _check_format(file_format)
-    writer = rows.write.options(**_MARK_SUCCESS, **_WRITE_OPTIONS.get(file_format, {}))
+    writer = rows.write.options(**_MARK_SUCCESS, **WRITE_OPTIONS.get(file_format, {}))
     writer.save(str(path), file_format, partitionBy=list(partition_by))
 
 
@@ -82,13 +84,18 @@ def read_csv(
             the answer to save that scan.
     """
     if multiline is None:
-        multiline = not spark.read.text(str(path)).where(ends_inside_quotes("value")).isEmpty()
+        multiline = has_multiline_fields(spark, path)
     # A lone file cannot disagree with itself, and the check would refuse a blank or repeated name.
     trusted = schema is None and is_single_file(spark, path)
     reader = spark.read.options(**CSV_READ_OPTIONS)
     return reader.csv(str(path), schema, multiLine=multiline, enforceSchema=trusted)
 
 
+def has_multiline_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field in any of the CSV files holds a line break."""
+    return not spark.read.text(str(path)).where(ends_inside_quotes("value")).isEmpty()
+
+
 def read_csv_with_sample(
     spark: SparkSession, path: str, rate: float
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,8 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,44 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Stream a file or folder, byte for byte, to a path that is not in use yet."""
+    delete_source, overwrite = False, False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_resolve(spark, path),
+        *_resolve(spark, new_path),
+        delete_source,
+        overwrite,
+        spark._jsc.hadoopConfiguration(),
+    )
+
+
+def head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, decompressed if its name has the suffix of a codec."""
+    file_system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(n_bytes))
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly below ``folder``, without those that Spark treats as hidden."""
+    entries = _visible_entries(*_resolve(spark, folder))
+    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
+
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """Any non-empty file at any depth below ``folder`` that Spark would read."""
+    for entry in _visible_entries(*_resolve(spark, folder)):
+        path = entry.getPath().toString()
+        if entry.isFile() and entry.getLen():
+            return path
+        if entry.isDirectory() and (found := first_data_file(spark, path)):
+            return found
+    return None
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under a path."""
     file_system, location = _resolve(spark, path)
@@ -59,6 +99,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def _visible_entries(file_system, location) -> Iterator:
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            yield entry
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,13 +1,15 @@
 """Outputs that can be replaced while they are being read.
 
 ``mode("overwrite")`` empties a folder before it writes, so a failed job leaves nothing behind.
-Here every write goes to a new numbered folder, ``000001-full``, ``000002-full`` and so on, which
+Here every write goes to a new numbered folder, such as ``000002-full.9f3c51d07ab2e864``, which
 counts only once Spark has put its ``_SUCCESS`` marker there. A stopped job therefore leaves the
-previous content in force. Nothing is ever deleted: ``superseded()`` names the folders that a
-retention rule may expire. Each table has one writer at a time.
+previous content in force. The random suffix keeps overlapping writers apart on any file system; if
+they draw the same number, the folder that sorts last wins. Nothing is ever deleted:
+``superseded()`` names the folders that a retention rule may expire.
 """
 
 import re
+import secrets
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +26,7 @@ from backhaul.sources import storage
 from backhaul.sources.formats import read_files, write_files
 
 _FOLDER_GLOB = "[0-9]*-*"
-_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<label>[^/]+))")
+_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<label>[^/]+?)(?:\.[0-9a-f]{16})?)")
 _SUCCESS = "/_SUCCESS"
 _MERGED_FROM = "merged-from-"
 
@@ -42,7 +44,7 @@ class VersionedTable:
         self.spark = spark
         self.path = storage.join_path(folder, *names)
         self.file_format = file_format
-        self._schemas: dict[int, StructType] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
@@ -52,6 +54,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def has(self, label: str) -> bool:
+        """Whether a version with this label is complete."""
+        return bool(storage.find(self.spark, self.path, f"[0-9]*-{label}{{,.*}}{_SUCCESS}"))
+
     def current(self) -> Version:
         """The newest complete version; ``NoDataError`` if there is none."""
         return self._required_versions()[-1]
@@ -62,9 +68,10 @@ class VersionedTable:
         """Add a version. Folders left by failed writes are skipped, never reused."""
         taken = _parse_versions(storage.find(self.spark, self.path, _FOLDER_GLOB))
         number = taken[-1].number + 1 if taken else 1
-        path = storage.qualified(self.spark, storage.join_path(self.path, f"{number:06d}-{label}"))
+        name = f"{number:06d}-{label}.{secrets.token_hex(8)}"
+        path = storage.qualified(self.spark, storage.join_path(self.path, name))
         write_files(rows, path, self.file_format, partition_by)
-        self._schemas[number] = rows.schema
+        self._schemas[path] = rows.schema
         return Version(number, label, path)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +84,7 @@ class VersionedTable:
 
     def read_version(self, version: Version) -> DataFrame:
         """Every part file of one version."""
-        path, schema = storage.escape_glob(version.path), self._schemas.get(version.number)
+        path, schema = storage.escape_glob(version.path), self._schemas.get(version.path)
         return read_files(self.spark, path, self.file_format, schema, multiline=True)
 
     def superseded(self) -> list[str]:
@@ -142,7 +149,8 @@ class IncrementalTable(VersionedTable):
     Each version holds one set of changes, and ``merge`` folds a list of them, oldest first, into
     one. The default stacks them, which makes an append-only table. An update thus costs as much
     as its changes, not as much as the table. Once more than ``max_parts`` have piled up, the
-    small recent ones are rewritten as one.
+    small recent ones are rewritten as one. That needs one writer at a time; a table that
+    overlapping runs append to sets ``max_parts`` to None and is compacted between runs.
     """
 
     def __init__(
@@ -151,7 +159,7 @@ class IncrementalTable(VersionedTable):
         folder: str,
         *names: str,
         merge: Callable[[Sequence[DataFrame]], DataFrame] = union_all,
-        max_parts: int = 8,
+        max_parts: int | None = 8,
     ):
         super().__init__(spark, folder, *names)
         self.merge = merge
@@ -159,11 +167,11 @@ class IncrementalTable(VersionedTable):
 
     def apply(self, changes: DataFrame, once_as: str | None = None) -> None:
         """Store changes. A second call with the same ``once_as`` name does nothing."""
-        if once_as and storage.find(self.spark, self.path, f"[0-9]*-{once_as}{_SUCCESS}"):
+        if once_as and self.has(once_as):
             return
         self.write(changes, once_as or "changes")
         parts = self.parts()
-        if len(parts) > self.max_parts:
+        if self.max_parts and len(parts) > self.max_parts:
             sizes = [storage.size_of(self.spark, part.path) for part in parts]
             outgrown = (i for i in range(len(parts) - 2) if sizes[i] <= sum(sizes[i + 1 :]))
             self._rewrite(parts[next(outgrown, -2) :])
@@ -172,7 +180,9 @@ class IncrementalTable(VersionedTable):
         """The versions that make up the table, oldest first."""
         parts: list[Version] = []
         for version in self.versions():
-            parts = [part for part in parts if part.number < _first_covered(version)] + [version]
+            if version.label.startswith(_MERGED_FROM):
+                parts = [part for part in parts if part.number < _first_covered(version)]
+            parts.append(version)
         return parts
 
     def read(self) -> DataFrame:

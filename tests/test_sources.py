@@ -1,5 +1,6 @@
 """File formats, versioned tables, the catalog and the landing zone, on made-up odd text."""
 
+import gzip
 import itertools
 import os
 from datetime import date, datetime
@@ -14,6 +15,7 @@ from backhaul.frames import literal_frame, union_all
 from backhaul.plans.uploads.archive import land_uploads
 from backhaul.sources import workspace
 from backhaul.sources.catalog import TableName, register_table, run_sql
+from backhaul.sources.crawler import crawl, profile_tables
 from backhaul.sources.formats import (
     FORMATS,
     read_csv,
@@ -21,7 +23,7 @@ from backhaul.sources.formats import (
     read_files,
     write_files,
 )
-from backhaul.sources.landing import land_rows, list_landing, list_uploads
+from backhaul.sources.landing import land_rows, list_landed_texts, list_landing, list_uploads
 from backhaul.sources.versioned import IncrementalTable, PartitionedTable, VersionedTable
 from backhaul.sources.workspace import materialize
 from tests.helpers import bag
@@ -169,6 +171,49 @@ def test_texts_land_byte_for_byte_and_earlier_files_stay(spark, table, tmp_path)
     )
 
 
+def test_the_manifest_lists_what_the_folder_does(spark, table, out):
+    assert list_landed_texts(spark, out, ORDERS, "orders").isEmpty()
+    for day, text in ((1, "first"), (2, ""), (1, "replaced"), (30, "last")):
+        land_uploads(table("csv_uploads", [(1, datetime(2024, 1, day), text, "h")]), out)
+    for prefix, n_files in (("orders", 2), ("orders_2024013", 1), ("refunds", 0)):
+        listed = bag(list_landed_texts(spark, out, ORDERS, prefix))
+        assert listed == bag(list_uploads(spark, f"{out}/orders", prefix))
+        assert listed.total() == n_files
+
+
+def test_the_crawler_detects_each_folder_and_follows_its_growth(spark, tmp_path):
+    def put(name, content):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    put("sales/year=2023/a.dat", b"id,n,day\n007,1,2023-05-01\n")
+    put("notes/a.gz", gzip.compress(b'{"day": "2024-01-01", "code": "12"}'))
+    put("nothing_yet/_SUCCESS", b"")
+    first = crawl(spark, str(tmp_path), "found")
+    assert [(name.table, layout.file_format) for name, layout in first] == [
+        ("notes", "json"),
+        ("sales", "csv"),
+    ]
+    assert spark.table("found.notes").collect() == [("12", date(2024, 1, 1))]
+    described = spark.sql("DESCRIBE EXTENDED found.sales").collect()
+    assert crawl(spark, str(tmp_path), "found") == first
+    assert spark.sql("DESCRIBE EXTENDED found.sales").collect() == described
+
+    put("sales/year=2024/b.dat", b'id,n,day\n"two\nlines",2,\n')
+    profile = profile_tables(spark, crawl(spark, str(tmp_path), "found")[1:])
+    assert bag(spark.table("found.sales")) == bag(
+        [("007", 1, date(2023, 5, 1), 2023), ("two\nlines", 2, None, 2024)]
+    )
+    assert bag(profile, "column_name", "type_family", "is_partition", "n_filled") == bag(
+        [
+            ("id", "string", False, 2),
+            ("n", "integer", False, 2),
+            ("day", "date", False, 1),
+            ("year", "integer", True, 2),
+        ]
+    )
+
+
 def test_listing_goes_by_prefix_and_reports_utc_times(spark, tmp_path):
     for name in ("orders [1] 100%.csv", "Orders_2.csv", "returns_3.csv"):
         (tmp_path / name).write_text("abc")
