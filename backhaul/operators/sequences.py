@@ -20,6 +20,7 @@ class _Wanted(NamedTuple):
     previous: Mapping[str, Column]
     following: Mapping[str, Column]
     running: Mapping[str, Column]
+    highest: Mapping[str, Column]
 
 
 def scan(
@@ -30,6 +31,7 @@ def scan(
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
+    highest: Mapping[str, Column] | None = None,
     sliced: bool = True,
 ) -> DataFrame:
     """Add columns that depend on a row's place among the rows of its key.
@@ -41,10 +43,11 @@ def scan(
         following: The same, from the nearest later row.
         running: For each new column, a non-null value to sum up to and including the row. Summing
             ``lit(1)`` numbers the rows.
+        highest: For each new column, a value of which to keep the greatest so far.
         sliced: Pass False for a plain window when every sequence is known to be short.
     """
-    wanted = _Wanted(previous or {}, following or {}, running or {})
-    rows = rows.withColumns({**wanted.previous, **wanted.following, **wanted.running})
+    wanted = _Wanted(previous or {}, following or {}, running or {}, highest or {})
+    rows = rows.withColumns({name: value for kind in wanted for name, value in kind.items()})
     if not sliced:
         return _scan_windows(rows, keys, order, wanted)
 
@@ -58,6 +61,7 @@ def scan(
     neighbours = (*wanted.previous, *wanted.following)
     finished = {name: F.coalesce(name, f"_carried.{name}") for name in neighbours}
     finished |= {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in wanted.running}
+    finished |= {name: F.greatest(name, f"_carried.{name}") for name in wanted.highest}
     return within.join(carried, slice_keys).withColumns(finished).drop("_slice", "_carried")
 
 
@@ -113,6 +117,7 @@ def _scan_windows(
         (wanted.previous, "lag({}) IGNORE NULLS OVER ({})"),
         (wanted.following, "lead({}) IGNORE NULLS OVER ({})"),
         (wanted.running, "sum({}) OVER ({} ROWS UNBOUNDED PRECEDING)"),
+        (wanted.highest, "max({}) OVER ({} ROWS UNBOUNDED PRECEDING)"),
     )
     return rows.withColumns(
         {name: F.expr(call.format(quoted(name), window)) for names, call in calls for name in names}
@@ -131,6 +136,7 @@ def _carry_between_slices(
         *[F.max_by(name, place_if_filled(name)).alias(name) for name in wanted.previous],
         *[F.min_by(name, place_if_filled(name)).alias(name) for name in wanted.following],
         *[F.sum(name).alias(name) for name in wanted.running],
+        *[F.max(name).alias(name) for name in wanted.highest],
     )
     slices = Window.partitionBy(*keys)
     before = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -139,5 +145,6 @@ def _carry_between_slices(
         *[F.last(name, ignorenulls=True).over(before).alias(name) for name in wanted.previous],
         *[F.last(name, ignorenulls=True).over(after).alias(name) for name in wanted.following],
         *[F.sum(name).over(before).alias(name) for name in wanted.running],
+        *[F.max(name).over(before).alias(name) for name in wanted.highest],
     )
     return summaries.select(*keys, "_slice", carried.alias("_carried"))

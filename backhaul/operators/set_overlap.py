@@ -9,7 +9,8 @@ Three steps keep this far from comparing all pairs:
    most sets costs nothing.
 3. The sets that share such an item are compared with a few pivots among them, which then retire.
    Sets that are connected by then are not compared, so a crowd of near copies is done in one
-   pass. Other lists go on with new pivots until nothing is left to connect.
+   pass. Other lists go on with new pivots until nothing is left to connect. No pair is
+   compared twice.
 """
 
 from fractions import Fraction
@@ -21,7 +22,7 @@ from backhaul.frames import union_all
 from backhaul.functions.fingerprints import multiset_fingerprint
 from backhaul.operators.components import star_edges, with_components
 from backhaul.operators.ranking import top_per_group
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import fan_out, lookup, salted_lookup
 from backhaul.sources.workspace import materialize
 
 _FIRST_PIVOTS = 4
@@ -38,17 +39,19 @@ def overlap_edges(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     sets = materialize(members.groupBy("set_id").agg(multiset_fingerprint("item").alias("content")))
     copies = materialize(star_edges(sets, "content", "set_id"))
-    originals = members.join(copies.select(F.col("src").alias("set_id")), "set_id", "left_anti")
+    copied = copies.select(F.col("src").alias("set_id"))
+    originals = salted_lookup(members, copied, ["set_id"], "left_anti")
     frequencies = originals.groupBy("item").count().where(F.col("count") > 1)
     shared = materialize(lookup(originals, frequencies, ["item"], "inner"))
 
     sizes = sets.select("set_id", F.col("content.n_rows").alias("size"))
     lists = materialize(_prefixes(shared, sizes, threshold).withColumn("group", F.col("set_id")))
-    edges, n_pivots = [copies], _FIRST_PIVOTS
+    edges, compared, n_pivots = [copies], [], _FIRST_PIVOTS
     while not lists.isEmpty():
         leaders = lists.where("can_lead")
         pivots = top_per_group(leaders, ["item"], [F.xxhash64("set_id"), "set_id"], n_pivots)
-        links = materialize(_similar(_pivot_pairs(lists, pivots, threshold), shared, threshold))
+        compared.append(materialize(_not_among(_pivot_pairs(lists, pivots, threshold), compared)))
+        links = materialize(_similar(compared[-1], shared, threshold))
         edges.append(links)
         lists = _unsettled(lookup(lists, pivots, ["item", "set_id"], "left_anti"))
         if not lists.isEmpty():
@@ -104,12 +107,21 @@ def _pivot_pairs(lists: DataFrame, pivots: DataFrame, threshold: Fraction) -> Da
     )
 
 
+def _not_among(pairs: DataFrame, compared: list[DataFrame]) -> DataFrame:
+    """Leave out the pairs that an earlier pass met through another item."""
+    if not compared:
+        return pairs
+    ids = F.array("small.set_id", "large.set_id")
+    return pairs.join(
+        union_all(compared).select(ids.alias("ids")), ids == F.col("ids"), "left_anti"
+    )
+
+
 def _similar(pairs: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges between the groups of the pairs that share enough items."""
     items = shared.select("set_id", "item")
     return (
-        pairs.withColumn("set_id", F.col("small.set_id"))
-        .join(items, "set_id")
+        fan_out(items, pairs.withColumn("set_id", F.col("small.set_id")), "set_id")
         .withColumn("set_id", F.col("large.set_id"))
         .join(items, ["set_id", "item"], "left_semi")
         .groupBy("small", "large")

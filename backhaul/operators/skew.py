@@ -18,9 +18,8 @@ from backhaul.frames import literal_frame
 from backhaul.functions.text import column
 from backhaul.session import shuffle_partitions
 
-# No key is worth splitting below this many rows, and at most this many keys are split.
+# No key is worth splitting below this many rows.
 HOT_ROWS = 20_000
-MAX_HOT_KEYS = 10_000
 
 _SAMPLED_PER_HOT_KEY = 20
 
@@ -41,14 +40,21 @@ def sampled(rows: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
 
 
 def hot_keys(
-    keys: Sequence[str], left: DataFrame, right: DataFrame | None = None, hot_rows: int = HOT_ROWS
+    keys: Sequence[str],
+    left: DataFrame,
+    right: DataFrame | None = None,
+    hot_rows: int = HOT_ROWS,
+    right_rate: float | None = None,
 ) -> DataFrame | None:
     """From ``sampled`` rows, the keys that would overload a shuffle partition; None without any.
 
     A key's load is its rows on both sides plus the pairs they make. ``_lanes`` says over how many
     tasks to spread it, and ``_split_left`` whether the left side is its larger one. The estimates
-    only steer how work is divided, never what is computed. The result has at most
-    ``MAX_HOT_KEYS`` rows, the heaviest, so it is safe to broadcast; any others stay unsplit.
+    only steer how work is divided, never what is computed. ``right_rate`` is the share of its side
+    that ``right`` holds, if not the usual one.
+
+    The result has at most one row per lane of the whole shuffle, so it is safe to broadcast. A key
+    that ranks below that many others is too small a share of the load to unbalance anything.
     """
     spark, keys, rate = left.sparkSession, list(keys), sample_rate(hot_rows)
     sample = left.select(*keys, F.lit(True).alias("_is_left"))
@@ -57,8 +63,8 @@ def hot_keys(
 
     # Leaving out one sampled row keeps the many small keys that were hit by chance from counting.
     on_left, on_right = (
-        F.greatest(F.count_if(side) - 1, F.lit(0)) / rate
-        for side in (F.col("_is_left"), ~F.col("_is_left"))
+        F.greatest(F.count_if(side) - 1, F.lit(0)) / share
+        for side, share in ((F.col("_is_left"), rate), (~F.col("_is_left"), right_rate or rate))
     )
     loads = sample.groupingSets([keys, []], *keys).agg(
         F.grouping_id().alias("_is_total"),
@@ -67,11 +73,11 @@ def hot_keys(
         (on_left >= on_right).alias("_split_left"),
     )
     ranked = loads.where(F.col("_load") > hot_rows).orderBy(F.desc("_is_total"), F.desc("_load"))
-    heaviest = ranked.take(MAX_HOT_KEYS + 1)
+    most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
+    heaviest = ranked.take(most_lanes + 1)
     if not heaviest:
         return None
 
-    most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
     lane_load = heaviest[0]["_rows"] / most_lanes
     found = [
         (*key, math.ceil(min(load / lane_load, most_lanes, n_rows)), split_left)
@@ -113,6 +119,27 @@ def salted_left_join(
     )
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> DataFrame:
+    """``left.join(right, keys)``, with the keys that ``hot_keys`` found spread over lanes."""
+    keys, split_left = list(keys), F.col("_split_left")
+    if hot is None:
+        return left.join(right, keys)
+    left = _with_lanes(left, hot, keys, dealt=split_left).drop("_split_left")
+    right = _with_lanes(right, hot, keys, dealt=~split_left).drop("_split_left")
+    return left.join(right, [*keys, "_lane"]).drop("_lane")
+
+
+def fan_out(rows: DataFrame, uses: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Join stored rows to each use of their key, such as a file's lines to the runs that read it.
+
+    A few dozen uses, which no sample would show, already multiply a key, so they are all counted.
+    """
+    hot = hot_keys([key], sampled(rows, hot_rows), uses, hot_rows, right_rate=1.0)
+    return salted_join(rows, uses, [key], hot)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -139,10 +166,14 @@ def salted_lookup(
     keys: Sequence[str],
     how: str = "left",
     hot_rows: int = HOT_ROWS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` with the hot keys dealt into lanes, for stored rows, which are cheap to sample."""
+    """``lookup`` with the hot keys dealt into lanes, for stored rows, which are cheap to sample.
+
+    For rows that are not stored, pass the stored ``source`` that has the same keys.
+    """
     keys = list(keys)
-    hot = hot_keys(keys, sampled(rows, hot_rows), hot_rows=hot_rows)
+    hot = hot_keys(keys, sampled(source or rows, hot_rows), hot_rows=hot_rows)
     if hot is None:
         return lookup(rows, table, keys, how)
     rows = _with_lanes(rows, hot, keys, dealt=F.col("_split_left")).drop("_split_left")

@@ -9,7 +9,7 @@ from backhaul.functions.text import blank_to_null
 from backhaul.operators.lines import with_order_id
 from backhaul.operators.listing import ARRIVAL_ORDER, batched_deliveries
 from backhaul.operators.sequences import by_sequence_length, scan
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import fan_out, lookup
 from backhaul.sources.tables import read_feeds, read_table
 from backhaul.sources.workspace import materialize
 
@@ -35,14 +35,16 @@ def repeated_files(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame
 
 
 def replaced_files(files: DataFrame) -> DataFrame:
-    """Every orders file that follows another in its batch, with that ``previous_file_id``."""
+    """Every delivery that follows another of its batch and feed, with that ``previous_file_id``."""
+    series = ["batch_id", "feed"]
 
     def link(rows: DataFrame, sliced: bool) -> DataFrame:
         previous = {"previous_file_id": F.col("file_id")}
-        return scan(rows, ["batch_id"], ARRIVAL_ORDER, previous=previous, sliced=sliced)
+        return scan(rows, series, ARRIVAL_ORDER, previous=previous, sliced=sliced)
 
-    uploads = batched_deliveries(files).where(F.col("feed") == ORDERS.name)
-    linked = by_sequence_length(uploads.select("batch_id", *ARRIVAL_ORDER), ["batch_id"], link)
+    linked = by_sequence_length(
+        batched_deliveries(files).select(*series, *ARRIVAL_ORDER), series, link
+    )
     return linked.select("file_id", "batch_id", "previous_file_id").dropna()
 
 
@@ -51,7 +53,7 @@ def compare_reuploads(files: DataFrame, order_lines: DataFrame) -> DataFrame:
 
     Within a file, an order has the values of its last line.
     """
-    reuploads = materialize(replaced_files(files))
+    reuploads = materialize(replaced_files(files.where(F.col("feed") == ORDERS.name)))
     roles = reuploads.select(
         F.col("file_id").alias("reupload"),
         F.explode(F.array("file_id", "previous_file_id")).alias("file_id"),
@@ -60,8 +62,7 @@ def compare_reuploads(files: DataFrame, order_lines: DataFrame) -> DataFrame:
     line = F.struct("line_no", values.alias("values"))
     is_new = F.col("file_id") == F.col("reupload")
     orders = (
-        with_order_id(order_lines)
-        .join(roles, "file_id")
+        fan_out(with_order_id(order_lines), roles, "file_id")
         .groupBy("reupload", "order_id")
         .agg(
             F.max(F.when(is_new, line))["values"].alias("new"),

@@ -14,7 +14,7 @@ from backhaul.frames import literal_frame
 from backhaul.operators.lines import orders_with_outcome
 from backhaul.operators.ranking import top_per_group
 from backhaul.operators.sequences import scan
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import salted_lookup
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.workspace import materialize
 
@@ -70,7 +70,7 @@ def _group_choices(kept: DataFrame, members: DataFrame, n_groups: int) -> DataFr
     """Per product, its ``surprise`` in each group: minus the log of the chance of choosing it."""
     buyers = [F.count_if(F.col("taste") == group).alias(f"in_{group}") for group in range(n_groups)]
     counts = materialize(
-        lookup(kept, members, ["customer_id"])
+        salted_lookup(kept, members, ["customer_id"])
         .groupBy("product_id")
         .agg(F.count("*").alias("overall"), *buyers)
     )
@@ -84,7 +84,7 @@ def _likeliest_groups(kept: DataFrame, choices: DataFrame, n_groups: int) -> Dat
     """Each customer in the group to which their products are least surprising."""
     totals = F.array(*[F.sum(F.col("surprise")[group]) for group in range(n_groups)])
     taste = F.array_position(totals, F.array_min(totals)).cast("int") - 1
-    with_surprise = lookup(kept, choices, ["product_id"])
+    with_surprise = salted_lookup(kept, choices, ["product_id"])
     return materialize(with_surprise.groupBy("customer_id").agg(taste.alias("taste")))
 
 
@@ -97,18 +97,17 @@ def _first_unordered(
     tried, which is exact even for an account that has ordered nearly everything.
     """
     customer = ["customer_id", "taste"]
-    taken = materialize(
-        ordered.join(members, "customer_id")
-        .join(favourites, ["taste", "product_id"])
-        .select(*customer, "rank")
-    )
+    grouped = materialize(salted_lookup(ordered, members, ["customer_id"], "inner"))
+    ranked = salted_lookup(grouped, favourites, ["taste", "product_id"], "inner")
+    taken = materialize(ranked.select(*customer, "rank"))
     depths = taken.groupBy("customer_id").agg((F.count("*") + n).alias("depth"))
-    within_reach = lookup(taken, depths, ["customer_id"]).where(F.col("rank") < F.col("depth"))
+    within_reach = salted_lookup(taken, depths, ["customer_id"]).where("rank < depth")
     starts = within_reach.drop("depth").unionByName(members.withColumn("rank", F.lit(0)))
     free = (
         starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)))
         .distinct()
         .join(taken, [*customer, "rank"], "left_anti")
     )
-    chosen = top_per_group(free, ["customer_id"], ["rank"], n).join(favourites, ["taste", "rank"])
-    return chosen.select("customer_id", "place", "product_id")
+    chosen = materialize(top_per_group(free, ["customer_id"], ["rank"], n))
+    named = salted_lookup(chosen, favourites, ["taste", "rank"], "inner")
+    return named.select("customer_id", "place", "product_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from backhaul.frames import literal_frame
 from backhaul.operators.lines import orders_with_outcome
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import salted_lookup
 from backhaul.session import run_together
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.versioned import VersionedTable
@@ -53,7 +53,8 @@ def fit_scorecard(orders: DataFrame) -> DataFrame:
     examples = orders
     for name, table in zip(FACTORS, effects):
         held_out = F.coalesce(F.get("without_fold", F.col("fold").cast("int")), F.lit(0.0))
-        examples = lookup(examples, table, [name]).withColumn(name, held_out).select(orders.columns)
+        examples = salted_lookup(examples, table, [name], source=orders)
+        examples = examples.withColumn(name, held_out).select(orders.columns)
     examples = examples.select(F.array(*FACTORS).alias("x"), F.col("returned").cast("double"))
     # One neutral example of each outcome keeps the fit finite when the orders have only one.
     neutral = literal_frame(spark, [([0.0] * len(FACTORS), y) for y in (0.0, 1.0)], examples.schema)
@@ -75,7 +76,7 @@ def score_orders(orders: DataFrame, scorecard: DataFrame) -> DataFrame:
     scored = orders
     for name in FACTORS:
         entries = scorecard.where(F.col("factor") == name).select("value", "log_odds")
-        scored = lookup(scored, entries.toDF(name, f"_odds_{name}"), [name])
+        scored = salted_lookup(scored, entries.toDF(name, f"_odds_{name}"), [name], source=orders)
         log_odds += F.zeroifnull(f"_odds_{name}")
     return scored.select(*orders.columns, (1 / (1 + F.exp(-log_odds))).alias("return_probability"))
 

@@ -4,12 +4,15 @@ Each line is tagged with the runs that read its file, and the run's id becomes p
 key. A million small runs then cost one shuffle, and one huge run is spread by its order ids.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import ORDERS, RETURNS, Feed
 from backhaul.operators.listing import newest_pair, with_named_files
-from backhaul.operators.skew import sampled
+from backhaul.operators.skew import fan_out, sampled
 from backhaul.operators.snapshot import build_snapshot, with_headers, with_plain_names
 from backhaul.operators.validation import missing_fields, split_incomplete
 from backhaul.session import run_together
@@ -31,13 +34,14 @@ def join_file_pairs(
     ``pairs`` has the files as the structs ``orders`` and ``returns``, each with a ``file_id``.
     """
 
-    def by_run(lines: DataFrame, feed: Feed) -> DataFrame:
-        tagged = lines.join(pairs.select(run, f"{feed.name}.file_id"), "file_id")
+    def by_run(lines: DataFrame, feed: Feed, join: Callable = fan_out) -> DataFrame:
+        tagged = join(lines, pairs.select(run, f"{feed.name}.file_id"), "file_id")
         return with_headers(tagged, feed, keep=[run])
 
-    orders, returns = by_run(order_lines, ORDERS), by_run(return_lines, RETURNS)
+    tagging = [partial(by_run, order_lines, ORDERS), partial(by_run, return_lines, RETURNS)]
+    orders, returns = run_together(pairs.sparkSession, tagging)
     # Sampling before the tagging spares the search for hot ids a join of all orders.
-    sample = by_run(sampled(order_lines), ORDERS)
+    sample = by_run(sampled(order_lines), ORDERS, lambda lines, *on: lines.join(*on))
     return build_snapshot(orders, returns, within=[run], order_sample=sample)
 
 

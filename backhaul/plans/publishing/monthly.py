@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.feeds import ORDERS
 from backhaul.frames import literal_frame
 from backhaul.functions.dates import month_of, parse_date
 from backhaul.operators.lines import landed_before, with_order_id
@@ -13,7 +14,7 @@ from backhaul.operators.snapshot import snapshot_of_lines
 from backhaul.sources.catalog import TableName, register_partitions
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.versioned import PartitionedTable
-from backhaul.sources.workspace import new_folder
+from backhaul.sources.workspace import materialize, new_folder
 
 UNKNOWN_MONTH = "unknown"
 
@@ -54,9 +55,16 @@ def publish_months(
         if not months:
             return []
         order_lines = order_lines.where(_order_month(parse_date("order_date")).isin(months))
-    snapshot = snapshot_of_lines(order_lines, return_lines)
+        # Stored, these orders are scanned only once, and Spark knows if their ids fit a broadcast.
+        order_lines = materialize(order_lines.select(ORDERS.columns))
+        affected = order_lines.select("order_id").distinct()
+        return_lines = materialize(salted_lookup(return_lines, affected, ["order_id"], "left_semi"))
     store = monthly_store(order_lines.sparkSession, output_dir)
-    written = store.replace_partitions(snapshot.withColumn(store.by, _order_month("order_date")))
+    snapshot = snapshot_of_lines(order_lines, return_lines).withColumn(
+        store.by, _order_month("order_date")
+    )
+    # Rebalancing gives a month as many files as its size needs, not one from every task.
+    written = store.replace_partitions(snapshot.hint("rebalance", store.by))
     if table and written:
         register_partitions(table, store)
     return written

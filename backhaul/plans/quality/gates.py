@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backhaul.feeds import LINE_KEY, Feed, for_both_feeds, stack_feeds
 from backhaul.functions.dates import parse_date
 from backhaul.functions.text import is_blank
+from backhaul.operators.skew import salted_lookup
 from backhaul.operators.validation import split_incomplete
 from backhaul.sources.storage import join_path
 from backhaul.sources.tables import read_table
@@ -52,11 +53,11 @@ def gate_dates(lines: DataFrame, feed: Feed, folder: str) -> DataFrame:
     """
     report = replace_tables(folder, date_report=date_report(lines, feed))["date_report"]
     refused_files = report.where(~F.col("accepted")).select("file_id")
-    accepted = lines.join(refused_files, "file_id", "left_anti")
+    accepted = salted_lookup(lines, refused_files, ["file_id"], "left_anti")
     replace_tables(
         folder,
         accepted=accepted.withColumn(feed.date_column, parse_date(feed.date_column)),
-        refused=lines.join(refused_files, "file_id", "left_semi"),
+        refused=salted_lookup(lines, refused_files, ["file_id"], "left_semi"),
     )
     return report
 

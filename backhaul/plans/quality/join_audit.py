@@ -68,9 +68,9 @@ def unmatched_returns(order_lines: DataFrame, return_lines: DataFrame) -> DataFr
 
 def pairing_losses(files: DataFrame, order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     """Per batch, how many returns have their order in that batch, in another, or nowhere."""
+    batches = files.select("file_id", "batch_id").dropna()
     returned_per_batch = (
-        _order_ids(order_lines, return_lines)
-        .join(files.select("file_id", "batch_id").dropna(), "file_id")
+        salted_lookup(_order_ids(order_lines, return_lines), batches, ["file_id"], "inner")
         .groupBy("batch_id", "order_id")
         .agg(*_rows_per_feed())
         .where(F.col("n_returns") > 0)

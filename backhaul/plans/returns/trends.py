@@ -16,6 +16,7 @@ from backhaul.operators.lines import (
     return_days,
     with_order_id,
 )
+from backhaul.operators.skew import hot_keys, salted_join, sampled
 from backhaul.sources.tables import read_feeds
 
 COHORT_HORIZONS = (7, 14, 30, 60, 90)
@@ -93,8 +94,9 @@ def reason_cube(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("return_rows"))
     )
     dimensions = ["product_id", "return_month", "reason"]
+    samples = [sampled(with_order_id(lines)) for lines in (order_lines, return_lines)]
     return (
-        orders.join(returns, "order_id")
+        salted_join(orders, returns, ["order_id"], hot_keys(["order_id"], *samples))
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),

@@ -64,6 +64,7 @@ def monthly_overlaps(order_lines: DataFrame, return_lines: DataFrame) -> DataFra
         )
         for feed in (ORDERS, RETURNS)
     )
+    # Every month meets every month. The calendar, not the data, bounds this cross product.
     all_months = returns.agg(F.collect_list("returns_month")).scalar()
     pairs = orders.withColumn("months", all_months).withColumn("returns_month", F.explode("months"))
     return pairs.join(returns, "returns_month").select(

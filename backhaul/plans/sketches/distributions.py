@@ -10,8 +10,9 @@ from backhaul.feeds import ORDERS, RETURNS
 from backhaul.functions.dates import month_of
 from backhaul.functions.sketches import merge_lane
 from backhaul.functions.text import blank_to_null
-from backhaul.operators.lines import dated_events
+from backhaul.operators.lines import dated_events, with_order_id
 from backhaul.operators.percentiles import cumulative_histogram, nearest_rank
+from backhaul.operators.skew import hot_keys, salted_join, sampled
 from backhaul.sources.tables import read_feeds, read_table
 
 PERCENTS = (25, 50, 75, 90, 99)
@@ -67,7 +68,8 @@ def delay_quantiles(
         .agg(F.count("*").alias(f"n_{feed.name}"))
         for lines, feed in ((order_lines, ORDERS), (return_lines, RETURNS))
     )
-    delays = orders.join(returns, "order_id").select(
+    samples = [sampled(with_order_id(lines)) for lines in (order_lines, return_lines)]
+    delays = salted_join(orders, returns, ["order_id"], hot_keys(["order_id"], *samples)).select(
         F.explode(F.array(month_of("order_date"), F.lit(ALL_MONTHS))).alias("order_month"),
         F.datediff("return_date", "order_date").alias("days"),
         (F.col("n_orders") * F.col("n_returns")).alias("copies"),

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from backhaul.frames import literal_frame
 from backhaul.operators.lines import current_orders, orders_with_outcome
 from backhaul.operators.sequences import as_of_join, scan
-from backhaul.operators.skew import hot_keys, lookup, salted_left_join, salted_lookup, sampled
+from backhaul.operators.skew import (
+    fan_out,
+    hot_keys,
+    lookup,
+    salted_join,
+    salted_left_join,
+    salted_lookup,
+    sampled,
+)
 from backhaul.plans.history.versions import order_versions
+from backhaul.plans.returns.trends import reason_cube
 from backhaul.session import session_settings
 from backhaul.sources.tables import read_table
 from tests.helpers import bag, plan_of
@@ -66,6 +75,32 @@ def test_a_small_key_that_multiplies_is_spread(spark):
     assert largest_task_share(salted) < 0.3
 
 
+def test_a_key_that_is_hot_on_both_sides_of_an_inner_join_is_spread(spark):
+    key = F.when(F.col("id") % 60 == 0, -1).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(30_000).select(key, F.col("id").alias(name)) for name in "ab")
+    hot = hot_keys(["key"], sampled(left, 1000), sampled(right, 1000), 1000)
+    salted = salted_join(left, right, ["key"], hot)
+    assert salted.count() == salted.distinct().count() == 29_500 + 500 * 500
+    assert largest_task_share(salted) < 0.3
+
+
+def test_a_file_that_many_runs_read_is_spread(spark):
+    lines = spark.range(30_000).select((F.col("id") % 100).alias("file_id"), "id")
+    runs = literal_frame(spark, [(max(n - 60, 0), n) for n in range(150)], "file_id long, run int")
+    plain, spread = lines.join(runs, "file_id"), fan_out(lines, runs, "file_id", hot_rows=500)
+    assert bag(spread) == bag(plain)
+    assert largest_task_share(spread) < 0.22 < 0.4 < largest_task_share(plain)
+
+
+def test_the_cube_salts_a_placeholder_that_is_in_both_feeds(spark):
+    lines = spark.range(40_000).withColumn("order_id", F.lit("PENDING"))
+    label = (F.col("id") % 20).cast("string")
+    returns = lines.withColumns({"return_reason": label, "return_date": F.lit("2024-01-01")})
+    cube = reason_cube(lines.withColumn("product_id", label), returns)
+    assert "_lane" in plan_of(cube)
+    assert cube.agg(F.count("*"), F.max("n_rows")).first() == (2 * 21 * 21, 40_000**2)
+
+
 def test_salting_gives_exactly_the_plain_left_join(spark):
     left = [("hot", 1), ("hot", 1), ("copies", 2), ("cold", 3), ("alone", 4)]
     left += [(key, n) for key in ("busy", "busy alone", None) for n in range(80)]
@@ -139,7 +174,7 @@ def test_scan_carries_values_and_positions_across_slices(spark, sliced):
         own = [(t, v) for k, t, v in rows if k == key]
         before = max((v for t, v in own if t < time and v is not None), default=None)
         after = min((v for t, v in own if t > time and v is not None), default=None)
-        expected.append((key, time, value, before, after, own.index((time, value)) + 1))
+        expected.append((key, time, value, before, after, own.index((time, value)) + 1, -own[0][0]))
     frame = literal_frame(spark, rng.sample(rows, len(rows)), "key string, time int, value int")
     scanned = scan(
         frame,
@@ -148,6 +183,7 @@ def test_scan_carries_values_and_positions_across_slices(spark, sliced):
         previous={"before": F.col("value")},
         following={"after": F.col("value")},
         running={"place": F.lit(1)},
+        highest={"peak": -F.col("time")},
         sliced=sliced,
     )
     assert bag(scanned) == bag(expected)
