@@ -1,6 +1,7 @@
 """The main job: join an orders feed to a returns feed and replace the snapshot."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from backhaul.errors import NoDataError
 from backhaul.feeds import ORDERS, RETURNS, Feed
 from backhaul.frames import literal_frame
 from backhaul.operators.skew import sample_rate
-from backhaul.operators.snapshot import SNAPSHOT_SCHEMA, build_snapshot, with_headers
+from backhaul.operators.snapshot import SNAPSHOT_SCHEMA, build_snapshot, check_headers, with_headers
 from backhaul.operators.validation import require_columns
 from backhaul.session import run_together
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
@@ -37,6 +38,16 @@ def read_snapshot(spark: SparkSession, output_dir: str, missing_ok: bool = False
         return literal_frame(spark, [], SNAPSHOT_SCHEMA)
 
 
+def register_snapshot(
+    spark: SparkSession, output_dir: str, table: TableName = SNAPSHOT_TABLE
+) -> None:
+    """Point a table at the snapshot in force, again if an overlapping run replaces it meanwhile."""
+    store, registered = snapshot_store(spark, output_dir), None
+    while registered != (current := store.current()):
+        register_table(spark, table, current.path)
+        registered = current
+
+
 def with_typed_extras(rows: DataFrame, feed: Feed) -> DataFrame:
     """Give the extra columns of a feed that was read as text their detected types.
 
@@ -59,9 +70,9 @@ def publish_snapshot(
     """Join two feeds that carry their CSV headers and make the result the snapshot.
 
     The rows go to a new folder, and only then is ``table`` pointed at it. Readers never see half
-    a snapshot, and a rerun after a stop adds no duplicates. Returns the version written, or None
-    if the result is empty, in which case the old snapshot stays. ``options`` are those of
-    ``build_snapshot``.
+    a snapshot, and neither reruns nor overlapping runs add duplicates. Returns the version written,
+    or None if the result is empty, in which case the old snapshot stays. ``options`` are those
+    of ``build_snapshot``.
     """
     spark = orders.sparkSession
     snapshot = build_snapshot(orders, returns, **options)
@@ -71,7 +82,7 @@ def publish_snapshot(
         return None
     version = snapshot_store(spark, output_dir).write(snapshot, label)
     if table:
-        register_table(spark, table, version.path)
+        register_snapshot(spark, output_dir, table)
     log.info("Published %s", version.path)
     return version
 
@@ -88,6 +99,11 @@ def publish_csv_feeds(
     """Publish the snapshot from two CSV files or folders. Errors are logged and raised again."""
     log.info("Joining orders from %s to returns from %s", orders_path, returns_path)
     try:
+        # Only the first record of each feed is read before the headers are known to be in order.
+        headers = [
+            partial(read_csv, spark, path, multiline=True) for path in (orders_path, returns_path)
+        ]
+        check_headers(*run_together(spark, headers))
         (orders, sample), returns = run_together(
             spark,
             [

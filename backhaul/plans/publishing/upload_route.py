@@ -1,24 +1,26 @@
 """The upload route: land two uploads, publish their join and export a sample of it."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backhaul.feeds import ORDERS, RETURNS
+from backhaul.feeds import ORDERS, RETURNS, Feed
 from backhaul.operators.snapshot import with_headers, with_plain_names
 from backhaul.plans.publishing.snapshot import publish_csv_feeds, read_snapshot
 from backhaul.plans.serving.samples import export_sample
 from backhaul.session import run_together
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName
-from backhaul.sources.landing import land_rows
+from backhaul.sources.landing import land_copy, land_rows
 from backhaul.sources.storage import join_path
 from backhaul.sources.tables import read_feeds
 from backhaul.sources.workspace import new_folder
 
 
 def process_upload(
-    orders: DataFrame,
-    returns: DataFrame,
+    spark: SparkSession,
+    orders: DataFrame | str,
+    returns: DataFrame | str,
     landing_dir: str,
     output_dir: str,
     table: TableName | None = SNAPSHOT_TABLE,
@@ -26,19 +28,19 @@ def process_upload(
 ) -> DataFrame:
     """Land both uploads, publish exactly those two, and return the exported sample.
 
+    An upload is a table of rows, or the path of a CSV file, which then lands byte for byte.
     The join starts only once both have landed, and reads the landed copies, so that the snapshot
     can always be rebuilt from the landing zone. The sample goes to
     ``exports/<yyyyMMdd_HHmmss>/joined_data_sample`` in ``output_dir``.
     """
-    spark = orders.sparkSession
     uploaded_at = uploaded_at or datetime.now(UTC)
-    landed = run_together(
-        spark,
-        [
-            lambda: land_rows(orders, landing_dir, ORDERS, uploaded_at),
-            lambda: land_rows(returns, landing_dir, RETURNS, uploaded_at),
-        ],
-    )
+
+    def land(upload: DataFrame | str, feed: Feed) -> str:
+        if isinstance(upload, DataFrame):
+            return land_rows(upload, landing_dir, feed, uploaded_at)
+        return land_copy(spark, upload, landing_dir, feed, uploaded_at)
+
+    landed = run_together(spark, [partial(land, orders, ORDERS), partial(land, returns, RETURNS)])
     publish_csv_feeds(spark, *landed, output_dir, table)
     export = join_path(output_dir, "exports", f"{uploaded_at:%Y%m%d_%H%M%S}", "joined_data_sample")
     return export_sample(read_snapshot(spark, output_dir, missing_ok=True), export)
@@ -51,6 +53,7 @@ def upload_publish_and_export(
     output_dir = output_dir or new_folder(spark, "upload")
     orders, returns = read_feeds(spark, data_dir)
     sample = process_upload(
+        spark,
         with_headers(orders, ORDERS),
         with_headers(returns, RETURNS),
         join_path(output_dir, "landing"),

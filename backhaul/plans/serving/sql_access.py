@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from backhaul.functions.text import column
 from backhaul.operators.lines import landed_before
 from backhaul.operators.snapshot import with_plain_names
-from backhaul.plans.publishing.snapshot import publish_lines, read_snapshot, snapshot_store
+from backhaul.plans.publishing.snapshot import (
+    publish_lines,
+    read_snapshot,
+    register_snapshot,
+    snapshot_store,
+)
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table, run_sql
 from backhaul.sources.tables import read_feeds
+from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import new_folder
 
 FIRST_LOOK = 'SELECT * FROM "default"."joined_data" LIMIT 10'
 
 
-def register_snapshot(
-    spark: SparkSession, output_dir: str, table: TableName = SNAPSHOT_TABLE
-) -> None:
-    """Name the snapshot in an output folder as a table, for a catalog that does not know it yet."""
-    register_table(spark, table, snapshot_store(spark, output_dir).current().path)
-
-
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position, name and type, with its row and non-null counts, in one scan."""
     descriptions = [
@@ -53,8 +52,7 @@ def register_snapshot_table(
     if not snapshot_store(spark, output_dir).exists():
         is_old = landed_before(cutoff)
         publish_lines(orders.where(is_old), returns.where(is_old), output_dir, name)
-    if not publish_lines(orders, returns, output_dir, name):
-        return describe_columns(read_snapshot(spark, output_dir, missing_ok=True))
+    _publish_or_keep(orders, returns, output_dir, name)
     return describe_columns(spark.table(str(name)))
 
 
@@ -63,6 +61,20 @@ def query_snapshot_sql(
 ) -> DataFrame:
     """Publish the snapshot as ``default.joined_data`` and answer a SQL text over it."""
     output_dir = output_dir or new_folder(spark, "sql")
-    if not publish_lines(*read_feeds(spark, data_dir), output_dir):
-        return with_plain_names(read_snapshot(spark, output_dir, missing_ok=True))
+    _publish_or_keep(*read_feeds(spark, data_dir), output_dir, SNAPSHOT_TABLE)
     return with_plain_names(run_sql(spark, text))
+
+
+def _publish_or_keep(
+    orders: DataFrame, returns: DataFrame, output_dir: str, table: TableName
+) -> None:
+    """Leave ``table`` on the new snapshot; without orders, on the kept one or an empty one."""
+    spark = orders.sparkSession
+    if publish_lines(orders, returns, output_dir, table):
+        return
+    if snapshot_store(spark, output_dir).exists():
+        register_snapshot(spark, output_dir, table)
+    else:
+        no_rows = read_snapshot(spark, output_dir, missing_ok=True)
+        placeholder = VersionedTable(spark, output_dir, "empty_snapshot").write(no_rows)
+        register_table(spark, table, placeholder.path)

@@ -3,6 +3,7 @@
 import logging
 import os
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from backhaul.plans.publishing.newest import last_run, publish_newest_landed, ru
 from backhaul.plans.publishing.snapshot import publish_csv_feeds, read_snapshot, snapshot_store
 from backhaul.plans.publishing.upload_route import process_upload
 from backhaul.plans.serving.sql_access import query_snapshot_sql
+from backhaul.session import run_together
 from backhaul.sources.catalog import TableName
 from backhaul.sources.formats import read_csv
 from backhaul.sources.landing import list_landing
@@ -142,6 +144,22 @@ def test_bad_headers_are_logged_and_fail_before_any_write(
     assert caplog.records[-1].levelno == logging.ERROR
 
 
+def test_a_bad_header_fails_before_either_feed_is_scanned(publish, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.DataFrameReader.text")
+    with pytest.raises(HeaderError, match="in returns"):
+        publish(ONE_ORDER, "Order ID\nA\n")
+
+
+def test_overlapping_publishes_leave_exactly_one_run_s_rows(spark, csv_files, out):
+    sizes = (2, 3, 7)
+    inputs = [csv_files(ORDERS_HEADER + f"A,C{n},P,\n" * n, ONE_RETURN) for n in sizes]
+    for _ in range(2):
+        runs = [partial(publish_csv_feeds, spark, *paths, out) for paths in inputs]
+        versions = run_together(spark, runs)
+        assert tuple(spark.read.parquet(version.path).count() for version in versions) == sizes
+        assert bag(spark.table("default.joined_data")) == bag(read_snapshot(spark, out))
+
+
 def test_reruns_replace_while_empty_and_failed_runs_keep_the_snapshot(spark, publish, out):
     def reasons():
         assert bag(spark.table("default.joined_data")) == bag(read_snapshot(spark, out))
@@ -217,7 +235,8 @@ def test_the_upload_route_keeps_earlier_uploads_and_exports_plain_csv(spark, csv
     def upload(orders, day):
         returns = RETURNS_HEADER + 'A," a, ""b""\nc ",2024-01-05\n'
         feeds = [read_csv(spark, path) for path in csv_files(orders, returns)]
-        return process_upload(*feeds, f"{out}/landing", out, uploaded_at=datetime(2024, 1, day))
+        at = datetime(2024, 1, day)
+        return process_upload(spark, *feeds, f"{out}/landing", out, uploaded_at=at)
 
     upload(ORDERS_HEADER + "other,C,P,\n", day=9)
     sample = upload(ONE_ORDER + "".join(f"B{n:03},C,P,\n" for n in range(150)), day=8)
@@ -239,3 +258,12 @@ def test_any_sql_text_can_use_the_stored_names(spark, awkward_dir):
     text = 'SELECT "Return Reason", count(*) FROM "default"."joined_data" GROUP BY 1'
     expected = ask(awkward_dir, "SELECT return_reason, count(*) FROM snapshot GROUP BY 1")
     assert bag(query_snapshot_sql(spark, awkward_dir, text=text)) == bag(expected)
+
+
+def test_without_orders_sql_runs_on_the_kept_snapshot_or_on_none(
+    spark, awkward_dir, empty_dir, out
+):
+    counting = 'SELECT count(*) FROM "default"."joined_data"'
+    assert query_snapshot_sql(spark, empty_dir, out, counting).collect() == [(0,)]
+    query_snapshot_sql(spark, awkward_dir, out)
+    assert query_snapshot_sql(spark, empty_dir, out).count() == 10
