@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from backhaul.errors import BackhaulError
 from backhaul.jobs import Job, find_jobs
 from backhaul.plans.publishing.newest import last_run, publish_newest_landed
-from backhaul.plans.publishing.snapshot import publish_csv_feeds, read_snapshot
+from backhaul.plans.publishing.snapshot import publish_csv_feeds, read_snapshot, register_snapshot
 from backhaul.plans.publishing.upload_route import process_upload
 from backhaul.plans.serving.samples import PREVIEW_ROWS, export_sample, preview
-from backhaul.plans.serving.sql_access import register_snapshot
 from backhaul.session import build_session
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, run_sql
-from backhaul.sources.formats import FORMATS, read_csv, write_files
-from backhaul.streaming.ingest import start_ingest
+from backhaul.sources.crawler import crawl, profile_tables
+from backhaul.sources.formats import FORMATS, write_files
+from backhaul.streaming.ingest import start_declared_ingest, start_ingest
 from backhaul.streaming.refresh import start_landing_refresh
 from backhaul.streaming.runner import drain
 
@@ -29,9 +29,15 @@ _PATH_HELP = {
     "returns": "the returns CSV file or folder",
     "landing_dir": "the landing zone, with a folder per feed",
     "output_dir": "the folder that holds the results",
+    "root": "the folder that holds one folder per table",
     "to": "the new folder to write",
 }
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_OPTION_TYPES = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -65,8 +71,8 @@ def _publish_newest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land two CSV files under time-stamped names, publish them and export a sample."""
-    orders, returns = read_csv(spark, args.orders), read_csv(spark, args.returns)
-    return process_upload(orders, returns, args.landing_dir, args.output_dir, _table(args))
+    paths = (args.orders, args.returns, args.landing_dir, args.output_dir)
+    return process_upload(spark, *paths, _table(args))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,8 +82,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load and normalize every landed file that has not been loaded yet."""
-    folders = (args.landing_dir, args.output_dir)
-    drain(start_ingest(spark, *folders, multiline=args.multiline, every=args.every))
+    start = start_declared_ingest if args.declared else start_ingest
+    drain(start(spark, args.landing_dir, args.output_dir, args.every))
+
+
+def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Register every data folder below a root as a table, and describe its columns."""
+    return profile_tables(spark, crawl(spark, args.root, args.database))
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -126,7 +137,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sql.add_argument("text", help="the statement; double quotes mark names")
     publish.add_argument("--strict-dates", action="store_true", help="fail on an unreadable date")
-    ingest.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
+    ingest.add_argument("--declared", action="store_true", help="huge files of the usual layout")
+    add("crawl", _crawl, "root").add_argument("--database", default=SNAPSHOT_TABLE.database)
     for options in (publish, newest, upload, watch, sql):
         options.add_argument("--database", default=SNAPSHOT_TABLE.database)
         options.add_argument("--table", default=SNAPSHOT_TABLE.table)

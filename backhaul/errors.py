@@ -15,7 +15,3 @@ class MissingFeedError(BackhaulError):
 
 class NoDataError(BackhaulError):
     """Nothing has been published at a location yet."""
-
-
-class LateRowsError(BackhaulError):
-    """Rows were delivered for a period that had already been declared complete."""

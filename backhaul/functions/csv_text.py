@@ -16,13 +16,29 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear, and off the JVM stack, for fields of any length.
 _OPEN_QUOTE = '"[^"]*+(?:""[^"]*+)*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|[^",][^,]*+)?+,)*+{_OPEN_QUOTE}\z'
+_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_MULTILINE_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIRST_LINE = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 
-def records_of(text: Column | str) -> Column:
-    """The non-empty LF or CRLF lines of a text, without a leading byte-order mark."""
+def records_of(text: Column | str, multiline: bool = False) -> Column:
+    """The non-empty LF or CRLF lines of a text, without a leading byte-order mark.
+
+    With ``multiline``, a line break inside a quoted field does not end its record.
+    """
     text = column(text)
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    if multiline:
+        records = F.regexp_extract_all(body, F.lit(_MULTILINE_RECORD), 1)
+        lines = F.when(text.contains('"'), records).otherwise(lines)
+    return F.array_remove(lines, "")
+
+
+def header_of(text: Column | str) -> Column:
+    """The fields of the first of ``records_of`` a text, found without splitting the rest."""
+    line = F.regexp_extract(column(text), _FIRST_LINE, 1)
+    return F.flatten(F.transform(F.array_remove(F.array(line), ""), lambda first: fields_of(first)))
 
 
 def fields_of(record: Column | str, separator: Literal[",", ";"] = ",") -> Column:

@@ -1,6 +1,6 @@
 """Expressions over dates and zoneless UTC timestamps. None depends on the session time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def month_of(moment: Column | str) -> Column:
     return F.substring(day_of(moment).cast("string"), 1, 7)
 
 
+def period_start(moment: Column | str, length: timedelta) -> Column:
+    """The start of a timestamp's period, for periods of one length counted from 1970."""
+    into_period = F.pmod(F.unix_micros(to_zoned(moment)), length // timedelta(microseconds=1))
+    return F.timestamp_add("MICROSECOND", -into_period, column(moment))
+
+
 def compact_stamp(moment: Column | str) -> Column:
     """A timestamp as ``yyyyMMdd_HHmmss``, with fractions of a second cut off."""
     return F.translate(F.substring(column(moment).cast("string"), 1, 19), " -:", "_")

@@ -2,151 +2,113 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.feeds import FEEDS, Feed
-from backhaul.functions.dates import seconds_between, to_zoneless
+from backhaul.functions.dates import period_start
 from backhaul.operators.listing import batched_deliveries
 from backhaul.sources.tables import stream_table
-from backhaul.sources.versioned import IncrementalTable
-from backhaul.sources.workspace import materialize, new_folder
-from backhaul.streaming.clock import END_OF_INPUT, EVENT_TIME, declare_complete, with_event_time
-from backhaul.streaming.runner import append_to, drain, for_each_batch, read_appended
+from backhaul.sources.workspace import new_folder
+from backhaul.streaming.ledger import Ledger, Report
 
 # A batch's other file is looked for every 30 seconds, and given up on after five waits.
-CHECK_SECONDS = 30
-WAIT_SECONDS = 5 * CHECK_SECONDS
-
-DECISIONS = "pair_decisions"
-BURSTS = "upload_bursts"
-
-
-def pair_decisions(spark: SparkSession, output_dir: str) -> IncrementalTable:
-    """The stored decisions: one per ready batch, and one per feed that timed out."""
-    return IncrementalTable(spark, output_dir, DECISIONS)
-
-
-def start_pair_wait(
-    files: DataFrame, output_dir: str, max_delay: timedelta | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Declare a batch ``ready`` if its feeds first arrive within the wait, else ``timed_out``.
-
-    Each check looks back over one wait: a sliding window whose state holds just the first arrival
-    of each feed, and is dropped afterwards. A decision so falls at the first check after it is
-    certain. The stored decisions say which feeds are settled, so a re-upload decides nothing,
-    however much later it comes.
-    """
-    spark = files.sparkSession
-    decisions = pair_decisions(spark, output_dir)
-    look_back = F.window(
-        EVENT_TIME, f"{WAIT_SECONDS + CHECK_SECONDS} seconds", f"{CHECK_SECONDS} seconds"
-    )
-    checks = (
-        with_event_time(batched_deliveries(files), "modified_at", output_dir, max_delay)
-        .groupBy("batch_id", look_back)
-        .agg(*[F.min(F.when(_is(feed), F.col("modified_at"))).alias(_at(feed)) for feed in FEEDS])
-        .select("batch_id", *map(_at, FEEDS), to_zoneless(F.col("window.end")).alias("checked_at"))
-    )
-
-    def record(closed: DataFrame, number: int) -> None:
-        seen = closed.groupBy("batch_id").agg(
-            *[F.min(_at(feed)).alias(_at(feed)) for feed in FEEDS],
-            F.max("checked_at").alias("checked_at"),
-        )
-        seen = materialize(seen, spark)
-        if decisions.exists():
-            seen = _without_settled(seen, decisions.read())
-        decisions.apply(_decide(seen), once_as=f"batch-{number}")
-
-    return for_each_batch(checks, record, output_dir, DECISIONS, every)
-
-
-def start_bursts(
-    files: DataFrame, output_dir: str, max_delay: timedelta | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Write one row per run of a batch's files in which no gap is longer than the wait.
-
-    Bursts are merged within each task before the shuffle, so a very busy batch stays small.
-    """
-    bursts = (
-        with_event_time(batched_deliveries(files), "modified_at", output_dir, max_delay)
-        .groupBy("batch_id", F.session_window(EVENT_TIME, f"{WAIT_SECONDS} seconds"))
-        .agg(
-            F.min("modified_at").alias("first_at"),
-            F.max("modified_at").alias("last_at"),
-            *[F.count_if(_is(feed)).alias(f"{feed.name}_files") for feed in FEEDS],
-            F.sum("size_bytes").alias("total_bytes"),
-        )
-    )
-    return append_to(bursts.drop("session_window"), output_dir, BURSTS, every)
+WAIT = 5 * timedelta(seconds=30)
 
 
 def stream_pair_wait(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    complete_through: datetime = END_OF_INPUT,
+    complete_through: datetime | None = None,
 ) -> DataFrame:
     """Wait up to 150 seconds for each batch's other file, then declare it ready or timed out."""
-    output_dir = output_dir or new_folder(spark, "pair-wait")
-    declare_complete(spark, output_dir, complete_through)
-    drain(start_pair_wait(stream_table(spark, data_dir, "feed_files"), output_dir))
-    return pair_decisions(spark, output_dir).read()
+    ledger = Ledger(spark, output_dir or new_folder(spark, "pair-wait"), PAIR_DECISIONS)
+    return ledger.catch_up(stream_table(spark, data_dir, "feed_files"), complete_through)
 
 
 def stream_upload_bursts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    complete_through: datetime = END_OF_INPUT,
+    complete_through: datetime | None = None,
 ) -> DataFrame:
     """Collapse a batch's quick succession of uploads into one burst, which triggers one run."""
-    output_dir = output_dir or new_folder(spark, "bursts")
-    declare_complete(spark, output_dir, complete_through)
-    drain(start_bursts(stream_table(spark, data_dir, "feed_files"), output_dir))
-    return read_appended(spark, output_dir, BURSTS)
+    ledger = Ledger(spark, output_dir or new_folder(spark, "bursts"), UPLOAD_BURSTS)
+    return ledger.catch_up(stream_table(spark, data_dir, "feed_files"), complete_through)
 
 
-def _is(feed: Feed) -> Column:
-    return F.col("feed") == feed.name
-
+def first_arrivals(files: DataFrame) -> DataFrame:
+    """Per batch: the earliest ``orders_at`` and ``returns_at``, and its newest ``last_at``."""
+    firsts = [F.min(F.when(_is(feed), F.col("modified_at"))).alias(_at(feed)) for feed in FEEDS]
+    last = F.max("modified_at").alias("last_at")
+    return batched_deliveries(files).groupBy("batch_id").agg(*firsts, last)
 
-def _at(feed: Feed) -> str:
-    return f"{feed.name}_at"
 
+def arrived_in_time() -> Column:
+    """Whether ``first_arrivals`` has both feeds, no further apart than the wait."""
+    return (F.abs(F.col("orders_at") - F.col("returns_at")) <= WAIT).eqNullSafe(True)
 
-def _without_settled(seen: DataFrame, decided: DataFrame) -> DataFrame:
-    """Blank out the arrivals of feeds that an earlier decision covers."""
-    # Batch ids mostly rise with time, so their range lets the scan skip the older decisions.
-    lowest, highest = (seen.agg(bound("batch_id")).scalar() for bound in (F.min, F.max))
-    settled = (
-        decided.where(F.col("batch_id").between(lowest, highest))
-        .join(seen, "batch_id", "left_semi")
-        .groupBy("batch_id")
-        .agg(*[F.max(_at(feed)).alias(feed.name) for feed in FEEDS])
-    )
-    still_open = {_at(feed): F.when(F.col(feed.name).isNull(), F.col(_at(feed))) for feed in FEEDS}
-    return seen.join(settled, "batch_id", "left").withColumns(still_open)
 
+def _decisions(arrivals: DataFrame) -> DataFrame:
+    """One row per ready batch, and one per feed that timed out. Re-uploads decide nothing."""
 
-def _decide(seen: DataFrame) -> DataFrame:
-    """The decisions that are certain by ``checked_at``. Later checks bring the others back."""
-
-    def decision(name: str, status: str, feeds: tuple[Feed, ...]) -> Column:
+    def decision(name: str, status: str, feeds: tuple[Feed, ...], due_at: Column) -> Column:
         times = [F.when(F.lit(feed in feeds), F.col(_at(feed))).alias(_at(feed)) for feed in FEEDS]
-        return F.struct(F.lit(name).alias("feeds"), F.lit(status).alias("status"), *times)
+        labels = F.lit(name).alias("feeds"), F.lit(status).alias("status")
+        return F.struct(*labels, *times, due_at.alias("due_at"))
 
+    ready = [decision("both", "ready", FEEDS, F.greatest(*map(_at, FEEDS)))]
     timeouts = [
-        F.when(
-            seconds_between(_at(feed), "checked_at") > WAIT_SECONDS,
-            decision(feed.name, "timed_out", (feed,)),
-        )
-        for feed in FEEDS
+        decision(feed.name, "timed_out", (feed,), F.col(_at(feed)) + WAIT) for feed in FEEDS
     ]
-    in_time = F.abs(seconds_between(*map(_at, FEEDS))) <= WAIT_SECONDS
-    certain = F.when(in_time, F.array(decision("both", "ready", FEEDS))).otherwise(
-        F.array_compact(F.array(*timeouts))
+    decisions = F.when(arrived_in_time(), F.array(ready)).otherwise(F.array(timeouts))
+    return (
+        arrivals.groupBy("batch_id")
+        .agg(*[F.min(_at(feed)).alias(_at(feed)) for feed in FEEDS])
+        .select("batch_id", F.inline(decisions))
+        .dropna(subset="due_at")
+    )
+
+
+def _burst_pieces(files: DataFrame) -> DataFrame:
+    """A batch's files per period of one wait. No gap within such a period can end a burst."""
+    singles = batched_deliveries(files).select(
+        "batch_id",
+        *[F.col("modified_at").alias(name) for name in ("first_at", "last_at")],
+        *[_is(feed).cast("bigint").alias(f"{feed.name}_files") for feed in FEEDS],
+        F.col("size_bytes").alias("total_bytes"),
     )
-    return seen.select("batch_id", F.inline(certain))
+    return _merge_pieces(singles, period_start("first_at", WAIT))
+
+
+def _bursts(pieces: DataFrame) -> DataFrame:
+    """Join a batch's pieces across gaps of at most the wait. The calendar bounds their number."""
+    in_order = Window.partitionBy("batch_id").orderBy("first_at")
+    after_gap = F.col("first_at") > F.lag("last_at").over(in_order) + WAIT
+    periods = _merge_pieces(pieces, period_start("first_at", WAIT))
+    periods = periods.withColumn("after_gap", after_gap)
+    bursts = _merge_pieces(periods, F.count_if("after_gap").over(in_order))
+    return bursts.withColumn("due_at", F.col("last_at") + WAIT)
+
+
+def _merge_pieces(pieces: DataFrame, group: Column) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("orders_files", "returns_files", "total_bytes")]
+    return (
+        pieces.withColumn("group", group)
+        .groupBy("batch_id", "group")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *totals)
+        .drop("group")
+    )
+
+
+def _is(feed: Feed) -> Column:
+    return F.col("feed") == feed.name
+
+
+def _at(feed: Feed) -> str:
+    return f"{feed.name}_at"
+
+
+PAIR_DECISIONS = Report("pair_decisions", ["batch_id"], first_arrivals, _decisions)
+UPLOAD_BURSTS = Report("upload_bursts", ["batch_id"], _burst_pieces, _bursts)

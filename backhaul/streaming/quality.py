@@ -4,58 +4,64 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.feeds import Feed, stack_feeds
-from backhaul.functions.dates import parse_date, to_zoneless
+from backhaul.functions.dates import parse_date, period_start
 from backhaul.functions.text import is_blank
 from backhaul.sources.tables import stream_feeds
 from backhaul.sources.workspace import new_folder
-from backhaul.streaming.clock import END_OF_INPUT, EVENT_TIME, declare_complete, with_event_time
-from backhaul.streaming.runner import append_to, drain, read_appended
+from backhaul.streaming.ledger import Ledger, Report
 
-QUALITY_WINDOWS = "quality_windows"
-WINDOW_LENGTH = "24 hours"
-WINDOW_STEP = "6 hours"
+WINDOW_LENGTH = timedelta(hours=24)
+WINDOW_STEP = timedelta(hours=6)
 
 
-def start_quality_windows(
-    order_lines: DataFrame,
-    return_lines: DataFrame,
-    output_dir: str,
-    max_delay: timedelta | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Write each feed's rows, missing ids and unreadable dates per window, once it is complete."""
+def line_faults(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
+    """The rows that ``QUALITY_WINDOWS`` counts: each line's feed and time, and what it lacks."""
 
     def faults(lines: DataFrame, feed: Feed) -> DataFrame:
         no_date = parse_date(feed.date_column).isNull().alias("no_date")
         return lines.select("landed_at", is_blank("order_id").alias("no_id"), no_date)
 
-    lines = stack_feeds(order_lines, return_lines, faults)
-    counts = {
-        "n_rows": F.count("*"),
-        "n_no_id": F.count_if("no_id"),
-        "n_no_date": F.count_if("no_date"),
-    }
-    bounds = [to_zoneless(F.col("window")[end]).alias(f"window_{end}") for end in ("start", "end")]
-    windows = (
-        with_event_time(lines, "landed_at", output_dir, max_delay)
-        .groupBy("feed", F.window(EVENT_TIME, WINDOW_LENGTH, WINDOW_STEP))
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .select("feed", *bounds, *counts)
-    )
-    return append_to(windows, output_dir, QUALITY_WINDOWS, every)
+    return stack_feeds(order_lines, return_lines, faults)
 
 
 def stream_feed_quality_windows(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    complete_through: datetime = END_OF_INPUT,
+    complete_through: datetime | None = None,
 ) -> DataFrame:
     """Watch both feeds' volume and errors in 24-hour windows that start every six hours."""
-    output_dir = output_dir or new_folder(spark, "quality-windows")
-    declare_complete(spark, output_dir, complete_through)
-    drain(start_quality_windows(*stream_feeds(spark, data_dir), output_dir))
-    return read_appended(spark, output_dir, QUALITY_WINDOWS)
+    ledger = Ledger(spark, output_dir or new_folder(spark, "quality-windows"), QUALITY_WINDOWS)
+    return ledger.catch_up(line_faults(*stream_feeds(spark, data_dir)), complete_through)
+
+
+def _partial_counts(faults: DataFrame) -> DataFrame:
+    """Lines are counted per step first, so only those counts are repeated for each window."""
+    starts = [F.col("step") - WINDOW_STEP * n for n in range(WINDOW_LENGTH // WINDOW_STEP)]
+    return (
+        faults.groupBy("feed", period_start("landed_at", WINDOW_STEP).alias("step"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("no_id").alias("n_no_id"),
+            F.count_if("no_date").alias("n_no_date"),
+            F.max("landed_at").alias("last_at"),
+        )
+        .withColumn("window_start", F.explode(F.array(starts)))
+        .drop("step")
+    )
+
+
+def _window_counts(partial_counts: DataFrame) -> DataFrame:
+    window_end = (F.col("window_start") + WINDOW_LENGTH).alias("window_end")
+    return (
+        partial_counts.groupBy("feed", "window_start", window_end)
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_no_id", "n_no_date")])
+        .withColumn("due_at", F.col("window_end"))
+    )
+
+
+QUALITY_WINDOWS = Report(
+    "quality_windows", ["feed", "window_start"], _partial_counts, _window_counts
+)

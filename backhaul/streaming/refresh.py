@@ -13,13 +13,15 @@ from backhaul.operators.snapshot import with_headers, with_plain_names
 from backhaul.plans.publishing.snapshot import (
     publish_snapshot,
     read_snapshot,
+    register_snapshot,
     snapshot_store,
     with_typed_extras,
 )
-from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
+from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName
 from backhaul.sources.formats import read_csv
 from backhaul.sources.landing import stream_landing, upload_path
 from backhaul.sources.tables import read_table, stream_table
+from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import new_folder
 from backhaul.streaming.runner import drain, for_each_batch
 
@@ -47,13 +49,12 @@ def start_refresh(
         if not pair.both_exist:
             log.warning("One feed has no file yet; the snapshot stays as it is")
             return
-        label = f"files-{pair.orders.file_id}-{pair.returns.file_id}"
-        if not store.exists() or store.current().label != label:
+        if not _is_published(store, pair):
             orders, returns = (open_file(feed, pair[feed.name]) for feed in FEEDS)
-            publish_snapshot(orders, returns, output_dir, table, label=label)
+            publish_snapshot(orders, returns, output_dir, table, label=_label(pair))
         elif table:
             # The last run may have stopped between writing the rows and naming them.
-            register_table(spark, table, store.current().path)
+            register_snapshot(spark, output_dir, table)
 
     return for_each_batch(newest_pair(files), refresh, output_dir, "refresh", every, "complete")
 
@@ -77,7 +78,10 @@ def start_landing_refresh(
 def stream_refresh_on_arrival(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow the listing, rebuild the snapshot from each newest pair, and return the final one."""
+    """Follow the listing, rebuild the snapshot from each newest pair, and return the final one.
+
+    If the newest pair has no orders, the old snapshot stays stored and no rows are returned.
+    """
     output_dir = output_dir or new_folder(spark, "refresh")
 
     def archived(feed: Feed, file: Row) -> DataFrame:
@@ -85,4 +89,15 @@ def stream_refresh_on_arrival(
         return with_headers(lines.where(F.col("file_id") == file.file_id), feed)
 
     drain(start_refresh(stream_table(spark, data_dir, "feed_files"), archived, output_dir))
-    return with_plain_names(read_snapshot(spark, output_dir, missing_ok=True))
+    snapshot = with_plain_names(read_snapshot(spark, output_dir, missing_ok=True))
+    newest = newest_pair(read_table(spark, data_dir, "feed_files")).first()
+    is_current = _is_published(snapshot_store(spark, output_dir), newest)
+    return snapshot if is_current else snapshot.limit(0)
+
+
+def _label(pair: Row) -> str:
+    return f"files-{pair.orders.file_id}-{pair.returns.file_id}"
+
+
+def _is_published(store: VersionedTable, pair: Row) -> bool:
+    return pair.both_exist and store.exists() and store.current().label == _label(pair)

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from backhaul.errors import LateRowsError
-from backhaul.session import is_local, session_settings, shuffle_partitions
+from backhaul.session import session_settings
 from backhaul.sources.storage import join_path
 
 # State that must be kept for good would outgrow the executors' heaps. A session that sets one of
@@ -16,7 +15,6 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -45,28 +43,14 @@ def for_each_batch(
 
 
 def drain(query: StreamingQuery) -> None:
-    """Wait until a query has ended. Rows that a watermark turned away are an error, not a loss."""
+    """Wait until a query has ended, and raise its error if it failed."""
     query.awaitTermination()
-    late = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if late:
-        raise LateRowsError(
-            "Rows came for a period whose results were already final. They are still in the "
-            "source: run the job into a new output folder to count them."
-        )
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    if is_local(spark):
-        # Every partition opens and commits a state store per micro-batch, even an empty one.
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = join_path(output_dir, "checkpoints", name)
     with session_settings(spark, settings):

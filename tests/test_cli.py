@@ -4,8 +4,7 @@ import pytest
 
 from backhaul.cli import main
 from backhaul.sources.formats import read_csv
-from backhaul.streaming.ingest import INGESTED
-from backhaul.streaming.runner import read_appended
+from backhaul.streaming.ingest import ingested_lines
 from tests.helpers import bag
 
 
@@ -42,7 +41,17 @@ def test_uploaded_files_are_found_by_the_other_routes(spark, inputs, tmp_path, o
     assert main(["watch", *folders, "--table", "watched"]) == 0
     assert spark.table("watched").count() == 2
     assert main(["ingest", *folders]) == 0
-    assert read_appended(spark, out, INGESTED).count() == 3
+    assert ingested_lines(spark, out).read().count() == 3
+    assert main(["crawl", "--root", str(tmp_path / "landing"), "--database", "landed"]) == 0
+    assert spark.table("landed.returns").count() == 1
+
+
+def test_an_upload_is_archived_byte_for_byte(spark, inputs, tmp_path, out):
+    sent = b"\xef\xbb\xbfOrder ID,Customer ID,Order Date\r\nA,Ada,2024-01-01,surplus"
+    (tmp_path / "o.csv").write_bytes(sent)
+    assert main(["upload", *inputs, "--landing-dir", str(tmp_path), "--output-dir", out]) == 0
+    (landed,) = (tmp_path / "orders").glob("orders_*.csv")
+    assert landed.read_bytes() == (tmp_path / "o.csv").read_bytes() == sent
 
 
 def test_a_job_takes_its_parameters_as_options(spark, awkward_dir, out):

@@ -6,16 +6,29 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from backhaul.errors import LateRowsError
 from backhaul.jobs import result_sql
+from backhaul.plans.publishing.snapshot import read_snapshot
 from backhaul.sources.tables import stream_table
 from backhaul.sources.versioned import IncrementalTable
-from backhaul.streaming.batches import BURSTS, start_bursts, stream_pair_wait, stream_upload_bursts
-from backhaul.streaming.ingest import INGESTED, start_ingest
+from backhaul.streaming.batches import (
+    PAIR_DECISIONS,
+    UPLOAD_BURSTS,
+    stream_pair_wait,
+    stream_upload_bursts,
+)
+from backhaul.streaming.ingest import (
+    DECLARED_LINES,
+    ingested_lines,
+    refused_files,
+    start_declared_ingest,
+    start_ingest,
+)
+from backhaul.streaming.ledger import Ledger
 from backhaul.streaming.notices import stream_dedupe_notices
 from backhaul.streaming.orders import stream_match_returns, stream_order_return_status
 from backhaul.streaming.quality import stream_feed_quality_windows
-from backhaul.streaming.refresh import start_landing_refresh
+from backhaul.streaming.ready_batches import BATCH_RECORDS, stream_publish_ready_batches
+from backhaul.streaming.refresh import start_landing_refresh, stream_refresh_on_arrival
 from backhaul.streaming.runner import drain, read_appended
 from backhaul.streaming.runs import stream_run_alerts, stream_run_status
 from tests.helpers import assert_matches_sql, bag
@@ -107,23 +120,83 @@ def test_batches_wait_across_restarts_and_are_decided_once(spark, tmp_path, out)
     assert decided(10_000, *reuploads) == sorted(first_three + later)
 
 
-def test_rows_behind_a_completeness_mark_are_reported(spark, tmp_path, out):
-    stream_upload_bursts(spark, deliver(tmp_path, arrivals((1, "orders", 0))), out, at(1000))
-    with pytest.raises(LateRowsError):
-        stream_upload_bursts(spark, deliver(tmp_path, arrivals((1, "returns", 5))), out, at(2000))
+@pytest.mark.parametrize("job", [*FINAL_BY_CLOCK, stream_publish_ready_batches])
+def test_reruns_after_newer_and_older_rows_equal_a_fresh_run(spark, tmp_path, out, job):
+    tables = awkward_tables(seed=3)
+    if job is stream_publish_ready_batches:
+        deliver(tmp_path, {name: tables.pop(name) for name in ("order_feed", "return_feed")})
+    first, second, third = split_at_random(tables, parts=3)
+
+    job(spark, deliver(tmp_path, first), out)
+    crash_after_first_write(job, spark, deliver(tmp_path, second), out)
+    job(spark, deliver(tmp_path, third), out)
+    written = set(Path(out).rglob("*.parquet"))
+
+    assert_matches_sql(job(spark, str(tmp_path), out), str(tmp_path), result_sql(job))
+    assert set(Path(out).rglob("*.parquet")) == written
+
 
+def test_a_row_behind_a_completeness_mark_corrects_only_its_own_result(spark, tmp_path, out):
+    on_time = arrivals((1, "orders", 0), (2, "orders", 1))
+    stream_pair_wait(spark, deliver(tmp_path, on_time), out, at(1000))
+    late = arrivals((1, "returns", 5), (2, "orders", 6))
+    decided = stream_pair_wait(spark, deliver(tmp_path, late), out, at(2000))
 
-def test_a_running_query_can_close_bursts_by_the_time_of_later_rows(spark, tmp_path, out):
+    assert bag(decided, "batch_id", "status") == bag([(1, "ready"), (2, "timed_out")])
+    entries = Ledger(spark, out, PAIR_DECISIONS).entries.read()
+    assert bag(entries, "batch_id", "status", "change") == bag(
+        [(1, "timed_out", 1), (2, "timed_out", 1), (1, "timed_out", -1), (1, "ready", 1)]
+    )
+
+
+def test_a_running_query_closes_bursts_by_later_rows_and_still_counts_late_ones(
+    spark, tmp_path, out
+):
     data_dir = deliver(tmp_path, arrivals((1, "orders", 0), (1, "returns", 150)))
-    files = stream_table(spark, data_dir, "feed_files")
-    query = start_bursts(files, out, max_delay=timedelta(minutes=1), every="100 milliseconds")
+    ledger, files = Ledger(spark, out, UPLOAD_BURSTS), stream_table(spark, data_dir, "feed_files")
+    query = ledger.start(files, max_delay=timedelta(minutes=1), every="100 milliseconds")
     try:
         query.processAllAvailable()
+        assert ledger.settled().isEmpty()
         deliver(tmp_path, arrivals((2, "orders", 400)))
         query.processAllAvailable()
+        assert bag(ledger.settled().drop("revision")) == bag([(1, at(0), at(150), 1, 1, 20)])
+        deliver(tmp_path, arrivals((1, "orders", -150)))
+        query.processAllAvailable()
     finally:
         query.stop()
-    assert bag(read_appended(spark, out, BURSTS)) == bag([(1, at(0), at(150), 1, 1, 20)])
+    assert bag(ledger.results()) == bag(
+        [(1, at(-150), at(150), 2, 1, 30), (2, at(400), at(400), 1, 0, 10)]
+    )
+
+
+def test_batch_records_name_both_files_or_the_missing_feed(spark, tmp_path, out):
+    files = arrivals((1, "orders", 0), (1, "returns", 9), (2, "returns", 0), (2, "orders", 151))
+    lines = {"order_feed": [(0, 1, NOON, "A", "C", "P", None)]}
+    stream_publish_ready_batches(spark, deliver(tmp_path, files | lines), out)
+    later = arrivals((1, "orders", 900), (3, "orders", 900))
+    stream_publish_ready_batches(spark, deliver(tmp_path, later), out)
+
+    records = Ledger(spark, out, BATCH_RECORDS).results()
+    columns = ["batch_id", "severity", "missing_feed", "orders.object_key", "returns.object_key"]
+    assert bag(records, *columns) == bag(
+        [
+            (1, None, None, "orders_0.csv", "returns_1.csv"),
+            (2, "High", "orders", None, None),
+            (3, "High", "returns", None, None),
+        ]
+    )
+    stored = IncrementalTable(spark, out, "batch_rows").read()
+    assert bag(stored, "batch_id", "order_id") == bag([(1, "A")])
+
+
+def test_a_newest_file_without_orders_returns_nothing_and_keeps_the_snapshot(spark, tmp_path, out):
+    lines = {"order_feed": [(0, 1, NOON, "A", "C", "P", None)]}
+    data_dir = deliver(tmp_path, arrivals((1, "orders", 0), (1, "returns", 0)) | lines)
+    assert stream_refresh_on_arrival(spark, data_dir, out).count() == 1
+    deliver(tmp_path, arrivals((2, "orders", 60)))
+    assert stream_refresh_on_arrival(spark, data_dir, out).isEmpty()
+    assert read_snapshot(spark, out).count() == 1
 
 
 def test_watching_a_landing_zone_reads_names_and_not_contents(spark, tmp_path, out, capsys):
@@ -137,8 +210,8 @@ def test_watching_a_landing_zone_reads_names_and_not_contents(spark, tmp_path, o
 
 def test_each_landed_file_is_ingested_once_and_a_failure_skips_none(spark, tmp_path, out):
     def ingest():
-        drain(start_ingest(spark, str(tmp_path), out))
-        rows = read_appended(spark, out, INGESTED).collect()
+        drain(start_declared_ingest(spark, str(tmp_path), out))
+        rows = read_appended(spark, out, DECLARED_LINES).collect()
         return sorted((Path(row.source_file).name, row.order_id, row.event_date) for row in rows)
 
     (tmp_path / "orders").mkdir()
@@ -153,5 +226,30 @@ def test_each_landed_file_is_ingested_once_and_a_failure_skips_none(spark, tmp_p
     returns.write_text("Return Reason,Order ID,Return Date\nTorn,A,2024-1-2\n")
     with pytest.raises(StreamingQueryException):
         ingest()
-    returns.write_text("Order ID,Return Reason,Return Date\nA,Torn,2024-1-2\n")
+    returns.write_text('Order ID,Return Reason,Return Date\nA,"two\nlines",2024-1-2\n')
     assert ingest() == [*expected, ("returns_1.csv", "A", None)]
+
+
+def test_files_are_loaded_by_their_own_headers_and_refused_ones_block_none(spark, tmp_path, out):
+    def ingest(**texts):
+        (tmp_path / "orders").mkdir(exist_ok=True)
+        for name, text in texts.items():
+            (tmp_path / "orders" / f"orders_{name}.csv").write_text(text, newline="")
+        drain(start_ingest(spark, str(tmp_path), out))
+
+    first = {"plain": 'Order ID,Customer ID,Order Date\r\nA,"two\r\n\nlines",2024-01-02\r\n'}
+    crash_after_first_write(ingest, **first, refused="Order ID,Product ID\nX,P\n")
+    ingest(
+        reordered='\ufeffNote,Order Date,Customer ID,Order ID,Order ID\n"a,""b""",,5" C,B\n\n,,,C'
+    )
+    ingest()
+
+    lines = ingested_lines(spark, out).read().orderBy("order_id")
+    columns = ["order_id", "record_no", "customer_id", "event_date", "extras"]
+    assert lines.select(columns).collect() == [
+        ("A", 1, "two\r\n\nlines", date(2024, 1, 2), []),
+        ("B", 1, '5" C', None, [("Note", 'a,"b"'), ("Order ID", None)]),
+        ("C", 2, None, None, [("Note", None), ("Order ID", None)]),
+    ]
+    ((_, path, missing),) = refused_files(spark, out).read().collect()
+    assert (Path(path).name, missing) == ("orders_refused.csv", ["Customer ID", "Order Date"])
