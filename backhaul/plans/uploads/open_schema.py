@@ -16,39 +16,32 @@ from backhaul.functions.csv_text import field_at
 from backhaul.functions.value_types import STORED_AS, detected_type
 from backhaul.operators.snapshot import STAMP, build_snapshot, with_headers, with_plain_names
 from backhaul.operators.uploads import accepted_files, explode_records
-from backhaul.plans.publishing.snapshot import snapshot_store
+from backhaul.plans.publishing.snapshot import register_snapshot, snapshot_store
 from backhaul.plans.uploads.joining import record_verdicts
 from backhaul.session import run_together
-from backhaul.sources.catalog import TableName, register_table
+from backhaul.sources.catalog import TableName
 from backhaul.sources.tables import read_table
 from backhaul.sources.workspace import materialize, new_folder
 
-MAX_EXTRA_COLUMNS = 500
-OVERFLOW = "other_columns"
 
-
-def open_schema_snapshot(uploads: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS) -> DataFrame:
+def open_schema_snapshot(uploads: DataFrame) -> DataFrame:
     """Join every accepted upload and give each extra header a column of its own.
 
     A column's type is the narrowest that fits its values in all uploads, so one file's ``1.5``
     widens another's ``2`` to a double. A header that Spark could not tell from another column's
-    name gets a numbered suffix. Beyond the ``max_columns`` most used headers, the rest are kept
-    as text in the map ``other_columns``.
+    name gets a numbered suffix.
     """
     spark = uploads.sparkSession
     orders, returns = for_both_feeds(spark, lambda feed: materialize(_records(uploads, feed)))
-    types = _extra_types([orders, returns], max_columns + 1)
+    types = _extra_types([orders, returns])
     joined = build_snapshot(orders, returns, within=["upload_id"])
     fixed = [name for name in joined.columns if name not in (STAMP, *map(_extras, FEEDS))]
 
-    taken = {name.lower() for name in (*fixed, *with_plain_names(joined).columns, OVERFLOW)}
-    headers = sorted(list(types)[:max_columns])
+    taken = {name.lower() for name in (*fixed, *with_plain_names(joined).columns)}
     extras = [
         F.col("_extras")[header].try_cast(STORED_AS[types[header]]).alias(_claim(header, taken))
-        for header in headers
+        for header in sorted(types)
     ]
-    if len(types) > max_columns:
-        extras.append(F.map_filter("_extras", lambda name, _: ~name.isin(headers)).alias(OVERFLOW))
     both = F.map_concat(*[F.coalesce(_extras(feed), F.create_map()) for feed in FEEDS])
     return joined.withColumn("_extras", both).select(*fixed, *extras, STAMP)
 
@@ -69,7 +62,8 @@ def publish_open_schema_snapshot(
     if snapshot.isEmpty():
         return with_plain_names(snapshot)
     name = TableName(database, table)
-    register_table(spark, name, snapshot_store(spark, output_dir).write(snapshot).path)
+    snapshot_store(spark, output_dir).write(snapshot)
+    register_snapshot(spark, output_dir, name)
     return with_plain_names(spark.table(str(name)))
 
 
@@ -90,13 +84,10 @@ def _records(uploads: DataFrame, feed: Feed) -> DataFrame:
     return with_headers(records, feed, keep=["upload_id", _extras(feed)])
 
 
-def _extra_types(records: Iterable[DataFrame], limit: int) -> dict[str, str]:
-    """The detected types of the ``limit`` most used extra headers, most used first."""
+def _extra_types(records: Iterable[DataFrame]) -> dict[str, str]:
+    """The detected type of every extra header, which is one row per column of the snapshot."""
     cells = union_all([rows.select(F.explode(_extras(feed))) for rows, feed in zip(records, FEEDS)])
-    found = cells.groupBy("key").agg(
-        detected_type("value").alias("data_type"), F.count("value").alias("n_filled")
-    )
-    return {row.key: row.data_type for row in found.orderBy(F.desc("n_filled"), "key").take(limit)}
+    return dict(cells.groupBy("key").agg(detected_type("value")).collect())
 
 
 def _claim(header: str, taken: set[str]) -> str:

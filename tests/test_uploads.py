@@ -5,12 +5,15 @@ import io
 import itertools
 import re
 from datetime import date, datetime
+from pathlib import Path
 
 from backhaul.feeds import ORDERS, RETURNS
 from backhaul.operators.uploads import RECORDS_PER_CHUNK
+from backhaul.plans.publishing.snapshot import read_snapshot
 from backhaul.plans.uploads.archive import upload_records
 from backhaul.plans.uploads.joining import join_uploaded_pairs, joined_uploads
 from backhaul.plans.uploads.open_schema import open_schema_snapshot, publish_open_schema_snapshot
+from backhaul.plans.uploads.receipts import archive_and_publish_uploads
 from backhaul.plans.uploads.repair import recover_refused_uploads
 from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
@@ -85,12 +88,28 @@ def test_extra_columns_get_one_type_across_uploads_and_reach_the_catalog(spark,
     )
 
 
-def test_headers_beyond_the_column_limit_are_kept_in_a_map(table):
-    rows = open_schema_snapshot(table("csv_uploads", UPLOADS), max_columns=1).collect()
-    assert {(row.upload_id, row.Price): row.other_columns for row in rows if row.Price} == {
-        (1, 2.0): {"Gift": "true", "Due": "2024-02-29"},
-        (2, 1.5): {"price": "cheap"},
-    }
+def test_every_one_of_very_many_extra_headers_gets_a_typed_column(table):
+    names, values = [f"x{n:03}" for n in range(600)], range(600)
+    orders = f"{ORDER_COLUMNS},{','.join(names)}\nA,C,,{','.join(map(str, values))}"
+    snapshot = open_schema_snapshot(table("csv_uploads", [(1, AT, orders, RETURN_COLUMNS)]))
+    assert snapshot.dtypes[-601:-1] == [(name, "int") for name in names]
+    assert snapshot.first()[-601:-1] == tuple(values)
+
+
+def test_all_uploads_are_archived_and_the_last_good_one_stays_live(spark, tmp_path, out):
+    uploads = [*UPLOADS, (0, AT, ORDER_COLUMNS, RETURN_COLUMNS)]
+    receipts = archive_and_publish_uploads(spark, deliver(tmp_path, {"csv_uploads": uploads}), out)
+    assert sorted(bag(receipts, "upload_id", "outcome", "live_upload_id", "live_rows")) == [
+        (0, "empty", None, None),
+        (1, "written", 1, 1),
+        (2, "written", 2, 2),
+        *[(upload_id, "refused", 2, 2) for upload_id in (3, 4, 5)],
+    ]
+    for upload_id, _, _, text in uploads:
+        landed = Path(out, "landing", "returns", f"returns_20240101_000000_{upload_id}.csv")
+        assert landed.read_bytes() == text.encode()
+    live = bag(read_snapshot(spark, out), "order_id", "Price", "price_2")
+    assert live == bag([("A", 1.5, "cheap"), ("B", None, None)])
 
 
 def test_the_open_snapshot_has_the_rows_of_the_fixed_one(spark, awkward_dir):
