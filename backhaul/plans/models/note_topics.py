@@ -1,34 +1,24 @@
 """Themes in the reasons that customers give for returns.
 
 Most returns carry one of a few stock phrases, and each of those is a topic as it stands. The
-interesting rest are free notes. Their themes are found by k-means on TF-IDF vectors, over the
-distinct notes, so that a note pasted a million times does not become a theme by itself.
+interesting rest are free notes. Their themes are found over the distinct notes, so that a note
+pasted a million times does not become a theme by itself.
 """
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.feeds import LINE_KEY, RETURNS
-from backhaul.frames import literal_frame, union_all
+from backhaul.frames import union_all
 from backhaul.functions.text import blank_to_null, fold_spelling
-from backhaul.operators.clustering import fit_clusters
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import salted_lookup
+from backhaul.operators.themes import find_themes
 from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import materialize, new_folder
 
-VOCABULARY_SIZE = 10_000
-
-# At most this many themes are found. Clusters whose centers have this cosine count as one.
+# The clusters in which the large themes are sought. Any number of smaller ones is found besides.
 THEMES = 8
-SAME_THEME = 0.4
-
-# A theme is named by its leading words, and a note must use one of its key words to belong to it.
-LABEL_WORDS = 5
-KEY_WORDS = 15
 
 # A stock phrase fills at least this share and this number of the returns, so there are at most
 # 1,000 of them. A text that is a few edits away, one per four characters, is a typo of it.
@@ -54,7 +44,7 @@ def spelling_topics(return_lines: DataFrame, n_themes: int = THEMES) -> DataFram
     phrases = [row.spelling for row in stock.orderBy(F.desc("n_rows"), "spelling").collect()]
 
     matched = materialize(spellings.select("spelling", _phrase_meant(phrases).alias("topic")))
-    themes = _note_themes(matched.where(F.col("topic").isNull()).select("spelling"), n_themes)
+    themes = find_themes(matched.where(F.col("topic").isNull()), "spelling", n_themes)
     kinds = ((matched.dropna(), "phrase"), (themes, "theme"))
     return union_all([rows.withColumn("topic_kind", F.lit(kind)) for rows, kind in kinds])
 
@@ -63,7 +53,7 @@ def assign_topics(return_lines: DataFrame, topics: DataFrame) -> DataFrame:
     """One row per return line. Lines without a topic are of the kind ``blank`` or ``other``."""
     fallback = F.when(F.col("spelling").isNull(), "blank").otherwise("other")
     spelt = return_lines.withColumn("spelling", fold_spelling("return_reason"))
-    return lookup(spelt, topics, ["spelling"]).select(
+    return salted_lookup(spelt, topics, ["spelling"]).select(
         *LINE_KEY,
         blank_to_null("order_id").alias("order_id"),
         blank_to_null("return_reason").alias("return_reason"),
@@ -90,52 +80,3 @@ def _phrase_meant(phrases: list[str]) -> Column:
 
     short_enough = F.length("spelling") <= max(map(len, phrases), default=0) + MAX_TYPOS
     return F.when(short_enough, F.get(F.filter(F.lit(phrases).cast("array<string>"), is_close), 0))
-
-
-def _note_themes(notes: DataFrame, n_themes: int) -> DataFrame:
-    tokens = F.regexp_extract_all(F.lower("spelling"), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    worded = notes.withColumn("words", F.filter(tokens, lambda word: ~word.isin(stop_words)))
-    worded = materialize(worded.sortWithinPartitions("spelling"))
-    uses = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    shared = uses.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in shared.take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return literal_frame(notes.sparkSession, [], "spelling string, topic string")
-
-    vectorizer = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-    )
-    points = vectorizer.fit(worded).transform(worded)
-    # Notes with no known word are all the zero vector, and would waste a theme.
-    points = points.where(F.array_size(F.unwrap_udt("counts")["values"]) > 0)
-    model = fit_clusters(points, n_themes, attempts=2)
-
-    key_words = [
-        [vocabulary[i] for i in (-center).argsort(kind="stable")[:KEY_WORDS] if center[i] > 0]
-        for center in _merge_alike(model.clusterCenters(), model.summary.clusterSizes)
-    ]
-    own = F.get(F.lit(key_words).cast("array<array<string>>"), "cluster")
-    return (
-        model.transform(points)
-        .where(F.arrays_overlap("words", own))
-        .select("spelling", F.array_join(F.slice(own, 1, LABEL_WORDS), " ").alias("topic"))
-    )
-
-
-def _merge_alike(centers: list[np.ndarray], sizes: list[int]) -> np.ndarray:
-    """Each cluster's theme as word weights, after joining the clusters that split one theme."""
-    weights = np.array([center * size for center, size in zip(centers, sizes)])
-    theme = np.arange(len(weights))
-    while True:
-        unit = weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(min=1e-12)
-        cosines = np.where(theme[:, None] == theme, 0, unit @ unit.T)
-        first, second = np.unravel_index(cosines.argmax(), cosines.shape)
-        if cosines[first, second] < SAME_THEME:
-            return weights
-        joined = np.isin(theme, theme[[first, second]])
-        weights[joined], theme[joined] = weights[first] + weights[second], theme[first]

@@ -2,6 +2,9 @@
 
 Every file is described by a few measures, and each feed's norm is their median and spread over
 its files. Quartiles give both, so the odd files cannot drag the norm towards themselves.
+
+Usual files vary too much in length for a cut to show in it. Truncation is therefore recognized by
+its traces: a last line that breaks off, or lines that only begin the file sent before.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +12,22 @@ from pyspark.sql import functions as F
 
 from backhaul.feeds import Feed, stack_feeds
 from backhaul.functions.dates import day_of, parse_date
+from backhaul.functions.fingerprints import multiset_fingerprint
 from backhaul.functions.text import blank_to_null, is_blank
 from backhaul.operators.listing import deliveries
+from backhaul.operators.skew import fan_out
 from backhaul.operators.validation import missing_fields
+from backhaul.plans.arrivals.resends import replaced_files
 from backhaul.sources.tables import read_feeds, read_table
 from backhaul.sources.versioned import VersionedTable
 from backhaul.sources.workspace import materialize, new_folder
 
 # A measure is unusual at this many standard deviations from its feed's median.
 THRESHOLD = 4.0
-NO_ROWS = "no_rows"
+
+# A date that breaks off before its last digit.
+_CUT_DATE = r"\A(?:[0-9]{1,4}|[0-9]{4}-[0-9]{0,2}|[0-9]{4}-[0-9]{2}-[0-3]?)\z"
+_FEW_BLANK_DATES = 0.1
 
 # A date is plausible from this many days before its file landed up to that day.
 _PLAUSIBLE_AGE_DAYS = 60
@@ -29,7 +38,7 @@ _QUARTILE_RANGE = 1.349
 
 
 def measure_files(files: DataFrame, order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
-    """Each delivery with its ``n_rows`` and ``measures``: a list of name, value and noise.
+    """Each delivery with its ``n_rows``, ``defects`` and ``measures`` of name, value and noise.
 
     The noise is how far a value would vary by chance in a file of that size, so that one bad line
     in a file of two is not held against it like five hundred in a thousand.
@@ -39,7 +48,7 @@ def measure_files(files: DataFrame, order_lines: DataFrame, return_lines: DataFr
     def measure(name: str, value: Column, noise: Column) -> Column:
         return F.struct(F.lit(name).alias("measure"), value.alias("value"), noise.alias("noise"))
 
-    tallies = stack_feeds(order_lines, return_lines, _tally_lines)
+    tallies = materialize(stack_feeds(order_lines, return_lines, _tally_lines))
     # On the arcsine scale, a share's chance variation depends on the number of rows alone.
     chance = 0.5 / F.sqrt(n_rows)
     faults = [
@@ -51,11 +60,19 @@ def measure_files(files: DataFrame, order_lines: DataFrame, return_lines: DataFr
         measure("size_against_content", F.ln(F.col("size_bytes") / F.col("text_bytes")), chance),
         *faults,
     )
+    defects = F.array(
+        F.when(n_rows.isNull(), "no_rows"),
+        F.when(F.col("ends_mid_line"), "ends_mid_line"),
+        F.when(F.col("previous_file_id").isNotNull(), "cut_copy_of_previous_file"),
+    )
     return (
         deliveries(files)
         .join(tallies, ["feed", "file_id"], "left")
-        .withColumn("measures", F.when(n_rows > 0, measures))
-        .select("file_id", "feed", "object_key", "size_bytes", "n_rows", "measures")
+        .join(_cut_copies(files, tallies, order_lines, return_lines), ["feed", "file_id"], "left")
+        .withColumns(
+            {"measures": F.when(n_rows > 0, measures), "defects": F.array_compact(defects)}
+        )
+        .select("file_id", "feed", "object_key", "size_bytes", "n_rows", "measures", "defects")
         .fillna({"n_rows": 0})
     )
 
@@ -72,9 +89,9 @@ def learn_norms(measured: DataFrame) -> DataFrame:
 
 
 def score_files(measured: DataFrame, norms: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Score files, new ones too, against norms. ``reasons`` lists what is too high or too low.
+    """Score files, new ones too, against norms. ``reasons`` lists defects and odd measures.
 
-    ``anomaly_score`` is a file's greatest deviation. A file without rows is always unusual.
+    ``anomaly_score`` is a file's greatest deviation. A defect counts as one of ``threshold``.
     """
     # Two rows of a few measures each, so this is safe to broadcast.
     entry = F.struct("measure", F.struct("median", "spread"))
@@ -86,8 +103,11 @@ def score_files(measured: DataFrame, norms: DataFrame, threshold: float = THRESH
         reason = F.concat(item["measure"], F.when(z > 0, "_high").otherwise("_low"))
         return F.struct(F.abs(z).alias("score"), reason.alias("reason"))
 
-    empty = F.array(F.struct(F.lit(threshold).alias("score"), F.lit(NO_ROWS).alias("reason")))
-    deviations = F.sort_array(F.coalesce(F.transform("measures", deviation), empty), asc=False)
+    def certain(defect: Column) -> Column:
+        return F.struct(F.lit(threshold).alias("score"), defect.alias("reason"))
+
+    measured_deviations = F.coalesce(F.transform("measures", deviation), F.array())
+    deviations = F.sort_array(F.concat(measured_deviations, F.transform("defects", certain)), False)
     unusual = F.filter("deviations", lambda found: found["score"] >= threshold)
     return (
         measured.join(F.broadcast(by_feed), "feed", "left")
@@ -95,7 +115,9 @@ def score_files(measured: DataFrame, norms: DataFrame, threshold: float = THRESH
         .withColumn("anomaly_score", F.col("deviations")[0]["score"])
         .withColumn("is_unusual", F.array_size(unusual) > 0)
         .withColumn("reasons", blank_to_null(F.array_join(unusual["reason"], ",")))
-        .select(*measured.drop("measures").columns, "anomaly_score", "is_unusual", "reasons")
+        .select(
+            *measured.drop("measures", "defects").columns, "anomaly_score", "is_unusual", "reasons"
+        )
     )
 
 
@@ -109,6 +131,36 @@ def flag_unusual_uploads(
     return score_files(measured, store.replace(learn_norms(measured)))
 
 
+def _cut_copies(
+    files: DataFrame, tallies: DataFrame, order_lines: DataFrame, return_lines: DataFrame
+) -> DataFrame:
+    """Files that end before their batch's previous one, and equal it up to their last line."""
+    ends = tallies.select("feed", "file_id", "last_line")
+    shorter = materialize(
+        replaced_files(files)
+        .join(ends, "file_id")
+        .join(ends.toDF("feed", "previous_file_id", "previous_end"), ["feed", "previous_file_id"])
+        .where(F.col("last_line") < F.col("previous_end"))
+        .withColumn("pair", F.struct("file_id", "previous_file_id"))
+        .withColumn("file_id", F.explode(F.array("file_id", "previous_file_id")))
+    )
+
+    def matching(lines: DataFrame, feed: Feed) -> DataFrame:
+        fields = [F.coalesce(name, F.lit("")) for name in feed.columns]
+        return (
+            fan_out(lines, shorter.where(F.col("feed") == feed.name), "file_id")
+            .where(F.col("line_no") < F.col("last_line"))
+            .groupBy("pair", "file_id")
+            .agg(multiset_fingerprint("line_no", *fields).alias("beginning"))
+            .groupBy("pair", "beginning")
+            .count()
+            .where(F.col("count") == 2)
+            .select("pair.*")
+        )
+
+    return stack_feeds(order_lines, return_lines, matching)
+
+
 def _tally_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file: its rows, the bytes they make as CSV, and the share of them with each fault."""
     n_rows, order_id = F.count("*"), blank_to_null("order_id")
@@ -124,11 +176,17 @@ def _tally_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     }
     line_bytes = sum(F.zeroifnull(F.octet_length(name)) + 1 for name in feed.columns)
     header_bytes = len(",".join(feed.headers.values())) + 1
+    # The date is a line's last field. A blank one is a cut only in a file that has few others.
+    last_date = F.max_by(feed.date_column, "line_no")
+    other_blanks = F.count_if(is_blank(feed.date_column)) - 1
+    lost_date = is_blank(last_date) & (other_blanks <= _FEW_BLANK_DATES * n_rows)
     return (
         lines.withColumn("day", parse_date(feed.date_column))
         .groupBy("file_id")
         .agg(
             n_rows.alias("n_rows"),
+            F.max("line_no").alias("last_line"),
+            (last_date.rlike(_CUT_DATE) | lost_date).alias("ends_mid_line"),
             (F.sum(line_bytes) + header_bytes).alias("text_bytes"),
             F.struct(*[share.alias(name) for name, share in faults.items()]).alias("faults"),
         )

@@ -33,9 +33,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A year of realistic sample data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_dir) -> str:
+    """Ten times as much."""
+    return str(Path(sample_dir).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Small tables full of nulls, ties, repeats and odd text, in two files each."""

@@ -1,5 +1,6 @@
 """The models on held-out data, on planted patterns and on awkward rows. All notes are made up."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -21,6 +22,7 @@ from backhaul.plans.models.return_risk import (
 )
 from backhaul.plans.models.segments import customer_segments, segment_customers
 from backhaul.plans.models.unusual_files import flag_unusual_uploads, measure_files, score_files
+from backhaul.sources.tables import read_table
 from backhaul.sources.versioned import VersionedTable
 from tests.helpers import ask, bag
 from tests.tables import awkward_tables, deliver
@@ -190,6 +192,44 @@ def test_planted_themes_are_recovered_and_typos_join_their_phrase(table):
         assert set(topics[note][1].split()) == set(themes[theme])
 
 
+BATTERY_NOTES = [
+    f"The battery {fault} {moment}"
+    for fault in ("started smoking", "was smoking and swollen", "got swollen")
+    for moment in ("overnight", "while charging", "on my desk", "yesterday")
+]
+
+
+def topics_of(table, reasons: list[str]) -> dict[str, str]:
+    lines = table("return_feed", [(1, n, AT, "A", text, None) for n, text in enumerate(reasons)])
+    topics = assign_topics(lines, spelling_topics(lines)).select("return_reason", "topic")
+    return dict(topics.distinct().collect())
+
+
+def test_a_rare_new_problem_gets_a_theme_among_the_sample_notes(spark, table, large_sample_dir):
+    usual = read_table(spark, large_sample_dir, "return_feed").select("return_reason").toArrow()
+    topics = topics_of(table, usual[0].to_pylist() + BATTERY_NOTES)
+    assert all(topics[note].startswith("battery") for note in BATTERY_NOTES)
+    long_notes = [topic for note, topic in topics.items() if len(note or "") > 60]
+    assert long_notes.count("(other)") < 0.05 * len(long_notes)
+
+
+def test_a_rare_new_problem_gets_a_theme_beside_ten_thousand_commoner_words(table):
+    words = ["".join(letters) for letters in itertools.product("bcdfghjklm", repeat=4)] * 13
+    random.Random(0).shuffle(words)
+    noise = [" ".join(some) for some in itertools.batched(words, 100)]
+    topics = topics_of(table, noise + BATTERY_NOTES)
+    assert all(topics[note].startswith("battery") for note in BATTERY_NOTES)
+    assert {topics[note] for note in noise} == {"(other)"}
+
+
+@pytest.mark.parametrize(
+    "notes", [["lid cracked badly"], ["lid cracked badly", "zip sticks often"]]
+)
+def test_fewer_different_notes_than_clusters_are_accepted(table, notes):
+    topics = topics_of(table, [note + ending for note in notes for ending in ("", "!", "?")])
+    assert all(set(topics[note].split()) == set(note.split()) for note in notes)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_return_gets_one_topic(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -233,6 +273,41 @@ def test_damaged_files_are_flagged_against_stored_norms(spark, table, tmp_path,
     assert [row.reasons for row in sorted(scored.collect())] == list(cases)
 
 
+def test_sample_files_that_are_cut_at_a_random_byte_are_flagged(spark, sample_dir, tmp_path):
+    rng, contents = random.Random(0), defaultdict(list)
+    for line in ask(sample_dir, "SELECT * FROM order_feed ORDER BY file_id, line_no"):
+        contents[line[0]].append(line)
+    files = {file[0]: file for file in ask(sample_dir, "SELECT * FROM feed_files")}
+    cut = rng.sample(sorted(contents), len(contents) // 3)
+    for file_id in cut:
+        whole = contents[file_id]
+        *kept, last = whole[: rng.randint(1, len(whole))]
+        record = ",".join(field or "" for field in last[3:])
+        fields = record[: rng.randrange(1, len(record))].split(",")
+        contents[file_id] = [*kept, (*last[:3], *fields, *[None] * (4 - len(fields)))]
+        files[file_id] = (
+            *files[file_id][:-1], files[file_id][-1] * (len(kept) + 2) // (len(whole) + 1)
+        )
+
+    tables = {"feed_files": files.values(), "order_feed": itertools.chain(*contents.values())}
+    scored = flag_unusual_uploads(spark, deliver(tmp_path, tables)).collect()
+    flagged = {row.file_id for row in scored if "ends_mid_line" in (row.reasons or "")}
+    assert len(flagged & set(cut)) > 0.8 * len(cut)
+    assert len(flagged - set(cut)) < 0.02 * len(contents)
+
+
+def test_a_resend_that_stops_at_a_line_end_is_flagged(spark, tmp_path):
+    sent = {1: "ABCDE", 2: "ABC", 3: "ABCDE", 4: "AXC", 5: "AXC"}
+    files = [(n, 7, "orders", "bucket", "orders.csv", AT, 99) for n in sent]
+    lines = [(n, *line, "C", "P", "2024-05-30") for n in sent for line in zip(range(5), [AT] * 5, sent[n])]
+    scored = flag_unusual_uploads(
+        spark, deliver(tmp_path, {"feed_files": files, "order_feed": lines})
+    )
+    assert bag(
+        scored.where("is_unusual"), "file_id", "reasons"
+    ) == bag([(2, "cut_copy_of_previous_file")])
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_delivery_gets_a_finite_score(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
