@@ -24,7 +24,8 @@ def recovered_dates(order_lines: DataFrame, return_lines: DataFrame) -> DataFram
 
     Whether ``04/03/2024`` is day first or month first is settled per file. The reading wins that
     makes more of the file's values real days, then the one that puts them nearer to their landing,
-    then day first. Layout and date are null where no reading gives a real day.
+    then day first. A value that is no real day in its file's reading gets the other one. Layout and
+    date are null where no reading gives a real day.
     """
 
     def unreadable(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -53,7 +54,7 @@ def recovered_dates(order_lines: DataFrame, return_lines: DataFrame) -> DataFram
     by_habit = F.when(F.col("month_comes_first"), month_first).otherwise(day_first)
     return (
         lookup(readings, habits, ["feed", "file_id"])
-        .withColumn("reading", F.coalesce(year_first, by_habit))
+        .withColumn("reading", F.coalesce(year_first, by_habit, day_first, month_first))
         .select("feed", *LINE_KEY, "date_text", "reading.*")
     )
 

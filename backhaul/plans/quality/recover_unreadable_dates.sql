@@ -22,7 +22,7 @@ habits AS (
 )
 SELECT feed, file_id, line_no, date_text,
        CASE WHEN year_first IS NOT NULL THEN 'year_first'
-            WHEN by_month THEN if(month_first IS NULL, NULL, 'month_first')
+            WHEN month_first IS NOT NULL AND (by_month OR day_first IS NULL) THEN 'month_first'
             WHEN day_first IS NOT NULL THEN 'day_first' END AS layout,
-       coalesce(year_first, if(by_month, month_first, day_first)) AS recovered_date
+       coalesce(year_first, if(layout = 'month_first', month_first, day_first)) AS recovered_date
 FROM readings JOIN habits USING (feed, file_id)

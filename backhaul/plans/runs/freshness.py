@@ -50,7 +50,8 @@ def backward_publishes(
 ) -> DataFrame:
     """Runs that replaced the snapshot with one built from an older file of a feed.
 
-    There is one row per such run and feed. ``stale_until`` is when the next run replaced it. A run
+    There is one row per such run and feed. ``stale_until`` is when a run next published the feed's
+    newest file so far, or a newer one; runs that are just as stale do not end the period. A run
     counts if it succeeded, both its files had landed by then and its orders file has rows.
     """
     order = ["finished_at", "request_id"]
@@ -62,29 +63,26 @@ def backward_publishes(
         .withColumn("file_id", F.col("orders.file_id"))
         .transform(lookup, order_lines.select("file_id").distinct(), ["file_id"], "left_semi")
     )
-    neighbours = scan(
-        runs,
-        keys=[],
-        order=order,
-        previous={"replaced": F.struct("*")},
-        following={"stale_until": F.col("finished_at")},
+    inputs = runs.unpivot(order, [feed.name for feed in FEEDS], "feed", "input")
+    history = scan(
+        inputs.select("feed", *order, "input.*"),
+        ["feed"],
+        order,
+        previous={"replaced": F.struct("request_id", "file_id", "modified_at")},
+        highest={"newest_so_far": F.col("modified_at")},
     )
-    inputs = [
-        F.struct(F.col(name).alias("new"), F.col("replaced")[name].alias("old")).alias(name)
-        for name in (feed.name for feed in FEEDS)
-    ]
-    replaced = F.col("replaced.request_id").alias("replaced_request_id")
-    setback = seconds_between(F.col("input.new.modified_at"), F.col("input.old.modified_at"))
+    caught_up_at = F.when(F.col("modified_at") == F.col("newest_so_far"), F.col("finished_at"))
+    setback = seconds_between("modified_at", F.col("replaced.modified_at"))
     return (
-        neighbours.unpivot([*order, "stale_until", replaced], inputs, "feed", "input")
+        scan(materialize(history), ["feed"], order, following={"stale_until": caught_up_at})
         .where(setback > 0)
         .select(
             "request_id",
             "feed",
-            "input.new.file_id",
+            "file_id",
             "finished_at",
-            "replaced_request_id",
-            F.col("input.old.file_id").alias("replaced_file_id"),
+            F.col("replaced.request_id").alias("replaced_request_id"),
+            F.col("replaced.file_id").alias("replaced_file_id"),
             setback.cast("double").alias("setback_seconds"),
             "stale_until",
         )

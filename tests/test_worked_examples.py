@@ -8,11 +8,18 @@ from backhaul.operators.ranking import latest
 from backhaul.plans.arrivals.pairing import arrival_partners, newest_files
 from backhaul.plans.history.versions import order_versions
 from backhaul.plans.quality.date_repair import recovered_dates
-from backhaul.plans.quality.join_audit import join_counts
+from backhaul.plans.quality.join_audit import join_counts, unmatched_returns
 from backhaul.plans.returns.customers import order_histories, reorders
-from backhaul.plans.returns.products import flag_spikes, weekly_returns
-from backhaul.plans.runs.freshness import backward_publishes
-from backhaul.plans.runs.health import daily_peaks, failures_by_cause, incidents
+from backhaul.plans.returns.products import (
+    flag_spikes,
+    monthly_top_products,
+    return_rates,
+    weekly_returns,
+)
+from backhaul.plans.returns.trends import cohort_curves, reason_cube
+from backhaul.plans.runs.freshness import backward_publishes, publication_delays
+from backhaul.plans.runs.health import daily_peaks, failures_by_cause, incidents, run_health
+from backhaul.plans.runs.status_board import status_board
 from tests.helpers import bag
 
 
@@ -101,6 +108,8 @@ def test_ambiguous_dates_follow_their_file(table):
         {"03/04/2024": date(2024, 3, 4), "3/13/2024": date(2024, 3, 13)},
         {"04/12/2024": date(2024, 4, 12)},
         {" 2024-3-4 10:15:00": date(2024, 3, 4), "20240304": date(2024, 3, 4)},
+        {"13/03/2024": date(2024, 3, 13), "03/12/2024": date(2024, 12, 3)}
+        | {"14/03/2024": date(2024, 3, 14), "03/15/2024": date(2024, 3, 15)},
         {"2024-02-30": None, "soon": None},
     ]
     cases = [(n, text, day) for n, file in enumerate(files) for text, day in file.items()]
@@ -167,3 +176,97 @@ def test_a_slow_run_on_an_older_file_turns_the_snapshot_back(table, polls):
         table("order_feed", [(n, 1, at(0), "A", "C", "P", None) for n in (0, 1)]),
     )
     assert found.collect() == [(0, "orders", 0, at(9), 1, 1, 300.0, None)]
+
+
+@pytest.fixture
+def replayed_runs(table, polls):
+    """Requests, polls and files of runs on the new orders file, the old one twice, the new."""
+    landed = [("orders", 0), ("orders", 5), ("returns", 0), ("returns", 700)]
+    files = [(n, None, feed, "in", f"{feed}_{n}", at(t), 9) for n, (feed, t) in enumerate(landed)]
+    runs = {10: 1, 20: 0, 30: 0, 600: 1}
+    requests = [
+        (t, at(5), "in", "in", f"orders_{n}", "returns_2", None, None) for t, n in runs.items()
+    ]
+    ends = polls(*[(minute, "SUCCEEDED", minute, None) for minute in runs])
+    return table("run_requests", requests), ends, table("feed_files", files)
+
+
+def test_the_snapshot_stays_stale_until_a_run_catches_up(table, replayed_runs):
+    lines = table("order_feed", [(n, 1, at(0), "A", "C", "P", None) for n in (0, 1)])
+    found = backward_publishes(*replayed_runs, lines)
+    assert bag(found, "request_id", "stale_until") == bag([(20, at(600))])
+
+
+def test_a_delivery_waits_for_the_first_success_that_names_it(replayed_runs):
+    assert bag(publication_delays(*replayed_runs), "file_id", "n_requests", "delay_seconds") == bag(
+        [(0, 2, 1200.0), (1, 2, 300.0), (2, 4, 600.0), (3, 0, None)]
+    )
+
+
+@pytest.fixture
+def small_shop(feeds):
+    """Three orders, of which A is sent twice and comes back twice, and B comes back once."""
+    orders = [("A", "Ann", "Hat", "2024-01-01")] * 2
+    orders += [("B", "Bo", "Hat", "2024-01-07"), ("C", "Bo", "Cap", "2024-01-08")]
+    returns = [
+        ("A", "Torn", "2024-01-08"), ("A", " TORN", "2024-02-01"), ("B", "Late", "2024-01-15")
+    ]
+    return feeds(orders, [*returns, ("0c ", "Late", None), ("Z", "Late", None), ("", "Late", None)])
+
+
+def test_the_cube_counts_joined_rows_and_distinct_orders(small_shop):
+    cube = {tuple(row[1:4]): tuple(row[4:]) for row in reason_cube(*small_shop).collect()}
+    assert cube[None, None, None] == cube["Hat", None, None] == (5, 2)
+    assert cube[None, None, "torn"] == (4, 1)
+    assert cube["Hat", "2024-01", None] == (3, 2)
+    assert len(cube) == 16
+
+
+def test_an_order_counts_once_in_rates_and_monthly_rankings(small_shop):
+    assert bag(return_rates(*small_shop)) == bag([("Hat", 2, 2, 2, 1.0), ("Cap", 1, 0, 1, 0.0)])
+    assert bag(monthly_top_products(*small_shop)) == bag(
+        [("2024-01", 1, "Hat", 2, "Late"), ("2024-02", 1, "Hat", 1, " TORN")]
+    )
+
+
+def test_a_cohort_counts_a_return_from_the_horizon_that_reaches_it(small_shop):
+    curves = cohort_curves(*small_shop).where("within_days <= 14")
+    assert bag(curves, "order_week", "within_days", "n_orders", "return_rate") == bag(
+        [
+            (date(2024, 1, 1), 7, 2, 0.5),
+            (date(2024, 1, 1), 14, 2, 1.0),
+            (date(2024, 1, 8), 7, 1, 0.0),
+            (date(2024, 1, 8), 14, 1, 0.0),
+        ]
+    )
+
+
+def test_orphans_are_told_apart_by_cause(small_shop):
+    assert bag(unmatched_returns(*small_shop), "order_id", "cause", "suggested_order_id") == bag(
+        [("0c ", "misspelt", "C"), ("Z", "unknown_order", None), (None, "no_id", None)]
+    )
+
+
+def test_daily_health_times_only_the_runs_that_ended(polls):
+    starts = [(run, "RUNNING", 0, None) for run in range(4)]
+    ends = [(0, "SUCCEEDED", 1, None), (1, "FAILED", 2, None), (2, "SUCCEEDED", 9, None)]
+    health = run_health(polls(*starts, *ends)).collect()
+    assert health == [("job", date(2024, 5, 1), 4, 2, 1, 1, 120.0, 540.0)]
+
+
+def test_the_board_shows_executions_that_will_never_report(table, polls):
+    names = {1: ["start", "wait_job"], 2: ["start"], 3: ["start", "notify_success"], 4: ["start"]}
+    steps = [(run, n, name, at(n), None) for run in names for n, name in enumerate(names[run])]
+    states = [(1, "STOPPED", 1), (1, None, 2), (2, "FAILED", 1), (3, "FAILED", 1)]
+    board = status_board(
+        table("run_requests", [(0, at(0), *[None] * 6)]),
+        table("workflow_steps", steps * 2),
+        polls(*[(*state, None) for state in states]),
+    )
+    assert sorted(bag(board, "request_id", "status", "job_waits", "elapsed_seconds")) == [
+        (0, "not_started", 0, None),
+        (1, "stuck", 1, 60.0),
+        (2, "unreported", 0, 0.0),
+        (3, "succeeded", 0, 60.0),
+        (4, "running", 0, 0.0),
+    ]
