@@ -1,8 +1,6 @@
 """Comparing results, and looking at query plans."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,9 +49,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on ``rows``, as adaptive execution finally ran it."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -16,12 +16,26 @@ STORING = [name for name in STATED if "output_dir" in inspect.signature(JOBS[nam
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written, of which a job's result often shows only a scan."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noted))
+    return plans
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, request, name, folder):
+def test_job_returns_what_its_sql_states(spark, request, written_plans, name, folder):
     data_dir = request.getfixturevalue(folder)
     result = JOBS[name](spark, data_dir)
-    assert not UNSCALABLE.search(plan_of(result))
+    assert not any(map(UNSCALABLE.search, [*written_plans, plan_of(result)]))
     assert_matches_sql(result, data_dir, result_sql(JOBS[name]))
 
 
