@@ -12,7 +12,9 @@ from backhaul.frames import literal_frame
 from backhaul.llm import queries
 
 # Names that the operators use for their own results and working columns.
-CLASHING = "Score row key cell bits range shard slot weight words length ids place lane _0 a.b`c".split()
+CLASHING = (
+    "Score row key cell bits range shard slot weight words length ids place lane _0 a.b`c".split()
+)
 
 SYLLABLES = {
     "en": "th he in er an ing wh ou",
@@ -31,13 +33,17 @@ def odd_rows() -> list[tuple]:
     """Nulls, blanks, repeated rows, a repeated id, other scripts and a text longer than a batch."""
     texts = [None, "", " \n\t", "?!", "a", "\0", "İǅ \U0001f4e6 漢字 é", "x" * 5000]
     rows = [*enumerate(texts), (-7, prose(0, 120_000)), (2**63 - 1, prose(1, 30))]
-    return rows + [(None, prose(2, 30)), (None, None), (20, prose(3, 30))] * 2 + [(20, prose(4, 30))]
+    return rows + [
+        (None, prose(2, 30)), (None, None), (20, prose(3, 30))
+    ] * 2 + [(20, prose(4, 30))]
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Rows of id and text, with extra columns that must not get in the way."""
     docs = literal_frame(spark, rows, "doc_id long, text string")
-    return docs.select("*", *[F.nullif(F.col("doc_id") % 3, F.lit(1)).alias(name) for name in CLASHING])
+    return docs.select(
+        "*", *[F.nullif(F.col("doc_id") % 3, F.lit(1)).alias(name) for name in CLASHING]
+    )
 
 
 def assert_matches_own_sql(query, spark: SparkSession, data_dir: str) -> None:

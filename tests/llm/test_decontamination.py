@@ -31,7 +31,9 @@ def assert_matches_plain_search(spark, rows, items, window) -> None:
                     quoted |= item_ids - {None}
         expected.append((doc_id, len(words), len(hit), tuple(sorted(hit)), tuple(sorted(quoted))))
 
-    found = find_contamination(documents(spark, rows), literal_frame(spark, items, ITEM_SCHEMA), window)
+    found = find_contamination(
+        documents(spark, rows), literal_frame(spark, items, ITEM_SCHEMA), window
+    )
     actual = [
         (*counts, tuple(word for span in spans for word in range(*span)), tuple(item_ids))
         for *counts, spans, item_ids in found.collect()
@@ -44,7 +46,9 @@ def test_overlapping_short_and_edge_windows_over_a_tiny_vocabulary(spark):
 
     def texts(count, shortest, longest):
         sizes = [rng.randint(shortest, longest) for _ in range(count)]
-        return list(enumerate(", ".join(rng.choices(["a", "A", "b", "é", "É"], k=n)) for n in sizes))
+        return list(
+            enumerate(", ".join(rng.choices(["a", "A", "b", "é", "É"], k=n)) for n in sizes)
+        )
 
     assert_matches_plain_search(spark, texts(300, 0, 30), [*texts(12, 3, 9), (99, "É é")], window=5)
 

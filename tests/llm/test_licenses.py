@@ -71,7 +71,9 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
 def test_the_filters_lose_no_passage_that_a_plain_cosine_accepts(spark):
     rng, vocabulary = random.Random(0), ["a", "bb", "ccc", "dddd", "eeeee", "ffffff"]
     templates = [(f"L{n}", " ".join(rng.choices(vocabulary, k=5))) for n in range(4)]
-    texts = [" ".join(rng.choices([*vocabulary, "x", "y"], k=rng.randint(1, 9))) for _ in range(400)]
+    texts = [
+        " ".join(rng.choices([*vocabulary, "x", "y"], k=rng.randint(1, 9))) for _ in range(400)
+    ]
 
     def unit(text):
         weights = {

@@ -19,12 +19,15 @@ from tests.llm.corpus import assert_matches_own_sql, documents, odd_rows, prose
 def all_pairs(rows, width, percent):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))
+        }
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (a, first), (b, second) in combinations(sets, 2):
-        if None not in (a, b) and first and 100 * len(first & second) >= percent * len(first | second):
+        is_similar = first and 100 * len(first & second) >= percent * len(first | second)
+        if is_similar and None not in (a, b):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
     return [(n, len(own), min(groups[n]), n == min(groups[n])) for n, own in sets]
@@ -58,7 +61,9 @@ def test_no_link_is_lost_in_a_crowd_that_spans_many_blocks(spark):
     rows = list(enumerate(rng.sample(texts, len(texts))))
     expected = all_pairs(rows, 3, 85)
     assert 10 < sum(kept for *_, kept in expected) < 20
-    assert bag(group_near_duplicates(documents(spark, rows), 3, 85, block_words=2500)) == bag(expected)
+    assert bag(
+        group_near_duplicates(documents(spark, rows), 3, 85, block_words=2500)
+    ) == bag(expected)
 
 
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
