@@ -47,7 +47,7 @@ _STEEPNESS = 4.0
 
 
 class Vote(NamedTuple):
-    """Candidates, and a column of weights for each pair of them in the order of ``combinations``."""
+    """Candidates, and a column of weights for each pair in the order of ``combinations``."""
 
     candidates: list[str]
     machines: np.ndarray
@@ -61,7 +61,8 @@ class Vote(NamedTuple):
         leads[:, second, first] = -leads[:, first, second]
         confidence = sigmoid(_STEEPNESS * leads.min(axis=2))
         winners = ((leads > 0).sum(axis=2) + confidence).argmax(axis=1)
-        return np.array(self.candidates, object)[winners], confidence[np.arange(len(winners)), winners]
+        names = np.array(self.candidates, object)
+        return names[winners], confidence[np.arange(len(winners)), winners]
 
 
 class LanguageModel(NamedTuple):
@@ -119,7 +120,9 @@ def fit_languages(
     weights = [b""] * len(votes)
     for machine in sorted(fitted.collect()):
         weights[machine.vote] += machine.weights
-    between, *within = (np.frombuffer(own, np.float32).reshape(-1, 1 << _FEATURE_BITS).T for own in weights)
+    between, *within = (
+        np.frombuffer(own, np.float32).reshape(-1, 1 << _FEATURE_BITS).T for own in weights
+    )
     return LanguageModel(
         Vote(list(members), between),
         {family: Vote(members[family], machines) for family, machines in zip(members, within)},

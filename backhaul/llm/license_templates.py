@@ -12,7 +12,9 @@ _NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "CC-BY-NC-4.0": [
+        "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"
+    ],
     "CC-BY-NC-ND-4.0": [
         "CC BY-NC-ND 4.0",
         "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International",
@@ -21,7 +23,9 @@ _NAMES = {
         "CC BY-NC-SA 4.0",
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",
     ],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"],
+    "CC-BY-ND-4.0": [
+        "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"
+    ],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
@@ -34,7 +38,9 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
 }
 
-_STATEMENTS = ["{}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}"]
+_STATEMENTS = [
+    "{}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}"
+]
 
 _GNU_HEADER = (
     "you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
@@ -83,8 +89,9 @@ _QUOTATIONS = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
-        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons"
-        " to whom the Software is furnished to do so, subject to the following conditions",
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+        " persons to whom the Software is furnished to do so, subject to the following"
+        " conditions",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),

@@ -39,11 +39,11 @@ def scan_licenses(
 
     ``templates`` are pairs of licence and text. A passage takes the template with the highest
     cosine, if that reaches ``threshold`` with more than one term. Of a file's matches, any grant
-    beats "all rights reserved", and then the weightiest wins; ties go to the name that sorts last. The result has
-    ``doc_id``, ``path``, ``license``, ``similarity``, ``license_path`` (the file that states it)
-    and ``origin``: ``header``, ``license_file`` or ``inherited``. All four are null if nothing
-    applies. A licence file that matches no template is ``NOASSERTION``, and so is what inherits
-    from it. Paths are split at ``/``; in a table of many projects they start with the project.
+    beats "all rights reserved", and then the weightiest wins; ties go to the name that sorts last.
+    The result has ``doc_id``, ``path``, ``license``, ``similarity``, ``license_path`` (the file
+    that states it) and ``origin``: ``header``, ``license_file`` or ``inherited``. All four are null
+    if nothing applies. A licence file that matches no template is ``NOASSERTION``, and so is what
+    inherits from it. Paths are split at ``/``; with many projects, they start with the project.
 
     A null or empty text has no notice, and a null path no ancestors. Texts of any length are read
     whole. Rows with the same id and path, null or not, each get the best match of any of them.
@@ -52,12 +52,14 @@ def scan_licenses(
     index = _TemplateIndex.of(files.sparkSession, templates, threshold)
     notices = materialize(_best_notices(files, index, threshold))
     is_license_file = F.col("path").rlike(_LICENSE_FILE) & ~F.col("path").rlike(_SOURCE_FILE)
-    unrecognized = _notice(F.lit(False), F.lit(0.0), F.lit(UNRECOGNIZED), F.lit(None).cast("double"))
+    unrecognized = _notice(
+        F.lit(False), F.lit(0.0), F.lit(UNRECOGNIZED), F.lit(None).cast("double")
+    )
     folders = F.array_remove(F.split(F.regexp_replace("path", "[^/]+$", ""), "/"), "")
+    file = ["doc_id", "path"]
     listed = materialize(
-        lookup(files.select("doc_id", "path"), notices, ["doc_id", "path"], match_nulls=True).select(
-            "doc_id",
-            "path",
+        lookup(files.select(file), notices, file, match_nulls=True).select(
+            *file,
             folders.alias("directory"),
             is_license_file.alias("is_license_file"),
             F.coalesce("notice", F.when(is_license_file, unrecognized)).alias("own"),
@@ -71,7 +73,7 @@ def scan_licenses(
     return (
         lookup(listed, _inherited_notices(listed), ["directory"])
         .withColumns({"notice": F.coalesce("own", "inherited"), "origin": origin})
-        .select("doc_id", "path", "notice.license", "notice.similarity", "notice.license_path", "origin")
+        .select(*file, "notice.license", "notice.similarity", "notice.license_path", "origin")
     )
 
 
@@ -107,7 +109,9 @@ class _TemplateIndex(NamedTuple):
                     cues.add(term)
         return cls(
             literal_frame(spark, idf.items(), "term string, idf double"),
-            literal_frame(spark, postings, "term string, template int, license string, unit double"),
+            literal_frame(
+                spark, postings, "term string, template int, license string, unit double"
+            ),
             unknown_idf,
             sorted(idf),
             sorted(cues),
@@ -198,7 +202,8 @@ def _inherited_notices(listed: DataFrame) -> DataFrame:
     )
     depths = F.sequence(F.lit(0), F.size("directory"))
     ancestors = F.transform(depths, lambda depth: F.slice("directory", 1, depth))
-    lineage = listed.select("directory").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
+    directories = listed.select("directory").dropna().distinct()
+    lineage = directories.withColumn("ancestor", F.explode(ancestors))
     return (
         lookup(lineage, stated, ["ancestor"], "inner")
         .groupBy("directory")

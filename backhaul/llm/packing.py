@@ -33,10 +33,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     columns are kept but any old ``sequence_id`` or ``offset``. A piece whose length is null or out
     of range gets null for both. An empty table gives no rows.
     """
-    kept = [column(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
+    kept = [
+        column(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")
+    ]
     hashable = [column(name) for name, data_type in pieces.dtypes if "map<" not in data_type]
     drawn = pieces.select(
-        F.struct(*kept).alias("row"), F.col("length").cast("long"), F.xxhash64(*hashable).alias("draw")
+        F.struct(*kept).alias("row"),
+        F.col("length").cast("long"),
+        F.xxhash64(*hashable).alias("draw"),
     )
     # Lanes spread a length that most pieces share, such as that of a full piece, over all tasks.
     lane = F.pmod("draw", shuffle_partitions(pieces.sparkSession))
@@ -66,7 +70,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its joined ``ids``, and its ``doc_ids`` with their ``offsets``."""
+    """One row per ``sequence_id``: its joined ``ids``, its ``doc_ids`` and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.dropna(subset="sequence_id")
@@ -74,7 +78,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -129,7 +135,8 @@ def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...
     for pattern, copies in best_two_fit(counts, capacity):
         offset = 0
         for length, each in sorted(pattern.items(), reverse=True):
-            yield length, placed[length], placed[length] + each * copies, first_sequence, each, offset
+            first = placed[length]
             placed[length] += each * copies
+            yield length, first, placed[length], first_sequence, each, offset
             offset += length * each
         first_sequence += copies

@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Besag, 1975; Salazar et al., ACL 2020).
 
-A small network predicts each token, which it does not see, from the tokens on both sides. The sum of
-these conditional log-probabilities says how much a document resembles the corpus. The softmax is
+A small network predicts each token, which it does not see, from the tokens on both sides. The sum
+of these conditional log-probabilities says how much a document resembles the corpus. The softmax is
 factored into a frequency class and a word within that class, so it is exact and still cheap.
 
 The whole corpus trains the network. In each of a few phases every task continues from the same
@@ -52,7 +52,7 @@ class Vocabulary(NamedTuple):
 
     def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The number of every token, and those of its neighbours within the same text."""
-        numbers = pc.index_in(words.values, self.tokens).fill_null(-1).to_numpy().astype(np.intp) + 1
+        numbers = pc.index_in(words.values, self.tokens).fill_null(-1).to_numpy() + 1
         reach, edge = np.abs(NEIGHBOURS).max(), len(self.counts)
         places = np.arange(len(numbers)) + reach * (rows_of(words.counts) + 1)
         padded = np.full(len(numbers) + reach * (len(words.counts) + 1), edge)
@@ -145,7 +145,8 @@ class WindowNetwork:
         """Interleaved sets of places, each ordered by the class of its tokens."""
         n_steps = -(-len(targets) // _TOKENS_PER_STEP)
         for first in range(n_steps):
-            yield first + n_steps * np.argsort(self.class_of[targets[first::n_steps]], kind="stable")
+            classes = self.class_of[targets[first::n_steps]]
+            yield first + n_steps * np.argsort(classes, kind="stable")
 
     def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         context = self.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
@@ -157,7 +158,8 @@ class WindowNetwork:
         yield slice(None), self.class_output, self.class_prior, classes
         bounds = offsets_of(np.bincount(classes, minlength=len(self.members))).tolist()
         for members, rows in zip(self.members, map(slice, bounds, bounds[1:])):
-            yield rows, self.token_output[members], self.token_prior[members], targets[rows] - members.start
+            chosen = targets[rows] - members.start
+            yield rows, self.token_output[members], self.token_prior[members], chosen
 
 
 def fit_window_network(
@@ -179,7 +181,7 @@ def fit_window_network(
 def score_pseudo_likelihood(
     docs: DataFrame, network: WindowNetwork, keep: list[str] | None = None
 ) -> DataFrame:
-    """Add ``n_tokens``, their summed ``log_likelihood`` and the ``perplexity`` of the whole ``text``.
+    """Add the whole text's ``n_tokens``, their summed ``log_likelihood`` and ``perplexity``.
 
     Tokens are lower-cased runs of letters and digits, and runs of punctuation. A null or blank text
     has none, so its log-likelihood is 0 and its perplexity null. The new columns replace any of
@@ -228,8 +230,8 @@ def _train_phase(network: WindowNetwork, texts: DataFrame) -> WindowNetwork:
 
     schema = "block long, seen long, weights binary"
     blocks = texts.mapInArrow(train, schema).repartition("block").mapInArrow(_average, schema)
-    weights = b"".join(block.weights for block in sorted(blocks.collect()))
-    return WindowNetwork(network.vocabulary, np.frombuffer(weights, np.float32)) if weights else network
+    weights = np.frombuffer(b"".join(row.weights for row in sorted(blocks.collect())), np.float32)
+    return WindowNetwork(network.vocabulary, weights) if len(weights) else network
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +240,8 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, tokens, weights in zip(*batch.to_pydict().values()):
             seen[block] = seen.get(block, 0) + tokens
-            sums[block] = sums.get(block, 0) + tokens * np.frombuffer(weights, np.float32).astype(float)
+            values = np.frombuffer(weights, np.float32).astype(float)
+            sums[block] = sums.get(block, 0) + tokens * values
     if sums:
         yield _weight_blocks(sums, seen.values(), [sums[block] / seen[block] for block in sums])
 
@@ -248,7 +251,9 @@ def _weight_blocks(blocks: Iterable, seen: Iterable, weights: Iterable) -> pa.Re
     return pa.record_batch([list(blocks), list(seen), packed], ["block", "seen", "weights"])
 
 
-def _odds(hidden: np.ndarray, output: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _odds(
+    hidden: np.ndarray, output: np.ndarray, prior: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """A softmax before its division, and the sums to divide by."""
     logits = hidden @ output.T
     logits += prior

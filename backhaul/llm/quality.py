@@ -1,8 +1,8 @@
 """Document quality from a byte-level convolutional network.
 
 A text is covered by overlapping chunks of bytes. Learned filters slide over each chunk's byte
-embeddings and are max-pooled, a dense layer turns that into the chunk's logit, and the mean logit of
-all chunks gives the document's probability. No tokenizer or language is assumed.
+embeddings and are max-pooled, a dense layer turns that into the chunk's logit, and the mean logit
+of all chunks gives the document's probability. No tokenizer or language is assumed.
 """
 
 from typing import NamedTuple
@@ -133,7 +133,8 @@ def train_network(texts: pa.Array, is_good: np.ndarray, steps: int = _STEPS) ->
         picked = random.choice(len(texts), _TEXTS_PER_STEP, p=chances / chances.sum())
         owners = np.repeat(picked, _CHUNKS_PER_TEXT)
         some = offsets_of(chunks.counts)[owners] + random.integers(chunks.counts[owners])
-        optimizer.step(model.gradients(chunks.read(some), is_good[picked]), _RATE * (1 - step / steps))
+        gradients = model.gradients(chunks.read(some), is_good[picked])
+        optimizer.step(gradients, _RATE * (1 - step / steps))
     return model
 
 

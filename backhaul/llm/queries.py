@@ -89,7 +89,7 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of every document lie in ten-word windows of which benchmark items."""
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
@@ -102,7 +102,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences, and its ids' checksum."""
     pieces = sequence_pieces(_texts(spark, data_dir), tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
@@ -130,4 +132,6 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

@@ -100,7 +100,8 @@ class ShardIndex:
         self.row_weights = rows["weights"].combine_chunks().flatten().to_numpy()
 
         by_term = np.argsort(self.row_terms, kind="stable")
-        self.list_rows, self.list_weights = rows_of(self.row_sizes)[by_term], self.row_weights[by_term]
+        self.list_rows = rows_of(self.row_sizes)[by_term]
+        self.list_weights = self.row_weights[by_term]
         self.list_starts = offsets_of(np.bincount(self.row_terms))
         self.highest = np.maximum.reduceat(self.list_weights, self.list_starts[:-1])
         self.lowest = np.minimum.reduceat(self.list_weights, self.list_starts[:-1])

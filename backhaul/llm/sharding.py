@@ -53,7 +53,9 @@ def shard_by_bytes(
     ranges_per_shard = math.ceil(2 * shuffle_partitions(rows.sparkSession) / shards)
     sort_key = F.concat(_sortable(key), _sortable(tiebreak)).alias("key")
     sizes = materialize(rows.select(sort_key, F.coalesce(size, F.lit(0)).alias("size")))
-    splitters = find_splitters(sizes, shards * ranges_per_shard, min(tolerance * ranges_per_shard, 1))
+    splitters = find_splitters(
+        sizes, shards * ranges_per_shard, min(tolerance * ranges_per_shard, 1)
+    )
 
     kept = [column(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     rows_below = _literal_list([0, *(cut.rows_below for cut in splitters)]).cast("array<long>")

@@ -88,7 +88,9 @@ def hash_words(words: pa.Array) -> np.ndarray:
     long = np.flatnonzero(sizes > 8)
     further = (sizes[long] - 1) // 8
     owners, skipped = np.repeat(long, further), 8 * places_in(further, 1)
-    hashes[long] += row_sums(lane_hashes(starts[owners] + skipped, sizes[owners] - skipped), further)
+    hashes[long] += row_sums(
+        lane_hashes(starts[owners] + skipped, sizes[owners] - skipped), further
+    )
     return hashes
 
 

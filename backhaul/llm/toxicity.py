@@ -45,7 +45,7 @@ _STEPS, _RATE, _WEIGHT_DECAY = 300, 0.2, 1e-8
 
 
 class ToxicityModel(NamedTuple):
-    """The embeddings of the hash ``buckets`` that have one, all others being zero, and the softmax."""
+    """The embeddings of some hash ``buckets``, all others being zero, and the softmax layer."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -63,7 +63,7 @@ class ToxicityModel(NamedTuple):
         return self.softmax(totals / (row_sums(sizes[numbers], words.counts) + _NEUTRAL_SUBWORDS))
 
     def margins(self) -> np.ndarray:
-        """Each embedding's toxic logit less its clean one. Both are linear, so they average alike."""
+        """Each embedding's toxic logit less its clean one. Being linear, these average too."""
         return self.embeddings @ (self.output[1] - self.output[0])
 
     def softmax(self, mean_margins: np.ndarray) -> np.ndarray:
@@ -75,7 +75,9 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_BYTES
 ) -> ToxicityModel:
     """Learn from a ``labelled_sample`` within the two bounds; the ``label`` 1 marks toxic texts."""
-    return train_embeddings(*collect_examples(labelled_sample(docs, labels, max_examples, max_bytes)))
+    return train_embeddings(
+        *collect_examples(labelled_sample(docs, labels, max_examples, max_bytes))
+    )
 
 
 def score_toxicity(
@@ -112,8 +114,9 @@ def train_embeddings(texts: pa.Array, is_toxic: np.ndarray, steps: int = _STEPS)
         predicted = model.softmax(row_sums(model.margins()[rows] * shares, sizes))
         errors = (predicted - is_toxic) / len(texts)
         at_margins = np.bincount(rows, np.repeat(errors, sizes) * shares, len(buckets))
+        direction = model.output[1] - model.output[0]
         gradients = [
-            np.outer(at_margins, model.output[1] - model.output[0]) + _WEIGHT_DECAY * model.embeddings,
+            np.outer(at_margins, direction) + _WEIGHT_DECAY * model.embeddings,
             np.outer([-1, 1], at_margins @ model.embeddings) + _WEIGHT_DECAY * model.output,
             np.array([-1, 1]) * errors.sum(),
         ]
@@ -134,7 +137,8 @@ def _telling_buckets(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     seen, totals = np.flatnonzero(uses[1]), uses.sum(axis=1) + 1
     expected = np.outer(totals / totals.sum(), uses[:, seen].sum(axis=0))
     rates = np.maximum(uses[:, seen], 0.5) / expected
-    evidence = 2 * (uses[:, seen] * np.log(rates)).sum(axis=0) * (rates[1] >= _LEAST_LIFT * rates[0])
+    evidence = 2 * (uses[:, seen] * np.log(rates)).sum(axis=0)
+    evidence[rates[1] < _LEAST_LIFT * rates[0]] = 0
     wanted = np.clip((evidence >= _LEAST_EVIDENCE).sum(), _FEWEST_EMBEDDINGS, _MOST_EMBEDDINGS)
     return seen[np.argsort(-evidence, kind="stable")[:wanted]]
 

@@ -39,10 +39,11 @@ def labelled_sample(
         .where(F.col("bytes") > 0)
     )
     expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
-    ranked = lookup(candidates, candidates.groupBy("label").count(), ["label"], "inner")
+    counted = lookup(candidates, candidates.groupBy("label").count(), ["label"], "inner")
     keys = ["doc_id", "draw", "label"]
+    ranked = counted.orderBy(expected_rank, "label").select(*keys, "bytes")
     chosen, room = [], max_bytes
-    for *key, size in ranked.orderBy(expected_rank, "label").select(*keys, "bytes").take(max_examples):
+    for *key, size in ranked.take(max_examples):
         if size <= room:
             chosen.append(key)
             room -= size
@@ -68,7 +69,9 @@ class Adam:
     MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-8
 
     def __init__(self, parameters: Sequence[np.ndarray]):
-        self.state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self.state = [
+            (values, np.zeros_like(values), np.zeros_like(values)) for values in parameters
+        ]
         self.steps = 0
 
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
