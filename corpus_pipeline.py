@@ -29,13 +29,17 @@ from backhaul.sources.workspace import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the byte-level network finds good."""
-    model = fit_quality(read_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "quality"))
+    model = fit_quality(
+        read_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "quality")
+    )
     return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the subword classifier finds toxic."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "toxic"))
+    model = fit_toxicity(
+        read_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "toxic")
+    )
     return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
 
@@ -45,7 +49,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that quote ten consecutive words of a benchmark item, or a whole item."""
+    """Remove the documents that quote ten words in a row of a benchmark item, or a whole item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
