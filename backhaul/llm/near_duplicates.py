@@ -7,7 +7,8 @@
    reports just enough links to connect what it found. This settles small circles, and crowds of
    near copies of any size, in linear time.
 4. Where a large circle remains divided, the members outside its largest group meet the other
-   blocks too, so that no link is lost.
+   blocks too, so that no link is lost. If they are many, as with pages made from one template,
+   exact bounds on the shingles they share first rule out those that cannot have a link.
 """
 
 import math
@@ -43,6 +44,8 @@ _MOST_BINS_PER_BAND = 16
 # A document weighs this much more than its words, which bounds the documents in a block too.
 _WORDS_PER_DOCUMENT = 512
 _SHINGLES_PER_PRODUCT = 2048
+# Up to this many blocks of outsiders, meeting them all is cheaper than counting their shingles.
+_FEW_BLOCKS = 4
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
 
@@ -92,7 +95,19 @@ def group_near_duplicates(
 
     links = copies.union(links_in(_blocks_with_hub(circles)))
     groups = materialize(with_components(sketched.select("doc_id", "n_shingles"), "doc_id", links))
-    tiles, n_tiles = materialize_counted(_remaining_tiles(circles, groups, block_words))
+    members = materialize(
+        circles.where(F.col("blocks") > 1)
+        .drop("blocks")
+        .join(groups.select("doc_id", "component").distinct(), "doc_id")
+    )
+    crowds, n_crowds = materialize_counted(
+        _sides(members, block_words).where(F.col("other_blocks") > _FEW_BLOCKS)
+    )
+    if n_crowds:
+        crowded, others = (lookup(members, crowds, ["hub"], how) for how in ("semi", "anti"))
+        contenders = _contenders(crowded, texts, shingle_words, percent)
+        members = materialize(others.unionByName(contenders))
+    tiles, n_tiles = materialize_counted(_remaining_tiles(members, block_words))
     if n_tiles:
         known = groups.select(F.col("doc_id").alias("src"), F.col("component").alias("dst"))
         links = known.union(links_in(tiles))
@@ -155,20 +170,23 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), is_not_space)
 
 
+def _shingle_sets(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text, and their number."""
+    starts, widths, counts = shingle_spans(words.counts, shingle_words)
+    hashes, owners = hash_spans(hash_words(words.values), starts, widths), rows_of(counts)
+    for own in np.split(hashes, np.cumsum(counts)):
+        own.sort()
+    is_new = (hashes != np.roll(hashes, 1)) | (np.diff(owners, prepend=-1) > 0)
+    return hashes[is_new], np.bincount(owners[is_new], minlength=len(counts))
+
+
 def _sketch(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per row: the size and a 128-bit ``digest`` of its set, its ``weight`` and its ``bands``."""
     n_bands, bins = band_layout(percent)
 
     def describe(texts: pa.Array) -> list:
         words = _words(texts)
-        starts, widths, counts = shingle_spans(words.counts, shingle_words)
-        hashes = hash_spans(hash_words(words.values), starts, widths)
-        for own in np.split(hashes, np.cumsum(counts)):
-            own.sort()
-        owners = rows_of(counts)
-        is_new = (hashes != np.roll(hashes, 1)) | (np.diff(owners, prepend=-1) > 0)
-        shingles, sizes = hashes[is_new], np.bincount(owners[is_new], minlength=len(texts))
-
+        shingles, sizes = _shingle_sets(words, shingle_words)
         sketches = similarity_sketches(shingles, sizes, n_bands * bins)
         bands = scramble(sketches).reshape(-1, bins).sum(axis=1).view(np.int64)
         halves = [row_sums(scramble(half), sizes).view(np.int64) for half in (shingles, ~shingles)]
@@ -214,18 +232,9 @@ def _blocks_with_hub(circles: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(circles: DataFrame, groups: DataFrame, block_words: int) -> DataFrame:
-    """Tiles in which the members outside a large circle's main group meet all its members.
-
-    The outsiders' blocks are numbered from 0 up and the main group's from -1 down. A tile is two
-    different blocks, at least one of them of outsiders.
-    """
-    members = materialize(
-        circles.where(F.col("blocks") > 1)
-        .drop("blocks")
-        .join(groups.select("doc_id", "component").distinct(), "doc_id")
-    )
-    main = (
+def _sides(members: DataFrame, block_words: int) -> DataFrame:
+    """Per divided circle: its ``main`` component, and the blocks that it and the others fill."""
+    return (
         members.groupBy("hub", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("hub")
@@ -238,11 +247,50 @@ def _remaining_tiles(circles: DataFrame, groups: DataFrame, block_words: int) ->
         )
         .where(F.col("other_blocks") > 0)
     )
-    in_main = F.col("component") == F.col("main")
+
+
+def _contenders(
+    members: DataFrame, texts: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """The members that share enough shingles with other components to have a link to one.
+
+    Of two linked documents, the smaller even shares enough for a partner of its own size. Members
+    that do not are thus never linked to each other, and get the null component in common.
+    """
+
+    def describe(batch: pa.Array) -> list:
+        shingles, sizes = _shingle_sets(_words(batch), shingle_words)
+        return [sizes, as_lists(shingles.view(np.int64), sizes)]
+
+    docs = members.select("doc_id", "component").distinct()
+    sets = annotate(docs.join(texts, "doc_id"), describe, "size long, own array<long>", docs.columns)
+    entries = materialize(sets).withColumn("shingle", F.explode("own")).drop("own")
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = entries.groupBy("shingle").agg(is_shared).where("is_shared")
+    n_shared, size = F.col("n_shared"), F.col("size")
+    bounds = (
+        lookup(entries, shared, ["shingle"], "semi")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_shared"), F.min("size").alias("size"))
+        .where(100 * n_shared >= percent * size)
+    )
+    can_be_smaller = 100 * n_shared >= percent * (2 * size - n_shared)
+    component = F.when(can_be_smaller, F.col("component")).alias("component")
+    return members.join(bounds, "doc_id").select("doc_id", "weight", "hub", component)
+
+
+def _remaining_tiles(members: DataFrame, block_words: int) -> DataFrame:
+    """Tiles in which the members outside a circle's main component meet all its members.
+
+    The outsiders' blocks are numbered from 0 up and the main component's from -1 down. A tile is
+    two different blocks, at least one of them of outsiders.
+    """
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    own_side = F.when(in_main, F.col("main_blocks")).otherwise(F.col("other_blocks"))
     first_partner = F.when(in_main, 0).otherwise(-F.col("main_blocks"))
     return (
-        lookup(members, main, ["hub"], "inner")
-        .withColumn("blocks", F.when(in_main, F.col("main_blocks")).otherwise(F.col("other_blocks")))
+        lookup(members, _sides(members, block_words), ["hub"], "inner")
+        .withColumn("blocks", own_side)
         .withColumn("own", F.when(in_main, -1 - _own_block()).otherwise(_own_block()))
         .withColumn("partner", F.explode(F.sequence(first_partner, F.col("other_blocks") - 1)))
         .where(F.col("own") != F.col("partner"))
@@ -287,7 +335,8 @@ def _intersections(words: Words, shingle_words: int) -> tuple[np.ndarray, np.nda
     sizes = np.bincount(owners, minlength=n_texts)
 
     is_shared = np.bincount(shingles) > 1
-    owners, columns = owners[is_shared[shingles]], np.cumsum(is_shared)[shingles[is_shared[shingles]]]
+    counted = is_shared[shingles]
+    owners, columns = owners[counted], np.cumsum(is_shared)[shingles[counted]]
     shared = np.zeros((n_texts, n_texts), np.int64)
     for first in range(1, is_shared.sum() + 1, _SHINGLES_PER_PRODUCT):
         part = slice(*np.searchsorted(columns, [first, first + _SHINGLES_PER_PRODUCT]))

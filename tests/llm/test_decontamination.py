@@ -55,7 +55,8 @@ def test_overlapping_short_and_edge_windows_over_a_tiny_vocabulary(spark):
 
 def test_odd_documents_and_odd_items(spark):
     tail = " ".join(prose(0, 120_000).split()[-12:])
-    items = [(1, tail), (1, tail), (None, prose(2, 10)), (3, "A!"), (4, None), (5, "..."), (6, prose(3, 9))]
+    items = [(1, tail), (1, tail), (None, prose(2, 10)), (3, "A!"), (4, None), (5, "...")]
+    items.append((6, prose(3, 9)))
     assert_matches_plain_search(spark, odd_rows(), items, window=10)
 
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from backhaul.llm import near_duplicates
 from backhaul.llm.near_duplicates import (
     drop_near_duplicates,
     group_near_duplicates,
@@ -62,10 +63,22 @@ def test_no_link_is_lost_in_a_crowd_that_spans_many_blocks(spark):
     expected = all_pairs(rows, 3, 85)
     assert 10 < sum(kept for *_, kept in expected) < 20
     assert bag(
-        group_near_duplicates(documents(spark, rows), 3, 85, block_words=2500)
+        group_near_duplicates(documents(spark, rows), 3, 85, block_words=1300)
     ) == bag(expected)
 
 
+def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatch):
+    tiles, plan_tiles = [], near_duplicates._remaining_tiles
+    monkeypatch.setattr(
+        near_duplicates, "_remaining_tiles", lambda *a: tiles.append(plan_tiles(*a)) or tiles[0]
+    )
+    own_words = [[f"page{n}word{m}" for m in range(12 + n % 15)] for n in range(200)]
+    rows = [(n, " ".join([prose(0, 100), *own])) for n, own in enumerate(own_words)]
+    groups = group_near_duplicates(documents(spark, rows), 3, 85, block_words=1300)
+    assert bag(groups) == bag(all_pairs(rows, 3, 85))
+    assert tiles[0].count() < len(rows)
+
+
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     words = [f"w{n}" for n in range(22)]
     texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), "A  b", "a\tB", "É", "é"]
