@@ -41,13 +41,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shards of near-equal bytes, shuffled but with copies adjacent."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
+    """Each document's place in 40 shards of near-equal bytes, shuffled but with copies adjacent.
+
+    A null text has no bytes, so its size is the overhead alone and its checksum is 0.
+    """
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD_BYTES
     sharded = shard_by_bytes(_texts(spark, data_dir), 40, size, F.xxhash64("text"), F.col("doc_id"))
     return sharded.select(
         "doc_id",
         size.alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
