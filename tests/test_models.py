@@ -299,7 +299,11 @@ def test_sample_files_that_are_cut_at_a_random_byte_are_flagged(spark, sample_di
 def test_a_resend_that_stops_at_a_line_end_is_flagged(spark, tmp_path):
     sent = {1: "ABCDE", 2: "ABC", 3: "ABCDE", 4: "AXC", 5: "AXC"}
     files = [(n, 7, "orders", "bucket", "orders.csv", AT, 99) for n in sent]
-    lines = [(n, *line, "C", "P", "2024-05-30") for n in sent for line in zip(range(5), [AT] * 5, sent[n])]
+    lines = [
+        (file_id, line_no, AT, order_id, "C", "P", "2024-05-30")
+        for file_id, order_ids in sent.items()
+        for line_no, order_id in enumerate(order_ids)
+    ]
     scored = flag_unusual_uploads(
         spark, deliver(tmp_path, {"feed_files": files, "order_feed": lines})
     )
