@@ -13,7 +13,7 @@ from backhaul.operators.snapshot import SNAPSHOT_SCHEMA, build_snapshot, check_h
 from backhaul.operators.validation import require_columns
 from backhaul.session import run_together
 from backhaul.sources.catalog import SNAPSHOT_TABLE, TableName, register_table
-from backhaul.sources.formats import infer_types, read_csv, read_csv_with_sample
+from backhaul.sources.formats import infer_types, read_csv, read_csv_with_sample, read_header
 from backhaul.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -99,10 +99,7 @@ def publish_csv_feeds(
     """Publish the snapshot from two CSV files or folders. Errors are logged and raised again."""
     log.info("Joining orders from %s to returns from %s", orders_path, returns_path)
     try:
-        # Only the first record of each feed is read before the headers are known to be in order.
-        headers = [
-            partial(read_csv, spark, path, multiline=True) for path in (orders_path, returns_path)
-        ]
+        headers = [partial(read_header, spark, path) for path in (orders_path, returns_path)]
         check_headers(*run_together(spark, headers))
         (orders, sample), returns = run_together(
             spark,

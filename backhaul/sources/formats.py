@@ -87,10 +87,20 @@ def read_csv(
         multiline = has_multiline_fields(spark, path)
     # A lone file cannot disagree with itself, and the check would refuse a blank or repeated name.
     trusted = schema is None and is_single_file(spark, path)
+    if schema is None and multiline:
+        schema = read_header(spark, path).schema
     reader = spark.read.options(**CSV_READ_OPTIONS)
     return reader.csv(str(path), schema, multiLine=multiline, enforceSchema=trusted)
 
 
+def read_header(spark: SparkSession, path: str) -> DataFrame:
+    """The columns that ``read_csv`` would give, without rows. Only the first record is read."""
+    # Spark's multi-line search for a header fails on file names with brackets, so it is avoided.
+    first_line = spark.read.text(str(path)).select(ends_inside_quotes("value")).first()
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    return reader.csv(str(path), multiLine=bool(first_line and first_line[0])).limit(0)
+
+
 def has_multiline_fields(spark: SparkSession, path: str) -> bool:
     """Whether a quoted field in any of the CSV files holds a line break."""
     return not spark.read.text(str(path)).where(ends_inside_quotes("value")).isEmpty()

@@ -145,7 +145,8 @@ def test_bad_headers_are_logged_and_fail_before_any_write(
 
 
 def test_a_bad_header_fails_before_either_feed_is_scanned(publish, monkeypatch):
-    monkeypatch.delattr("pyspark.sql.DataFrameReader.text")
+    for scanning in ("read_csv", "read_csv_with_sample"):
+        monkeypatch.delattr(f"backhaul.plans.publishing.snapshot.{scanning}")
     with pytest.raises(HeaderError, match="in returns"):
         publish(ONE_ORDER, "Order ID\nA\n")
 
