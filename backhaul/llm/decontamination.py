@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.arrays import as_lists, offsets_of, places_in
+from backhaul.llm.selection import KeyFilter
 from backhaul.llm.texts import (
     Words,
     annotate,
@@ -79,8 +80,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     """The rows of ``docs``, unchanged, whose own text holds no window of any item."""
     identity = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
     found = find_contamination(docs.select(identity.alias("doc_id"), "text"), items, window)
-    contaminated = materialize(found.where(F.col("n_hit") > 0).select("doc_id").distinct())
-    return docs.join(contaminated, identity == contaminated["doc_id"], "left_anti")
+    contaminated = KeyFilter(found.where(F.col("n_hit") > 0).select("doc_id").distinct())
+    suspects = contaminated.suspects(docs, identity)
+    cleared = suspects.join(contaminated.keys, identity == contaminated.keys["key"], "left_anti")
+    return contaminated.others(docs, identity).union(cleared)
 
 
 class _ShingleFilter(NamedTuple):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from backhaul.functions.text import column
 from backhaul.llm.arrays import GOLDEN, as_lists, row_sums, rows_of, scramble
+from backhaul.llm.selection import KeyFilter
 from backhaul.llm.texts import (
     Words,
     annotate,
@@ -80,10 +81,11 @@ def group_near_duplicates(
     ).drop("digest")
 
     circles = materialize(_circles(originals, block_words))
-    texts = materialize(
-        docs.select("doc_id", whole_text())
-        .join(circles.select("doc_id").distinct(), "doc_id", "left_semi")
-        .distinct()
+    candidates = KeyFilter(circles.select("doc_id").distinct()).suspects(docs, docs["doc_id"])
+    texts = (
+        materialize(candidates.select("doc_id", whole_text()))
+        .groupBy("doc_id")
+        .agg(F.explode(F.collect_set("text")).alias("text"))
     )
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -122,18 +124,22 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One unchanged row of each group; of rows with one id, the one whose text sorts first."""
-    groups = group_near_duplicates(docs, shingle_words, percent)
-    dropped = materialize(groups.where(~F.col("kept")).select("doc_id").distinct())
-    rows = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return (
-        rows.where(F.col("doc_id").isNotNull())
-        .withColumn("place", place)
+    fates = materialize(
+        group_near_duplicates(docs, shingle_words, percent)
+        .groupBy("doc_id", "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+    )
+    affected = KeyFilter(fates.select("doc_id"))
+    named, nameless = (docs.where(F.col("doc_id").isNull() == is_null) for is_null in (False, True))
+    survivors = (
+        affected.suspects(named, docs["doc_id"])
+        .select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
         .where(F.col("place") == 1)
-        .join(dropped, "doc_id", "left_anti")
-        .select("row.*")
-        .union(docs.where(F.col("doc_id").isNull()))
+        .join(fates.where(~F.col("kept")), "doc_id", "left_anti")
     )
+    return affected.others(named, docs["doc_id"]).union(survivors.select("row.*")).union(nameless)
 
 
 def band_layout(percent: int) -> tuple[int, int]:
