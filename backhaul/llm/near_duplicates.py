@@ -33,7 +33,7 @@ from backhaul.llm.texts import (
     whole_text,
 )
 from backhaul.operators.components import with_components
-from backhaul.operators.skew import lookup
+from backhaul.operators.skew import lookup, salted_lookup
 from backhaul.sources.workspace import materialize, materialize_counted
 
 # The bands are sized so that a pair right at the threshold shares none with at most this chance.
@@ -73,7 +73,7 @@ def group_near_duplicates(
     originals = materialize(
         linkable.groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
     )
-    copies = lookup(
+    copies = salted_lookup(
         linkable.select("digest", F.col("doc_id").alias("src")),
         originals.select("digest", F.col("doc_id").alias("dst")),
         ["digest"],
@@ -97,18 +97,7 @@ def group_near_duplicates(
 
     links = copies.union(links_in(_blocks_with_hub(circles)))
     groups = materialize(with_components(sketched.select("doc_id", "n_shingles"), "doc_id", links))
-    members = materialize(
-        circles.where(F.col("blocks") > 1)
-        .drop("blocks")
-        .join(groups.select("doc_id", "component").distinct(), "doc_id")
-    )
-    crowds, n_crowds = materialize_counted(
-        _sides(members, block_words).where(F.col("other_blocks") > _FEW_BLOCKS)
-    )
-    if n_crowds:
-        crowded, others = (lookup(members, crowds, ["hub"], how) for how in ("semi", "anti"))
-        contenders = _contenders(crowded, texts, shingle_words, percent)
-        members = materialize(others.unionByName(contenders))
+    members = _open_members(circles, groups, texts, shingle_words, percent, block_words)
     tiles, n_tiles = materialize_counted(_remaining_tiles(members, block_words))
     if n_tiles:
         known = groups.select(F.col("doc_id").alias("src"), F.col("component").alias("dst"))
@@ -117,7 +106,7 @@ def group_near_duplicates(
 
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return lookup(groups, smallest, ["component"]).select(
+    return salted_lookup(groups, smallest, ["component"]).select(
         "doc_id", "n_shingles", "component_id", kept
     )
 
@@ -216,7 +205,7 @@ def _circles(originals: DataFrame, block_words: int) -> DataFrame:
         .where(F.col("members") > 1)
         .drop("members")
     )
-    members = materialize(lookup(banded, hubs, ["band"], "inner").drop("band").distinct())
+    members = materialize(salted_lookup(banded, hubs, ["band"], "inner").drop("band").distinct())
     blocks = members.groupBy("hub").agg(_blocks(block_words))
     return lookup(members, blocks, ["hub"], "inner")
 
@@ -238,6 +227,26 @@ def _blocks_with_hub(circles: DataFrame) -> DataFrame:
     )
 
 
+def _open_members(
+    circles: DataFrame,
+    groups: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    percent: int,
+    block_words: int,
+) -> DataFrame:
+    """The members of circles with several blocks that may have a link left, by ``component``."""
+    components = groups.select("doc_id", "component").distinct()
+    members = materialize(circles.where("blocks > 1").drop("blocks").join(components, "doc_id"))
+    crowds, n_crowds = materialize_counted(
+        _sides(members, block_words).where(F.col("other_blocks") > _FEW_BLOCKS)
+    )
+    if not n_crowds:
+        return members
+    crowded, others = (lookup(members, crowds, ["hub"], how) for how in ("semi", "anti"))
+    return materialize(others.unionByName(_contenders(crowded, texts, shingle_words, percent)))
+
+
 def _sides(members: DataFrame, block_words: int) -> DataFrame:
     """Per divided circle: its ``main`` component, and the blocks that it and the others fill."""
     return (

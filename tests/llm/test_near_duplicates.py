@@ -79,6 +79,12 @@ def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatc
     assert tiles[0].count() < len(rows)
 
 
+def test_a_huge_group_of_copies_stays_whole_when_it_is_salted(spark):
+    rows = [(n, "one and the same" if n > 99 else f"text {n}") for n in range(60_000)]
+    groups = group_near_duplicates(documents(spark, rows))
+    assert bag(groups, "doc_id", "component_id") == bag([(n, min(n, 100)) for n, _ in rows])
+
+
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     words = [f"w{n}" for n in range(22)]
     texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), "A  b", "a\tB", "É", "é"]
