@@ -237,6 +237,8 @@ def test_files_are_loaded_by_their_own_headers_and_refused_ones_block_none(spark
             (tmp_path / "orders" / f"orders_{name}.csv").write_text(text, newline="")
         drain(start_ingest(spark, str(tmp_path), out))
 
+    ingest()
+    assert ingested_lines(spark, out).read().isEmpty()
     first = {"plain": 'Order ID,Customer ID,Order Date\r\nA,"two\r\n\nlines",2024-01-02\r\n'}
     crash_after_first_write(ingest, **first, refused="Order ID,Product ID\nX,P\n")
     ingest(
