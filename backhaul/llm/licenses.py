@@ -100,13 +100,9 @@ class _TemplateIndex(NamedTuple):
         for number, (name, terms) in enumerate(tokenized):
             weights = {term: (1 + math.log(n)) * idf[term] for term, n in Counter(terms).items()}
             norm = math.hypot(*weights.values())
-            postings += [(term, number, name, weight / norm) for term, weight in weights.items()]
-            # The shortest terms cannot reach the threshold alone, so a match holds one of the rest.
-            reachable = 0.0
-            for term in sorted(weights, key=len):
-                reachable = math.hypot(reachable, weights[term] / norm)
-                if round(reachable, 9) >= threshold:
-                    cues.add(term)
+            unit = {term: weight / norm for term, weight in weights.items()}
+            postings += [(term, number, name, weight) for term, weight in unit.items()]
+            cues |= _cues(unit, idf, threshold)
         return cls(
             literal_frame(spark, idf.items(), "term string, idf double"),
             literal_frame(
@@ -121,6 +117,18 @@ class _TemplateIndex(NamedTuple):
         return F.exists(terms, lambda term: term.isin(self.cues))
 
 
+def _cues(unit: dict[str, float], idf: dict[str, float], threshold: float) -> set[str]:
+    """Terms of which any match of a template holds one, since the rest cannot reach the threshold.
+
+    Short words that many licences use are in almost every text, so they join the rest first.
+    """
+    rest = {}
+    for term in sorted(unit, key=lambda term: (not term.isalpha(), len(term) * idf[term])):
+        if round(math.hypot(unit[term], *rest.values()), 9) < threshold:
+            rest[term] = unit[term]
+    return unit.keys() - rest.keys()
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
@@ -128,19 +136,20 @@ def _terms(text: Column) -> Column:
 def _passages(files: DataFrame, index: _TemplateIndex, threshold: float) -> DataFrame:
     """The ``terms`` of each passage whose cosine with a template can reach the threshold."""
     passages = F.concat(F.array("text"), *(F.split("text", end) for end in _PASSAGE_ENDS))
-    unknown = F.filter("terms", lambda term: ~term.isin(index.vocabulary))
-    # (1 + ln n)^2 < 1.5 n, and no term has a higher idf than an unknown one.
-    known_mass = 1.5 * (F.size("terms") - F.size("unknown"))
-    total_mass = known_mass + F.size(F.array_distinct("unknown"))
+    known = F.filter("terms", lambda term: term.isin(index.vocabulary))
+    n_known, n_terms = (F.size(F.array_distinct(name)) for name in ("known", "terms"))
+    # Known terms weigh most if they are equally frequent and have the idf of an unknown one.
+    known_mass = n_known * (1 + F.log(F.try_divide(F.size("known"), n_known))) ** 2
+    can_match = (1 - threshold**2) * known_mass >= threshold**2 * (n_terms - n_known)
     return (
         files.where(index.has_cue(_terms(F.col("text"))))
         .select("doc_id", "path", F.explode(F.array_distinct(passages)).alias("text"))
         # Filters stay above a generator, so they do not each tokenize the passage again.
         .select("doc_id", "path", F.explode(F.array(_terms(F.col("text")))).alias("terms"))
         .where(index.has_cue(F.col("terms")))
-        .withColumn("unknown", F.explode(F.array(unknown)))
-        .where(known_mass >= threshold**2 * total_mass)
-        .drop("unknown")
+        .withColumn("known", F.explode(F.array(known)))
+        .where(can_match)
+        .drop("known")
         .distinct()
     )
 
