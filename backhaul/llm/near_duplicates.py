@@ -278,7 +278,9 @@ def _contenders(
         return [sizes, as_lists(shingles.view(np.int64), sizes)]
 
     docs = members.select("doc_id", "component").distinct()
-    sets = annotate(docs.join(texts, "doc_id"), describe, "size long, own array<long>", docs.columns)
+    sets = annotate(
+        docs.join(texts, "doc_id"), describe, "size long, own array<long>", docs.columns
+    )
     entries = materialize(sets).withColumn("shingle", F.explode("own")).drop("own")
     is_shared = (F.min("component") != F.max("component")).alias("is_shared")
     shared = entries.groupBy("shingle").agg(is_shared).where("is_shared")
