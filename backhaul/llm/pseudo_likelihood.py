@@ -39,6 +39,8 @@ _EMBEDDING, _HIDDEN, _CLASSES = 16, 32, 48
 _PHASE_BOUNDS = (0, 1, 4, 16)
 _TOKENS_PER_STEP = 8192
 _DENSE_RATE, _INPUT_RATE, _OUTPUT_RATE = 0.003, 0.05, 0.03
+# With a tanh layer below them, output weights of this size cannot overflow a softmax.
+_LARGEST_OUTPUT = 2.0
 _COUNTING_BYTES = 1 << 22
 _WEIGHTS_PER_BLOCK = 1024
 
@@ -57,7 +59,15 @@ class Vocabulary(NamedTuple):
         places = np.arange(len(numbers)) + reach * (rows_of(words.counts) + 1)
         padded = np.full(len(numbers) + reach * (len(words.counts) + 1), edge)
         padded[places] = numbers
-        return numbers, padded[places[:, None] + NEIGHBOURS]
+        return numbers, np.stack([padded[places + offset] for offset in NEIGHBOURS], axis=1)
+
+
+class _Softmax(NamedTuple):
+    """Per choice, a column of weights and its prior. It chooses among ``tokens``, or classes."""
+
+    output: np.ndarray
+    prior: np.ndarray
+    tokens: slice | None
 
 
 class WindowNetwork:
@@ -71,75 +81,86 @@ class WindowNetwork:
         shares = (vocabulary.counts + 1) / (vocabulary.counts + 1).sum()
         # Classes with equal sums of root frequencies put the frequent tokens in the small ones.
         roots = offsets_of(np.ceil(1e6 * np.sqrt(shares)))
-        _, starts, classes = np.unique(roots[:-1] * _CLASSES // roots[-1], True, True)
-        self.class_of = classes.astype(np.uint8)
-        self.members = [slice(*ends) for ends in pairwise([*starts, len(shares)])]
-        class_shares = np.add.reduceat(shares, starts)
-        self.class_prior = np.log(class_shares).astype(np.float32)
-        self.token_prior = np.log(shares / class_shares[classes]).astype(np.float32)
-
-        shapes = [
-            (len(shares) + 1, _EMBEDDING),
-            (_HIDDEN, len(NEIGHBOURS) * _EMBEDDING),
-            (len(starts), _HIDDEN),
-            (len(shares), _HIDDEN),
-        ]
+        _, starts, classes, _ = np.unique_all(roots[:-1] * _CLASSES // roots[-1])
+        self.shares, self.class_of = shares, classes.astype(np.uint8)
+        self.class_bounds = np.append(starts, len(shares))
+
+        shapes = [(len(shares) + 1, _EMBEDDING), (_HIDDEN, len(NEIGHBOURS) * _EMBEDDING)]
+        shapes += [(_HIDDEN, size) for size in (len(starts), *np.diff(self.class_bounds))]
         ends = np.cumsum([rows * columns for rows, columns in shapes])
         if weights is None:
             weights = np.zeros(ends[-1])
             weights[: ends[1]] = np.random.default_rng(0).normal(0, 0.2, ends[1])
         self.weights = weights.astype(np.float32)
-        self.embeddings, self.mixer, self.class_output, self.token_output = (
+        self.outputs = self.weights[ends[1] :]
+        self.embeddings, self.mixer, class_output, *token_outputs = (
             part.reshape(shape) for part, shape in zip(np.split(self.weights, ends), shapes)
         )
 
+        by_class = np.split(shares.astype(np.float32), starts[1:])
+        self.between = _Softmax(class_output, np.array([own.sum() for own in by_class]), None)
+        self.within = [
+            _Softmax(output, own / own.sum(), slice(*bounds))
+            for output, own, bounds in zip(token_outputs, by_class, pairwise(self.class_bounds))
+        ]
+
     def __reduce__(self):
         return type(self), (self.vocabulary, self.weights)
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """Of each token given its neighbours. Tokens outside the vocabulary share one evenly."""
         targets, neighbours = self.vocabulary.windows(words)
-        logs = np.where(targets == 0, -np.log(self.vocabulary.n_other_tokens + 1), 0)
+        logs = np.log(self.shares)[targets]
+        logs[targets == 0] -= np.log(self.vocabulary.n_other_tokens + 1)
         for step in self._steps(targets):
-            _, hidden = self._encode(neighbours[step])
-            for rows, output, prior, chosen in self._softmaxes(targets[step]):
-                odds, totals = _odds(hidden[rows], output, prior)
-                logs[step[rows]] += np.log(odds[np.arange(len(chosen)), chosen] / totals)
+            _, hidden = self._encode(neighbours.take(step, axis=0))
+            lifts = np.ones(len(step))
+            for rows, output, prior, _, chosen in self._softmaxes(targets[step]):
+                odds = np.exp(hidden[rows] @ output)
+                lifts[rows] *= odds.take(chosen) / (odds @ prior).astype(float)
+            logs[step] += np.log(lifts)
         return logs
 
     def learn(self, batches: Iterable[Words]) -> int:
         """Take one pass of gradient steps, and return the number of tokens seen."""
-        optimizer, seen = Adam([self.mixer, self.class_output]), 0
-        # A frequent token gathers many gradients in one step, so it takes a share of their sum.
-        per_step = _TOKENS_PER_STEP * np.exp(self.token_prior + self.class_prior[self.class_of])
-        output_rates = _OUTPUT_RATE / (1 + per_step[:, None])
+        optimizer, seen = Adam([self.mixer, self.between.output]), 0
         for words in batches:
             targets, neighbours = self.vocabulary.windows(words)
             seen += len(targets)
             for step in self._steps(targets):
-                self._descend(targets[step], neighbours[step], optimizer, output_rates)
+                self._descend(targets[step], neighbours.take(step, axis=0), optimizer)
         return seen
 
-    def _descend(
-        self, targets: np.ndarray, neighbours: np.ndarray, optimizer: Adam, output_rates: np.ndarray
-    ) -> None:
+    def _descend(self, targets: np.ndarray, neighbours: np.ndarray, optimizer: Adam) -> None:
         context, hidden = self._encode(neighbours)
-        at_hidden, at_outputs = np.zeros_like(hidden), []
-        for rows, output, prior, chosen in self._softmaxes(targets):
-            errors, totals = _odds(hidden[rows], output, prior)
-            errors /= totals[:, None]
-            errors[np.arange(len(chosen)), chosen] -= 1
-            at_hidden[rows] += errors @ output
-            at_outputs.append(errors.T @ hidden[rows])
+        # A frequent token gathers many gradients in one step, so it takes a share of their sum.
+        counts = np.bincount(targets, minlength=len(self.shares))
+        gathered = np.maximum(counts, _TOKENS_PER_STEP * self.shares, dtype=np.float32)
+        rates = _OUTPUT_RATE / (1 + gathered)
+        for rows, output, prior, tokens, chosen in self._softmaxes(targets):
+            errors = hidden[rows] @ output
+            np.exp(errors, out=errors)
+            errors *= np.reciprocal(errors @ prior)[:, None]
+            errors *= prior
+            errors.ravel()[chosen] -= 1
+            at_output = hidden[rows].T @ errors
+            if tokens is None:
+                at_hidden, at_classes = errors @ output.T, at_output
+            else:
+                at_hidden[rows] += errors @ output.T
+                output -= np.multiply(at_output, rates[tokens], out=at_output)
         at_hidden *= 1 - hidden**2
-        at_embeddings = (at_hidden @ self.mixer).reshape(-1, _EMBEDDING)
-
-        optimizer.step([at_hidden.T @ context, at_outputs[0]], _DENSE_RATE)
-        self.token_output -= output_rates * np.concatenate(at_outputs[1:])
-        used = neighbours.ravel()
-        at_embeddings *= (-_INPUT_RATE / np.sqrt(np.bincount(used)[used, None])).astype(np.float32)
-        places = used[:, None] * _EMBEDDING + np.arange(_EMBEDDING)
-        np.add.at(self.embeddings.ravel(), places.ravel(), at_embeddings.ravel())
+        self._move_embeddings(neighbours.ravel(), (at_hidden @ self.mixer).reshape(-1, _EMBEDDING))
+        optimizer.step([at_hidden.T @ context, at_classes], _DENSE_RATE)
+        self.outputs.clip(-_LARGEST_OUTPUT, _LARGEST_OUTPUT, out=self.outputs)
+
+    def _move_embeddings(self, used: np.ndarray, at_embeddings: np.ndarray) -> None:
+        rates = -_INPUT_RATE / np.sqrt(np.bincount(used).clip(1), dtype=np.float32)
+        at_embeddings *= rates.take(used)[:, None]
+        # Viewed as complex numbers, the rows are scattered two components at a time.
+        pairs, changes = self.embeddings.view(np.complex64), at_embeddings.view(np.complex64)
+        for pair in range(pairs.shape[1]):
+            np.add.at(pairs[:, pair], used, changes[:, pair])
 
     def _steps(self, targets: np.ndarray) -> Iterator[np.ndarray]:
         """Interleaved sets of places, each ordered by the class of its tokens."""
@@ -153,13 +174,18 @@ class WindowNetwork:
         return context, np.tanh(context @ self.mixer.T)
 
     def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple]:
-        """Rows, weights, prior and right choices of the class softmax, then of each class's own."""
-        classes = self.class_of[targets]
-        yield slice(None), self.class_output, self.class_prior, classes
-        bounds = offsets_of(np.bincount(classes, minlength=len(self.members))).tolist()
-        for members, rows in zip(self.members, map(slice, bounds, bounds[1:])):
-            chosen = targets[rows] - members.start
-            yield rows, self.token_output[members], self.token_prior[members], chosen
+        """The softmax over the classes, then that within each class of several tokens.
+
+        Each comes with its rows, and with the flat places of their right choices among its logits.
+        """
+        classes, counting = self.class_of[targets], np.arange(len(targets))
+        yield slice(None), *self.between, counting * len(self.within) + classes
+        bounds = offsets_of(np.bincount(classes, minlength=len(self.within)))
+        sizes, firsts = np.diff(self.class_bounds)[classes], self.class_bounds[classes]
+        chosen = (counting - bounds[classes]) * sizes + targets - firsts
+        for softmax, (start, stop) in zip(self.within, pairwise(bounds.tolist())):
+            if len(softmax.prior) > 1:
+                yield slice(start, stop), *softmax, chosen[start:stop]
 
 
 def fit_window_network(
@@ -251,16 +277,6 @@ def _weight_blocks(blocks: Iterable, seen: Iterable, weights: Iterable) -> pa.Re
     return pa.record_batch([list(blocks), list(seen), packed], ["block", "seen", "weights"])
 
 
-def _odds(
-    hidden: np.ndarray, output: np.ndarray, prior: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A softmax before its division, and the sums to divide by."""
-    logits = hidden @ output.T
-    logits += prior
-    odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-    return odds, odds @ np.ones(len(prior), np.float32)
-
-
 def _tokens(texts: pa.Array) -> Words:
     def kind_of(data: np.ndarray) -> np.ndarray:
         return is_not_space(data).view(np.uint8) + is_letter_or_digit(data)

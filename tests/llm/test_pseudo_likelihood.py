@@ -45,6 +45,12 @@ def test_a_token_is_predicted_from_either_side():
     assert np.exp(network.log_probabilities(words("l3 r4"))).max() < 0.1
 
 
+def test_a_long_run_of_one_rare_token_does_not_derail_training():
+    network = WindowNetwork(vocabulary_of([f"t{n}" for n in range(10_000)]))
+    network.learn([words("t7 " * 300_000)])
+    assert np.isfinite(network.log_probabilities(words("t7 t7 t8 t7"))).all()
+
+
 def test_averaged_training_beats_frequencies_on_held_out_documents(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     trained = fit_window_network(docs.where("doc_id % 5 > 0").repartition(3))
