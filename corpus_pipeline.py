@@ -23,6 +23,7 @@ from backhaul.llm.queries import (
     sequence_pieces,
 )
 from backhaul.llm.toxicity import drop_toxic, fit_toxicity
+from backhaul.session import session_settings
 from backhaul.sources.tables import read_table
 from backhaul.sources.workspace import materialize
 
@@ -55,7 +56,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids and its place in a training sequence."""
-    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
+    # Small batches leave the workers' memory to the tokenizer and its cache.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
