@@ -1,12 +1,16 @@
 """Hot keys: the results stay whole, and the work is really divided."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
+from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from backhaul.frames import literal_frame
+from backhaul.operators import set_overlap
 from backhaul.operators.lines import current_orders, orders_with_outcome
 from backhaul.operators.sequences import as_of_join, scan
 from backhaul.operators.skew import (
@@ -19,9 +23,10 @@ from backhaul.operators.skew import (
     sampled,
 )
 from backhaul.plans.history.versions import order_versions
+from backhaul.plans.publishing.monthly import publish_months
 from backhaul.plans.returns.trends import reason_cube
 from backhaul.session import session_settings
-from backhaul.sources.tables import read_table
+from backhaul.sources.tables import read_feeds, read_table
 from tests.helpers import bag, plan_of
 
 
@@ -216,3 +221,31 @@ def test_a_placeholder_with_a_long_history_gets_the_same_versions_when_sliced(ta
     sliced = order_versions(lines, hot_rows=20)
     assert "_slice" in plan_of(sliced)
     assert bag(sliced) == bag(order_versions(lines))
+
+
+def test_a_small_month_is_one_file_however_many_tasks_hold_its_orders(spark, sample_dir, out):
+    orders, returns = read_feeds(spark, sample_dir)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    }
+    with session_settings(spark, settings):
+        months = publish_months(orders.repartition(8), returns, out)
+    files = Counter(path.parent.name for path in Path(out).rglob("part-*.parquet"))
+    assert len(months) > 12
+    assert {files[f"order_month={month}"] for month in months} == {1}
+
+
+def test_sets_that_meet_through_many_items_are_compared_only_once(spark, monkeypatch):
+    passes, compare = [], set_overlap._similar
+
+    def noted(pairs, *rest):
+        passes.append(bag(pairs, "small.set_id", "large.set_id"))
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(set_overlap, "_similar", noted)
+    rng = random.Random(0)
+    rows = [(number, item) for number in range(30) for item in rng.sample(range(40), 12)]
+    set_overlap.overlap_edges(literal_frame(spark, rows, "set_id long, item long"), Fraction(1, 2))
+    assert len(passes) > 1
+    assert set(sum(passes, Counter()).values()) == {1}
