@@ -1,6 +1,8 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+from array import array
+from bisect import bisect_right
 from itertools import batched
 from pathlib import Path
 
@@ -11,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from backhaul.llm.arrays import as_lists, places_in, row_sums
-from backhaul.llm.texts import annotate, as_binary, hash_words, is_not_space, split_words
+from backhaul.llm.arrays import as_lists, offsets_of, places_in, row_sums
+from backhaul.llm.texts import annotate, as_binary, bytes_of, hash_words, is_not_space, split_words
 
 ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 1 << 21
 _TEXTS_PER_CALL = 1024
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 20, 1 << 24
 _CACHE_SLOTS = 1 << 23
 
 
@@ -75,43 +77,71 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many belong to each."""
-        ids = self._id_lists(texts)
-        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
-
-    def _id_lists(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for some in batched(texts.cast(pa.large_string()).to_pylist(), _TEXTS_PER_CALL):
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+        ids = pa.concat_arrays(parts)
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
+
+
+class _GrowingRows:
+    """Ragged rows that grow and shrink in place, where an Arrow array would be copied each time.
+
+    Row 0 is always there, and empty.
+    """
+
+    def __init__(self, typecode: str):
+        self.values, self.offsets = array(typecode), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def extend(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.offsets.frombytes((len(self.values) + offsets_of(sizes)[1:]).tobytes())
+        self.values.frombytes(values.tobytes())
+
+    def keep_first(self, rows: int) -> None:
+        del self.values[self.offsets[rows] :], self.offsets[rows + 1 :]
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.asarray(self.offsets)
+        starts = offsets[rows]
+        sizes = offsets[rows + 1] - starts
+        return np.asarray(self.values)[places_in(sizes, starts)], sizes
 
 
 class _WordEncoder(_TextEncoder):
-    """Hands the tokenizer only the words that are not in a cache of bounded size."""
+    """Hands the tokenizer only the words that are not in a cache, bounded in words and in bytes."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.words = pa.array([b""], pa.large_binary())
-        self.ids = self._id_lists(self.words)
+        self.words, self.ids = _GrowingRows("B"), _GrowingRows("I")
         self.entries = np.zeros(_CACHE_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, is_not_space)
         distinct, numbers = words.numbered()
-        ids = self._look_up(distinct).take(numbers)
-        lengths = row_sums(ids.value_lengths().to_numpy().astype(np.int64), words.counts)
-        return ids.flatten().to_numpy(), lengths
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self.words) > _REMEMBERED_WORDS:
-            # The words met first are mostly the frequent ones.
-            kept = _REMEMBERED_WORDS * 3 // 4
-            self.words, self.ids = self.words[:kept], self.ids[:kept]
-            self.entries[self.entries >= kept] = 0
+        ids, sizes = self._look_up(distinct)
+        self._make_room()
+        ids = as_lists(ids, sizes).take(numbers).flatten().to_numpy()
+        return ids, row_sums(sizes[numbers], words.counts)
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         slots = hash_words(words).view(np.int64) & (_CACHE_SLOTS - 1)
         entries = self.entries[slots]
-        missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
+        missing = np.flatnonzero(pc.not_equal(as_binary(*self.words.take(entries)), words))
+        new_words = words.take(missing)
+        self.ids.extend(*super().encode(new_words))
         self.entries[slots[missing]] = entries[missing] = len(self.words) + np.arange(len(missing))
-        self.words = pa.concat_arrays([self.words, words.take(missing)])
-        self.ids = pa.concat_arrays([self.ids, self._id_lists(words.take(missing))])
+        self.words.extend(*bytes_of(new_words))
         return self.ids.take(entries)
+
+    def _make_room(self) -> None:
+        """Cut a full cache down to the words met first, which are mostly the frequent ones."""
+        fitting = min(bisect_right(self.words.offsets, _REMEMBERED_BYTES) - 1, _REMEMBERED_WORDS)
+        if fitting < len(self.words):
+            kept = fitting - fitting // 4
+            self.words.keep_first(kept)
+            self.ids.keep_first(kept)
+            self.entries[self.entries >= kept] = 0

@@ -5,8 +5,10 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 from backhaul.frames import literal_frame
 from backhaul.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from backhaul.llm.queries import TOKENIZER_FILE, packed_sequences
-from backhaul.llm.tokenizing import ID_TYPE, tokenize_pieces
+from backhaul.llm.tokenizing import ID_TYPE, _WordEncoder, tokenize_pieces
 from backhaul.sources.tables import read_table
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows
@@ -79,6 +81,16 @@ def test_odd_texts_come_back_whole_from_their_sequences(spark, monkeypatch, name
     assert bag(read_back) == bag(plain_pieces(rows, name, 512))
 
 
+def test_texts_without_spaces_cannot_swell_the_word_cache(monkeypatch):
+    monkeypatch.setattr("backhaul.llm.tokenizing._REMEMBERED_BYTES", 1000)
+    encoder = _WordEncoder(Path(tokenizer_path(TOKENIZER_FILE)).read_text(encoding="utf-8"))
+    for repeats in [*range(1, 400, 20), *range(1, 400, 20)]:
+        text = f"again {'漢字' * repeats} again"
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words.values) <= 1000
+
+
 def test_pieces_that_cannot_be_packed_get_no_place(spark):
     pieces = literal_frame(
         spark, [(n, "old") for n in (None, 0, 4, 4, 9)], "length int, offset string"
