@@ -126,6 +126,8 @@ def small_batches(
         sizes = pc.binary_length(batch.column(0)).to_numpy()
         for run in bounded_runs(sizes, batch_bytes, batch_bytes // _BYTES_PER_ROW):
             yield batch[run]
+        # Workers outlive their tasks, and Arrow's allocator would keep each one at its peak.
+        pa.default_memory_pool().release_unused()
 
 
 def in_batches(texts: pa.Array) -> Iterator[pa.Array]:
