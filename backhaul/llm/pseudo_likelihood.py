@@ -9,7 +9,7 @@ weights over its own documents, and Spark averages the results.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.llm.arrays import offsets_of, row_sums, rows_of
+from backhaul.llm.arrays import offsets_of, places_in, row_sums, rows_of
 from backhaul.llm.texts import (
     Words,
     annotate,
@@ -37,7 +37,8 @@ NEIGHBOURS = np.array([-2, -1, 1, 2])
 _EMBEDDING, _HIDDEN, _CLASSES = 16, 32, 48
 # Each document is in one phase. Short first phases let the tasks agree before they run long.
 _PHASE_BOUNDS = (0, 1, 4, 16)
-_TOKENS_PER_STEP = 8192
+_TOKENS_PER_STEP, _TOKENS_PER_TILE = 8192, 448
+_BITS_PER_NAT = np.float32(1 / np.log(2))
 _DENSE_RATE, _INPUT_RATE, _OUTPUT_RATE = 0.003, 0.05, 0.03
 # With a tanh layer below them, output weights of this size cannot overflow a softmax.
 _LARGEST_OUTPUT = 2.0
@@ -70,6 +71,26 @@ class _Softmax(NamedTuple):
     tokens: slice | None
 
 
+class _Tile(NamedTuple):
+    """Some ``rows`` of a step, few enough for all their arrays to stay in the processor's cache.
+
+    ``choices`` lists the softmax over the classes, then that within each class of several tokens.
+    Each comes with its rows in the tile, and the flat places of their right choices in its logits.
+    """
+
+    rows: slice
+    context: np.ndarray
+    hidden: np.ndarray
+    choices: list[tuple[slice, _Softmax, np.ndarray]]
+
+    def odds(self) -> Iterator[tuple[slice, _Softmax, np.ndarray, np.ndarray]]:
+        """The ``choices``, each with the exponentials of its logits, taken as powers of two."""
+        in_bits = self.hidden * _BITS_PER_NAT
+        for rows, softmax, chosen in self.choices:
+            logits = in_bits[rows] @ softmax.output
+            yield rows, softmax, chosen, np.exp2(logits, out=logits)
+
+
 class WindowNetwork:
     """Neighbours' embeddings, a tanh layer and the factored softmax, as views of flat ``weights``.
 
@@ -93,6 +114,7 @@ class WindowNetwork:
             weights[: ends[1]] = np.random.default_rng(0).normal(0, 0.2, ends[1])
         self.weights = weights.astype(np.float32)
         self.outputs = self.weights[ends[1] :]
+        self._pair_places = np.arange(ends[0] // 2).reshape(-1, _EMBEDDING // 2)
         self.embeddings, self.mixer, class_output, *token_outputs = (
             part.reshape(shape) for part, shape in zip(np.split(self.weights, ends), shapes)
         )
@@ -113,12 +135,13 @@ class WindowNetwork:
         logs = np.log(self.shares)[targets]
         logs[targets == 0] -= np.log(self.vocabulary.n_other_tokens + 1)
         for step in self._steps(targets):
-            _, hidden = self._encode(neighbours.take(step, axis=0))
-            lifts = np.ones(len(step))
-            for rows, output, prior, _, chosen in self._softmaxes(targets[step]):
-                odds = np.exp(hidden[rows] @ output)
-                lifts[rows] *= odds.take(chosen) / (odds @ prior).astype(float)
-            logs[step] += np.log(lifts)
+            chosen_odds, mean_odds = np.ones((2, 2, len(step)), np.float32)
+            for tile in self._tiles(targets[step], neighbours.take(step, axis=0)):
+                own, mean = chosen_odds[:, tile.rows], mean_odds[:, tile.rows]
+                for rows, (_, prior, tokens), chosen, odds in tile.odds():
+                    level = 0 if tokens is None else 1
+                    own[level, rows], mean[level, rows] = odds.take(chosen), odds @ prior
+            logs[step] += (np.log(chosen_odds) - np.log(mean_odds)).sum(axis=0)
         return logs
 
     def learn(self, batches: Iterable[Words]) -> int:
@@ -132,35 +155,41 @@ class WindowNetwork:
         return seen
 
     def _descend(self, targets: np.ndarray, neighbours: np.ndarray, optimizer: Adam) -> None:
-        context, hidden = self._encode(neighbours)
         # A frequent token gathers many gradients in one step, so it takes a share of their sum.
         counts = np.bincount(targets, minlength=len(self.shares))
         gathered = np.maximum(counts, _TOKENS_PER_STEP * self.shares, dtype=np.float32)
-        rates = _OUTPUT_RATE / (1 + gathered)
-        for rows, output, prior, tokens, chosen in self._softmaxes(targets):
-            errors = hidden[rows] @ output
-            np.exp(errors, out=errors)
-            errors *= np.reciprocal(errors @ prior)[:, None]
-            errors *= prior
-            errors.ravel()[chosen] -= 1
-            at_output = hidden[rows].T @ errors
-            if tokens is None:
-                at_hidden, at_classes = errors @ output.T, at_output
-            else:
-                at_hidden[rows] += errors @ output.T
-                output -= np.multiply(at_output, rates[tokens], out=at_output)
-        at_hidden *= 1 - hidden**2
-        self._move_embeddings(neighbours.ravel(), (at_hidden @ self.mixer).reshape(-1, _EMBEDDING))
-        optimizer.step([at_hidden.T @ context, at_classes], _DENSE_RATE)
+        output_rates = _OUTPUT_RATE / (1 + gathered)
+        uses = np.bincount(neighbours.ravel()).clip(1)
+        input_rates = (-_INPUT_RATE / np.sqrt(uses, dtype=np.float32)).take(neighbours)
+
+        at_mixer, at_classes = np.zeros_like(self.mixer), np.zeros_like(self.between.output)
+        for tile in self._tiles(targets, neighbours):
+            for rows, (output, prior, tokens), chosen, errors in tile.odds():
+                # Dividing by the softmax's sum is left to the narrower side of each product.
+                totals = errors @ prior
+                errors *= prior
+                errors.ravel()[chosen] -= totals
+                scale = np.reciprocal(totals).repeat(_HIDDEN).reshape(-1, _HIDDEN)
+                at_output = (tile.hidden[rows] * scale).T @ errors
+                scale *= errors @ output.T
+                if tokens is None:
+                    at_hidden = scale
+                    at_classes += at_output
+                else:
+                    at_hidden[rows] += scale
+                    output -= np.multiply(at_output, output_rates[tokens], out=at_output)
+            at_hidden *= 1 - tile.hidden**2
+            at_mixer += at_hidden.T @ tile.context
+            changes = (at_hidden @ self.mixer).ravel()
+            changes *= input_rates[tile.rows].repeat(_EMBEDDING)
+            self._move_embeddings(neighbours[tile.rows], changes)
+        optimizer.step([at_mixer, at_classes], _DENSE_RATE)
         self.outputs.clip(-_LARGEST_OUTPUT, _LARGEST_OUTPUT, out=self.outputs)
 
-    def _move_embeddings(self, used: np.ndarray, at_embeddings: np.ndarray) -> None:
-        rates = -_INPUT_RATE / np.sqrt(np.bincount(used).clip(1), dtype=np.float32)
-        at_embeddings *= rates.take(used)[:, None]
+    def _move_embeddings(self, used: np.ndarray, changes: np.ndarray) -> None:
         # Viewed as complex numbers, the rows are scattered two components at a time.
-        pairs, changes = self.embeddings.view(np.complex64), at_embeddings.view(np.complex64)
-        for pair in range(pairs.shape[1]):
-            np.add.at(pairs[:, pair], used, changes[:, pair])
+        places = self._pair_places.take(used, axis=0).ravel()
+        np.add.at(self.embeddings.view(np.complex64).ravel(), places, changes.view(np.complex64))
 
     def _steps(self, targets: np.ndarray) -> Iterator[np.ndarray]:
         """Interleaved sets of places, each ordered by the class of its tokens."""
@@ -169,23 +198,27 @@ class WindowNetwork:
             classes = self.class_of[targets[first::n_steps]]
             yield first + n_steps * np.argsort(classes, kind="stable")
 
-    def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        context = self.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
-        return context, np.tanh(context @ self.mixer.T)
-
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple]:
-        """The softmax over the classes, then that within each class of several tokens.
-
-        Each comes with its rows, and with the flat places of their right choices among its logits.
-        """
-        classes, counting = self.class_of[targets], np.arange(len(targets))
-        yield slice(None), *self.between, counting * len(self.within) + classes
-        bounds = offsets_of(np.bincount(classes, minlength=len(self.within)))
-        sizes, firsts = np.diff(self.class_bounds)[classes], self.class_bounds[classes]
-        chosen = (counting - bounds[classes]) * sizes + targets - firsts
-        for softmax, (start, stop) in zip(self.within, pairwise(bounds.tolist())):
-            if len(softmax.prior) > 1:
-                yield slice(start, stop), *softmax, chosen[start:stop]
+    def _tiles(self, targets: np.ndarray, neighbours: np.ndarray) -> Iterator[_Tile]:
+        """A step's tokens, encoded with the weights that the step begins with."""
+        classes, counting = self.class_of.take(targets), np.arange(len(targets))
+        in_tile = counting % _TOKENS_PER_TILE
+        starts = np.flatnonzero((in_tile == 0) | (classes != np.roll(classes, 1)))
+        lengths = np.diff(starts, append=len(targets))
+        sizes, firsts = np.diff(self.class_bounds).take(classes), self.class_bounds.take(classes)
+        right_class = in_tile * len(self.within) + classes
+        right_token = places_in(lengths) * sizes + targets - firsts
+
+        contexts = self.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
+        mixer = np.ascontiguousarray(self.mixer.T)
+        runs = zip(starts.tolist(), (starts + lengths).tolist(), classes[starts].tolist())
+        for first, own_runs in groupby(runs, lambda run: run[0] - run[0] % _TOKENS_PER_TILE):
+            rows = slice(first, first + _TOKENS_PER_TILE)
+            choices = [(slice(None), self.between, right_class[rows])] + [
+                (slice(start - first, stop - first), self.within[number], right_token[start:stop])
+                for start, stop, number in own_runs
+                if len(self.within[number].prior) > 1
+            ]
+            yield _Tile(rows, contexts[rows], np.tanh(contexts[rows] @ mixer), choices)
 
 
 def fit_window_network(

@@ -45,6 +45,34 @@ def test_a_token_is_predicted_from_either_side():
     assert np.exp(network.log_probabilities(words("l3 r4"))).max() < 0.1
 
 
+def test_scores_do_not_depend_on_how_a_step_is_cut_into_tiles(monkeypatch):
+    tokens = [f"t{n}" for n in range(200)]
+    network = WindowNetwork(vocabulary_of(tokens))
+    network.weights[:] = np.random.default_rng(0).normal(0, 0.3, len(network.weights))
+    text = words(" ".join(random.Random(0).choices([*tokens, "other"], k=2000)))
+    expected = network.log_probabilities(text)
+    for size in (1, 7, 2000):
+        monkeypatch.setattr("backhaul.llm.pseudo_likelihood._TOKENS_PER_TILE", size)
+        assert network.log_probabilities(text) == pytest.approx(expected, abs=1e-4)
+
+
+def test_an_embedding_moves_along_the_gradient_of_the_pseudo_likelihood(monkeypatch):
+    monkeypatch.setattr("backhaul.llm.pseudo_likelihood._TOKENS_PER_TILE", 2)
+    before = WindowNetwork(vocabulary_of([f"t{n}" for n in range(200)]))
+    before.weights[:] = np.random.default_rng(0).normal(0, 0.2, len(before.weights))
+    after, text = WindowNetwork(before.vocabulary, before.weights), words("t50 t90 t0 t130 t170")
+    after.learn([text])
+
+    def likelihood(shift: np.ndarray) -> float:
+        shifted = WindowNetwork(before.vocabulary, before.weights)
+        shifted.embeddings[1] += shift
+        return shifted.log_probabilities(text).sum()
+
+    move = after.embeddings[1] - before.embeddings[1]
+    slope = np.array([likelihood(step) - likelihood(-step) for step in np.eye(len(move)) / 100])
+    assert move / np.linalg.norm(move) == pytest.approx(slope / np.linalg.norm(slope), abs=1e-3)
+
+
 def test_a_long_run_of_one_rare_token_does_not_derail_training():
     network = WindowNetwork(vocabulary_of([f"t{n}" for n in range(10_000)]))
     network.learn([words("t7 " * 300_000)])
