@@ -9,16 +9,17 @@ weights over its own documents, and Spark averages the results.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.llm.arrays import offsets_of, places_in, row_sums, rows_of
+from backhaul.llm.arrays import bounded_runs, offsets_of, places_in, row_sums
 from backhaul.llm.texts import (
     Words,
     annotate,
@@ -37,11 +38,15 @@ NEIGHBOURS = np.array([-2, -1, 1, 2])
 _EMBEDDING, _HIDDEN, _CLASSES = 16, 32, 48
 # Each document is in one phase. Short first phases let the tasks agree before they run long.
 _PHASE_BOUNDS = (0, 1, 4, 16)
-_TOKENS_PER_STEP, _TOKENS_PER_TILE = 8192, 448
+_REACH = int(np.abs(NEIGHBOURS).max())
+_TOKENS_PER_STEP, _TOKENS_PER_RUN, _RUNS_SCORED_AT_ONCE = 8192, 64, 1024
+_TOKENS_PER_TILE, _LOGITS_PER_TILE = 448, 96 << 10
 _BITS_PER_NAT = np.float32(1 / np.log(2))
 _DENSE_RATE, _INPUT_RATE, _OUTPUT_RATE = 0.003, 0.05, 0.03
 # With a tanh layer below them, output weights of this size cannot overflow a softmax.
 _LARGEST_OUTPUT = 2.0
+# A prior is the weight of this constant input, which is large enough to keep it within that size.
+_PRIOR_INPUT = 32
 _COUNTING_BYTES = 1 << 22
 _WEIGHTS_PER_BLOCK = 1024
 
@@ -53,172 +58,227 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray
     n_other_tokens: int
 
-    def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every token, and those of its neighbours within the same text."""
+    @property
+    def edge(self) -> int:
+        """The number that stands for a neighbour beyond either end of a text."""
+        return len(self.counts)
+
+    def runs(self, words: Words) -> np.ndarray:
+        """The numbered texts, parted by edges and cut into rows that overlap by their margins."""
         numbers = pc.index_in(words.values, self.tokens).fill_null(-1).to_numpy() + 1
-        reach, edge = np.abs(NEIGHBOURS).max(), len(self.counts)
-        places = np.arange(len(numbers)) + reach * (rows_of(words.counts) + 1)
-        padded = np.full(len(numbers) + reach * (len(words.counts) + 1), edge)
-        padded[places] = numbers
-        return numbers, np.stack([padded[places + offset] for offset in NEIGHBOURS], axis=1)
+        n_runs = 1 + (len(numbers) + _REACH * len(words.counts)) // _TOKENS_PER_RUN
+        line = np.full(n_runs * _TOKENS_PER_RUN + 2 * _REACH, self.edge)
+        line[places_in(words.counts, offsets_of(words.counts + _REACH)[:-1] + _REACH)] = numbers
+        return sliding_window_view(line, _TOKENS_PER_RUN + 2 * _REACH)[::_TOKENS_PER_RUN]
+
+
+class _Step(NamedTuple):
+    """Some runs as one ``line`` of tokens. ``places`` lists its targets, ordered by class."""
+
+    line: np.ndarray
+    is_target: np.ndarray
+    places: np.ndarray
 
 
 class _Softmax(NamedTuple):
-    """Per choice, a column of weights and its prior. It chooses among ``tokens``, or classes."""
+    """The choice of some ``rows`` of a tile among ``outputs``, with ``odds`` by output and row.
 
-    output: np.ndarray
-    prior: np.ndarray
-    tokens: slice | None
+    At ``level`` 0 they choose a class, and at level 1 a token of the class that they share.
+    """
+
+    level: int
+    rows: slice
+    outputs: slice
+    odds: np.ndarray
 
 
 class _Tile(NamedTuple):
     """Some ``rows`` of a step, few enough for all their arrays to stay in the processor's cache.
 
-    ``choices`` lists the softmax over the classes, then that within each class of several tokens.
-    Each comes with its rows in the tile, and the flat places of their right choices in its logits.
+    The ``odds`` of its ``softmaxes`` lie end to end, so that one numpy call serves them all.
+    ``chosen`` gives the place of the right choice among them, by level and row.
     """
 
     rows: slice
-    context: np.ndarray
-    hidden: np.ndarray
-    choices: list[tuple[slice, _Softmax, np.ndarray]]
+    softmaxes: list[_Softmax]
+    odds: np.ndarray
+    chosen: np.ndarray
 
-    def odds(self) -> Iterator[tuple[slice, _Softmax, np.ndarray, np.ndarray]]:
-        """The ``choices``, each with the exponentials of its logits, taken as powers of two."""
-        in_bits = self.hidden * _BITS_PER_NAT
-        for rows, softmax, chosen in self.choices:
-            logits = in_bits[rows] @ softmax.output
-            yield rows, softmax, chosen, np.exp2(logits, out=logits)
+    @property
+    def tokens(self) -> slice:
+        """A range that covers the outputs at level 1."""
+        return slice(self.softmaxes[1].outputs.start, self.softmaxes[-1].outputs.stop)
 
 
 class WindowNetwork:
     """Neighbours' embeddings, a tanh layer and the factored softmax, as views of flat ``weights``.
 
-    Untrained, it predicts every token by its frequency in the corpus.
+    ``outputs`` has a row for every token and then for every class. Its last column is a fixed
+    prior, so the untrained network predicts every token by its frequency in the corpus.
     """
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
         self.vocabulary = vocabulary
-        shares = (vocabulary.counts + 1) / (vocabulary.counts + 1).sum()
+        self.shares = (vocabulary.counts + 1) / (vocabulary.counts + 1).sum()
         # Classes with equal sums of root frequencies put the frequent tokens in the small ones.
-        roots = offsets_of(np.ceil(1e6 * np.sqrt(shares)))
-        _, starts, classes, _ = np.unique_all(roots[:-1] * _CLASSES // roots[-1])
-        self.shares, self.class_of = shares, classes.astype(np.uint8)
-        self.class_bounds = np.append(starts, len(shares))
-
-        shapes = [(len(shares) + 1, _EMBEDDING), (_HIDDEN, len(NEIGHBOURS) * _EMBEDDING)]
-        shapes += [(_HIDDEN, size) for size in (len(starts), *np.diff(self.class_bounds))]
+        roots = offsets_of(np.ceil(1e6 * np.sqrt(self.shares)))
+        _, self.class_starts, classes, sizes = np.unique_all(roots[:-1] * _CLASSES // roots[-1])
+        self.class_sizes, self.classes = sizes, slice(len(classes), len(classes) + len(sizes))
+        # The edge has a further class, which is never predicted.
+        self.class_of = np.append(classes, len(sizes)).astype(np.uint8)
+
+        shapes = [
+            (vocabulary.edge + 1, _EMBEDDING),
+            (len(NEIGHBOURS) * _EMBEDDING, _HIDDEN),
+            (self.classes.stop, _HIDDEN + 1),
+        ]
         ends = np.cumsum([rows * columns for rows, columns in shapes])
         if weights is None:
             weights = np.zeros(ends[-1])
             weights[: ends[1]] = np.random.default_rng(0).normal(0, 0.2, ends[1])
         self.weights = weights.astype(np.float32)
-        self.outputs = self.weights[ends[1] :]
-        self._pair_places = np.arange(ends[0] // 2).reshape(-1, _EMBEDDING // 2)
-        self.embeddings, self.mixer, class_output, *token_outputs = (
+        self.embeddings, self.mixer, self.outputs = (
             part.reshape(shape) for part, shape in zip(np.split(self.weights, ends), shapes)
         )
-
-        by_class = np.split(shares.astype(np.float32), starts[1:])
-        self.between = _Softmax(class_output, np.array([own.sum() for own in by_class]), None)
-        self.within = [
-            _Softmax(output, own / own.sum(), slice(*bounds))
-            for output, own, bounds in zip(token_outputs, by_class, pairwise(self.class_bounds))
-        ]
+        class_shares = row_sums(self.shares, sizes)
+        priors = np.append(self.shares / class_shares[classes], class_shares)
+        self.outputs[:, -1] = np.log(priors) / _PRIOR_INPUT
+        self._pair_places = np.arange(ends[0] // 2).reshape(-1, _EMBEDDING // 2)
 
     def __reduce__(self):
         return type(self), (self.vocabulary, self.weights)
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """Of each token given its neighbours. Tokens outside the vocabulary share one evenly."""
-        targets, neighbours = self.vocabulary.windows(words)
-        logs = np.log(self.shares)[targets]
-        logs[targets == 0] -= np.log(self.vocabulary.n_other_tokens + 1)
-        for step in self._steps(targets):
-            chosen_odds, mean_odds = np.ones((2, 2, len(step)), np.float32)
-            for tile in self._tiles(targets[step], neighbours.take(step, axis=0)):
-                own, mean = chosen_odds[:, tile.rows], mean_odds[:, tile.rows]
-                for rows, (_, prior, tokens), chosen, odds in tile.odds():
-                    level = 0 if tokens is None else 1
-                    own[level, rows], mean[level, rows] = odds.take(chosen), odds @ prior
-            logs[step] += (np.log(chosen_odds) - np.log(mean_odds)).sum(axis=0)
-        return logs
+        runs = self.vocabulary.runs(words)
+        steps = map(self._step, np.array_split(runs, -(-len(runs) // _RUNS_SCORED_AT_ONCE)))
+        return np.concatenate([self._score(step) for step in steps])
 
     def learn(self, batches: Iterable[Words]) -> int:
         """Take one pass of gradient steps, and return the number of tokens seen."""
-        optimizer, seen = Adam([self.mixer, self.between.output]), 0
-        for words in batches:
-            targets, neighbours = self.vocabulary.windows(words)
-            seen += len(targets)
-            for step in self._steps(targets):
-                self._descend(targets[step], neighbours.take(step, axis=0), optimizer)
+        optimizer, seen = Adam([self.mixer, self.outputs[self.classes, :-1]]), 0
+        for runs in map(self.vocabulary.runs, batches):
+            n_steps = -(-len(runs) * _TOKENS_PER_RUN // _TOKENS_PER_STEP)
+            for step in (self._step(runs[first::n_steps]) for first in range(n_steps)):
+                if len(step.places):
+                    self._descend(step, optimizer)
+                    seen += len(step.places)
         return seen
 
-    def _descend(self, targets: np.ndarray, neighbours: np.ndarray, optimizer: Adam) -> None:
+    def _step(self, runs: np.ndarray) -> _Step:
+        """A token is a target only in the run where it lies outside the margins."""
+        classes, unwanted = self.class_of.take(runs), self.class_of[self.vocabulary.edge]
+        classes[:, :_REACH] = classes[:, -_REACH:] = unwanted
+        is_target = classes.ravel() != unwanted
+        places = classes.argsort(axis=None, kind="stable")[: np.count_nonzero(is_target)]
+        return _Step(runs.ravel(), is_target, places)
+
+    def _score(self, step: _Step) -> np.ndarray:
+        chosen_odds, total_odds = np.empty((2, 2, len(step.places)), np.float32)
+        for tile, _, _, totals in self._forward(step):
+            chosen_odds[:, tile.rows] = tile.odds.take(tile.chosen)
+            total_odds[:, tile.rows] = totals
+        logs = np.where(step.line == 0, -np.log(self.vocabulary.n_other_tokens + 1), 0)
+        logs[step.places] += (np.log(chosen_odds) - np.log(total_odds)).sum(axis=0)
+        return logs[step.is_target]
+
+    def _forward(self, step: _Step) -> Iterator[tuple[_Tile, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each tile with its odds filled in, its two layers, and the sums of odds by level."""
+        neighbours = np.stack([np.roll(step.line, -offset) for offset in NEIGHBOURS], axis=1)
+        neighbours = neighbours.take(step.places, axis=0)
+        ones = np.ones(len(self.outputs), np.float32)
+        for tile in self._tiles(step.line.take(step.places)):
+            context = self.embeddings.take(neighbours[tile.rows], 0).reshape(-1, len(self.mixer))
+            hidden = np.tanh(context @ self.mixer)
+            inputs = np.empty((_HIDDEN + 1, len(hidden)), np.float32)
+            inputs[:-1], inputs[-1] = hidden.T, _PRIOR_INPUT
+            inputs *= _BITS_PER_NAT
+            for _, rows, outputs, odds in tile.softmaxes:
+                np.matmul(self.outputs[outputs], inputs[:, rows], out=odds)
+            np.exp2(tile.odds, out=tile.odds)
+            totals = np.empty(tile.chosen.shape, np.float32)
+            for level, rows, _, odds in tile.softmaxes:
+                ones[: len(odds)].dot(odds, out=totals[level, rows])
+            yield tile, context, hidden, totals
+
+    def _descend(self, step: _Step, optimizer: Adam) -> None:
         # A frequent token gathers many gradients in one step, so it takes a share of their sum.
-        counts = np.bincount(targets, minlength=len(self.shares))
+        counts = np.bincount(step.line.take(step.places), minlength=len(self.shares))
         gathered = np.maximum(counts, _TOKENS_PER_STEP * self.shares, dtype=np.float32)
-        output_rates = _OUTPUT_RATE / (1 + gathered)
-        uses = np.bincount(neighbours.ravel()).clip(1)
-        input_rates = (-_INPUT_RATE / np.sqrt(uses, dtype=np.float32)).take(neighbours)
-
-        at_mixer, at_classes = np.zeros_like(self.mixer), np.zeros_like(self.between.output)
-        for tile in self._tiles(targets, neighbours):
-            for rows, (output, prior, tokens), chosen, errors in tile.odds():
-                # Dividing by the softmax's sum is left to the narrower side of each product.
-                totals = errors @ prior
-                errors *= prior
-                errors.ravel()[chosen] -= totals
-                scale = np.reciprocal(totals).repeat(_HIDDEN).reshape(-1, _HIDDEN)
-                at_output = (tile.hidden[rows] * scale).T @ errors
-                scale *= errors @ output.T
-                if tokens is None:
-                    at_hidden = scale
-                    at_classes += at_output
-                else:
-                    at_hidden[rows] += scale
-                    output -= np.multiply(at_output, output_rates[tokens], out=at_output)
-            at_hidden *= 1 - tile.hidden**2
-            at_mixer += at_hidden.T @ tile.context
-            changes = (at_hidden @ self.mixer).ravel()
-            changes *= input_rates[tile.rows].repeat(_EMBEDDING)
-            self._move_embeddings(neighbours[tile.rows], changes)
-        optimizer.step([at_mixer, at_classes], _DENSE_RATE)
-        self.outputs.clip(-_LARGEST_OUTPUT, _LARGEST_OUTPUT, out=self.outputs)
-
-    def _move_embeddings(self, used: np.ndarray, changes: np.ndarray) -> None:
+        rates = _OUTPUT_RATE / (1 + gathered[:, None])
+
+        at_mixer = at_classes = 0
+        # The last row stays zero, and stands for the places that are no targets.
+        at_rows = np.zeros((len(step.places) + 1, _HIDDEN), np.float32)
+        for tile, context, hidden, totals in self._forward(step):
+            at_hidden, at_own_classes, at_tokens = self._backward(tile, hidden, totals)
+            self.outputs[tile.tokens] -= np.multiply(at_tokens, rates[tile.tokens], out=at_tokens)
+            _bound(self.outputs[tile.tokens])
+            at_mixer += context.T @ np.multiply(at_hidden, 1 - hidden**2, out=at_rows[tile.rows])
+            at_classes += at_own_classes
+        row_at = np.full(len(step.line), len(step.places))
+        row_at[step.places] = np.arange(len(step.places))
+        self._move_embeddings(step.line, at_rows.take(row_at, axis=0))
+        optimizer.step([at_mixer, at_classes[:, :-1]], _DENSE_RATE)
+        _bound(self.outputs[self.classes])
+
+    def _backward(self, tile: _Tile, hidden: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+        """The gradients at the hidden layer, and at the outputs of classes and ``tile.tokens``."""
+        np.subtract.at(tile.odds, tile.chosen.ravel(), totals.ravel())
+        # Dividing by the softmax's sum is left to the narrower side of each product.
+        scale = np.reciprocal(totals).repeat(_HIDDEN).reshape(2, -1, _HIDDEN)
+        scaled, at_hidden = hidden * scale, np.empty_like(scale)
+        ranges = self.classes, tile.tokens
+        at_outputs = [np.zeros((own.stop - own.start, _HIDDEN + 1), np.float32) for own in ranges]
+        for level, rows, outputs, errors in tile.softmaxes:
+            first = outputs.start - ranges[level].start
+            at_own = at_outputs[level][first : first + len(errors), :-1]
+            np.matmul(errors, scaled[level, rows], out=at_own)
+            np.matmul(errors.T, self.outputs[outputs, :-1], out=at_hidden[level, rows])
+        at_hidden *= scale
+        return [np.add(*at_hidden), *at_outputs]
+
+    def _move_embeddings(self, line: np.ndarray, at_places: np.ndarray) -> None:
+        """Sum what each place gets from the windows around it, and add that to its token's row."""
+        by_run = at_places.reshape(-1, _TOKENS_PER_RUN + 2 * _REACH, _HIDDEN)
+        mixers = self.mixer.reshape(-1, _EMBEDDING, _HIDDEN).mT.copy()
+        changes = np.zeros((len(line), _EMBEDDING), np.float32)
+        for offset, mixer in zip(NEIGHBOURS, mixers):
+            passed = (by_run @ mixer).reshape(changes.shape)[_REACH:-_REACH]
+            changes[_REACH + offset :][: len(passed)] += passed
+        uses = len(NEIGHBOURS) * np.bincount(line).take(line)
+        changes *= -_INPUT_RATE / np.sqrt(uses[:, None], dtype=np.float32)
         # Viewed as complex numbers, the rows are scattered two components at a time.
-        places = self._pair_places.take(used, axis=0).ravel()
-        np.add.at(self.embeddings.view(np.complex64).ravel(), places, changes.view(np.complex64))
-
-    def _steps(self, targets: np.ndarray) -> Iterator[np.ndarray]:
-        """Interleaved sets of places, each ordered by the class of its tokens."""
-        n_steps = -(-len(targets) // _TOKENS_PER_STEP)
-        for first in range(n_steps):
-            classes = self.class_of[targets[first::n_steps]]
-            yield first + n_steps * np.argsort(classes, kind="stable")
-
-    def _tiles(self, targets: np.ndarray, neighbours: np.ndarray) -> Iterator[_Tile]:
-        """A step's tokens, encoded with the weights that the step begins with."""
-        classes, counting = self.class_of.take(targets), np.arange(len(targets))
-        in_tile = counting % _TOKENS_PER_TILE
-        starts = np.flatnonzero((in_tile == 0) | (classes != np.roll(classes, 1)))
-        lengths = np.diff(starts, append=len(targets))
-        sizes, firsts = np.diff(self.class_bounds).take(classes), self.class_bounds.take(classes)
-        right_class = in_tile * len(self.within) + classes
-        right_token = places_in(lengths) * sizes + targets - firsts
-
-        contexts = self.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
-        mixer = np.ascontiguousarray(self.mixer.T)
-        runs = zip(starts.tolist(), (starts + lengths).tolist(), classes[starts].tolist())
-        for first, own_runs in groupby(runs, lambda run: run[0] - run[0] % _TOKENS_PER_TILE):
-            rows = slice(first, first + _TOKENS_PER_TILE)
-            choices = [(slice(None), self.between, right_class[rows])] + [
-                (slice(start - first, stop - first), self.within[number], right_token[start:stop])
-                for start, stop, number in own_runs
-                if len(self.within[number].prior) > 1
-            ]
-            yield _Tile(rows, contexts[rows], np.tanh(contexts[rows] @ mixer), choices)
+        table, changes = (rows.view(np.complex64).ravel() for rows in (self.embeddings, changes))
+        np.add.at(table, self._pair_places.take(line, axis=0).ravel(), changes)
+
+    def _tiles(self, targets: np.ndarray) -> Iterator[_Tile]:
+        """Cut targets that are ordered by class into tiles, and those into blocks of one class."""
+        classes, n_classes = self.class_of.take(targets).astype(np.intp), len(self.class_sizes)
+        firsts, sizes = self.class_starts.take(classes), self.class_sizes.take(classes)
+        tiles = list(bounded_runs(sizes, _LOGITS_PER_TILE, _TOKENS_PER_TILE))
+        starts = np.array([rows.start for rows in tiles], np.intp)
+        bounds = np.union1d(starts, classes.searchsorted(np.arange(n_classes + 1)))
+        per_tile, per_block = np.diff(starts, append=len(targets)), np.diff(bounds)
+
+        before = offsets_of(sizes)
+        odds_at = before[:-1] + (n_classes * per_tile - before[starts]).repeat(per_tile)
+        chosen = np.stack([places_in(per_tile), places_in(per_block, odds_at[bounds[:-1]])])
+        chosen[0] += classes * per_tile.repeat(per_tile)
+        chosen[1] += (targets - firsts) * per_block.repeat(per_block)
+
+        of_blocks = (values[bounds[:-1]].tolist() for values in (firsts, sizes, odds_at))
+        blocks = zip(bounds.tolist(), per_block.tolist(), *of_blocks)
+        for rows, n_blocks in zip(tiles, np.diff(bounds.searchsorted([*starts, len(targets)]))):
+            n_class_odds = n_classes * (rows.stop - rows.start)
+            odds = np.empty(n_class_odds + before[rows.stop] - before[rows.start], np.float32)
+            own = odds[:n_class_odds].reshape(n_classes, -1)
+            softmaxes = [_Softmax(0, slice(None), self.classes, own)]
+            for start, length, first, size, at in islice(blocks, n_blocks):
+                block = slice(start - rows.start, start - rows.start + length)
+                own = odds[at : at + size * length].reshape(size, length)
+                softmaxes.append(_Softmax(1, block, slice(first, first + size), own))
+            yield _Tile(rows, softmaxes, odds, chosen[:, rows])
 
 
 def fit_window_network(
@@ -310,6 +370,12 @@ def _weight_blocks(blocks: Iterable, seen: Iterable, weights: Iterable) -> pa.Re
     return pa.record_batch([list(blocks), list(seen), packed], ["block", "seen", "weights"])
 
 
+def _bound(outputs: np.ndarray) -> None:
+    # Looking for a weight beyond the bound is much cheaper than clipping, and seldom finds one.
+    if np.abs(outputs).max() > _LARGEST_OUTPUT:
+        outputs.clip(-_LARGEST_OUTPUT, _LARGEST_OUTPUT, out=outputs)
+
+
 def _tokens(texts: pa.Array) -> Words:
     def kind_of(data: np.ndarray) -> np.ndarray:
         return is_not_space(data).view(np.uint8) + is_letter_or_digit(data)

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 
 from backhaul.llm.pseudo_likelihood import (
+    _PRIOR_INPUT,
+    NEIGHBOURS,
     Vocabulary,
     WindowNetwork,
     fit_window_network,
@@ -37,6 +39,44 @@ def test_the_candidates_for_a_masked_token_have_probabilities_that_sum_to_one():
     assert np.exp(logs[2::4]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def plain_log_probabilities(network: WindowNetwork, numbers: list[int]):
+    """The network's definition, one token at a time."""
+    for place, token in enumerate(numbers):
+        around = [
+            numbers[other] if 0 <= other < len(numbers) else network.vocabulary.edge
+            for other in place + NEIGHBOURS
+        ]
+        hidden = np.tanh(network.embeddings[around].ravel() @ network.mixer)
+        odds = np.exp(network.outputs @ np.append(hidden, _PRIOR_INPUT))
+        own, of_classes = network.class_of[token], odds[network.classes]
+        rivals = np.flatnonzero(network.class_of == own)
+        yield np.log(of_classes[own] / of_classes.sum() * odds[token] / odds[rivals].sum())
+
+
+@pytest.mark.parametrize("lengths", [[], [0], [1], [64], [61, 0, 1, 63, 700, 0, 2, 65]])
+def test_scores_match_the_definition_across_the_ends_of_texts_runs_and_steps(monkeypatch, lengths):
+    monkeypatch.setattr("backhaul.llm.pseudo_likelihood._RUNS_SCORED_AT_ONCE", 3)
+    monkeypatch.setattr("backhaul.llm.pseudo_likelihood._LOGITS_PER_TILE", 100)
+    rng = np.random.default_rng(0)
+    network = WindowNetwork(vocabulary_of([f"t{n}" for n in range(1, 300)]))
+    network.weights[:] = rng.normal(0, 0.2, len(network.weights))
+    texts = [rng.integers(300, size=length).tolist() for length in lengths]
+    batch = words(*(" ".join(f"t{n}" for n in text) for text in texts))
+    expected = [log for text in texts for log in plain_log_probabilities(network, text)]
+    assert network.log_probabilities(batch) == pytest.approx(expected, abs=1e-4)
+    assert network.learn([batch]) == sum(lengths)
+
+
+def test_the_untrained_network_predicts_frequencies_and_training_keeps_them_as_priors():
+    counts = np.append(0, 10**9 // np.arange(1, 300) ** 3)
+    network = WindowNetwork(vocabulary_of([f"t{n}" for n in range(1, 300)])._replace(counts=counts))
+    text, priors = words("t1 t299 t40"), network.outputs[:, -1].copy()
+    expected = np.log((counts + 1) / (counts + 1).sum())[[1, 299, 40]]
+    assert network.log_probabilities(text) == pytest.approx(expected, abs=1e-4)
+    network.learn([text] * 20)
+    assert (network.outputs[:, -1] == priors).all()
+
+
 def test_a_token_is_predicted_from_either_side():
     rng = random.Random(0)
     network = WindowNetwork(vocabulary_of([f"{side}{n}" for side in "lr" for n in range(10)]))
