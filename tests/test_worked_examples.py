@@ -8,17 +8,30 @@ from backhaul.operators.ranking import latest
 from backhaul.plans.arrivals.pairing import arrival_partners, newest_files
 from backhaul.plans.history.versions import order_versions
 from backhaul.plans.quality.date_repair import recovered_dates
-from backhaul.plans.quality.join_audit import join_counts, unmatched_returns
-from backhaul.plans.returns.customers import order_histories, reorders
+from backhaul.plans.quality.join_audit import (
+    join_counts,
+    pairing_losses,
+    repeated_ids,
+    unmatched_returns,
+)
+from backhaul.plans.quality.profiles import column_profiles, lateness, misdated_returns
+from backhaul.plans.returns.customers import order_histories, reorders, return_lifts
 from backhaul.plans.returns.products import (
     flag_spikes,
     monthly_top_products,
+    return_delays,
     return_rates,
     weekly_returns,
 )
-from backhaul.plans.returns.trends import cohort_curves, reason_cube
+from backhaul.plans.returns.trends import cohort_curves, daily_activity, reason_cube
 from backhaul.plans.runs.freshness import backward_publishes, publication_delays
-from backhaul.plans.runs.health import daily_peaks, failures_by_cause, incidents, run_health
+from backhaul.plans.runs.health import (
+    daily_peaks,
+    failures_by_cause,
+    incidents,
+    run_health,
+    step_timings,
+)
 from backhaul.plans.runs.status_board import status_board
 from tests.helpers import bag
 
@@ -270,3 +283,82 @@ def test_the_board_shows_executions_that_will_never_report(table, polls):
         (3, "succeeded", 0, 60.0),
         (4, "running", 0, 0.0),
     ]
+
+
+def test_lift_compares_a_customer_with_all_buyers_of_the_same_products(feeds):
+    bought = {"A": ("Ann", "P"), "B": ("Bo", "P"), "C": ("Bo", "P"), "D": ("", "P")}
+    orders = [(order_id, *pair, None) for order_id, pair in (bought | {"E": ("Cy", "Q")}).items()]
+    lifts = return_lifts(*feeds(orders, [(order_id, None, None) for order_id in "AAD"]))
+    assert bag(lifts, "customer_id", "n_returned", "expected_returns", "return_lift") == bag(
+        [("Ann", 1, 0.5, 2), ("Bo", 0, 1, 0), ("Cy", 0, 0, None)]
+    )
+
+
+def test_a_delay_runs_to_the_first_return_that_is_not_before_the_order(feeds):
+    orders = [(order_id, "C", "P", "2024-03-10") for order_id in "ABCDE"]
+    days = [("A", 9), ("A", 10), ("B", 12), ("B", 30), ("C", 14), ("D", 20), ("E", 1)]
+    returns = [(order_id, None, f"2024-03-{day:02}") for order_id, day in days]
+    assert return_delays(*feeds(orders, returns)).collect() == [("P", 4, 4, 2, 10, 10)]
+
+
+def test_a_profile_tells_null_empty_and_a_space_apart(feeds):
+    orders = [("A", name, None, None) for name in (None, "", "", " ", "Bo", "Bo", "Ann", "Ann")]
+    profiles = {row[:2]: row[2:] for row in column_profiles(*feeds(orders, [])).collect()}
+    assert len(profiles) == 7
+    assert profiles["orders", "customer_id"] == (8, 1, 2, 3, 1, 3, "Ann", 2)
+    assert profiles["orders", "product_id"] == (8, 8, 0, 0, None, None, None, 0)
+    assert profiles["returns", "order_id"] == (0, 0, 0, 0, None, None, None, 0)
+
+
+def test_an_event_is_late_from_the_eighth_day_and_counts_once(feeds):
+    days = [("A", 30), ("B", 24), ("C", 23), ("C", 23), ("D", 31)]
+    orders = [(order_id, "C", "P", f"2024-04-{day}") for order_id, day in days]
+    assert lateness(*feeds(orders, [])).collect() == [("orders", "2024-04", 3, 1, 7, 8, 8)]
+
+
+def test_a_return_may_fall_on_the_day_of_its_order_or_of_its_landing(feeds):
+    days = [("A", "04-09"), ("A", "04-10"), ("A", "05-01"), ("A", "05-02"), ("Z", "05-02")]
+    returns = [(order_id, None, f"2024-{day}") for order_id, day in days]
+    found = misdated_returns(*feeds([("A", "C", "P", "2024-04-10")], returns))
+    assert bag(found, "line_no", "before_order", "after_landing") == bag(
+        [(0, True, False), (3, False, True), (4, False, True)]
+    )
+
+
+def test_a_weekly_total_reaches_six_days_back_across_quiet_days(feeds):
+    days = [("A", 1), ("A", 1), ("B", 1), ("C", 8)]
+    orders = [(order_id, "C", "P", f"2024-03-0{day}") for order_id, day in days]
+    activity = daily_activity(*feeds(orders, [("A", None, "2024-03-07")]))
+    assert {row.activity_date.day: row[1:] for row in activity.collect()} == {
+        1: (2, 0, 2, 0),
+        7: (0, 1, 2, 1),
+        8: (1, 0, 1, 1),
+    }
+
+
+def test_a_return_finds_its_order_in_its_batch_in_another_or_nowhere(table):
+    listed = [(1, 10, "orders"), (2, 10, "returns"), (3, None, "orders"), (4, None, "returns")]
+    files = [(*file, "bucket", f"{file[0]}.csv", at(0), 1) for file in listed]
+    orders = [(1, 1, at(0), "A", "C", "P", None), (3, 1, at(0), "B", "C", "P", None)]
+    returned = [(2, "A"), (2, "A"), (2, "B"), (2, "Z"), (2, ""), (4, "A")]
+    returns = [(file, n, at(0), key, None, None) for n, (file, key) in enumerate(returned)]
+    losses = pairing_losses(
+        table("feed_files", files), table("order_feed", orders), table("return_feed", returns)
+    )
+    assert losses.collect() == [(10, 5, 2, 1, 2)]
+
+
+def test_null_and_empty_are_one_variant_of_a_repeated_order(feeds):
+    sent = [("A", None), ("A", ""), ("A", "Ann"), ("B", "Bo"), ("", "Cy"), ("", "Cy")]
+    orders = [(*line, "P", None) for line in sent]
+    repeated = repeated_ids(*feeds(orders, [("A", None, None)] * 2))
+    assert repeated.collect() == [("A", 3, 1, 2, 2, 6)]
+
+
+def test_a_step_is_timed_only_up_to_the_very_next_step(table):
+    entered = [(1, 1, "start", 0), (1, 2, "poll", 1), (1, 2, "poll", 1), (1, 4, "poll", 9)]
+    entered += [(2, 1, "start", 0), (2, 2, "poll", 3)]
+    steps = [(*step, at(minute), "lost" if minute == 9 else None) for *step, minute in entered]
+    assert bag(step_timings(table("workflow_steps", steps))) == bag(
+        [("start", "poll", 2, 2, 0, 120, 180), ("poll", "(none)", 3, 2, 1, None, None)]
+    )
