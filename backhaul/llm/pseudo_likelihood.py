@@ -4,6 +4,10 @@ A small network predicts each token, which it does not see, from the tokens on b
 of these conditional log-probabilities says how much a document resembles the corpus. The softmax is
 factored into a frequency class and a word within that class, so it is exact and still cheap.
 
+The commonest tokens have an output and an embedding each. For all others the softmax has a third
+factor, the token's own count among them, which comes from a table that stays in Spark. As
+neighbours they are told apart by hashed embeddings of their spelling, beginning and ending.
+
 The whole corpus trains the network. In each of a few phases every task continues from the same
 weights over its own documents, and Spark averages the results.
 """
@@ -19,10 +23,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.llm.arrays import bounded_runs, offsets_of, places_in, row_sums
+from backhaul.llm.arrays import as_lists, bounded_runs, offsets_of, places_in, row_sums, rows_of
 from backhaul.llm.texts import (
     Words,
     annotate,
+    hash_words,
     is_letter_or_digit,
     is_not_space,
     small_batches,
@@ -36,6 +41,7 @@ VOCABULARY_SIZE = 1 << 14
 NEIGHBOURS = np.array([-2, -1, 1, 2])
 
 _EMBEDDING, _HIDDEN, _CLASSES = 16, 32, 48
+_PIECE_ROWS, _BEGINNING_BYTES, _ENDING_BYTES = 1 << 15, 4, 3
 # Each document is in one phase. Short first phases let the tasks agree before they run long.
 _PHASE_BOUNDS = (0, 1, 4, 16)
 _REACH = int(np.abs(NEIGHBOURS).max())
@@ -52,20 +58,45 @@ _WEIGHTS_PER_BLOCK = 1024
 
 
 class Vocabulary(NamedTuple):
-    """The commonest tokens, numbered from 1 by falling count. Number 0 stands for all others."""
+    """The commonest tokens, numbered from 1 by falling count. Number 0 is the group of all others.
+
+    ``all_counts`` has the count ``n`` of every ``token`` in the corpus. Tasks do not receive it.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
     n_other_tokens: int
+    all_counts: DataFrame | None = None
 
     @property
     def edge(self) -> int:
         """The number that stands for a neighbour beyond either end of a text."""
         return len(self.counts)
 
-    def runs(self, words: Words) -> np.ndarray:
-        """The numbered texts, parted by edges and cut into rows that overlap by their margins."""
-        numbers = pc.index_in(words.values, self.tokens).fill_null(-1).to_numpy() + 1
+    @property
+    def n_piece_rows(self) -> int:
+        """How many embeddings follow the edge's. Without other tokens, none could be trained."""
+        return _PIECE_ROWS if self.n_other_tokens else 0
+
+    def numbers(self, words: Words) -> np.ndarray:
+        return pc.index_in(words.values, self.tokens).fill_null(-1).to_numpy() + 1
+
+    def pieces(self, words: Words, numbers: np.ndarray) -> np.ndarray:
+        """The further embeddings that the words numbered 0 add up, by piece and word."""
+        others = words.values.filter(numbers == 0)
+        if not self.n_piece_rows or not len(others):
+            return np.empty((0, len(others)), np.intp)
+        beginnings = pc.binary_slice(others, 0, _BEGINNING_BYTES)
+        endings = pc.binary_slice(pc.binary_reverse(others), 0, _ENDING_BYTES)
+        hashes = [hash_words(own) + kind for kind, own in enumerate([others, beginnings, endings])]
+        return (np.stack(hashes) % self.n_piece_rows).astype(np.intp) + self.edge + 1
+
+    def runs(self, words: Words, numbers: np.ndarray) -> np.ndarray:
+        """The numbered texts, parted by edges and cut into rows that overlap by their margins.
+
+        The words numbered 0 appear as -1, -2 and so on, which leads back to their ``pieces``.
+        """
+        numbers = np.where(numbers, numbers, -np.cumsum(numbers == 0))
         n_runs = 1 + (len(numbers) + _REACH * len(words.counts)) // _TOKENS_PER_RUN
         line = np.full(n_runs * _TOKENS_PER_RUN + 2 * _REACH, self.edge)
         line[places_in(words.counts, offsets_of(words.counts + _REACH)[:-1] + _REACH)] = numbers
@@ -73,11 +104,16 @@ class Vocabulary(NamedTuple):
 
 
 class _Step(NamedTuple):
-    """Some runs as one ``line`` of tokens. ``places`` lists its targets, ordered by class."""
+    """Some runs as one ``line`` of tokens. ``places`` lists its targets, ordered by class.
+
+    ``others`` lists the places of the tokens numbered 0, and ``pieces`` their further embeddings.
+    """
 
     line: np.ndarray
     is_target: np.ndarray
     places: np.ndarray
+    others: np.ndarray
+    pieces: np.ndarray
 
 
 class _Softmax(NamedTuple):
@@ -128,7 +164,7 @@ class WindowNetwork:
         self.class_of = np.append(classes, len(sizes)).astype(np.uint8)
 
         shapes = [
-            (vocabulary.edge + 1, _EMBEDDING),
+            (vocabulary.edge + 1 + vocabulary.n_piece_rows, _EMBEDDING),
             (len(NEIGHBOURS) * _EMBEDDING, _HIDDEN),
             (self.classes.stop, _HIDDEN + 1),
         ]
@@ -146,49 +182,60 @@ class WindowNetwork:
         self._pair_places = np.arange(ends[0] // 2).reshape(-1, _EMBEDDING // 2)
 
     def __reduce__(self):
-        return type(self), (self.vocabulary, self.weights)
+        return type(self), (self.vocabulary._replace(all_counts=None), self.weights)
 
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """Of each token given its neighbours. Tokens outside the vocabulary share one evenly."""
-        runs = self.vocabulary.runs(words)
-        steps = map(self._step, np.array_split(runs, -(-len(runs) // _RUNS_SCORED_AT_ONCE)))
-        return np.concatenate([self._score(step) for step in steps])
+    def log_probabilities(self, words: Words, numbers: np.ndarray | None = None) -> np.ndarray:
+        """Of each token given its neighbours, taking a token numbered 0 to have been seen once.
+
+        The logarithm of its true count remains to be added. ``numbers`` saves looking them up.
+        """
+        numbers = self.vocabulary.numbers(words) if numbers is None else numbers
+        runs, pieces = self.vocabulary.runs(words, numbers), self.vocabulary.pieces(words, numbers)
+        parts = np.array_split(runs, -(-len(runs) // _RUNS_SCORED_AT_ONCE))
+        return np.concatenate([self._score(self._step(part, pieces)) for part in parts])
 
     def learn(self, batches: Iterable[Words]) -> int:
         """Take one pass of gradient steps, and return the number of tokens seen."""
         optimizer, seen = Adam([self.mixer, self.outputs[self.classes, :-1]]), 0
-        for runs in map(self.vocabulary.runs, batches):
+        for words in batches:
+            numbers = self.vocabulary.numbers(words)
+            runs = self.vocabulary.runs(words, numbers)
+            pieces = self.vocabulary.pieces(words, numbers)
             n_steps = -(-len(runs) * _TOKENS_PER_RUN // _TOKENS_PER_STEP)
-            for step in (self._step(runs[first::n_steps]) for first in range(n_steps)):
+            for step in (self._step(runs[first::n_steps], pieces) for first in range(n_steps)):
                 if len(step.places):
                     self._descend(step, optimizer)
                     seen += len(step.places)
         return seen
 
-    def _step(self, runs: np.ndarray) -> _Step:
+    def _step(self, runs: np.ndarray, pieces: np.ndarray) -> _Step:
         """A token is a target only in the run where it lies outside the margins."""
+        others = np.flatnonzero(runs < 0)
+        pieces, runs = pieces.take(-1 - runs.take(others), axis=1), np.maximum(runs, 0)
         classes, unwanted = self.class_of.take(runs), self.class_of[self.vocabulary.edge]
         classes[:, :_REACH] = classes[:, -_REACH:] = unwanted
         is_target = classes.ravel() != unwanted
         places = classes.argsort(axis=None, kind="stable")[: np.count_nonzero(is_target)]
-        return _Step(runs.ravel(), is_target, places)
+        return _Step(runs.ravel(), is_target, places, others, pieces)
 
     def _score(self, step: _Step) -> np.ndarray:
         chosen_odds, total_odds = np.empty((2, 2, len(step.places)), np.float32)
         for tile, _, _, totals in self._forward(step):
             chosen_odds[:, tile.rows] = tile.odds.take(tile.chosen)
             total_odds[:, tile.rows] = totals
-        logs = np.where(step.line == 0, -np.log(self.vocabulary.n_other_tokens + 1), 0)
+        # One further occurrence is set aside for a token that the corpus lacks.
+        logs = np.where(step.line == 0, -np.log(self.vocabulary.counts[0] + 1), 0)
         logs[step.places] += (np.log(chosen_odds) - np.log(total_odds)).sum(axis=0)
         return logs[step.is_target]
 
     def _forward(self, step: _Step) -> Iterator[tuple[_Tile, np.ndarray, np.ndarray, np.ndarray]]:
         """Each tile with its odds filled in, its two layers, and the sums of odds by level."""
-        neighbours = np.stack([np.roll(step.line, -offset) for offset in NEIGHBOURS], axis=1)
-        neighbours = neighbours.take(step.places, axis=0)
+        vectors = self.embeddings.take(step.line, axis=0)
+        vectors[step.others] = self.embeddings[0] + self.embeddings.take(step.pieces, 0).sum(axis=0)
+        neighbours = np.stack([step.places + offset for offset in NEIGHBOURS], axis=1)
         ones = np.ones(len(self.outputs), np.float32)
         for tile in self._tiles(step.line.take(step.places)):
-            context = self.embeddings.take(neighbours[tile.rows], 0).reshape(-1, len(self.mixer))
+            context = vectors.take(neighbours[tile.rows], 0).reshape(-1, len(self.mixer))
             hidden = np.tanh(context @ self.mixer)
             inputs = np.empty((_HIDDEN + 1, len(hidden)), np.float32)
             inputs[:-1], inputs[-1] = hidden.T, _PRIOR_INPUT
@@ -218,7 +265,7 @@ class WindowNetwork:
             at_classes += at_own_classes
         row_at = np.full(len(step.line), len(step.places))
         row_at[step.places] = np.arange(len(step.places))
-        self._move_embeddings(step.line, at_rows.take(row_at, axis=0))
+        self._move_embeddings(step, at_rows.take(row_at, axis=0))
         optimizer.step([at_mixer, at_classes[:, :-1]], _DENSE_RATE)
         _bound(self.outputs[self.classes])
 
@@ -238,19 +285,21 @@ class WindowNetwork:
         at_hidden *= scale
         return [np.add(*at_hidden), *at_outputs]
 
-    def _move_embeddings(self, line: np.ndarray, at_places: np.ndarray) -> None:
-        """Sum what each place gets from the windows around it, and add that to its token's row."""
+    def _move_embeddings(self, step: _Step, at_places: np.ndarray) -> None:
+        """Sum what each place gets from the windows around it, and add that to its token's rows."""
         by_run = at_places.reshape(-1, _TOKENS_PER_RUN + 2 * _REACH, _HIDDEN)
         mixers = self.mixer.reshape(-1, _EMBEDDING, _HIDDEN).mT.copy()
-        changes = np.zeros((len(line), _EMBEDDING), np.float32)
+        changes = np.zeros((len(step.line), _EMBEDDING), np.float32)
         for offset, mixer in zip(NEIGHBOURS, mixers):
             passed = (by_run @ mixer).reshape(changes.shape)[_REACH:-_REACH]
             changes[_REACH + offset :][: len(passed)] += passed
-        uses = len(NEIGHBOURS) * np.bincount(line).take(line)
+        moved = np.append(step.line, step.pieces)
+        changes = np.concatenate([changes, *[changes.take(step.others, 0)] * len(step.pieces)])
+        uses = len(NEIGHBOURS) * np.bincount(moved).take(moved)
         changes *= -_INPUT_RATE / np.sqrt(uses[:, None], dtype=np.float32)
         # Viewed as complex numbers, the rows are scattered two components at a time.
         table, changes = (rows.view(np.complex64).ravel() for rows in (self.embeddings, changes))
-        np.add.at(table, self._pair_places.take(line, axis=0).ravel(), changes)
+        np.add.at(table, self._pair_places.take(moved, axis=0).ravel(), changes)
 
     def _tiles(self, targets: np.ndarray) -> Iterator[_Tile]:
         """Cut targets that are ordered by class into tiles, and those into blocks of one class."""
@@ -305,20 +354,30 @@ def score_pseudo_likelihood(
     Tokens are lower-cased runs of letters and digits, and runs of punctuation. A null or blank text
     has none, so its log-likelihood is 0 and its perplexity null. The new columns replace any of
     their names, and those in ``keep``, by default all, pass through. Repeated rows score alike, up
-    to rounding, and an empty table gives no rows.
+    to rounding, and an empty table gives no rows. A token that the corpus lacks counts as seen
+    once. The kept columns are stored in the shared folder while the counts are joined.
     """
 
     def describe(texts: pa.Array) -> list:
         words = _tokens(texts)
-        totals = row_sums(network.log_probabilities(words), words.counts)
+        numbers = network.vocabulary.numbers(words)
+        totals = row_sums(network.log_probabilities(words, numbers), words.counts)
         perplexities = np.exp(-totals / np.maximum(words.counts, 1))
-        return [words.counts, totals, pa.array(perplexities, mask=words.counts == 0)]
+        others = _repeats_per_text(words, numbers == 0)
+        return [words.counts, totals, pa.array(perplexities, mask=words.counts == 0), others]
 
-    return annotate(docs, describe, "n_tokens long, log_likelihood double, perplexity double", keep)
+    added = (
+        "n_tokens long, log_likelihood double, perplexity double,"
+        " _other_tokens array<struct<token: binary, repeats: long>>"
+    )
+    scored, all_counts = annotate(docs, describe, added, keep), network.vocabulary.all_counts
+    if all_counts is not None:
+        scored = _with_own_counts(scored, all_counts)
+    return scored.drop("_other_tokens")
 
 
 def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` commonest tokens by exact count; ties go to the token that sorts first."""
+    """Count every token exactly, and number the ``size`` commonest; ties go by sort order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _COUNTING_BYTES):
@@ -335,6 +394,40 @@ def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
         commonest["token"].combine_chunks().cast(pa.large_binary()),
         np.append((total or 0) - known.sum(), known),
         n_distinct - len(known),
+        counts,
+    )
+
+
+def _repeats_per_text(words: Words, is_wanted: np.ndarray) -> pa.ListArray:
+    """For each text, its distinct wanted words and how often it has each."""
+    encoded = words.values.filter(is_wanted).dictionary_encode()
+    base = max(len(encoded.dictionary), 1)
+    pairs = rows_of(words.counts)[is_wanted] * base + encoded.indices.to_numpy()
+    pairs, repeats = np.unique(pairs, return_counts=True)
+    tokens = encoded.dictionary.take(pairs % base).cast(pa.binary())
+    entries = pa.StructArray.from_arrays([tokens, pa.array(repeats)], ["token", "repeats"])
+    return as_lists(entries, np.bincount(pairs // base, minlength=len(words.counts)))
+
+
+def _with_own_counts(scored: DataFrame, all_counts: DataFrame) -> DataFrame:
+    """Raise each of the ``_other_tokens`` from the score of one occurrence to that of its count.
+
+    The commonest tokens are not among them, so no key of the join is hot.
+    """
+    # Rows need not have a key. Once stored, their numbers are the same for both readers.
+    scored = materialize(scored.withColumn("_scored_row", F.monotonically_increasing_id()))
+    gains = (
+        scored.select("_scored_row", F.inline("_other_tokens"))
+        # A count of 1 has the logarithm 0.
+        .join(all_counts.where(F.col("n") > 1), "token")
+        .groupBy("_scored_row")
+        .agg(F.sum(F.col("repeats") * F.log("n")).alias("_count_gain"))
+    )
+    return (
+        scored.join(gains, "_scored_row", "left")
+        .withColumn("log_likelihood", F.col("log_likelihood") + F.zeroifnull("_count_gain"))
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        .drop("_scored_row", "_count_gain")
     )
 
 

@@ -119,6 +119,33 @@ def test_a_long_run_of_one_rare_token_does_not_derail_training():
     assert np.isfinite(network.log_probabilities(words("t7 t7 t8 t7"))).all()
 
 
+def test_every_rarer_token_is_scored_by_its_own_count(spark):
+    def texts(*values):
+        return spark.createDataFrame([(value,) for value in values], "text string")
+
+    corpus = texts("the " * 50 + "word " * 22 + "pair pair xqzj")
+    network = WindowNetwork(fit_window_network(corpus, vocabulary_size=1).vocabulary)
+    tokens, mixed = ["the", "word", "pair", "xqzj", "unseen"], "word pair the word"
+    scored = score_pseudo_likelihood(texts(*tokens, mixed, mixed), network).collect()
+    logs = {row.text: row.log_likelihood for row in scored}
+    odds = [math.exp(logs[token] - logs["xqzj"]) for token in tokens[1:]]
+    assert odds == pytest.approx([22, 2, 1, 1], rel=1e-4)
+    assert sum(math.exp(logs[token]) for token in tokens) == pytest.approx(1, abs=1e-4)
+    expected = pytest.approx(sum(map(logs.get, mixed.split())), abs=1e-4)
+    assert [row.log_likelihood for row in scored if row.text == mixed] == [expected] * 2
+
+
+def test_rarer_tokens_are_told_apart_as_neighbours():
+    rng = random.Random(0)
+    vocabulary = vocabulary_of([f"r{n}" for n in range(10)])._replace(n_other_tokens=10)
+    vocabulary.counts[0] = 10_000
+    network = WindowNetwork(vocabulary)
+    network.learn([words(*[f"same{n}ends r{n}" for n in rng.choices(range(10), k=200)])] * 200)
+    right, wrong = np.exp(network.log_probabilities(words("same3ends r3", "same4ends r3")))[1::2]
+    assert right > 0.5
+    assert wrong < 0.1
+
+
 def test_averaged_training_beats_frequencies_on_held_out_documents(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     trained = fit_window_network(docs.where("doc_id % 5 > 0").repartition(3))
