@@ -87,6 +87,22 @@ def first_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int | None, int]]:
+    """A file or folder and all below it: the rest of the path, the size and the time in seconds.
+
+    A folder has no size, and comes before its content.
+    """
+    file_system, location = _resolve(spark, path)
+    pending = [("", file_system.getFileStatus(location))]
+    while pending:
+        rest, entry = pending.pop()
+        size = None if entry.isDirectory() else entry.getLen()
+        yield rest, size, entry.getModificationTime() // 1000
+        if size is None:
+            for child in file_system.listStatus(entry.getPath()):
+                pending.append((f"{rest}/{child.getPath().getName()}", child))
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under a path."""
     file_system, location = _resolve(spark, path)

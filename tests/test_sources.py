@@ -23,7 +23,13 @@ from backhaul.sources.formats import (
     read_files,
     write_files,
 )
-from backhaul.sources.landing import land_rows, list_landed_texts, list_landing, list_uploads
+from backhaul.sources.landing import (
+    land_copy,
+    land_rows,
+    list_landed_texts,
+    list_landing,
+    list_uploads,
+)
 from backhaul.sources.versioned import IncrementalTable, PartitionedTable, VersionedTable
 from backhaul.sources.workspace import materialize
 from tests.helpers import bag
@@ -233,3 +239,23 @@ def test_an_upload_in_parts_is_one_entry_and_is_never_overwritten(spark, out):
     listed = bag(list_landing(spark, out), "object_key", "size_bytes")
     assert listed == bag([("orders_20240102_030405.csv", size)])
     assert read_csv(spark, path).count() == 100
+
+
+@pytest.mark.parametrize("tasks_reach_it", [True, False])
+def test_uploads_are_copied_byte_for_byte(spark, tmp_path, out, monkeypatch, tasks_reach_it):
+    if tasks_reach_it:
+        monkeypatch.setattr("backhaul.sources.storage.copy", lambda *_: pytest.fail("not in tasks"))
+    else:
+        monkeypatch.setattr("backhaul.sources.landing._arrow_uri", lambda *_: "unknown://store/a")
+    # The broken bytes are made up for the test.
+    parts = {"a %20[1].csv": b"\xff\r\n", "b/c.csv.gz": gzip.compress(b"c"), "_SUCCESS": b""}
+    source = tmp_path / "an export"
+    (source / "b").mkdir(parents=True)
+    for name, content in parts.items():
+        (source / name).write_bytes(content)
+
+    folder = Path(land_copy(spark, f"{source}/", out, ORDERS, datetime(2024, 1, 1)))
+    files = [file for file in folder.rglob("[!.]*") if file.is_file()]
+    assert {str(file.relative_to(folder)): file.read_bytes() for file in files} == parts
+    single = land_copy(spark, f"{source}/a %20[1].csv", f"{out}/new", ORDERS, datetime(2024, 1, 2))
+    assert Path(single).read_bytes() == parts["a %20[1].csv"]
