@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from backhaul.jobs import result_sql
 from backhaul.plans.publishing.snapshot import read_snapshot
+from backhaul.session import session_settings
 from backhaul.sources.tables import stream_table
 from backhaul.sources.versioned import IncrementalTable
 from backhaul.streaming.batches import (
@@ -255,3 +256,20 @@ def test_files_are_loaded_by_their_own_headers_and_refused_ones_block_none(spark
     ]
     ((_, path, missing),) = refused_files(spark, out).read().collect()
     assert (Path(path).name, missing) == ("orders_refused.csv", ["Customer ID", "Order Date"])
+
+
+def test_a_file_is_read_in_splits_and_keeps_its_records_whole_and_in_order(spark, tmp_path, out):
+    records = [f'O{n},"a\r\n""b"",\n{n}",2024-01-02\n' for n in range(1, 12_001)]
+    text = "".join(["Order ID,Customer ID,Order Date\n", *records, 'Y,"unclosed\nZ,last\n'])
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "orders_large.csv").write_text(text, newline="")
+    (tmp_path / "orders" / "orders_blank.csv").write_text("\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        drain(query := start_ingest(spark, str(tmp_path), out))
+
+    assert sum(progress.numInputRows for progress in query.recentProgress) == text.count("\n") + 1
+    expected = [(n, f"O{n}", f'a\r\n"b",\n{n}') for n in range(1, 12_001)]
+    expected += [(12_001, "Y", '"unclosed'), (12_002, "Z", "last")]
+    lines = ingested_lines(spark, out).read()
+    assert bag(lines, "record_no", "order_id", "customer_id") == bag(expected)
+    assert refused_files(spark, out).read().count() == 1
