@@ -273,3 +273,45 @@ def test_a_file_is_read_in_splits_and_keeps_its_records_whole_and_in_order(spark
     lines = ingested_lines(spark, out).read()
     assert bag(lines, "record_no", "order_id", "customer_id") == bag(expected)
     assert refused_files(spark, out).read().count() == 1
+
+
+@pytest.mark.parametrize("start", [start_ingest, start_declared_ingest])
+def test_many_small_files_do_not_cost_a_task_each(spark, tmp_path, out, start):
+    (tmp_path / "orders").mkdir()
+    for n in range(400):
+        text = f"Order ID,Customer ID,Product ID,Order Date\nO{n},C,P,2024-01-02\n"
+        (tmp_path / "orders" / f"orders_{n}.csv").write_text(text)
+    sparks_default = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "10000"}
+    with session_settings(spark, sparks_default):
+        drain(query := start(spark, str(tmp_path), out))
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < 200
+    if start is start_ingest:
+        lines = ingested_lines(spark, out).read()
+    else:
+        lines = read_appended(spark, out, DECLARED_LINES)
+    assert bag(lines, "order_id") == bag([(f"O{n}",) for n in range(400)])
+
+
+def test_a_running_load_takes_only_uploads_and_belongs_to_the_callers_session(spark, tmp_path, out):
+    def land(*names):
+        for name in names:
+            (tmp_path / "new").write_text(f"Order ID,Customer ID,Order Date\n{name},C,\n")
+            (landing / "orders" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "new").rename(landing / "orders" / name)
+
+    landing, settings = tmp_path / "orders" / "orders zone", spark.conf.getAll
+    land("Orders_0.csv", "tmp/orders_0.csv", "orders_old/2023/a.csv", ".orders/a", "orders 1.csv")
+    query = start_ingest(spark, str(landing), out, every="1 second")
+    try:
+        assert spark.streams.get(query.id) is not None
+        land("orders_2.csv/part-0.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    loaded = bag(ingested_lines(spark, out).read(), "order_id")
+    assert loaded == bag([("orders 1.csv",), ("orders_2.csv/part-0.csv",)])
+    assert spark.conf.getAll == settings
