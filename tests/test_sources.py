@@ -2,6 +2,7 @@
 
 import gzip
 import itertools
+import json
 import os
 from datetime import date, datetime
 from pathlib import Path
@@ -32,7 +33,7 @@ from backhaul.sources.landing import (
 )
 from backhaul.sources.versioned import IncrementalTable, PartitionedTable, VersionedTable
 from backhaul.sources.workspace import materialize
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.tables import AWKWARD_TEXTS
 
 
@@ -220,6 +221,78 @@ def test_the_crawler_detects_each_folder_and_follows_its_growth(spark, tmp_path)
     )
 
 
+def test_one_late_value_changes_a_crawled_type(spark, tmp_path):
+    cases = [
+        ("1", "2", "int"),
+        ("1", "2147483648", "bigint"),
+        ("2147483648", "1", "bigint"),
+        ("2147483648", "9223372036854775808", "decimal(38,0)"),
+        ("1", "0.5", "double"),
+        ("1", "007", "string"),
+        ("0.5", "+1", "string"),
+        ("007", "1", "string"),
+        ("", "1", "int"),
+        ("", "", "string"),
+        ("true", "1", "string"),
+        ("2024-01-02", "2024-01-02 03:04:05", "timestamp_ntz"),
+        ("2024-01-02", "2024-02-30", "string"),
+        ("2024-01-02", "", "date"),
+        ("", "2024-01-02", "date"),
+        ("soon", "2024-01-02", "string"),
+    ]
+    (usual, late, expected), names = zip(*cases), [f"c{n:02d}" for n in range(len(cases))]
+    rows = [usual] * 3_000 + [late]
+    folders = {
+        "csv": map(",".join, [names, *rows]),
+        "json": [json.dumps(dict(zip(names, row))) for row in rows],
+        # The last record is cut off on purpose; it is made up for the test.
+        "torn": ['{"note": "text"}'] * 3_000 + ['{"note": '],
+    }
+    for name, lines in folders.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a").write_text("\n".join(lines))
+
+    in_csv, in_json, in_torn = (
+        [field.dataType.simpleString() for field in layout.schema]
+        for _, layout in crawl(spark, str(tmp_path), "widened")
+    )
+    assert in_csv == list(expected)
+    assert in_json == [kind if kind in ("date", "timestamp_ntz") else "string" for kind in expected]
+    assert in_torn == ["string", "string"]
+
+
+def test_a_profile_is_exact_without_making_a_row_of_every_cell(spark, tmp_path):
+    n, odd = F.col("id"), F.array(*map(F.lit, ["", " ", "NULL", "ab", "ba", "\0", "é" * 300, None]))
+    columns = {
+        "id": n - 7,
+        "wide.text": F.lpad((n % 150_000).cast("string"), 100, "x"),
+        "odd": F.get(odd, (n % 8).cast("int")),
+        "bytes": F.unhex(F.hex(n % 256)),
+        "day": F.when(n % 2 == 0, F.date_from_unix_date((n % 100).cast("int"))),
+        "half": n % 10 / 2,
+        "pair": F.array(n % 2, n % 3),
+        "nothing": F.lit(None).cast("string"),
+    }
+    rows = spark.range(400_000, numPartitions=2).select([v.alias(k) for k, v in columns.items()])
+    write_files(rows, tmp_path / "mixed", "parquet")
+
+    profile = profile_tables(spark, crawl(spark, str(tmp_path), "profiled"))
+    assert bag(profile, "column_name", "n_rows", "n_filled", "n_distinct") == bag(
+        [
+            ("id", 400_000, 400_000, 400_000),
+            ("wide.text", 400_000, 400_000, 150_000),
+            ("odd", 400_000, 350_000, 7),
+            ("bytes", 400_000, 400_000, 256),
+            ("day", 400_000, 200_000, 50),
+            ("half", 400_000, 400_000, 10),
+            ("pair", 400_000, 400_000, 6),
+            ("nothing", 400_000, 0, 0),
+        ]
+    )
+    assert "Expand" not in plan_of(profile) and "Generate" not in plan_of(profile)
+    assert plan_of(profile).count("FileScan") == 1
+
+
 def test_listing_goes_by_prefix_and_reports_utc_times(spark, tmp_path):
     for name in ("orders [1] 100%.csv", "Orders_2.csv", "returns_3.csv"):
         (tmp_path / name).write_text("abc")
