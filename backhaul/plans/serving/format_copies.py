@@ -17,12 +17,16 @@ from backhaul.sources.workspace import new_folder
 def write_copies(rows: DataFrame, folder: str) -> DataFrame:
     """Store rows in a subfolder per format; return all copies, told apart by ``file_format``.
 
-    The rows are computed once. The other formats are converted from the Parquet copy.
+    The rows are computed once. The other formats are converted from the Parquet copy. The JSON and
+    CSV parts are gzip files, since as plain text they take twenty times the space of that copy.
     """
     spark = rows.sparkSession
 
     def copy(source: DataFrame, file_format: str) -> DataFrame:
-        return VersionedTable(spark, folder, file_format, file_format=file_format).replace(source)
+        table = VersionedTable(
+            spark, folder, file_format, file_format=file_format, compress_text=True
+        )
+        return table.replace(source)
 
     copies = {"parquet": copy(rows, "parquet")}
     others = [name for name in FORMATS if name not in copies]

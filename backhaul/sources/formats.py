@@ -37,16 +37,28 @@ WRITE_OPTIONS = {
     "json": _MICROSECONDS,
 }
 
+# Parquet and ORC compress by themselves. A gzip part cannot be split, so parts are kept small.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": "1000000"}
+
 # Without enforceSchema=false, a file with reordered headers would be read with its values swapped.
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "enforceSchema": "false"}
 
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: Sequence[str] = (),
+    compress_text: bool = False,
 ) -> None:
-    """Write part files and then ``_SUCCESS`` to a new folder. An existing folder is an error."""
+    """Write part files and then ``_SUCCESS`` to a new folder. An existing folder is an error.
+
+    With ``compress_text``, CSV and JSON parts are gzip files, which ``read_files`` reads in place.
+    """
     _check_format(file_format)
     writer = rows.write.options(**_MARK_SUCCESS, **WRITE_OPTIONS.get(file_format, {}))
+    if compress_text and file_format in ("csv", "json"):
+        writer = writer.options(**_GZIP)
     writer.save(str(path), file_format, partitionBy=list(partition_by))
 
 

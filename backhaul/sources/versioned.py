@@ -40,10 +40,18 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table whose content is its newest complete version."""
 
-    def __init__(self, spark: SparkSession, folder: str, *names: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *names: str,
+        file_format: str = "parquet",
+        compress_text: bool = False,
+    ):
         self.spark = spark
         self.path = storage.join_path(folder, *names)
         self.file_format = file_format
+        self.compress_text = compress_text
         self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[Version]:
@@ -70,7 +78,7 @@ class VersionedTable:
         number = taken[-1].number + 1 if taken else 1
         name = f"{number:06d}-{label}.{secrets.token_hex(8)}"
         path = storage.qualified(self.spark, storage.join_path(self.path, name))
-        write_files(rows, path, self.file_format, partition_by)
+        write_files(rows, path, self.file_format, partition_by, self.compress_text)
         self._schemas[path] = rows.schema
         return Version(number, label, path)
 
